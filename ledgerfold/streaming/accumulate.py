@@ -1,0 +1,33 @@
+"""Carrying figures and seen ids from one micro-batch to the next in stored tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerfold.operators.joins import join_on
+from ledgerfold.operators.measures import Measure, reaggregate
+from ledgerfold.sources.stored import BatchTable, KeyedTable
+
+
+def accumulate(table: KeyedTable, summary: DataFrame, measures: Sequence[Measure], batch_id: int) -> None:
+    """Merge a batch's summary into the stored figures of the same keys. Other keys aren't rewritten."""
+    earlier = join_on(table.read(batch_id - 1), summary.select(*table.keys), table.keys, "semi")
+    table.upsert(reaggregate(earlier.unionByName(summary), table.keys, measures), batch_id)
+
+
+def first_deliveries(batch: DataFrame, landed: BatchTable, batch_id: int, key: str = "change_id") -> DataFrame:
+    """One row per key of ``batch`` that no earlier batch of ``landed`` holds. Rows with equal keys are copies.
+
+    A watermark would let a very late repeat through, and state without one would grow for ever. The landed
+    table is the memory instead. Keys rise with arrival, so Parquet statistics skip most of it.
+    """
+    earlier = [stored_id for stored_id in landed.batch_ids() if stored_id < batch_id]
+    rows = batch.distinct()
+    if not earlier:
+        return rows
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    seen = landed.read(earlier).where(F.col(key).between(lowest, highest)).select(key, F.lit(True).alias("_seen"))
+    return rows.join(seen, key, "left").where("_seen IS NULL").drop("_seen")
