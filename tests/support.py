@@ -24,6 +24,7 @@ from ledgerfold.sources.tables import SCHEMAS
 # With these settings a handful of rows takes the paths meant for huge, skewed tables.
 AS_IF_HUGE = {
     HOT_ROWS_SETTING: "2",
+    "spark.sql.shuffle.partitions": "5",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
