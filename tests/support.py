@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import csv
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql.types import StructType
 from ledgerfold.catalog import Job, expected_sql
 from ledgerfold.operators.skew import HOT_ROWS_SETTING
 from ledgerfold.session import build_session
+from ledgerfold.sources.files import Folder
 from ledgerfold.sources.tables import SCHEMAS
 
 # With these settings a handful of rows takes the paths meant for huge, skewed tables.
@@ -59,6 +62,32 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stop_at_commit(table: str, batch_id: int, after: bool = False) -> Iterator[None]:
+    """Stop just before, or just after, a batch is moved into the table whose path ends in ``table``."""
+    move_in = Folder.move_in
+
+    def interrupted(folder: Folder, source: str, name: str, **options) -> None:
+        is_target = folder.path.endswith(f"/{table}") and name == f"batch={batch_id}"
+        if after or not is_target:
+            move_in(folder, source, name, **options)
+        if is_target:
+            raise Stopped
+
+    with mock.patch.object(Folder, "move_in", interrupted):
+        yield
+
+
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as output:
+        df.explain()
+    return output.getvalue()
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of ``rows``; ``schema`` is DDL or the name of a ledger table."""
     table = _arrow_table(rows, schema)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ledgerfold.catalog import all_jobs, expected_sql
-from tests.support import assert_matches_sql, given_ledger
+from tests.support import assert_matches_sql, given_ledger, plan_of
 
 JOBS = all_jobs()
 EXACT_JOBS = [pytest.param(job, id=name) for name, job in JOBS.items() if expected_sql(job)]
@@ -14,7 +16,9 @@ EXACT_JOBS = [pytest.param(job, id=name) for name, job in JOBS.items() if expect
 @pytest.mark.parametrize("job", EXACT_JOBS)
 def test_given_ledger(spark, job):
     ledger = given_ledger("sf0.001")
-    assert_matches_sql(job(spark, ledger), job, ledger)
+    result = job(spark, ledger)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))
+    assert_matches_sql(result, job, ledger)
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
