@@ -29,14 +29,19 @@ from ledgerfold.sources.tables import read_table, read_tables
 _SHARE_LEVELS = Levels((ENTITY, TIER), [(ENTITY,), (TIER,), ()])
 
 
-@job
-def top_counterparties_with_rest(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Each entity's ``top`` counterparties by ARAP value, and one more row that holds all its others."""
-    pairs = materialize(fill_empty(pair_summary(read_table(spark, data_dir, "invoices")), [SUM_ARAP]))
-    # Spark applies a limit on row_number before the shuffle too, so a large entity doesn't meet in one task.
+def leading_pairs(pairs: DataFrame, top: int) -> DataFrame:
+    """The ``place`` of each entity's ``top`` pairs by ARAP value, with ties broken by counterparty.
+
+    Spark applies a limit on the row number before the shuffle too, so a large entity doesn't meet in one task.
+    """
     by_value = Window.partitionBy(ENTITY).orderBy(F.desc(SUM_ARAP.name), F.asc_nulls_last(PARTY))
-    leaders = materialize(pairs.select(*PAIR, F.row_number().over(by_value).alias("place")).where(F.col("place") <= top))
+    return pairs.select(*PAIR, F.row_number().over(by_value).alias("place")).where(F.col("place") <= top)
+
 
+def top_with_rest(invoices: DataFrame, top: int = 10) -> DataFrame:
+    """Each entity's ``top`` counterparties, and its others merged into one more place without a counterparty."""
+    pairs = materialize(fill_empty(pair_summary(invoices), [SUM_ARAP]))
+    leaders = materialize(leading_pairs(pairs, top))
     parties = Measure("counterparties", F.sum, "1")
     placed = join_on(pairs, leaders, PAIR, "left").withColumns(
         {
@@ -48,10 +53,8 @@ def top_counterparties_with_rest(spark: SparkSession, data_dir: str, top: int =
     return fill_empty(reaggregate(placed, [ENTITY, "place", PARTY], [parties, *MEASURES]), MEASURES)
 
 
-@job
-def share_of_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's ARAP value as a share of its entity's, counterparty's and tier's, and of the whole ledger's."""
-    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
+def subtotal_shares(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Each pair's ARAP value divided by four totals that it is part of; a share of a total of 0 is null."""
     pairs = materialize(fill_empty(with_tier(pair_summary(invoices, [SUM_ARAP]), tiers), [SUM_ARAP]))
     totals = materialize(subtotal(pairs, _SHARE_LEVELS, [SUM_ARAP]))
 
@@ -68,26 +71,23 @@ def share_of_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("of_total", totals_by().scalar()).select(*REPORT_KEYS, SUM_ARAP.name, *shares)
 
 
-@job
-def counterparty_cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All counterparties from the largest ARAP plus ACCR value down, with the running total and its share."""
-    exposures = fill_empty(summarize(read_table(spark, data_dir, "invoices"), [PARTY], [EXPOSURE]), [EXPOSURE])
+def cumulative_exposure(invoices: DataFrame) -> DataFrame:
+    """Each counterparty's ``place`` by exposure, with the exposure and share of all places up to it."""
+    exposures = fill_empty(summarize(invoices, [PARTY], [EXPOSURE]), [EXPOSURE])
     order = [F.desc(EXPOSURE.name), F.asc_nulls_last(PARTY)]
     ranked = in_order(exposures, [], order, place=RowNumber(), running_exposure=RunningSum(EXPOSURE.name))
     share = F.try_divide("running_exposure", reaggregate(ranked, [], [EXPOSURE]).scalar())
     return ranked.select(PARTY, "place", EXPOSURE.name, "running_exposure", share.alias("running_share"))
 
 
-@job
-def shared_counterparties(spark: SparkSession, data_dir: str, entities_per_tile: int = 256) -> DataFrame:
-    """For every two entities with counterparties in common: how many, and each side's value with them.
+def entity_overlaps(invoices: DataFrame, entities_per_tile: int = 256) -> DataFrame:
+    """``shared_count`` and both exposures for each ``entity_a`` and greater ``entity_b`` that share a counterparty.
 
     The entities of a counterparty are matched only after its invoices have been reduced to one row per entity,
     and each match is summed in the task that makes it. So no counterparty makes more matches than the result
     has rows. One with very many entities is cut into tiles that go to different tasks.
     """
-    invoices = read_table(spark, data_dir, "invoices").where(HAS_BOTH_KEYS)
-    pairs = materialize(fill_empty(pair_summary(invoices, [EXPOSURE]), [EXPOSURE]))
+    pairs = materialize(fill_empty(pair_summary(invoices.where(HAS_BOTH_KEYS), [EXPOSURE]), [EXPOSURE]))
     shared = pairs.groupBy(PARTY).count().where("count > 1")
     tile_counts = shared.select(PARTY, F.ceil(F.col("count") / entities_per_tile).alias("tiles"))
     tiled = join_lookup(pairs, tile_counts, [PARTY], "inner")
@@ -103,3 +103,27 @@ def shared_counterparties(spark: SparkSession, data_dir: str, entities_per_tile:
         .groupBy("entity_a", "entity_b")
         .agg(F.count("*").alias("shared_count"), *(F.sum(name).alias(name) for name in ("exposure_a", "exposure_b")))
     )
+
+
+@job
+def top_counterparties_with_rest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's ten largest counterparties by ARAP value, and one more row that holds all its others."""
+    return top_with_rest(read_table(spark, data_dir, "invoices"))
+
+
+@job
+def share_of_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's ARAP value as a share of its entity's, counterparty's and tier's, and of the whole ledger's."""
+    return subtotal_shares(*read_tables(spark, data_dir, "invoices", "tiers"))
+
+
+@job
+def counterparty_cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All counterparties from the largest ARAP plus ACCR value down, with the running total and its share."""
+    return cumulative_exposure(read_table(spark, data_dir, "invoices"))
+
+
+@job
+def shared_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two entities with counterparties in common: how many, and each side's value with them."""
+    return entity_overlaps(read_table(spark, data_dir, "invoices"))

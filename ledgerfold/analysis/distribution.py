@@ -12,23 +12,28 @@ from ledgerfold.operators.cogroup import align
 from ledgerfold.operators.joins import join_lookup
 from ledgerfold.operators.quantiles import exact_quantiles
 from ledgerfold.operators.subtotals import LEVEL_ID, count_distinct_per_level, fan_out, label_totals
-from ledgerfold.plans.figures import ACCR, ARAP, ENTITY, HAS_REPORTED_STATUS, OVERVIEW_LEVELS, PARTY, TIER
+from ledgerfold.plans.figures import ACCR, ARAP, ENTITY, HAS_REPORTED_STATUS, OVERVIEW_LEVELS, PAIR, PARTY, TIER
 from ledgerfold.plans.tier_lookup import with_tier
 from ledgerfold.sources.tables import read_tables
 
 
-@job
-def subtotal_medians_and_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per entity and tier subtotal: distinct invoices and counterparties, and the lower median of each status."""
-    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
-    rows = with_tier(invoices, tiers, join_lookup).withColumnRenamed(PARTY, "party")
+def medians_and_counts(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Exact distinct counts and lower medians at the entity and tier levels, none of them taken in one task."""
     keys = [LEVEL_ID, ENTITY, TIER]
+    rows = with_tier(invoices, tiers, join_lookup).drop(PARTY)
+    pairs = with_tier(invoices.select(*PAIR).distinct(), tiers).withColumnRenamed(PARTY, "party")
     values = fan_out(rows.where(HAS_REPORTED_STATUS), OVERVIEW_LEVELS)
     medians = exact_quantiles(values, [*keys, "status"], "value", {"median": Fraction(1, 2)})
     figures = {
         "distinct_invoices": count_distinct_per_level(rows, OVERVIEW_LEVELS, "invoice_id"),
-        "distinct_counterparties": count_distinct_per_level(rows, OVERVIEW_LEVELS, "party"),
+        "distinct_counterparties": count_distinct_per_level(pairs, OVERVIEW_LEVELS, "party"),
         "median_arap": medians.where(F.col("status") == ARAP).drop("status"),
         "median_accr": medians.where(F.col("status") == ACCR).drop("status"),
     }
     return label_totals(align(figures, keys), OVERVIEW_LEVELS)
+
+
+@job
+def subtotal_medians_and_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entity and tier subtotal: distinct invoices and counterparties, and the lower median of each status."""
+    return medians_and_counts(*read_tables(spark, data_dir, "invoices", "tiers"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,37 +24,33 @@ _KLL_SIZE = 1600
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-@job
-def approx_distinct_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct invoices and counterparties per entity and tier subtotal, from HyperLogLog sketches."""
-    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
-    sketch = partial(F.hll_sketch_agg, lgConfigK=_HLL_LOG_REGISTERS)
+def estimate_distinct(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Distinct invoice ids and counterparties at the entity and tier levels, from HyperLogLog sketches."""
+    build = partial(F.hll_sketch_agg, lgConfigK=_HLL_LOG_REGISTERS)
     # Names are hashed first because the sketch skips empty text.
     counted = {"approx_invoices": "invoice_id", "approx_counterparties": f"nvl2({PARTY}, xxhash64({PARTY}), NULL)"}
-    sketches = [Measure(name, sketch, value, merge=F.hll_union_agg) for name, value in counted.items()]
-    return _merged_sketches(invoices, tiers, sketches).withColumns({name: F.hll_sketch_estimate(name) for name in counted})
+    sketches = [Measure(name, build, value, merge=F.hll_union_agg) for name, value in counted.items()]
+    merged = _merged_sketches(invoices, tiers, sketches)
+    return merged.withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 
 
-@job
-def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper quantiles of ARAP and ACCR values per entity and tier subtotal, from KLL sketches."""
-    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
+def estimate_quantiles(invoices: DataFrame, tiers: DataFrame, ranks: Mapping[str, float] = QUANTILES) -> DataFrame:
+    """The exact number and the named quantiles of ARAP and ACCR values at those levels, from KLL sketches."""
     valued = invoices.where(f"{HAS_REPORTED_STATUS} AND value IS NOT NULL")
     build, merge = (partial(function, k=_KLL_SIZE) for function in (F.kll_sketch_agg_bigint, F.kll_merge_agg_bigint))
-    merged = _merged_sketches(valued, tiers, [Measure("value_count", F.sum, "1"), Measure("sketch", build, "value", merge=merge)])
-    quantiles = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) for name, rank in QUANTILES.items()}
-    return merged.withColumns(quantiles).drop("sketch")
+    sketches = [Measure("value_count", F.sum, "1"), Measure("sketch", build, "value", merge=merge)]
+    quantiles = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) for name, rank in ranks.items()}
+    return _merged_sketches(valued, tiers, sketches).withColumns(quantiles).drop("sketch")
 
 
-@job
-def approx_heavy_counterparties(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
+def heavy_counterparties(invoices: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The counterparties with at least ``min_share`` of the invoices that name one, and their row counts.
 
     A first pass keeps a fixed number of counters, which can't miss a heavy counterparty in any row order. A
     second counts just those candidates. The long tail of counterparties is never shuffled.
     """
-    parties = read_table(spark, data_dir, "invoices").select(PARTY).dropna()
-    # There are at most 2 / min_share candidates, which bounds the broadcast.
+    parties = invoices.select(PARTY).dropna()
+    # There are at most 2 / min_share candidates, which bounds both the broadcast and the list below.
     candidates = parties.freqItems([PARTY], min_share / 2).toDF("items").selectExpr("explode(items) AS candidate")
     marked = parties.join(F.broadcast(candidates), F.expr(f"{PARTY} = candidate"), "left")
     counts = marked.groupBy("candidate").count().toDF(PARTY, "approx_rows")
@@ -62,12 +59,10 @@ def approx_heavy_counterparties(spark: SparkSession, data_dir: str, min_share: f
     return together.select("total", F.inline("counts")).where(is_heavy).drop("total")
 
 
-@job
-def sampled_report_preview(spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 0) -> DataFrame:
-    """The ARAP and ACCR value of every tier, scaled up from a random sample of the invoices."""
-    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
+def preview_tier_totals(invoices: DataFrame, tiers: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
+    """Sums scaled up from a random sample, for every listed tier and the null tier even if nothing is drawn."""
     drawn = invoices.select(PARTY, "status", "value").sample(1 / one_in, seed)
-    every_tier = [tiers.select(TIER), spark.sql(f"SELECT CAST(NULL AS BIGINT) AS {TIER}")]
+    every_tier = [tiers.select(TIER), tiers.sparkSession.sql(f"SELECT CAST(NULL AS BIGINT) AS {TIER}")]
     rows = stack([with_tier(summarize(drawn, [PARTY], COUNTED_SUMS), tiers), *every_tier])
     return fill_empty(reaggregate(rows, [TIER], COUNTED_SUMS), COUNTED_SUMS).selectExpr(
         TIER,
@@ -77,6 +72,30 @@ def sampled_report_preview(spark: SparkSession, data_dir: str, one_in: int = 10,
     )
 
 
+@job
+def approx_distinct_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many distinct invoices and counterparties lie behind each entity and tier subtotal."""
+    return estimate_distinct(*read_tables(spark, data_dir, "invoices", "tiers"))
+
+
+@job
+def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated median and upper quantiles of ARAP and ACCR values per entity and tier subtotal."""
+    return estimate_quantiles(*read_tables(spark, data_dir, "invoices", "tiers"))
+
+
+@job
+def approx_heavy_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counterparties that hold at least half a percent of the invoices."""
+    return heavy_counterparties(read_table(spark, data_dir, "invoices"))
+
+
+@job
+def sampled_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ARAP and ACCR value of every tier, estimated from one invoice in ten."""
+    return preview_tier_totals(*read_tables(spark, data_dir, "invoices", "tiers"))
+
+
 def _merged_sketches(invoices: DataFrame, tiers: DataFrame, sketches: list[Measure]) -> DataFrame:
     """Each invoice enters one sketch, that of its entity and tier. The coarser levels merge those."""
     finest = summarize(with_tier(invoices, tiers, join_lookup), [ENTITY, TIER], sketches)

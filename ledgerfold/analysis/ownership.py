@@ -18,31 +18,25 @@ from ledgerfold.sources.tables import read_tables
 _MEMBERS = Measure("member_count", F.sum, "1")
 
 
-@job
-def entity_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each legal entity's consolidated figures: its own and those of every entity that it owns at any depth."""
-    invoices, tree = read_tables(spark, data_dir, "invoices", "entity_tree")
-    links = tree.toDF("node", "parent")
+def consolidate_entities(invoices: DataFrame, tree: DataFrame) -> DataFrame:
+    """For every entity named anywhere: the number and the figures of its members, itself included."""
+    links = tree.selectExpr(f"{ENTITY} AS node", "parent_entity AS parent")
     figures = _with_linked_nodes(_per_node(invoices, ENTITY, COUNTED_MEASURES), links, COUNTED_MEASURES)
     consolidated = roll_up(figures, links, [_MEMBERS, *COUNTED_MEASURES])
     return fill_empty(consolidated, COUNTED_MEASURES).withColumnRenamed("node", ENTITY)
 
 
-@job
-def ultimate_parent_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures per ultimate owner of the counterparties. A party with several owners follows the first by name."""
-    invoices, links = read_tables(spark, data_dir, "invoices", "party_links")
-    owned = _per_node(invoices, PARTY, MEASURES).join(find_roots(links.toDF("node", "parent")), "node", "left")
+def totals_by_ultimate_parent(invoices: DataFrame, party_links: DataFrame) -> DataFrame:
+    """The figures per ``ultimate_parent``. Of several owners, or of the parties on a cycle, the smallest counts."""
+    owned = _per_node(invoices, PARTY, MEASURES).join(find_roots(_as_links(party_links)), "node", "left")
     owned = owned.withColumns({"ultimate_parent": F.coalesce("root", "node"), _MEMBERS.name: F.lit(1)})
     totals = fill_empty(reaggregate(owned, ["ultimate_parent"], [_MEMBERS, *MEASURES]), MEASURES)
     return totals.withColumnRenamed(_MEMBERS.name, "counterparties")
 
 
-@job
-def connected_party_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each party's group of parties connected by ownership in either direction, with the group's size and value."""
-    invoices, links = read_tables(spark, data_dir, "invoices", "party_links")
-    links = links.toDF("node", "parent")
+def party_groups(invoices: DataFrame, party_links: DataFrame) -> DataFrame:
+    """For every party named anywhere: its group's smallest name as ``group_key``, and the group's size and sums."""
+    links = _as_links(party_links)
     parties = _with_linked_nodes(_per_node(invoices, PARTY, SUMS), links, SUMS)
     members = parties.join(find_components(links), "node", "left")
     members = materialize(members.withColumn("group_key", F.coalesce("component", "node")).drop("component"))
@@ -54,17 +48,43 @@ def connected_party_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
-def inherit_missing_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A tier for each counterparty of the ledger: its own, or else that of its nearest owner that has one."""
-    invoices, tiers, links = read_tables(spark, data_dir, "invoices", "tiers", "party_links")
+def completed_tiers(invoices: DataFrame, tiers: DataFrame, party_links: DataFrame) -> DataFrame:
+    """Each named counterparty's tier, the ``source_party`` that it comes from and the ``hops`` to it, or nulls."""
     labels = smallest_tiers(tiers.dropna(subset=TIER)).toDF("node", "label")
     own = labels.selectExpr("*", "node AS source", "0 AS hops")
-    found = stack([own, find_nearest_labels(links.toDF("node", "parent"), labels)])
+    found = stack([own, find_nearest_labels(_as_links(party_links), labels)])
     parties = invoices.select(PARTY).dropna().distinct()
     return parties.join(found.toDF(PARTY, TIER, "source_party", "hops"), PARTY, "left")
 
 
+@job
+def entity_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each legal entity's consolidated figures: its own and those of every entity that it owns at any depth."""
+    return consolidate_entities(*read_tables(spark, data_dir, "invoices", "entity_tree"))
+
+
+@job
+def ultimate_parent_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures per ultimate owner of the counterparties."""
+    return totals_by_ultimate_parent(*read_tables(spark, data_dir, "invoices", "party_links"))
+
+
+@job
+def connected_party_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each party's group of parties connected by ownership in either direction, with the group's size and value."""
+    return party_groups(*read_tables(spark, data_dir, "invoices", "party_links"))
+
+
+@job
+def inherit_missing_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tier for each counterparty of the ledger: its own, or else that of its nearest owner that has one."""
+    return completed_tiers(*read_tables(spark, data_dir, "invoices", "tiers", "party_links"))
+
+
+def _as_links(party_links: DataFrame) -> DataFrame:
+    return party_links.selectExpr(f"{PARTY} AS node", "parent_party AS parent")
+
+
 def _per_node(invoices: DataFrame, key: str, measures: tuple[Measure, ...]) -> DataFrame:
     return summarize(invoices.dropna(subset=key).withColumnRenamed(key, "node"), ["node"], measures)
 

@@ -5,7 +5,10 @@ WITH RECURSIVE edges(a, b) AS (
 ),
 reached(party, other) AS (
     SELECT name, name
-    FROM (SELECT unnest([counter_party, parent_party]) AS name FROM party_links UNION SELECT counter_party FROM invoices)
+    FROM (
+        SELECT unnest([counter_party, parent_party]) AS name FROM party_links
+        UNION SELECT counter_party FROM invoices
+    )
     WHERE name IS NOT NULL
     UNION
     SELECT party, b FROM reached JOIN edges ON a = other

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,8 @@ from ledgerfold.sources.tables import INVOICE_COLUMNS, INVOICE_FIELDS, read_tabl
 QUARTILES = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
 
 
-@job
-def duplicate_invoice_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids with several rows, their number of different versions, and the columns in which those differ."""
-    invoices = read_table(spark, data_dir, "invoices")
+def repeated_ids(invoices: DataFrame) -> DataFrame:
+    """Per id with several rows: ``row_count``, ``versions`` (1 for plain copies) and ``differing_columns``."""
     # Ids alone are shuffled to find the repeats; whole rows only for the ids found.
     repeated = materialize(invoices.groupBy("invoice_id").count().where("count > 1").drop("count"))
     versions = join_lookup(invoices, repeated, ["invoice_id"], "semi").groupBy(*INVOICE_COLUMNS).count()
@@ -34,6 +33,21 @@ def duplicate_invoice_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def outliers(invoices: DataFrame, reach: int = 3) -> DataFrame:
+    """ARAP and ACCR invoices more than ``reach`` times q3 - q1 outside their counterparty's and status's quartiles."""
+    reported = invoices.where(HAS_REPORTED_STATUS).drop("rating")
+    # As decimals, the fences can lie beyond 64 bits.
+    margin = (F.col("q3") * F.lit(Decimal(1)) - F.col("q1")) * reach
+    within_fences = F.col("value").between(F.col("q1") - margin, F.col("q3") + margin)
+    return with_quantiles(reported, [PARTY, "status"], "value", QUARTILES).where(~within_fences)
+
+
+@job
+def duplicate_invoice_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids with several rows, their number of different versions, and the columns in which those differ."""
+    return repeated_ids(read_table(spark, data_dir, "invoices"))
+
+
 @job
 def invoice_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per invoice column: its nulls, empty texts, distinct values, range and most frequent value."""
@@ -41,10 +55,6 @@ def invoice_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def outlier_invoices(spark: SparkSession, data_dir: str, reach: int = 3) -> DataFrame:
-    """ARAP and ACCR invoices more than ``reach`` quartile ranges outside those of their counterparty and status."""
-    invoices = read_table(spark, data_dir, "invoices").where(HAS_REPORTED_STATUS).drop("rating")
-    # As decimals, the fences can lie beyond 64 bits.
-    margin = F.expr("CAST(q3 AS DECIMAL(20, 0)) - q1") * reach
-    within_fences = F.col("value").between(F.col("q1") - margin, F.col("q3") + margin)
-    return with_quantiles(invoices, [PARTY, "status"], "value", QUARTILES).where(~within_fences)
+def outlier_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARAP and ACCR invoices whose value is far outside what is usual for their counterparty and status."""
+    return outliers(read_table(spark, data_dir, "invoices"))

@@ -30,18 +30,15 @@ from ledgerfold.sources.stored import store_batch
 from ledgerfold.sources.tables import read_table, read_tables
 
 
-@job
-def report_stage_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the main report in ``<output_dir>/report``, and return the rows and value at each of its stages.
+def store_measured_report(invoices: DataFrame, tiers: DataFrame, path: str) -> DataFrame:
+    """Store the main report as a new batch at ``path``, and return the rows and value at each ``stage``.
 
     The figures are taken from the stored pair summary and report. So the ledger is read once, and unlike
     task counters they stay exact when Spark has to recompute a stage.
     """
-    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
     pairs = materialize(pair_summary(invoices, COUNTED_MEASURES))
     matched = with_listed_tier(pairs, tiers)
-    report = labelled_subtotals(matched, CUBE_LEVELS, MEASURES)
-    report = store_batch(report, f"{output_dir or scratch_path(spark)}/report")
+    report = store_batch(labelled_subtotals(matched, CUBE_LEVELS, MEASURES), path)
     stages = {
         "read": _stage_totals(pairs, "invoice_count"),
         "matched": _stage_totals(matched, "invoice_count"),
@@ -51,19 +48,11 @@ def report_stage_metrics(spark: SparkSession, data_dir: str, output_dir: str | N
     return stack_sources(stages, "stage")
 
 
-@job
-def observe_tap(spark: SparkSession, data_dir: str, observation: Observation | str = "invoices_read") -> DataFrame:
-    """The entity totals, with the count and value of the invoices read reported to ``observation``."""
-    return invoice_stats(tap(read_table(spark, data_dir, "invoices"), observation, SUMS), [ENTITY])
-
-
-@job
-def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per level of the ordered report: its rows, its value, and how far that is from the ledger's.
+def control_totals(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
+    """The rows and sums of each level of the ordered report, and the gaps between those sums and the ledger's.
 
     A negative gap is value dropped for a missing key or tier; a positive one is value counted twice.
     """
-    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
     pairs = materialize(pair_summary(invoices))
     report = with_subtotals(detail_rows(pairs, tiers)).withColumn("report_rows", F.lit(1))
     # The ledger's one row of totals goes to every level, which also keeps a level without rows in the result.
@@ -79,12 +68,11 @@ def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
-def report_policy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per entity: the value in the tolerant ordered report and in the strict cube, and the invoices at issue."""
-    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
+def policy_differences(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Each entity's sums under both sets of rules, and the invoices that they count a different number of times."""
     listings = tiers.groupBy(PARTY).agg(F.count("*").alias("listings"))
-    times_counted = pair_summary(invoices, COUNTED_SUMS).join(listings, PARTY, "left").selectExpr(
+    pairs = pair_summary(invoices, COUNTED_SUMS).join(listings, PARTY, "left")
+    times_counted = pairs.selectExpr(
         "*", f"IF({HAS_BOTH_KEYS}, coalesce(listings, 1), 0) AS tolerant", "IF(listings IS NULL, 0, 1) AS strict"
     )
     figures = [Measure("disputed_invoices", F.sum, "IF(tolerant = strict, 0, invoice_count)")] + [
@@ -95,6 +83,31 @@ def report_policy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_empty(summarize(times_counted, [ENTITY], figures), figures)
 
 
+@job
+def report_stage_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the main report in ``<output_dir>/report``, and return the rows and value at each of its stages."""
+    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
+    return store_measured_report(invoices, tiers, f"{output_dir or scratch_path(spark)}/report")
+
+
+@job
+def observe_tap(spark: SparkSession, data_dir: str, observation: Observation | str = "invoices_read") -> DataFrame:
+    """The entity totals, with the count and value of the invoices read reported to ``observation``."""
+    return invoice_stats(tap(read_table(spark, data_dir, "invoices"), observation, SUMS), [ENTITY])
+
+
+@job
+def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per level of the ordered report: its rows, its value, and how far that is from the ledger's."""
+    return control_totals(*read_tables(spark, data_dir, "invoices", "tiers"))
+
+
+@job
+def report_policy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entity: the value in the tolerant ordered report and in the strict cube, and the invoices at issue."""
+    return policy_differences(*read_tables(spark, data_dir, "invoices", "tiers"))
+
+
 def _stage_totals(rows: DataFrame, rows_each: str) -> DataFrame:
     totals = [Measure("row_count", F.sum, rows_each), *_sums_of(names_of(SUMS))]
     return fill_empty(summarize(rows, [], totals), totals)

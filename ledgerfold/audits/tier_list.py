@@ -18,10 +18,8 @@ from ledgerfold.sources.tables import read_tables
 INVOICE_ROWS = Measure("invoice_rows", F.sum, "1")
 
 
-@job
-def tier_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per counterparty: whether it has exactly one tier, what is wrong if not, and the value at stake."""
-    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
+def tier_coverage(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
+    """A ``finding`` for every counterparty of either table, with the counts behind it and its sums."""
     used = summarize(invoices, [PARTY], [INVOICE_ROWS, *SUMS])
     listed = tiers.groupBy(PARTY).agg(F.count("*").alias("tier_rows"), F.count_distinct(TIER).alias("distinct_tiers"))
     finding = """CASE WHEN tier_rows = 0 THEN 'missing'
@@ -34,10 +32,8 @@ def tier_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.selectExpr(PARTY, finding, "invoice_rows", "tier_rows", "distinct_tiers", *names_of(SUMS))
 
 
-@job
-def suggest_tier_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each unlisted counterparty, every listed one that differs only by case, padding or one character."""
-    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
+def near_matches(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Each unlisted counterparty with every listed ``candidate`` at most one edit away once both are folded."""
     unmatched = summarize(invoices, [PARTY], [INVOICE_ROWS]).join(tiers.select(PARTY).distinct(), PARTY, "anti")
     unmatched = materialize(unmatched).withColumn("left_word", fold(PARTY)).where("left_word != ''")
     candidates = smallest_tiers(tiers).toDF("candidate", "candidate_tier")
@@ -48,3 +44,15 @@ def suggest_tier_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(candidates, "right_word")
         .select(PARTY, "candidate", "edits", "candidate_tier", "invoice_rows")
     )
+
+
+@job
+def tier_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per counterparty: whether it has exactly one tier, what is wrong if not, and the value at stake."""
+    return tier_coverage(*read_tables(spark, data_dir, "invoices", "tiers"))
+
+
+@job
+def suggest_tier_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each unlisted counterparty, every listed one that differs only by case, padding or one character."""
+    return near_matches(*read_tables(spark, data_dir, "invoices", "tiers"))

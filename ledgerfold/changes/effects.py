@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.catalog import job
@@ -17,20 +17,18 @@ from ledgerfold.sources.tables import INVOICE_FIELDS, read_tables
 COMPARED_MEASURES = {"max_rating": MAX_RATING, "sum_arap": SUM_ARAP, "sum_accr": SUM_ACCR}
 
 
-@job
-def report_change_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs that the change log adds, removes or alters, with their measures before and after.
+def pair_differences(invoices: DataFrame, changes: DataFrame) -> DataFrame:
+    """The pairs that are ``added``, ``removed`` or ``changed``. The measures of an absent side are null.
 
     Each row is marked as counting before, after or both, so one pass and one aggregate give both sides.
     """
-    invoices, changes = read_tables(spark, data_dir, "invoices", "invoice_changes")
     latest = latest_invoice_changes(changes)
     ledger = join_lookup(invoices, latest.select("invoice_id", F.lit(True).alias("changed")), ["invoice_id"])
     rows = ledger.selectExpr(*INVOICE_FIELDS, "true AS old", "changed IS NULL AS new").unionByName(
         latest.where("NOT deleted").selectExpr(*INVOICE_FIELDS, "false AS old", "true AS new")
     )
 
-    def figures(side: str):
+    def figures(side: str) -> Column:
         measures = (
             F.coalesce(measure.combine(F.expr(f"IF({side}, {measure.value}, NULL)")), F.lit(0)).alias(name)
             for name, measure in COMPARED_MEASURES.items()
@@ -45,14 +43,12 @@ def report_change_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
-def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity's invoice count and ARAP and ACCR balances at the end of every month that saw a change.
+def balances_by_month(invoices: DataFrame, changes: DataFrame) -> DataFrame:
+    """The count and sums of each entity's live invoices at the end of each ``month_start`` that has a change.
 
     The ledger isn't rebuilt per month. Each version of an invoice is added in the month that it starts and
     taken out in the month that it ends, and the balances are running sums of those movements.
     """
-    invoices, changes = read_tables(spark, data_dir, "invoices", "invoice_changes")
     monthly = materialize(latest_invoice_changes(changes.select("*", month_of_change()), ["month_start"]))
     figures = names_of(COUNTED_SUMS)
 
@@ -73,6 +69,18 @@ def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def report_change_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that the change log adds, removes or alters, with their measures before and after."""
+    return pair_differences(*read_tables(spark, data_dir, "invoices", "invoice_changes"))
+
+
+@job
+def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's invoice count and ARAP and ACCR balances at the end of every month that saw a change."""
+    return balances_by_month(*read_tables(spark, data_dir, "invoices", "invoice_changes"))
+
+
 def _movements(invoices: DataFrame, monthly: DataFrame) -> DataFrame:
     """The net change of each entity's figures per month, given each invoice's last change of each month."""
     first_change = monthly.groupBy("invoice_id").agg(F.min("month_start").alias("ends"))

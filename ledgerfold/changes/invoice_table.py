@@ -12,10 +12,11 @@ from ledgerfold.operators.measures import Measure, summarize
 from ledgerfold.operators.rows import stack
 from ledgerfold.plans.figures import INVOICE_COUNT, MEASURES, PAIR
 from ledgerfold.sources.scratch import materialize, scratch_path
-from ledgerfold.sources.stored import KeyedTable, store_batch
+from ledgerfold.sources.stored import BatchTable, KeyedTable
 from ledgerfold.sources.tables import INVOICE_COLUMNS, SCHEMAS, read_tables
 
 _SCHEMA = f"{SCHEMAS['invoices']}, changed_at TIMESTAMP_NTZ, change_id BIGINT, deleted BOOLEAN"
+_QUARANTINE_SCHEMA = f"{SCHEMAS['invoice_changes']}, reject_reason STRING"
 
 
 class InvoiceTable:
@@ -26,13 +27,12 @@ class InvoiceTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._quarantine_path = f"{path}/quarantine"
+        self._quarantine = BatchTable(spark, f"{path}/quarantine", _QUARANTINE_SCHEMA)
         self._rows = KeyedTable(spark, f"{path}/invoices", _SCHEMA, ["invoice_id"])
 
     def initialise(self, invoices: DataFrame) -> None:
         """Start from a ledger instead of from nothing. Does nothing on a later call."""
-        unchanged = ["CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "CAST(NULL AS BIGINT) AS change_id", "false AS deleted"]
-        self._rows.initialise(invoices.selectExpr(*INVOICE_COLUMNS, *unchanged))
+        self._rows.initialise(invoices.select(*INVOICE_COLUMNS, F.lit(False).alias("deleted")))
 
     def next_batch_id(self) -> int:
         """The id that follows the last merged batch."""
@@ -44,7 +44,7 @@ class InvoiceTable:
             return
         reason = F.expr("IF(changed_at IS NULL, 'undated', 'unknown op')")
         ignored = changes.where(f"({IS_APPLICABLE}) IS NOT TRUE").withColumn("reject_reason", reason)
-        store_batch(ignored, self._quarantine_path, batch_id)
+        self._quarantine.append(self._quarantine.unseen(ignored, ["change_id"]), batch_id)
 
         version = F.struct(*VERSION)
         stored = self._rows.read().where("change_id IS NOT NULL").select("invoice_id", version.alias("stored"))

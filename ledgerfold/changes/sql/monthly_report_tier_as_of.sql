@@ -5,7 +5,9 @@ WITH booked AS (
     LEFT JOIN ${smallest_tiers} AS listed ON listed.counter_party = booking.counter_party
     LEFT JOIN tier_changes AS change
         ON change.counter_party = booking.counter_party AND change.changed_at <= booking.changed_at
-    QUALIFY row_number() OVER (PARTITION BY booking.change_id ORDER BY change.changed_at DESC, change.change_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY booking.change_id ORDER BY change.changed_at DESC, change.change_id DESC
+    ) = 1
 )
 SELECT month_start,
        (4 * grouping(legal_entity) + 2 + grouping(tier))::INTEGER AS level_id,

@@ -16,9 +16,11 @@ from ledgerfold.operators.subtotals import LEVEL_ID, fan_out, label_totals, subt
 from ledgerfold.plans.figures import (
     COUNTED_MEASURES,
     CUBE_LEVELS,
+    MEASURE_SCHEMA,
     MEASURES,
     OVERVIEW_LEVELS,
     PAIR,
+    PAIR_SCHEMA,
     REPORT_COLUMNS,
     REPORT_KEYS,
     pair_summary,
@@ -29,10 +31,7 @@ from ledgerfold.sources.stored import KeyedTable
 from ledgerfold.sources.tables import read_tables
 
 _PAIR_LEVELS = replace(CUBE_LEVELS, kept=[REPORT_KEYS, PAIR])
-_SCHEMA = (
-    "level_id INT, legal_entity STRING, counter_party STRING, tier BIGINT, "
-    "invoice_count BIGINT, max_rating_by_counterparty BIGINT, sum_value_arap BIGINT, sum_value_accr BIGINT"
-)
+_SCHEMA = f"level_id INT, {PAIR_SCHEMA}, tier BIGINT, invoice_count BIGINT, {MEASURE_SCHEMA}"
 
 
 class StoredReport:
@@ -56,9 +55,10 @@ class StoredReport:
 
         Only those pairs are written, with the few subtotals above them, which come from the stored detail.
         """
-        changed = materialize(with_listed_tier(changed_pairs, self._tiers))
+        changed_pairs = materialize(changed_pairs)
+        changed = with_listed_tier(changed_pairs, self._tiers)
         detail = self._rows.read(batch_id - 1).where(F.col(LEVEL_ID) == 0).drop(LEVEL_ID)
-        detail = join_on(detail, changed.select(*PAIR), PAIR, "anti").unionByName(changed)
+        detail = join_on(detail, changed_pairs.select(*PAIR), PAIR, "anti").unionByName(changed)
         subtotals = subtotal(detail, OVERVIEW_LEVELS, COUNTED_MEASURES)
         self._rows.upsert(fan_out(changed, _PAIR_LEVELS).unionByName(subtotals), batch_id)
 

@@ -69,6 +69,21 @@ def with_tier_as_of(rows: DataFrame, tiers: DataFrame, changes: DataFrame) -> Da
     return carried.where("_is_row").select(*rows.columns, "_held.tier")
 
 
+def restatement(invoices: DataFrame, tiers: DataFrame, changes: DataFrame) -> DataFrame:
+    """The invoices per entity, ``old_tier`` and ``new_tier``, including those whose tier stays the same."""
+    parties = Measure("counterparties", F.sum, f"IF({PARTY} IS NULL, 0, 1)")
+    pairs = pair_summary(invoices, COUNTED_SUMS).withColumn(parties.name, F.expr(parties.value))
+    moved = pairs.join(tier_moves(tiers, changes), PARTY, "left")
+    return fill_empty(reaggregate(moved, [ENTITY, "old_tier", "new_tier"], [INVOICE_COUNT, parties, *SUMS]), SUMS)
+
+
+def monthly_report(invoice_changes: DataFrame, tiers: DataFrame, tier_changes: DataFrame) -> DataFrame:
+    """The entity and tier subtotals of the bookings, within each ``month_start``."""
+    booked = with_tier_as_of(bookings(invoice_changes, [*INVOICE_FIELDS, "changed_at"]), tiers, tier_changes)
+    summary = summarize(booked.select("*", month_of_change()), ["month_start", ENTITY, TIER], MEASURES)
+    return labelled_subtotals(summary, OVERVIEW_LEVELS, MEASURES, within=["month_start"])
+
+
 class TierHistory:
     """The periods of every counterparty's tiers for an opening tier list, kept under ``path``.
 
@@ -83,8 +98,7 @@ class TierHistory:
 
     def initialise(self) -> None:
         """Give each listed counterparty one endless period. Does nothing on a later call."""
-        endless = [f"CAST(NULL AS TIMESTAMP_NTZ) AS {name}" for name in ("valid_from", "valid_to")]
-        self._periods.initialise(smallest_tiers(self._tiers).selectExpr("*", "1 AS period_no", *endless))
+        self._periods.initialise(smallest_tiers(self._tiers).withColumn("period_no", F.lit(1)))
 
     def merge(self, changes: DataFrame) -> None:
         """Take in changes, however late or repeated, and rewrite the periods of their counterparties only."""
@@ -115,17 +129,10 @@ def tier_history(spark: SparkSession, data_dir: str, output_dir: str | None = No
 @job
 def restate_tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many invoices and counterparties, and how much value, each entity sees move from tier to tier."""
-    invoices, tiers, changes = read_tables(spark, data_dir, "invoices", "tiers", "tier_changes")
-    parties = Measure("counterparties", F.sum, f"IF({PARTY} IS NULL, 0, 1)")
-    pairs = pair_summary(invoices, COUNTED_SUMS).withColumn(parties.name, F.expr(parties.value))
-    moved = pairs.join(tier_moves(tiers, changes), PARTY, "left")
-    return fill_empty(reaggregate(moved, [ENTITY, "old_tier", "new_tier"], [INVOICE_COUNT, parties, *SUMS]), SUMS)
+    return restatement(*read_tables(spark, data_dir, "invoices", "tiers", "tier_changes"))
 
 
 @job
 def monthly_report_tier_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's new invoices by entity and tier, under the tier in force when each was booked."""
-    changes, tiers, tier_changes = read_tables(spark, data_dir, "invoice_changes", "tiers", "tier_changes")
-    booked = with_tier_as_of(bookings(changes, [*INVOICE_FIELDS, "changed_at"]), tiers, tier_changes)
-    summary = summarize(booked.select("*", month_of_change()), ["month_start", ENTITY, TIER], MEASURES)
-    return labelled_subtotals(summary, OVERVIEW_LEVELS, MEASURES, within=["month_start"])
+    return monthly_report(*read_tables(spark, data_dir, "invoice_changes", "tiers", "tier_changes"))

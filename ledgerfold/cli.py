@@ -14,7 +14,7 @@ from ledgerfold.functions.csv_text import Dialect
 from ledgerfold.plans.csv_reports import publish_cube_report, publish_ordered_report
 from ledgerfold.session import build_session
 from ledgerfold.sources.stored import store_batch
-from ledgerfold.streaming.csv_folder import watch_invoice_folder
+from ledgerfold.streaming.csv_folder import FolderTotals
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -71,9 +71,8 @@ def _subtotals(args: argparse.Namespace) -> None:
 
 def _cube(args: argparse.Namespace) -> None:
     """Write the main report, with its grand total, as CSV shards."""
-    publish_cube_report(
-        _session(), args.invoices, args.tiers, args.output, dialect=_dialect(args), strict=args.strict, shards=args.shards
-    )
+    paths = (args.invoices, args.tiers, args.output)
+    publish_cube_report(_session(), *paths, dialect=_dialect(args), strict=args.strict, shards=args.shards)
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -83,7 +82,9 @@ def _load(args: argparse.Namespace) -> None:
 
 def _watch(args: argparse.Namespace) -> None:
     """Keep figures per entity current from a folder of invoice files."""
-    watch_invoice_folder(_session(), args.invoices, args.output, _dialect(args), args.every).show()
+    totals = FolderTotals(_session(), args.output)
+    totals.follow(args.invoices, _dialect(args), args.every)
+    totals.read().show()
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -91,8 +92,9 @@ def _run(args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     accepted = inspect.signature(job).parameters
     options = {name: getattr(args, name) for name in ("strict", "every") if getattr(args, name) is not None}
-    for name in options.keys() - accepted.keys():
-        raise SystemExit(f"{args.job} doesn't take --{name}")
+    unsupported = [f"--{name}" for name in options if name not in accepted]
+    if unsupported:
+        raise SystemExit(f"{args.job} doesn't take {' or '.join(unsupported)}")
     if "output_dir" in accepted:
         options["output_dir"] = args.output
     result = job(_session(), args.data, **options)

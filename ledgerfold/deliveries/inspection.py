@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,26 +56,37 @@ def file_copies(archive: DataFrame) -> DataFrame:
     fingerprint = F.expr("array(count(*), bit_xor(xxhash64(place, high)), bit_xor(xxhash64(place, low)))")
     files = materialize(placed.groupBy("file_name").agg(fingerprint.alias("fingerprint")))
     originals = files.groupBy("fingerprint").agg(F.min("file_name").alias("original"))
-    return join_lookup(files, originals, ["fingerprint"]).selectExpr("file_name", "nullif(original, file_name) AS copy_of")
+    matched = join_lookup(files, originals, ["fingerprint"])
+    return matched.selectExpr("file_name", "nullif(original, file_name) AS copy_of")
+
+
+def audit_files(archive: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per file: the ``columns`` that its header lacks, its number of lines of each kind, and ``copy_of``."""
+    kind = F.coalesce(*(F.when(F.expr(condition), name) for name, condition in LINE_KINDS.items()))
+    counts = (
+        archived_records(archive)
+        .withColumn("kind", kind)
+        .groupBy("file_name")
+        .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in LINE_KINDS))
+    )
+    missing = F.array_except(F.lit(list(columns)), F.coalesce("header", F.array()))
+    return (
+        file_copies(archive)
+        .join(archived_headers(archive), "file_name", "left")
+        .join(counts, "file_name", "left")
+        .select("file_name", F.array_join(missing, ",").alias("missing_columns"), *LINE_KINDS, "copy_of")
+        .fillna(0)
+    )
 
 
 @job
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every delivered file, judged from all records that fit the header."""
-    return stack_sources({name: column_types(read_table(spark, data_dir, name)) for name in ("invoice_csv", "tier_csv")})
+    archives = ("invoice_csv", "tier_csv")
+    return stack_sources({name: column_types(read_table(spark, data_dir, name)) for name in archives})
 
 
 @job
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per invoice file: the columns it lacks, its lines by kind of damage, and the file it is a copy of."""
-    archive = read_table(spark, data_dir, "invoice_csv")
-    kind = F.coalesce(*(F.when(F.expr(condition), name) for name, condition in LINE_KINDS.items()))
-    counts = (
-        archived_records(archive)
-        .withColumn("kind", kind)
-        .groupBy("file_name")
-        .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in LINE_KINDS))
-    )
-    files = file_copies(archive).join(archived_headers(archive), "file_name", "left").join(counts, "file_name", "left")
-    missing = F.array_except(F.lit(list(INVOICE_COLUMNS)), F.coalesce("header", F.array()))
-    return files.select("file_name", F.array_join(missing, ",").alias("missing_columns"), *LINE_KINDS, "copy_of").fillna(0)
+    return audit_files(read_table(spark, data_dir, "invoice_csv"), INVOICE_COLUMNS)

@@ -16,45 +16,60 @@ from ledgerfold.sources.tables import INVOICE_COLUMNS, read_table
 CONFORMED_COLUMNS = ("invoice_id", "legal_entity", "counter_party", "tier", "rating", "status", "value")
 
 
-@job
-def scan_csv_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every readable invoice record as text under its column names, with its number of surplus cells."""
-    records = archived_records(read_table(spark, data_dir, "invoice_csv"), INVOICE_COLUMNS)
+def text_records(records: DataFrame) -> DataFrame:
+    """The ``fields`` of the readable, non-empty CSV records, and how many cells each has beyond its header."""
     readable = records.where("raw_line != '' AND header IS NOT NULL AND cells IS NOT NULL")
     return readable.selectExpr(*RECORD_KEY, "fields.*", "greatest(size(cells) - size(header), 0) AS surplus_cells")
 
 
-@job
-def parse_ints_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of the invoice files, with its value and plain form if it is an integer, else as written."""
-    cells = archived_cells(read_table(spark, data_dir, "invoice_csv").where("raw_line != ''"))
-    return cells.withColumn("int_value", parse_integer(F.col("cell"))).selectExpr(
-        *RECORD_KEY, "cell_no", "int_value", "coalesce(CAST(int_value AS STRING), cell) AS cell_text"
-    )
+def integer_cells(archive: DataFrame) -> DataFrame:
+    """Per cell of the non-empty records: ``int_value`` if it is an integer, and its normalised ``cell_text``."""
+    cells = archived_cells(archive.where("raw_line != ''")).withColumn("int_value", parse_integer(F.col("cell")))
+    cell_text = "coalesce(CAST(int_value AS STRING), cell) AS cell_text"
+    return cells.selectExpr(*RECORD_KEY, "cell_no", "int_value", cell_text)
 
 
-@job
-def conform_columns(
-    spark: SparkSession,
-    data_dir: str,
-    columns: Sequence[str] = CONFORMED_COLUMNS,
-    fill: str = "",
-    reject_extras: bool = False,
+def conformed_lines(
+    archive: DataFrame, columns: Sequence[str], fill: str = "", reject_extras: bool = False
 ) -> DataFrame:
-    """Invoice records of any layout rewritten to one column list, counting the columns filled and dropped.
+    """The records that fit their header, each as a ``csv_line`` of ``columns``.
 
     A column that a file lacks holds ``fill``. One that isn't listed is dropped, or fails the job if
-    ``reject_extras``. Records that don't fit their header are left out.
+    ``reject_extras``.
     """
-    records = archived_records(read_table(spark, data_dir, "invoice_csv"), columns)
     usable = F.expr(FITS_HEADER)
     extras = F.filter("header", lambda name: ~name.isin(*columns))
     if reject_extras:
         message = F.format_string("%s has columns that aren't listed: %s", "file_name", F.array_join(extras, ", "))
         usable = F.when(usable & (F.size(extras) > 0), F.raise_error(message)).otherwise(usable)
-    return records.where(usable).select(
+    records = archived_records(archive, columns).where(usable)
+    return records.select(
         *RECORD_KEY,
         encode_line([F.coalesce(F.col("fields")[name], F.lit(fill)) for name in columns]).alias("csv_line"),
         F.size(F.array_except(F.lit(list(columns)), "header")).alias("filled_columns"),
         F.size(extras).alias("dropped_columns"),
     )
+
+
+@job
+def scan_csv_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readable invoice record as text under its column names, with its number of surplus cells."""
+    return text_records(archived_records(read_table(spark, data_dir, "invoice_csv"), INVOICE_COLUMNS))
+
+
+@job
+def parse_ints_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the invoice files, with its value and plain form if it is an integer, else as written."""
+    return integer_cells(read_table(spark, data_dir, "invoice_csv"))
+
+
+@job
+def conform_columns(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = CONFORMED_COLUMNS,
+    fill: str = "",
+    reject_extras: bool = False,
+) -> DataFrame:
+    """Invoice records of any layout rewritten to one column list, counting the columns filled and dropped."""
+    return conformed_lines(read_table(spark, data_dir, "invoice_csv"), columns, fill, reject_extras)

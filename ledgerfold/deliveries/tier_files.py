@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from ledgerfold.catalog import job
 from ledgerfold.plans.figures import PARTY, TIER
 from ledgerfold.plans.tier_lookup import smallest_tiers
-from ledgerfold.sources.csv_records import archived_records, layout_fault
+from ledgerfold.sources.csv_records import RECORD_KEY, archived_records, layout_fault
 from ledgerfold.sources.csv_types import accepted, rejected, typed_records
 from ledgerfold.sources.scratch import materialize, scratch_path
-from ledgerfold.sources.stored import KeyedTable, store_batch
-from ledgerfold.sources.tables import TIER_CSV_TYPES, read_tables
+from ledgerfold.sources.stored import BatchTable, KeyedTable
+from ledgerfold.sources.tables import SCHEMAS, TIER_CSV_TYPES, read_tables
 
 _SCHEMA = "counter_party STRING, tier BIGINT, source STRUCT<file_name: STRING, line_no: BIGINT>"
 
@@ -25,13 +25,12 @@ class TierTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._quarantine_path = f"{path}/quarantine"
+        self._quarantine = BatchTable(spark, f"{path}/quarantine", f"{SCHEMAS['tier_csv']}, reject_reason STRING")
         self._rows = KeyedTable(spark, f"{path}/tiers", _SCHEMA, [PARTY])
 
     def initialise(self, tiers: DataFrame) -> None:
         """Start from a tier list, taking each counterparty's smallest tier. Does nothing on a later call."""
-        no_source = F.lit(None).cast("STRUCT<file_name: STRING, line_no: BIGINT>")
-        self._rows.initialise(smallest_tiers(tiers).withColumn("source", no_source))
+        self._rows.initialise(smallest_tiers(tiers))
 
     def read(self) -> DataFrame:
         """The current ``counter_party`` and ``tier``."""
@@ -41,7 +40,7 @@ class TierTable:
         """Upsert CSV records of tiers. Returns every counterparty's ``old_tier``, ``tier`` and ``outcome``."""
         batch_id = self._rows.next_batch_id()
         checked = materialize(_validate(records))
-        store_batch(rejected(checked), self._quarantine_path)
+        self._quarantine.append(self._quarantine.unseen(rejected(checked), RECORD_KEY))
 
         last = F.expr("max(struct(struct(file_name, line_no) AS source, tier)) AS offer")
         offers = accepted(checked).groupBy(PARTY).agg(last)

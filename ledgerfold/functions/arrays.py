@@ -13,4 +13,5 @@ def first_element(array: Column | str, default: object = None) -> Column:
 
 def collect_sorted(value: str) -> Column:
     """Aggregate a group's values into an ascending array. Unlike ``collect_list``, keeps nulls, last."""
-    return F.array_sort(F.collect_list(F.struct(F.col(value).alias("item")))["item"])
+    nulls = F.array_repeat(F.lit(None), F.count_if(F.isnull(value)).cast("int"))
+    return F.concat(F.sort_array(F.collect_list(value)), nulls)

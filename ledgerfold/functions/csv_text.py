@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +21,8 @@ class Dialect:
 
     Attributes:
         separator: The character between cells.
-        quote: The character that encloses a cell, and is doubled inside one.
+        quote: The character that encloses a cell.
+        escape: The character put before a quote, or before itself, in a quoted cell. By default quotes are doubled.
         quote_all: Whether to write every cell quoted, rather than only those that need it.
         terminator: What ends a record. LF and CRLF are interchangeable when reading.
         multiline: Whether a quoted cell may hold the terminator. Reading is cheaper if it may not.
@@ -27,6 +30,7 @@ class Dialect:
 
     separator: str = ","
     quote: str = '"'
+    escape: str | None = None
     quote_all: bool = False
     terminator: str = "\n"
     multiline: bool = True
@@ -34,6 +38,8 @@ class Dialect:
     def __post_init__(self) -> None:
         if len(self.separator) != 1 or len(self.quote) != 1 or self.separator == self.quote:
             raise ValueError("separator and quote must be two different single characters")
+        if self.escape is not None and (len(self.escape) != 1 or self.escape in (self.separator, self.quote)):
+            raise ValueError("escape must be a single character other than the separator and the quote")
         if not self.terminator:
             raise ValueError("terminator must not be empty")
 
@@ -49,38 +55,49 @@ def is_well_formed(line: Column, dialect: Dialect = STANDARD) -> Column:
 
 def split_cells(line: Column, dialect: Dialect = STANDARD) -> Column:
     """A record's unquoted, untrimmed cells, or null if it isn't well-formed. An empty line is one cell."""
-    separator, quote = _literal(dialect.separator), dialect.quote
-
-    def unquote(cell: Column) -> Column:
-        inner = F.substring(cell, 2, F.length(cell) - 2)
-        return F.when(cell.startswith(quote), F.replace(inner, F.lit(quote * 2), F.lit(quote))).otherwise(cell)
-
-    is_plain = ~(line.contains(quote) | line.contains("\n") | line.contains("\r"))
+    separator = _literal(dialect.separator)
     written_cells = F.regexp_extract_all(
         F.concat(line, F.lit(dialect.separator)), F.lit(f"({_cell_pattern(dialect)}){separator}"), 1
     )
-    return F.when(is_plain, F.split(line, separator)).when(
-        is_well_formed(line, dialect), F.transform(written_cells, unquote)
-    )
+    unquoted_cells = F.transform(written_cells, lambda cell: _unquote(cell, dialect))
+    is_plain = ~_holds_any(line, dialect.quote + "\r\n")
+    return F.when(is_plain, F.split(line, separator)).when(is_well_formed(line, dialect), unquoted_cells)
 
 
 def encode_line(cells: Sequence[Column], dialect: Dialect = STANDARD) -> Column:
     """Join text cells into one record without a terminator. Null is written as an empty cell."""
-    quote = F.lit(dialect.quote)
-    needs_quotes = rf"[{_literal(dialect.separator)}{_literal(dialect.quote)}\r\n]"
 
     def encode(cell: Column) -> Column:
         text = F.coalesce(cell, F.lit(""))
-        quoted = F.concat(quote, F.replace(text, quote, F.lit(dialect.quote * 2)), quote)
-        return quoted if dialect.quote_all else F.when(text.rlike(needs_quotes), quoted).otherwise(text)
+        if dialect.quote_all:
+            return _quote(text, dialect)
+        needs_quotes = _holds_any(text, dialect.separator + dialect.quote + "\r\n")
+        return F.when(needs_quotes, _quote(text, dialect)).otherwise(text)
 
     return F.concat_ws(dialect.separator, *map(encode, cells))
 
 
+def _quote(text: Column, dialect: Dialect) -> Column:
+    quote = F.lit(dialect.quote)
+    if dialect.escape:
+        text = F.replace(text, F.lit(dialect.escape), F.lit(dialect.escape * 2))
+    return F.concat(quote, F.replace(text, quote, F.lit((dialect.escape or dialect.quote) + dialect.quote)), quote)
+
+
+def _unquote(cell: Column, dialect: Dialect) -> Column:
+    inner = F.substring(cell, 2, F.length(cell) - 2)
+    unescaped = F.regexp_replace(inner, f"{_literal(dialect.escape or dialect.quote)}(.)", "$1")
+    return F.when(cell.startswith(dialect.quote), unescaped).otherwise(cell)
+
+
+def _holds_any(text: Column, characters: str) -> Column:
+    return reduce(or_, (text.contains(character) for character in characters))
+
+
 def _cell_pattern(dialect: Dialect) -> str:
     # Possessive quantifiers keep Java's matcher from recursing, and so overflowing, on long cells.
-    separator, quote = _literal(dialect.separator), _literal(dialect.quote)
-    return rf"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}|[^{quote}{separator}\r\n]*+"
+    separator, quote, escape = map(_literal, (dialect.separator, dialect.quote, dialect.escape or dialect.quote))
+    return rf"{quote}(?:[^{quote}{escape}]++|{escape}[{quote}{escape}])*+{quote}|[^{quote}{separator}\r\n]*+"
 
 
 def _literal(character: str) -> str:

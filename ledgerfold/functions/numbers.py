@@ -32,3 +32,8 @@ def plain_decimal(number: Column) -> Column:
     """A double as text, with amounts from ten million up written in full instead of as ``1.0E7``."""
     in_full = F.regexp_replace(number.try_cast("decimal(38,10)").cast("string"), r"(\.\d+?)0*\z", "$1")
     return F.coalesce(F.when(F.abs(number) >= 1e7, in_full), number.cast("string"))
+
+
+def clamp(number: Column, lowest: float | None, highest: float | None) -> Column:
+    """A non-null number moved to the nearest bound if it lies outside them. A bound of None is no bound."""
+    return F.least(F.greatest(number, F.lit(lowest)), F.lit(highest))

@@ -11,14 +11,13 @@ from ledgerfold.plans.figures import ENTITY, HAS_REPORTED_STATUS
 from ledgerfold.sources.tables import read_table
 
 
-@job
-def forecast_entity_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least-squares trend of each entity's monthly new ARAP and ACCR value, and its value next month.
+def booking_trends(changes: DataFrame) -> DataFrame:
+    """The least-squares line through the monthly booked value of each entity and status, and its next value.
 
     All series run from the first booking's month through the last's. A month without bookings is 0 and adds
     nothing to the two sums that the line follows from, so the series are never filled in.
     """
-    changes = read_table(spark, data_dir, "invoice_changes").where(HAS_REPORTED_STATUS)
+    changes = changes.where(HAS_REPORTED_STATUS)
     changes = changes.withColumn("month", F.expr("year(changed_at) * 12L + month(changed_at) - 1"))
     span = changes.where(IS_BOOKING).selectExpr("struct(min(month) AS first, max(month) AS last)").scalar()
     # Decimal sums are exact, so subtracting the two large terms of the slope loses nothing.
@@ -41,3 +40,9 @@ def forecast_entity_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
         "monthly_slope",
         "CAST(total AS DOUBLE) / months + monthly_slope * (months + 1) / 2 AS forecast_value",
     )
+
+
+@job
+def forecast_entity_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend of each entity's monthly new ARAP and ACCR value, and a forecast for the next month."""
+    return booking_trends(read_table(spark, data_dir, "invoice_changes"))

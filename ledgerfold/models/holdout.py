@@ -11,4 +11,5 @@ IS_TRAINING = "split_name = 'train'"
 
 def split_name(label: str, row_id: str) -> Column:
     """``missing``, ``test`` or ``train``. It depends on the id alone, so it is the same in every run."""
-    return F.expr(f"CASE WHEN {label} IS NULL THEN 'missing' WHEN {row_id} % {TEST_ONE_IN} = 0 THEN 'test' ELSE 'train' END")
+    is_held_out = F.col(row_id) % TEST_ONE_IN == 0
+    return F.when(F.isnull(label), "missing").when(is_held_out, "test").otherwise("train")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.catalog import job
+from ledgerfold.functions.numbers import clamp
 from ledgerfold.models.holdout import IS_TRAINING, split_name
 from ledgerfold.models.pooling import PooledMean, moments
 from ledgerfold.operators.joins import join_lookup
@@ -26,11 +27,11 @@ def estimate_ratings(rows: DataFrame, training: DataFrame, tiers: DataFrame) ->
     rated = summarize(training, [PARTY], [*moments("rating", "rating"), *_RATING_RANGE])
     parties = materialize(rated.join(smallest_tiers(tiers.dropna(subset=PARTY)), PARTY, "full"))
     model = PooledMean.fit(parties, "rating")
-    lowest, highest = map(F.lit, reaggregate(parties, [], _RATING_RANGE).first())
+    lowest, highest = reaggregate(parties, [], _RATING_RANGE).first()
 
     estimates = materialize(model.with_tier_mean(parties).select(PARTY, model.expected().alias("predicted_rating")))
     estimate = F.coalesce("predicted_rating", F.lit(model.overall))
-    return join_lookup(rows, estimates, [PARTY]).withColumn("predicted_rating", F.least(F.greatest(estimate, lowest), highest))
+    return join_lookup(rows, estimates, [PARTY]).withColumn("predicted_rating", clamp(estimate, lowest, highest))
 
 
 @job

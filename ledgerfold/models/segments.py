@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,18 +23,26 @@ _STARTS = ("k-means||", "k-means||", "random")
 _TOLERANCE = 0.02
 
 
+def activity_profiles(invoices: DataFrame) -> DataFrame:
+    """The number of invoices, mean rating and share of ARAP invoices of each named counterparty with a rating."""
+    profiles = invoices.groupBy(PARTY).agg(
+        F.count("*").alias("invoice_count"),
+        F.avg("rating").alias("mean_rating"),
+        (F.count_if(F.col("status") == ARAP) / F.count("*")).alias("arap_share"),
+    )
+    return profiles.dropna()
+
+
 def assign_segments(rows: DataFrame, features: Sequence[str], segments: int, seed: int = 0) -> DataFrame:
     """Add ``segment``, from 1, by k-means on the standardised SQL expressions ``features``.
 
     Segments are numbered by their centres, ascending. ``rows`` is evaluated several times.
     """
     axes = _standardise(rows, features)
-    points = rows.groupBy(F.array(*axes).alias("point")).count().persist()
-    try:
-        few = points.select("point").take(segments + 1)
-        centres = [row.point for row in few] if len(few) <= segments else _fit_centres(points, segments, seed)
-    finally:
-        points.unpersist()
+    points = materialize(rows.groupBy(F.array(*axes).alias("point")).count())
+    # With no more distinct points than segments, each point is a centre and there is nothing to fit.
+    few = points.select("point").take(segments + 1)
+    centres = [row.point for row in few] if len(few) <= segments else _fit_centres(points, segments, seed)
     distances = F.array(*(_squared_distance(axes, centre) for centre in sorted(centres))).cast("array<double>")
     return rows.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int"))
 
@@ -40,16 +50,8 @@ def assign_segments(rows: DataFrame, features: Sequence[str], segments: int, see
 @job
 def segment_counterparties(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Each rated counterparty's activity, mean rating and share of ARAP invoices, and the segment they put it in."""
-    profiles = (
-        read_table(spark, data_dir, "invoices")
-        .groupBy(PARTY)
-        .agg(
-            F.count("*").alias("invoice_count"),
-            F.avg("rating").alias("mean_rating"),
-            (F.count_if(F.col("status") == ARAP) / F.count("*")).alias("arap_share"),
-        )
-    )
-    return assign_segments(materialize(profiles.dropna()), FEATURES, segments)
+    profiles = materialize(activity_profiles(read_table(spark, data_dir, "invoices")))
+    return assign_segments(profiles, FEATURES, segments)
 
 
 def _standardise(rows: DataFrame, features: Sequence[str]) -> list[Column]:
@@ -65,11 +67,14 @@ def _standardise(rows: DataFrame, features: Sequence[str]) -> list[Column]:
 
 def _fit_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
     weighted = points.select(array_to_vector("point").alias("features"), "count")
-    models = [
-        KMeans(k=segments, initMode=start, seed=seed + attempt, tol=_TOLERANCE, weightCol="count").fit(weighted)
+    starts = [
+        KMeans(k=segments, initMode=start, seed=seed + attempt, tol=_TOLERANCE, weightCol="count")
         for attempt, start in enumerate(_STARTS)
     ]
-    best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
+    with ThreadPoolExecutor(len(starts)) as pool:
+        fits = [pool.submit(inheritable_thread_target(points.sparkSession)(start.fit), weighted) for start in starts]
+    models = sorted((fit.result() for fit in fits), key=lambda model: model.summary.trainingCost)
+    best = next((model for model in models if all(model.summary.clusterSizes)), models[0])
     return [centre.tolist() for centre in best.clusterCenters()]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.catalog import job
+from ledgerfold.functions.numbers import clamp
 from ledgerfold.models.holdout import IS_TRAINING, split_name
 from ledgerfold.operators.joins import join_lookup
 from ledgerfold.plans.figures import PARTY, TIER
@@ -57,10 +58,11 @@ def propose_tiers(profiles: DataFrame) -> DataFrame:
     if typical.lowest == typical.highest:
         return profiles.withColumn("predicted_tier", F.lit(typical.tier).cast("bigint"))
 
-    bands = materialize(training.dropna(subset="rating_band").groupBy("rating_band").agg(F.expr(f"{median_tier} AS band_tier")))
-    banded = join_lookup(profiles, bands, ["rating_band"])
+    bands = training.groupBy("rating_band").agg(F.expr(f"{median_tier} AS band_tier")).dropna()
+    banded = join_lookup(profiles, materialize(bands), ["rating_band"])
     models = [F.coalesce("band_tier", F.lit(typical.tier)), _fit_regression(training, typical)]
-    errors = banded.where(IS_TRAINING).agg(*(F.avg(F.abs(model.cast("double") - F.col("known_tier"))) for model in models)).first()
+    mean_errors = [F.avg(F.abs(model.cast("double") - F.col("known_tier"))) for model in models]
+    errors = banded.where(IS_TRAINING).agg(*mean_errors).first()
     return banded.withColumn("predicted_tier", models[errors.index(min(errors))])
 
 
@@ -75,7 +77,8 @@ def _fit_regression(training: DataFrame, typical: Row) -> Column:
     """The fitted tier as a plain expression, so that scoring needs no UDF."""
     offsets = [F.coalesce(F.col(name) - F.lit(typical[name]), F.lit(0.0)) for name in ("mean_rating", "mean_log_value")]
     features = [*offsets, *(offset * F.col("trust") for offset in offsets)]
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), F.col("known_tier").alias("label"))
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
-    fitted = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))
-    return F.least(F.greatest(F.floor(fitted + 0.5), F.lit(typical.lowest)), F.lit(typical.highest))
+    examples = training.withColumn("features", array_to_vector(F.array(*features)))
+    model = LinearRegression(labelCol="known_tier", solver="normal", regParam=_RIDGE).fit(examples)
+    weights = model.coefficients.toArray().tolist()
+    fitted = model.intercept + sum(feature * weight for feature, weight in zip(features, weights))
+    return clamp(F.floor(fitted + 0.5), typical.lowest, typical.highest)

@@ -27,7 +27,8 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
         .select("left_id", "right_id")
         .distinct()
     )
-    pairs = ids.join(lefts.toDF("left_word", "left_id"), "left_id").join(rights.toDF("right_word", "right_id"), "right_id")
+    pairs = ids.join(lefts.toDF("left_word", "left_id"), "left_id")
+    pairs = pairs.join(rights.toDF("right_word", "right_id"), "right_id")
     # Checking the words themselves rules out the rare hash collision.
     edits = F.levenshtein("left_word", "right_word", 1).alias("edits")
     return pairs.select("left_word", "right_word", edits).where("edits >= 0")

@@ -14,6 +14,8 @@ from ledgerfold.session import shuffle_partitions
 HOT_ROWS_SETTING = "spark.ledgerfold.hotKey.minRows"
 DEFAULT_HOT_ROWS = 100_000
 _DRAWS_PER_HOT_KEY = 100
+# A table with fewer bytes than this for each row of a hot key isn't worth a sampling pass.
+_MIN_BYTES_PER_ROW = 4
 
 
 def hot_key_spread(df: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -25,6 +27,8 @@ def hot_key_spread(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     spark = df.sparkSession
     min_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    if _estimated_bytes(df) < min_rows * _MIN_BYTES_PER_ROW:
+        return None
     fraction = min(1.0, _DRAWS_PER_HOT_KEY / min_rows)
     key_hash = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
 
@@ -48,4 +52,8 @@ def hot_key_spread(df: DataFrame, keys: Sequence[str]) -> Column | None:
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the optimizer puts ``df`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(df) <= limit
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

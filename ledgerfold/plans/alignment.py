@@ -24,10 +24,8 @@ def measure_tables(summary: DataFrame, keys: Sequence[str], measures: Sequence[M
     return {measure.name: stored.select(*keys, measure.name).dropna(subset=measure.name) for measure in measures}
 
 
-@job
-def cogroup_invoices_tiers(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Each counterparty's tiers beside pages of its invoice ids, whichever of the two tables it is found in."""
-    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
+def tiers_and_invoice_ids(invoices: DataFrame, tiers: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Pages of each counterparty's ``invoice_ids``, each with its whole ``tier_list``. Neither is ever null."""
     pages = materialize(collect_pages(invoices, [PARTY], "invoice_id", page_size))
     tier_lists = tiers.groupBy(PARTY).agg(collect_sorted(TIER).alias("tier_list"))
     unused = join_on(tier_lists, pages.where(F.col(PAGE_NO) == 1), [PARTY], "anti")
@@ -44,10 +42,16 @@ def cogroup_invoices_tiers(spark: SparkSession, data_dir: str, page_size: int =
 
 
 @job
-def cogroup_two(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
+def cogroup_invoices_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each counterparty's tiers beside pages of its invoice ids, whichever of the two tables it is found in."""
+    return tiers_and_invoice_ids(*read_tables(spark, data_dir, "invoices", "tiers"))
+
+
+@job
+def cogroup_two(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counterparty's listed tiers beside the tiers that the change log gives it, both in pages."""
     tiers, changes = read_tables(spark, data_dir, "tiers", "tier_changes")
-    return cogroup({"listed_tiers": tiers, "changed_tiers": changes.select(PARTY, TIER)}, [PARTY], page_size)
+    return cogroup({"listed_tiers": tiers, "changed_tiers": changes.select(PARTY, TIER)}, [PARTY])
 
 
 @job

@@ -28,23 +28,41 @@ def bundled_invoices(bundles: DataFrame) -> DataFrame:
     return elements.select(PARTY, "invoice.*").select(*INVOICE_COLUMNS)
 
 
-@job
-def explode_bundles(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """One row per list element, with its place, its bundle's counterparty and the bundle's preferred tier.
+def unbundle(bundles: DataFrame, strict: bool = False) -> DataFrame:
+    """One row per list element, null ones included, with ``element_no`` and the bundle's first tier.
 
     If ``strict``, a bundle that has invoices but states no tier fails the job.
     """
-    bundles = read_table(spark, data_dir, "invoice_bundles")
     if strict:
         lacks_tier = F.expr("array_size(invoice_list) > 0 AND coalesce(array_size(tier_list), 0) = 0")
         failure = F.raise_error(F.format_string("bundle %d has invoices but no tier", "bundle_id"))
         bundles = bundles.where(F.when(lacks_tier, failure).otherwise(True))
-    elements = bundles.select(
-        "bundle_id", PARTY, first_element("tier_list").alias(TIER), F.posexplode("invoice_list").alias("index", "invoice")
+    return (
+        bundles.withColumn(TIER, first_element("tier_list"))
+        .select("bundle_id", PARTY, TIER, F.posexplode("invoice_list").alias("index", "invoice"))
+        .selectExpr("*", "index + 1 AS element_no", "invoice.*")
+        .select("bundle_id", "element_no", *INVOICE_COLUMNS, TIER)
     )
-    return elements.selectExpr("*", "index + 1 AS element_no", "invoice.*").select(
-        "bundle_id", "element_no", *INVOICE_COLUMNS, TIER
+
+
+def summarize_bundles(bundles: DataFrame) -> DataFrame:
+    """The count and measures of each bundle's non-null elements, taken inside its row with no shuffle."""
+    stats = bundles.select(
+        "bundle_id",
+        PARTY,
+        _first_tier(),
+        F.array_size(F.array_compact("invoice_list")).cast("bigint").alias(INVOICE_COUNT.name),
+        F.array_max("invoice_list.rating").alias(MAX_RATING.name),
+        _value_with_status(ARAP).alias(SUM_ARAP.name),
+        _value_with_status(ACCR).alias(SUM_ACCR.name),
     )
+    return fill_empty(stats, COUNTED_MEASURES)
+
+
+@job
+def explode_bundles(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """One row per bundled invoice, with its place, its bundle's counterparty and the bundle's preferred tier."""
+    return unbundle(read_table(spark, data_dir, "invoice_bundles"), strict)
 
 
 @job
@@ -63,17 +81,8 @@ def first_or_default(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def bundle_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bundle's preferred tier, invoice count and three measures, taken inside its row with no shuffle."""
-    stats = read_table(spark, data_dir, "invoice_bundles").select(
-        "bundle_id",
-        PARTY,
-        _first_tier(),
-        F.array_size(F.array_compact("invoice_list")).cast("bigint").alias(INVOICE_COUNT.name),
-        F.array_max("invoice_list.rating").alias(MAX_RATING.name),
-        _value_with_status(ARAP).alias(SUM_ARAP.name),
-        _value_with_status(ACCR).alias(SUM_ACCR.name),
-    )
-    return fill_empty(stats, COUNTED_MEASURES)
+    """Each bundle's preferred tier, invoice count and three measures."""
+    return summarize_bundles(read_table(spark, data_dir, "invoice_bundles"))
 
 
 def _first_tier() -> Column:

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.csv_text import STANDARD, Dialect
 from ledgerfold.functions.numbers import normalise_integer
+from ledgerfold.operators.joins import join_lookup
 from ledgerfold.operators.rows import stack_sources
 from ledgerfold.operators.subtotals import labelled_subtotals
-from ledgerfold.plans.figures import CUBE_LEVELS, MEASURES, PAIR, REPORT_COLUMNS, pair_summary
-from ledgerfold.plans.reports import ordered_report
-from ledgerfold.plans.tier_lookup import unlisted, with_listed_tier
+from ledgerfold.plans.figures import CUBE_LEVELS, MEASURES, PAIR, REPORT_COLUMNS, REPORT_KEYS
+from ledgerfold.plans.reports import detail_rows, numbered_report
+from ledgerfold.plans.tier_lookup import LISTED, no_tier_error, with_listing
 from ledgerfold.sources.csv_output import write_csv_file, write_csv_shards
 from ledgerfold.sources.csv_records import layout_fault, read_records
-from ledgerfold.sources.csv_types import accepted, rejected, typed_records
+from ledgerfold.sources.csv_types import accepted, rejected, summarize_accepted, typed_records
 from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.stored import store_batch
 from ledgerfold.sources.tables import INVOICE_CSV_TYPES, TIER_CSV_TYPES
@@ -40,11 +41,12 @@ def publish_ordered_report(
     A record shorter than its header is used, with nulls for the cells that it lacks. ``dialect`` describes
     the input; the quarantine defaults to ``<output_path>.quarantine``.
     """
+    tiers = materialize(_read_typed(spark, tier_path, TIER_CSV_TYPES, dialect, allow_short=True))
     invoices = _read_typed(spark, invoice_path, INVOICE_CSV_TYPES, dialect, allow_short=True)
-    tiers = _read_typed(spark, tier_path, TIER_CSV_TYPES, dialect, allow_short=True)
-    report = ordered_report(accepted(invoices), accepted(tiers))
+    pairs, unusable = summarize_accepted(invoices, PAIR, MEASURES)
+    report = numbered_report(detail_rows(pairs, accepted(tiers)))
 
-    skipped = stack_sources({"invoices": rejected(invoices), "tiers": rejected(tiers)})
+    skipped = stack_sources({"invoices": unusable, "tiers": rejected(tiers)})
     store_batch(skipped, quarantine_path or f"{output_path}.quarantine")
     write_csv_file(report, output_path, REPORT_COLUMNS, order=["row_no"])
     return report
@@ -66,14 +68,15 @@ def publish_cube_report(
     that, keys that are integers lose their padding, so ``007`` is reported with ``7``. An invoice without a
     tier record is quarantined, or if ``strict`` fails the job before anything is published.
     """
-    invoices = _read_typed(spark, invoice_path, INVOICE_CSV_TYPES, dialect)
-    tiers = _read_typed(spark, tier_path, TIER_CSV_TYPES, dialect)
-    pairs = with_listed_tier(pair_summary(accepted(invoices)), accepted(tiers), strict)
+    tiers = materialize(_read_typed(spark, tier_path, TIER_CSV_TYPES, dialect))
+    invoices = with_listing(_read_typed(spark, invoice_path, INVOICE_CSV_TYPES, dialect), accepted(tiers), join_lookup)
+    no_tier = no_tier_error() if strict else F.lit("no tier")
+    invoices = invoices.withColumn("reject_reason", F.coalesce("reject_reason", F.when(F.isnull(LISTED), no_tier)))
+    pairs, unusable = summarize_accepted(invoices, REPORT_KEYS, MEASURES)
     pairs = pairs.withColumns({key: normalise_integer(F.col(key)) for key in PAIR})
     report = materialize(labelled_subtotals(pairs, CUBE_LEVELS, MEASURES))
 
-    without_tier = unlisted(accepted(invoices), accepted(tiers)).withColumn("reject_reason", F.lit("no tier"))
-    skipped = stack_sources({"invoices": rejected(invoices.unionByName(without_tier)), "tiers": rejected(tiers)})
+    skipped = stack_sources({"invoices": unusable, "tiers": rejected(tiers)})
     store_batch(skipped, quarantine_path or f"{output_prefix}.quarantine")
     write_csv_shards(report, output_prefix, REPORT_COLUMNS, shards)
     return report
@@ -82,6 +85,4 @@ def publish_cube_report(
 def _read_typed(
     spark: SparkSession, path: str, types: Mapping[str, str], dialect: Dialect, allow_short: bool = False
 ) -> DataFrame:
-    """Parse the files once, for both the report and the quarantine."""
-    records = read_records(spark, path, list(types), dialect)
-    return materialize(typed_records(records, types, layout_fault(allow_short)))
+    return typed_records(read_records(spark, path, list(types), dialect), types, layout_fault(allow_short))

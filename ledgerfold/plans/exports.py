@@ -12,6 +12,7 @@ from ledgerfold.functions.csv_text import STANDARD, Dialect
 from ledgerfold.operators.joins import join_lookup
 from ledgerfold.operators.measures import fill_empty, names_of
 from ledgerfold.operators.ordered import RowNumber, in_order
+from ledgerfold.operators.rows import conform
 from ledgerfold.operators.subtotals import LEVEL_ID, TOTAL, Levels, label_totals, pad_totals, subtotal
 from ledgerfold.plans.figures import (
     ENTITY,
@@ -73,7 +74,7 @@ def stats_to_csv_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
     """The measures per entity and tier as report lines, also written as ``<output_dir>/stats-*.csv``."""
     invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
     stats = materialize(invoice_stats(with_tier(invoices, tiers, join_lookup), [ENTITY, TIER]))
-    stats = stats.withColumn(PARTY, F.lit(TOTAL))
+    stats = conform(stats, REPORT_COLUMNS, fill=TOTAL)
     write_csv_shards(stats, f"{output_dir or scratch_path(spark)}/stats", REPORT_COLUMNS)
     return with_csv_line(stats, REPORT_COLUMNS).select(ENTITY, TIER, "csv_line")
 

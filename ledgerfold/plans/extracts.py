@@ -46,8 +46,9 @@ def split_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def key_by(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoices as key and record pairs, keyed by entity and counterparty."""
-    return pack_key(read_table(spark, data_dir, "invoices"), PAIR)
+    """Invoices as pairs of JSON texts for a key-value consumer, keyed by entity and counterparty."""
+    keyed = pack_key(read_table(spark, data_dir, "invoices"), PAIR)
+    return keyed.select(*(F.to_json(name, {"ignoreNullFields": "false"}).alias(name) for name in keyed.columns))
 
 
 @job

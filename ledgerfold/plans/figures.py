@@ -39,6 +39,8 @@ COUNTED_SUMS = (INVOICE_COUNT, *SUMS)
 COUNTED_MEASURES = (INVOICE_COUNT, *MEASURES)
 
 REPORT_COLUMNS = (*REPORT_KEYS, *names_of(MEASURES))
+PAIR_SCHEMA = "legal_entity STRING, counter_party STRING"
+MEASURE_SCHEMA = ", ".join(f"{name} BIGINT" for name in names_of(MEASURES))
 
 # The main report: detail, four subtotals and the grand total.
 CUBE_LEVELS = Levels(REPORT_KEYS, [REPORT_KEYS, PAIR, (ENTITY, TIER), (ENTITY,), (TIER,), ()])

@@ -45,6 +45,27 @@ RISK_MEASURES = (
 )
 
 
+def custom_report(invoices: DataFrame, tiers: DataFrame, levels: Levels, measures: Sequence[Measure]) -> DataFrame:
+    """Subtotals of all invoices, whose dimensions and measures may use any invoice column and ``tier``."""
+    summary = summarize(with_tier(invoices, tiers, join_lookup), levels.dimensions, measures)
+    return labelled_subtotals(summary, levels, measures)
+
+
+def cleaned_report(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
+    """The cube's levels on tidied keys and statuses. Invoices that are then equal count once; none is left out."""
+    tidy_invoices = invoices.withColumns({name: _tidy(name) for name in (*PAIR, "status")}).distinct()
+    pairs = with_tier(pair_summary(tidy_invoices), tiers.withColumn(PARTY, _tidy(PARTY)))
+    return labelled_subtotals(pairs, CUBE_LEVELS, MEASURES)
+
+
+def detail_with_overall_rating(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
+    """One row per pair, with ``max_rating_in_pair`` beside the counterparty's highest rating under any entity."""
+    pairs = materialize(fill_empty(pair_summary(invoices), SUMS))
+    parties = with_tier(reaggregate(pairs, [PARTY], [MAX_RATING]), tiers)
+    rows = join_lookup(pairs.withColumnRenamed(MAX_RATING.name, "max_rating_in_pair"), parties, [PARTY])
+    return rows.select(*REPORT_KEYS, "max_rating_in_pair", *names_of(MEASURES))
+
+
 def keyed_by_report_row(invoices: DataFrame, tiers: DataFrame, levels: Levels = CUBE_LEVELS) -> DataFrame:
     """Each invoice as a ``record`` under the ``key`` of every cube row that it counts in."""
     copies = fan_out(with_listed_tier(invoices, tiers, join=join_lookup), levels)
@@ -55,13 +76,8 @@ def keyed_by_report_row(invoices: DataFrame, tiers: DataFrame, levels: Levels =
 def report_chosen_levels(
     spark: SparkSession, data_dir: str, levels: Levels = RISK_LEVELS, measures: Sequence[Measure] = RISK_MEASURES
 ) -> DataFrame:
-    """Subtotals over the caller's dimensions, levels, label and measures; by default tier, status and rating.
-
-    Dimensions and measures may use any invoice column and ``tier``.
-    """
-    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
-    summary = summarize(with_tier(invoices, tiers, join_lookup), levels.dimensions, measures)
-    return labelled_subtotals(summary, levels, measures)
+    """Subtotals over the caller's dimensions, levels, label and measures; by default tier, status and rating."""
+    return custom_report(*read_tables(spark, data_dir, "invoices", "tiers"), levels, measures)
 
 
 @job
@@ -78,24 +94,14 @@ def report_full_cube(spark: SparkSession, data_dir: str, output_dir: str | None
 
 @job
 def report_cleaned_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main report's levels after evening out case and padding and dropping copied invoices.
-
-    Unlisted counterparties stay in, under a null tier.
-    """
-    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
-    tidy_invoices = invoices.withColumns({name: _tidy(name) for name in (*PAIR, "status")}).distinct()
-    pairs = with_tier(pair_summary(tidy_invoices), tiers.withColumn(PARTY, _tidy(PARTY)))
-    return labelled_subtotals(pairs, CUBE_LEVELS, MEASURES)
+    """The main report's levels after evening out case and padding and dropping copied invoices."""
+    return cleaned_report(*read_tables(spark, data_dir, "invoices", "tiers"))
 
 
 @job
 def report_counterparty_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail rows that show the counterparty's highest rating under any entity beside the pair's own."""
-    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
-    pairs = materialize(pair_summary(invoices))
-    overall = reaggregate(pairs, [PARTY], [MAX_RATING])
-    rows = join_lookup(pairs.withColumnRenamed(MAX_RATING.name, "max_rating_in_pair"), overall, [PARTY])
-    return fill_empty(with_tier(rows, tiers), SUMS).select(*REPORT_KEYS, "max_rating_in_pair", *names_of(MEASURES))
+    return detail_with_overall_rating(*read_tables(spark, data_dir, "invoices", "tiers"))
 
 
 @job

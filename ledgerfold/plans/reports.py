@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.catalog import job
-from ledgerfold.operators.measures import fill_empty, names_of
+from ledgerfold.operators.measures import fill_empty
 from ledgerfold.operators.ordered import RowNumber, in_order
 from ledgerfold.operators.subtotals import LEVEL_ID, Levels, label_totals, labelled_subtotals, subtotal
 from ledgerfold.plans.figures import (
@@ -52,13 +52,17 @@ def with_subtotals(detail: DataFrame) -> DataFrame:
     return detail.select(F.lit(0).alias(LEVEL_ID), "*").unionByName(subtotals)
 
 
-def ordered_report(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
-    """The ordered report. ``row_no`` gives the order: level by level, then keys ascending, tiers as numbers."""
-    rows = with_subtotals(detail_rows(pair_summary(invoices), tiers))
-    numbered = in_order(rows, [], ORDERED_LEVELS.report_order(), row_no=RowNumber())
+def numbered_report(detail: DataFrame) -> DataFrame:
+    """The ordered report from its detail. ``row_no`` runs level by level, then by keys, with tiers as numbers."""
+    numbered = in_order(with_subtotals(detail), [], ORDERED_LEVELS.report_order(), row_no=RowNumber())
     return label_totals(numbered, ORDERED_LEVELS).select("row_no", LEVEL_ID, *REPORT_COLUMNS)
 
 
+def ordered_report(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
+    """The ordered report from invoices."""
+    return numbered_report(detail_rows(pair_summary(invoices), tiers))
+
+
 def cube_report(
     invoices: DataFrame, tiers: DataFrame, levels: Levels = CUBE_LEVELS, strict: bool = False
 ) -> DataFrame:
@@ -84,7 +88,7 @@ def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered report's rows, physically sorted and with typed keys, for consumers that read in sequence."""
     invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
     rows = with_subtotals(detail_rows(pair_summary(invoices), tiers))
-    return rows.select(LEVEL_ID, *REPORT_KEYS, *names_of(MEASURES)).orderBy(*ORDERED_LEVELS.report_order())
+    return rows.orderBy(*ORDERED_LEVELS.report_order())
 
 
 @job

@@ -1,6 +1,11 @@
 WITH tidy AS (
-    SELECT text, nullif(translate(trim(text, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '') AS tidied
-    FROM (SELECT unnest([legal_entity, counter_party, status]) AS text FROM invoices UNION SELECT counter_party FROM tiers)
+    SELECT text, nullif(
+        translate(trim(text, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), ''
+    ) AS tidied
+    FROM (
+        SELECT unnest([legal_entity, counter_party, status]) AS text FROM invoices
+        UNION SELECT counter_party FROM tiers
+    )
 ),
 tidy_invoices AS (
     SELECT DISTINCT invoice_id, rating, value,

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.catalog import job
@@ -28,6 +28,8 @@ from ledgerfold.sources.tables import read_tables
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
+LISTED = "_listed"
+
 
 def smallest_tiers(tiers: DataFrame) -> DataFrame:
     """One row per listed counterparty, with its smallest tier; null only if all its tiers are null."""
@@ -44,14 +46,23 @@ def with_tier(rows: DataFrame, tiers: DataFrame, join: Join = join_on) -> DataFr
     return with_every_tier(rows, smallest_tiers(tiers), join)
 
 
+def with_listing(rows: DataFrame, tiers: DataFrame, join: Join = join_on) -> DataFrame:
+    """Every row with its smallest tier and ``LISTED``, which tells a null tier (true) from no listing (null)."""
+    return join(rows, smallest_tiers(tiers).withColumn(LISTED, F.lit(True)), [PARTY], "left")
+
+
 def with_listed_tier(rows: DataFrame, tiers: DataFrame, strict: bool = False, join: Join = join_on) -> DataFrame:
     """The rows of listed counterparties, with the smallest tier. If ``strict``, any other row fails the job."""
     if not strict:
         return join(rows, smallest_tiers(tiers), [PARTY], "inner")
-    matched = join(rows, smallest_tiers(tiers).withColumn("_listed", F.lit(True)), [PARTY], "left")
     # As a filter, the check can't be pruned away when the caller doesn't use the tier.
-    failure = F.raise_error(F.format_string("counterparty '%s' has no tier row", PARTY))
-    return matched.where(F.when(F.isnull("_listed"), failure).otherwise(True)).drop("_listed")
+    is_listed = F.when(F.isnull(LISTED), no_tier_error()).otherwise(True)
+    return with_listing(rows, tiers, join).where(is_listed).drop(LISTED)
+
+
+def no_tier_error() -> Column:
+    """Fails the job where it is evaluated, naming the row's counterparty."""
+    return F.raise_error(F.format_string("counterparty '%s' has no tier row", PARTY))
 
 
 def unlisted(rows: DataFrame, tiers: DataFrame) -> DataFrame:

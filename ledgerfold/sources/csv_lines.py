@@ -74,23 +74,20 @@ def _edge(text: Column, dialect: Dialect) -> Column:
 
 def _into_blocks(lines: DataFrame) -> DataFrame:
     """Add ``block``: the line's split, or an earlier one if it may continue a record that starts there."""
-    splits = (
-        lines.where("edge IS NOT NULL")
-        .groupBy(*SPLIT_KEYS)
-        .agg(
-            F.expr("min_by(edge.closes, position)").alias("starts_closing"),
-            F.expr("max_by(edge.opens, position)").alias("ends_open"),
-            F.expr("min(IF(edge.opens, NULL, position))").alias("settled_at"),
-        )
-        .join(lines.select(*SPLIT_KEYS).distinct(), SPLIT_KEYS, "right")
+    edge_position = "IF(edge IS NULL, NULL, position)"
+    splits = lines.groupBy(*SPLIT_KEYS).agg(
+        F.expr(f"min_by(edge.closes, {edge_position})").alias("starts_closing"),
+        F.expr(f"max_by(edge.opens, {edge_position})").alias("ends_open"),
+        # Whatever came before, a record ends at an edge that opens nothing.
+        F.expr("min(IF(NOT edge.opens, position, NULL))").alias("settled_at"),
     )
     file = Window.partitionBy("file_path")
     earlier = file.orderBy("split").rowsBetween(*_BEFORE)
     later = file.orderBy(F.desc("split")).rowsBetween(*_THROUGH)
     cuts_record = F.last("ends_open", True).over(earlier) & F.last("starts_closing", True).over(later)
-    borders = splits.withColumn("cuts_record", F.coalesce(cuts_record, F.lit(False))).withColumn(
-        "earlier_block", F.max(F.expr("IF(NOT cuts_record OR settled_at IS NOT NULL, split, NULL)")).over(earlier)
-    )
+    keeps_lines = F.expr("IF(NOT cuts_record OR settled_at IS NOT NULL, split, NULL)")
+    borders = splits.withColumn("cuts_record", F.coalesce(cuts_record, F.lit(False)))
+    borders = borders.withColumn("earlier_block", F.max(keeps_lines).over(earlier))
     handovers = materialize(borders.where("cuts_record").select(*SPLIT_KEYS, "settled_at", "earlier_block"))
     return lines.join(handovers, SPLIT_KEYS, "left").withColumn(
         "block", F.expr("IF(position > settled_at, split, coalesce(earlier_block, split))")
@@ -113,7 +110,9 @@ def _join_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
     # A line that closes one record can't open the next, so only every second edge of a chain ends one.
     chain_start = F.max(F.expr("IF(edge IS NOT NULL AND NOT linked, edge_no, NULL)"))
     chained = numbered.withColumn("chain_start", chain_start.over(forward.rowsBetween(*_THROUGH)))
-    reach = F.expr("CASE WHEN linked AND (edge_no - chain_start) % 2 = 1 THEN place WHEN edge IS NOT NULL THEN 0 END")
+    ends_record = F.expr("linked AND (edge_no - chain_start) % 2 = 1")
+    # A line's record reaches as far as the next edge if that edge ends a record, and otherwise no further.
+    reach = F.when(ends_record, F.col("place")).when(F.isnotnull("edge"), 0)
     records = (
         chained.withColumn("last_place", F.greatest("place", F.last(reach, True).over(backward)))
         .groupBy("file_path", "block", "last_place")

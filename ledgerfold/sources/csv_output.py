@@ -84,7 +84,8 @@ def write_csv_per_key(
     folder = Folder(spark, path)
     stem = file_stem(F.col(key)).alias("_file")
     files = df.select(key).distinct().select(stem)
-    earlier = [match.groups() for name in folder.names() if (match := re.fullmatch(rf"({FILE_STEM_PATTERN})\.csv", name))]
+    file_name = re.compile(rf"({FILE_STEM_PATTERN})\.csv")
+    earlier = [match.groups() for name in folder.names() if (match := file_name.fullmatch(name))]
     if earlier:
         files = files.union(spark.createDataFrame(earlier, "_file STRING")).distinct()
     _publish(df.select("*", stem), files, folder, "{}.csv".format, columns, order, dialect)
@@ -108,12 +109,9 @@ def _publish(
 ) -> None:
     """Write a header for each ``_file`` of ``files``, followed by the ``rows`` with that ``_file``."""
     header = encode_line([F.lit(name) for name in columns], dialect)
-    lines = stack(
-        [
-            files.select("_file", F.lit(False).alias("_is_data"), header.alias("_line")),
-            rows.select("_file", F.lit(True).alias("_is_data"), csv_line(rows, columns, dialect).alias("_line"), *order),
-        ]
-    )
+    header_lines = files.select("_file", F.lit(False).alias("_is_data"), header.alias("_line"))
+    data_lines = rows.withColumns({"_is_data": F.lit(True), "_line": csv_line(rows, columns, dialect)})
+    lines = stack([header_lines, data_lines])
     in_files = lines.repartition("_file").sortWithinPartitions("_file", "_is_data", *order).select("_file", "_line")
     with folder.staging() as staging:
         writer = in_files.write.partitionBy("_file").option("maxRecordsPerFile", 0)

@@ -58,7 +58,8 @@ def archived_headers(archive: DataFrame, dialect: Dialect = STANDARD) -> DataFra
 def archived_cells(archive: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """``cell_no`` (from 1) and ``cell`` for each cell of the well-formed records, whatever their header."""
     cells = F.posexplode(split_cells(F.col("raw_line"), dialect)).alias("index", "cell")
-    return archive.where("line_no > 1").select(*RECORD_KEY, cells).selectExpr(*RECORD_KEY, "index + 1 AS cell_no", "cell")
+    exploded = archive.where("line_no > 1").select(*RECORD_KEY, cells)
+    return exploded.selectExpr(*RECORD_KEY, "index + 1 AS cell_no", "cell")
 
 
 def header_index(name: str) -> Column:

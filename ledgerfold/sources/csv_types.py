@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.csv_text import STANDARD, Dialect
 from ledgerfold.functions.numbers import parse_integer, parse_number
 from ledgerfold.functions.text import empty_as_null
+from ledgerfold.operators.measures import Measure, summarize
 from ledgerfold.sources.csv_records import RECORD_KEY, header_index, layout_fault, read_records
+from ledgerfold.sources.scratch import materialize
+
+QUARANTINE_COLUMNS = (*RECORD_KEY, "raw_line", "reject_reason")
 
 # From the narrowest type to the widest. Each parser gives null for an empty cell or one of another type.
 PARSERS = {"bigint": parse_integer, "double": parse_number, "string": empty_as_null}
@@ -33,7 +37,19 @@ def accepted(records: DataFrame) -> DataFrame:
 
 def rejected(records: DataFrame) -> DataFrame:
     """The other typed records, as a quarantine keeps them: place, raw text and reason."""
-    return records.where("reject_reason IS NOT NULL").select(*RECORD_KEY, "raw_line", "reject_reason")
+    return records.where("reject_reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+
+
+def summarize_accepted(
+    records: DataFrame, keys: Sequence[str], measures: Sequence[Measure]
+) -> tuple[DataFrame, DataFrame]:
+    """The summary of the accepted records, and the rejected records, from one pass over the files.
+
+    Each rejected record goes through the aggregate as a group of its own, so no accepted record is stored.
+    """
+    reject = F.when(F.isnotnull("reject_reason"), F.struct(*QUARANTINE_COLUMNS))
+    groups = materialize(summarize(records.withColumn("_reject", reject), [*keys, "_reject"], measures))
+    return groups.where("_reject IS NULL").drop("_reject"), groups.where("_reject IS NOT NULL").select("_reject.*")
 
 
 def narrowest_type(cell: Column) -> Column:

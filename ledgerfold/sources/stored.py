@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerfold.operators.joins import join_lookup
+from ledgerfold.operators.joins import join_lookup, join_on
+from ledgerfold.operators.measures import Measure, reaggregate
 from ledgerfold.sources.files import Folder
 
 BATCH = "batch"
@@ -26,9 +27,7 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._columns = fields.names
-        self._schema = StructType([*fields, StructField(BATCH, LongType())])
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def batch_ids(self) -> list[int]:
         """The stored batches, ascending."""
@@ -41,19 +40,32 @@ class BatchTable:
             batch_id = max(stored, default=INITIAL_BATCH) + 1
         if batch_id not in stored:
             with self._folder.staging() as staging:
-                rows.select(*self._columns).write.partitionBy(*partition_by).parquet(f"{staging.path}/rows")
+                rows.select(*self.schema.names).write.partitionBy(*partition_by).parquet(f"{staging.path}/rows")
                 self._folder.move_in(f"{staging.path}/rows", f"{BATCH}={batch_id}")
         return batch_id
 
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One of the ``rows`` for each key that isn't stored yet. Keys are never null, and equal keys mean copies.
+
+        Only the range of the first key that ``rows`` cover is read, which is little if it rises with arrival.
+        """
+        if not self.batch_ids():
+            return rows.distinct()
+        lowest, highest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+        seen = self.read().where(F.col(keys[0]).between(lowest, highest)).select(*keys, F.lit(True).alias("_seen"))
+        # An anti join could be moved below the distinct, where all copies of a row would meet in one task.
+        return rows.distinct().join(seen, list(keys), "left").where("_seen IS NULL").select(*rows.columns)
+
     def read(self, batch_ids: Sequence[int] | None = None, with_batch: bool = False) -> DataFrame:
         """The rows of the given batches, or of all."""
         chosen = self.batch_ids() if batch_ids is None else batch_ids
         paths = [f"{self._folder.path}/{BATCH}={batch_id}" for batch_id in chosen]
+        schema = StructType([*self.schema, StructField(BATCH, LongType())])
         if paths:
-            rows = self._spark.read.schema(self._schema).option("basePath", self._folder.path).parquet(*paths)
+            rows = self._spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
         else:
-            rows = self._spark.createDataFrame([], self._schema).limit(0)
-        return rows.select(*self._columns, *([BATCH] if with_batch else []))
+            rows = self._spark.createDataFrame([], schema).limit(0)
+        return rows.select(*self.schema.names, *([BATCH] if with_batch else []))
 
     def read_latest(self) -> DataFrame:
         """The last batch alone, for tables in which each batch is a whole new version."""
@@ -76,16 +88,18 @@ class KeyedTable:
         live: str = "true",
         snapshot_every: int = 20,
     ) -> None:
-        self.keys = tuple(keys)
+        self._keys = tuple(keys)
         self._live = live
         self._snapshot_every = snapshot_every
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
         self._updates = BatchTable(spark, f"{path}/updates", schema)
 
     def initialise(self, rows: DataFrame) -> None:
-        """Store the opening content, unless the table has been written to before."""
+        """Store the opening content, null in the columns that it lacks, unless the table has content already."""
         if not self._updates.batch_ids():
-            self._snapshots.append(rows, INITIAL_BATCH)
+            absent = [field for field in self._snapshots.schema if field.name not in rows.columns]
+            nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+            self._snapshots.append(rows.withColumns(nulls), INITIAL_BATCH)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch has been upserted."""
@@ -104,6 +118,11 @@ class KeyedTable:
         if len(pending) >= self._snapshot_every:
             self._snapshots.append(self.read(batch_id), batch_id)
 
+    def accumulate(self, summary: DataFrame, measures: Sequence[Measure], batch_id: int) -> None:
+        """Upsert a batch's summary merged with the stored measures of the same keys."""
+        earlier = join_on(self.read(batch_id - 1), summary.select(*self._keys), self._keys, "semi")
+        self.upsert(reaggregate(earlier.unionByName(summary), self._keys, measures), batch_id)
+
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one upsert wrote."""
         return self._updates.read([batch_id])
@@ -116,8 +135,8 @@ class KeyedTable:
             updates = self._updates.read(pending, with_batch=True)
             rows = rows.unionByName(updates)
             if len(snapshot) + len(pending) > 1:
-                newest = updates.groupBy(*self.keys).agg(F.max(BATCH).alias("_newest"))
-                rows = join_lookup(rows, newest, self.keys).where(f"_newest IS NULL OR _newest = {BATCH}")
+                newest = updates.groupBy(*self._keys).agg(F.max(BATCH).alias("_newest"))
+                rows = join_lookup(rows, newest, self._keys).where(f"_newest IS NULL OR _newest = {BATCH}")
         return rows.where(self._live).drop(BATCH, "_newest")
 
     def _layers(self, as_of: int | None) -> tuple[list[int], list[int]]:

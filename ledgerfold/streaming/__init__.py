@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep stored results current."""
+"""Stored results that Structured Streaming keeps current.
+
+Each is a class over a folder. ``follow`` takes any streaming DataFrame and resumes from the folder's checkpoint.
+Given an interval as ``every``, such as ``"1 minute"``, it runs until stopped; otherwise it catches up and returns.
+``read`` gives the last complete result, and may be called from another application at any time.
+"""

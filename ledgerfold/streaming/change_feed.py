@@ -1,7 +1,7 @@
 """Tables fed by the stream of invoice changes, which may come late, repeated and out of order.
 
-No change is ever too late to count. A job resumes from its ``output_dir``. With ``every`` it keeps running;
-without, it catches up and returns the stored result.
+No change is ever too late to count. A watermark would drop late changes, and deduplication state without one
+would grow for ever, so the stored tables themselves are the memory of what has been seen.
 """
 
 from __future__ import annotations
@@ -14,16 +14,14 @@ from ledgerfold.changes.invoice_table import InvoiceTable
 from ledgerfold.changes.log import IS_BOOKING
 from ledgerfold.operators.joins import join_lookup
 from ledgerfold.operators.measures import Measure, fill_empty, summarize
-from ledgerfold.plans.figures import COUNTED_MEASURES, ENTITY, MEASURES, PAIR, pair_summary
+from ledgerfold.plans.figures import ENTITY, MEASURE_SCHEMA, MEASURES, PAIR, PAIR_SCHEMA
 from ledgerfold.plans.tier_lookup import with_tier
 from ledgerfold.sources.scratch import scratch_path
 from ledgerfold.sources.stored import BatchTable, KeyedTable
 from ledgerfold.sources.tables import SCHEMAS, read_table, stream_table
-from ledgerfold.streaming.accumulate import accumulate, first_deliveries
 from ledgerfold.streaming.runner import run_streams, start_batches
 
 _DAYS_LATE = "datediff(CAST(received_at AS DATE), CAST(changed_at AS DATE)) AS days_late"
-_LANDED_SCHEMA = f"change_id BIGINT, op STRING, {SCHEMAS['invoices']}, changed_at TIMESTAMP_NTZ, tier BIGINT, days_late INT"
 _DAY_KEYS = ("booking_day", ENTITY)
 _DAY_MEASURES = (
     Measure("booking_count", F.sum, "1"),
@@ -31,21 +29,89 @@ _DAY_MEASURES = (
     *MEASURES,
 )
 
+_LANDED_SCHEMA = (
+    f"change_id BIGINT, op STRING, {SCHEMAS['invoices']}, changed_at TIMESTAMP_NTZ, tier BIGINT, days_late INT"
+)
+_BOOKING_SCHEMA = (
+    "change_id BIGINT, booking_day DATE, legal_entity STRING, rating BIGINT, status STRING, value BIGINT, days_late INT"
+)
+_DAY_SCHEMA = f"booking_day DATE, legal_entity STRING, booking_count BIGINT, late_count BIGINT, {MEASURE_SCHEMA}"
+_PAIR_TOTALS_SCHEMA = f"{PAIR_SCHEMA}, invoice_count BIGINT, {MEASURE_SCHEMA}"
+
+
+class LandedChanges:
+    """Every change once, with its tier from a fixed list and the days by which it came late, kept under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, tiers: DataFrame) -> None:
+        self._checkpoint_path = f"{path}/checkpoint"
+        self._tiers = tiers
+        self._changes = BatchTable(spark, f"{path}/changes", _LANDED_SCHEMA)
+
+    def follow(self, changes: DataFrame, every: str | None = None) -> None:
+        """Take in a stream of changes from where the last run ended."""
+        run_streams(start_batches(changes, self._store, self._checkpoint_path, every))
+
+    def read(self) -> DataFrame:
+        """The changes landed so far."""
+        return self._changes.read()
+
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        new = self._changes.unseen(changes, ["change_id"]).selectExpr("*", _DAYS_LATE)
+        self._changes.append(with_tier(new, self._tiers, join_lookup), batch_id)
+
+
+class DailyTotals:
+    """The figures of each entity's new invoices per booking day, kept under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._checkpoint_path = f"{path}/checkpoint"
+        self._bookings = BatchTable(spark, f"{path}/bookings", _BOOKING_SCHEMA)
+        self._days = KeyedTable(spark, f"{path}/days", _DAY_SCHEMA, _DAY_KEYS)
+
+    def follow(self, changes: DataFrame, every: str | None = None) -> None:
+        """Take in a stream of changes from where the last run ended, rewriting only the days that they touch."""
+        dated = changes.where(IS_BOOKING).selectExpr("*", "CAST(changed_at AS DATE) AS booking_day", _DAYS_LATE)
+        bookings = dated.select(*self._bookings.schema.names)
+        run_streams(start_batches(bookings, self._store, self._checkpoint_path, every))
+
+    def read(self) -> DataFrame:
+        """The current figures."""
+        return fill_empty(self._days.read(), MEASURES)
+
+    def _store(self, bookings: DataFrame, batch_id: int) -> None:
+        self._bookings.append(self._bookings.unseen(bookings, ["change_id"]), batch_id)
+        added = summarize(self._bookings.read([batch_id]), _DAY_KEYS, _DAY_MEASURES)
+        self._days.accumulate(added, _DAY_MEASURES, batch_id)
+
+
+class CurrentTotals:
+    """The figures of each pair's live invoices, starting from an empty ledger and kept under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._checkpoint_path = f"{path}/checkpoint"
+        self._invoices = InvoiceTable(spark, path)
+        self._pairs = KeyedTable(spark, f"{path}/pairs", _PAIR_TOTALS_SCHEMA, PAIR, live="invoice_count > 0")
+
+    def follow(self, changes: DataFrame, every: str | None = None) -> None:
+        """Take in a stream of changes from where the last run ended."""
+        run_streams(start_batches(changes, self._store, self._checkpoint_path, every))
+
+    def read(self) -> DataFrame:
+        """The current figures."""
+        return fill_empty(self._pairs.read(), MEASURES)
+
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        self._invoices.merge(changes, batch_id)
+        self._pairs.upsert(self._invoices.changed_pairs(batch_id), batch_id)
+
 
 @job
 def stream_land_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Append each change once to ``<output_dir>/changes``, with its tier and the days by which it came late."""
-    output_dir = output_dir or scratch_path(spark)
-    changes = stream_table(spark, data_dir, "invoice_changes").selectExpr("*", _DAYS_LATE).drop("received_at")
-    tiers = read_table(spark, data_dir, "tiers")
-    landed = BatchTable(spark, f"{output_dir}/changes", _LANDED_SCHEMA)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        landed.append(with_tier(first_deliveries(batch, landed, batch_id), tiers, join_lookup), batch_id)
-
-    run_streams(start_batches(changes, store, f"{output_dir}/checkpoint", every))
+    """Append each change once to a stored table, with its tier and the days by which it came late."""
+    landed = LandedChanges(spark, output_dir or scratch_path(spark), read_table(spark, data_dir, "tiers"))
+    landed.follow(stream_table(spark, data_dir, "invoice_changes"), every)
     return landed.read()
 
 
@@ -54,37 +120,16 @@ def stream_daily_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each entity's new invoices per booking day current, correcting a past day when a late one arrives."""
-    output_dir = output_dir or scratch_path(spark)
-    bookings = (
-        stream_table(spark, data_dir, "invoice_changes")
-        .where(IS_BOOKING)
-        .selectExpr("change_id", "CAST(changed_at AS DATE) AS booking_day", ENTITY, "rating", "status", "value", _DAYS_LATE)
-    )
-    landed = BatchTable(spark, f"{output_dir}/bookings", bookings.schema)
-    days = KeyedTable(spark, f"{output_dir}/days", summarize(bookings, _DAY_KEYS, _DAY_MEASURES).schema, _DAY_KEYS)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        landed.append(first_deliveries(batch, landed, batch_id), batch_id)
-        accumulate(days, summarize(landed.read([batch_id]), _DAY_KEYS, _DAY_MEASURES), _DAY_MEASURES, batch_id)
-
-    run_streams(start_batches(bookings, store, f"{output_dir}/checkpoint", every))
-    return fill_empty(days.read(), MEASURES)
+    totals = DailyTotals(spark, output_dir or scratch_path(spark))
+    totals.follow(stream_table(spark, data_dir, "invoice_changes"), every)
+    return totals.read()
 
 
 @job
 def stream_current_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each pair's figures current over inserts, updates and deletes, starting from an empty ledger."""
-    output_dir = output_dir or scratch_path(spark)
-    changes = stream_table(spark, data_dir, "invoice_changes")
-    invoices = InvoiceTable(spark, output_dir)
-    schema = pair_summary(changes, COUNTED_MEASURES).schema
-    pairs = KeyedTable(spark, f"{output_dir}/pairs", schema, PAIR, live="invoice_count > 0")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        invoices.merge(batch, batch_id)
-        pairs.upsert(invoices.changed_pairs(batch_id), batch_id)
-
-    run_streams(start_batches(changes, store, f"{output_dir}/checkpoint", every))
-    return fill_empty(pairs.read(), MEASURES)
+    """Keep each pair's figures current over inserts, updates and deletes, taking back what they supersede."""
+    totals = CurrentTotals(spark, output_dir or scratch_path(spark))
+    totals.follow(stream_table(spark, data_dir, "invoice_changes"), every)
+    return totals.read()

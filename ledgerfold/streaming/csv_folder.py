@@ -6,45 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.csv_text import STANDARD, Dialect
-from ledgerfold.operators.measures import Measure, fill_empty, summarize
+from ledgerfold.operators.measures import Measure, fill_empty, reaggregate
 from ledgerfold.plans.figures import ENTITY, MEASURES
 from ledgerfold.sources.csv_lines import stream_lines
 from ledgerfold.sources.csv_records import layout_fault, records_of_lines
-from ledgerfold.sources.csv_types import accepted, rejected, typed_records
-from ledgerfold.sources.scratch import materialize
+from ledgerfold.sources.csv_types import summarize_accepted, typed_records
 from ledgerfold.sources.stored import KeyedTable, store_batch
 from ledgerfold.sources.tables import INVOICE_CSV_TYPES
-from ledgerfold.streaming.accumulate import accumulate
 from ledgerfold.streaming.runner import run_streams, start_batches
 
+_PER_FILE = (Measure("record_count", F.sum, "1"), *MEASURES)
 # A file lies whole in one micro-batch, so the batches' file counts can be added up.
-_FIGURES = (
-    Measure("file_count", F.count_distinct, "file_name", merge=F.sum),
-    Measure("record_count", F.sum, "1"),
-    *MEASURES,
-)
+_FIGURES = (Measure("file_count", F.sum, "1"), *_PER_FILE)
 _SCHEMA = (
     "legal_entity STRING, file_count BIGINT, record_count BIGINT, "
     "max_rating_by_counterparty BIGINT, sum_value_arap DOUBLE, sum_value_accr DOUBLE"
 )
 
 
-def watch_invoice_folder(
-    spark: SparkSession, folder: str, output_dir: str, dialect: Dialect = STANDARD, every: str | None = None
-) -> DataFrame:
-    """Count each file of ``folder`` once into ``<output_dir>/entities``, and return those figures.
+class FolderTotals:
+    """Each entity's files, records and measures, kept under ``path``.
 
-    Empty lines and records that don't fit their file's header go to ``<output_dir>/quarantine``. With ``every``
-    the job keeps watching; without, it takes the files that are new since its last run and returns.
+    Empty lines and records that don't fit their file's header go to a ``quarantine`` beside them.
     """
-    entities = KeyedTable(spark, f"{output_dir}/entities", _SCHEMA, [ENTITY])
 
-    def store(lines: DataFrame, batch_id: int) -> None:
-        reason = F.coalesce(F.when(F.col("raw_line") == "", "empty"), layout_fault())
-        records = records_of_lines(lines, list(INVOICE_CSV_TYPES), dialect)
-        records = materialize(typed_records(records, INVOICE_CSV_TYPES, reason))
-        store_batch(rejected(records), f"{output_dir}/quarantine", batch_id)
-        accumulate(entities, summarize(accepted(records), [ENTITY], _FIGURES), _FIGURES, batch_id)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = path
+        self._entities = KeyedTable(spark, f"{path}/entities", _SCHEMA, [ENTITY])
+
+    def follow(self, folder: str, dialect: Dialect = STANDARD, every: str | None = None) -> None:
+        """Count in each file of ``folder`` that no earlier run has counted."""
+
+        def store(lines: DataFrame, batch_id: int) -> None:
+            self._add_records(records_of_lines(lines, list(INVOICE_CSV_TYPES), dialect), batch_id)
 
-    run_streams(start_batches(stream_lines(spark, folder, dialect), store, f"{output_dir}/checkpoint", every))
-    return fill_empty(entities.read(), MEASURES)
+        lines = stream_lines(self._spark, folder, dialect)
+        run_streams(start_batches(lines, store, f"{self._path}/checkpoint", every))
+
+    def read(self) -> DataFrame:
+        """The current figures."""
+        return fill_empty(self._entities.read(), MEASURES)
+
+    def _add_records(self, records: DataFrame, batch_id: int) -> None:
+        reason = F.coalesce(F.when(F.col("raw_line") == "", "empty"), layout_fault())
+        typed = typed_records(records, INVOICE_CSV_TYPES, reason)
+        per_file, skipped = summarize_accepted(typed, [ENTITY, "file_name"], _PER_FILE)
+        store_batch(skipped, f"{self._path}/quarantine", batch_id)
+        added = reaggregate(per_file.withColumn("file_count", F.lit(1)), [ENTITY], _FIGURES)
+        self._entities.accumulate(added, _FIGURES, batch_id)

@@ -1,8 +1,7 @@
 """Subtotal reports over a stream of invoices.
 
 Invoices are aggregated per pair in Spark's state store, and each micro-batch passes on only the pairs that it
-changed. A job resumes from its ``output_dir``. With ``every`` it keeps running; without, it catches up and
-returns the stored result.
+changed.
 """
 
 from __future__ import annotations
@@ -16,38 +15,93 @@ from ledgerfold.changes.tier_history import tier_moves
 from ledgerfold.operators.measures import Measure, summarize
 from ledgerfold.operators.rows import stack
 from ledgerfold.operators.subtotals import labelled_subtotals
-from ledgerfold.plans.figures import COUNTED_MEASURES, MEASURES, OVERVIEW_LEVELS, PAIR, PARTY, TIER, pair_summary
+from ledgerfold.plans.figures import (
+    COUNTED_MEASURES,
+    MEASURE_SCHEMA,
+    MEASURES,
+    OVERVIEW_LEVELS,
+    PAIR,
+    PAIR_SCHEMA,
+    PARTY,
+    TIER,
+    pair_summary,
+)
 from ledgerfold.plans.tier_lookup import quarantine_unlisted
 from ledgerfold.sources.scratch import materialize, scratch_path
 from ledgerfold.sources.stored import BatchTable, KeyedTable
 from ledgerfold.sources.tables import read_table, stream_table
-from ledgerfold.streaming.accumulate import accumulate
 from ledgerfold.streaming.runner import run_streams, start_batches
 
 _LATEST_CHANGE = Measure("latest", F.max, "struct(changed_at, change_id, tier)")
-_LATEST_CHANGE_SCHEMA = "counter_party STRING, latest STRUCT<changed_at: TIMESTAMP_NTZ, change_id: BIGINT, tier: BIGINT>"
-_SUBTOTAL_SCHEMA = (
-    "level_id INT, legal_entity STRING, tier STRING, "
-    "max_rating_by_counterparty BIGINT, sum_value_arap BIGINT, sum_value_accr BIGINT"
-)
+_LATEST_SCHEMA = "counter_party STRING, latest STRUCT<changed_at: TIMESTAMP_NTZ, change_id: BIGINT, tier: BIGINT>"
+_SUBTOTAL_SCHEMA = f"level_id INT, legal_entity STRING, tier STRING, {MEASURE_SCHEMA}"
+
+
+class LiveReport:
+    """The main report for a fixed tier list, kept under ``path`` with a ``quarantine`` of unlisted invoices."""
+
+    def __init__(self, spark: SparkSession, path: str, tiers: DataFrame) -> None:
+        self._path = path
+        self._tiers = tiers
+        self._report = StoredReport(spark, path, tiers)
+
+    def follow(self, invoices: DataFrame, every: str | None = None) -> None:
+        """Take in a stream of invoices from where the last run ended."""
+        changed_pairs = pair_summary(invoices, COUNTED_MEASURES)
+        run_streams(
+            start_batches(changed_pairs, self._report.update, f"{self._path}/checkpoint/report", every),
+            start_batches(invoices, self._quarantine, f"{self._path}/checkpoint/quarantine", every),
+        )
+
+    def read(self) -> DataFrame:
+        """The current report."""
+        return self._report.read()
+
+    def _quarantine(self, invoices: DataFrame, batch_id: int) -> None:
+        quarantine_unlisted(invoices, self._tiers, self._path, batch_id)
+
+
+class TierTotals:
+    """Entity and tier subtotals under each counterparty's latest tier, kept under ``path``.
+
+    Figures are kept per pair and without a tier. So a tier change moves all earlier invoices of its
+    counterparty without any of them being read again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, tiers: DataFrame) -> None:
+        self._checkpoint_path = f"{path}/checkpoint"
+        self._tiers = tiers
+        self._pairs = KeyedTable(spark, f"{path}/pairs", f"{PAIR_SCHEMA}, {MEASURE_SCHEMA}", PAIR)
+        self._latest = KeyedTable(spark, f"{path}/latest_tier_changes", _LATEST_SCHEMA, [PARTY])
+        self._subtotals = BatchTable(spark, f"{path}/subtotals", _SUBTOTAL_SCHEMA)
+
+    def follow(self, invoices: DataFrame, tier_changes: DataFrame, every: str | None = None) -> None:
+        """Take in both streams, in any interleaving, from where the last run ended."""
+        events = stack([pair_summary(invoices), tier_changes.where("changed_at IS NOT NULL")])
+        run_streams(start_batches(events, self._store, self._checkpoint_path, every))
+
+    def read(self) -> DataFrame:
+        """The current subtotals."""
+        return self._subtotals.read_latest()
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        events = materialize(batch)
+        changed_pairs, tier_changes = events.where("changed_at IS NULL"), events.where("changed_at IS NOT NULL")
+        self._pairs.upsert(changed_pairs, batch_id)
+        self._latest.accumulate(summarize(tier_changes, [PARTY], [_LATEST_CHANGE]), [_LATEST_CHANGE], batch_id)
+
+        moves = tier_moves(self._tiers, self._latest.read(batch_id).select(PARTY, "latest.*"))
+        tiered = self._pairs.read(batch_id).join(moves, PARTY, "left").withColumnRenamed("new_tier", TIER)
+        self._subtotals.append(labelled_subtotals(tiered.drop(PARTY), OVERVIEW_LEVELS, MEASURES), batch_id)
 
 
 @job
 def stream_report_cube(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep a ``StoredReport`` current as invoices arrive, quarantining those of unlisted counterparties."""
-    output_dir = output_dir or scratch_path(spark)
-    invoices, tiers = stream_table(spark, data_dir, "invoices"), read_table(spark, data_dir, "tiers")
-    report = StoredReport(spark, output_dir, tiers)
-
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        quarantine_unlisted(batch, tiers, output_dir, batch_id)
-
-    run_streams(
-        start_batches(pair_summary(invoices, COUNTED_MEASURES), report.update, f"{output_dir}/checkpoint/report", every),
-        start_batches(invoices, quarantine, f"{output_dir}/checkpoint/quarantine", every),
-    )
+    """Keep the main report current as invoices arrive, quarantining those of unlisted counterparties."""
+    report = LiveReport(spark, output_dir or scratch_path(spark), read_table(spark, data_dir, "tiers"))
+    report.follow(stream_table(spark, data_dir, "invoices"), every)
     return report.read()
 
 
@@ -55,28 +109,7 @@ def stream_report_cube(
 def stream_retier_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep entity and tier subtotals current as invoices and tier changes arrive, in any interleaving.
-
-    Figures are kept per pair and without a tier. So a tier change moves all earlier invoices of its
-    counterparty without any of them being read again.
-    """
-    output_dir = output_dir or scratch_path(spark)
-    tiers = read_table(spark, data_dir, "tiers")
-    changed_pairs = pair_summary(stream_table(spark, data_dir, "invoices"))
-    tier_changes = stream_table(spark, data_dir, "tier_changes").where("changed_at IS NOT NULL")
-    pairs = KeyedTable(spark, f"{output_dir}/pairs", changed_pairs.schema, PAIR)
-    latest = KeyedTable(spark, f"{output_dir}/latest_tier_changes", _LATEST_CHANGE_SCHEMA, [PARTY])
-    subtotals = BatchTable(spark, f"{output_dir}/subtotals", _SUBTOTAL_SCHEMA)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        events = materialize(batch)
-        pairs.upsert(events.where("changed_at IS NULL"), batch_id)
-        newest = summarize(events.where("changed_at IS NOT NULL"), [PARTY], [_LATEST_CHANGE])
-        accumulate(latest, newest, [_LATEST_CHANGE], batch_id)
-
-        moves = tier_moves(tiers, latest.read(batch_id).select(PARTY, "latest.*"))
-        tiered = pairs.read(batch_id).join(moves, PARTY, "left").withColumnRenamed("new_tier", TIER).drop(PARTY)
-        subtotals.append(labelled_subtotals(tiered, OVERVIEW_LEVELS, MEASURES), batch_id)
-
-    run_streams(start_batches(stack([changed_pairs, tier_changes]), store, f"{output_dir}/checkpoint", every))
-    return subtotals.read_latest()
+    """Keep entity and tier subtotals current as both invoices and tier changes arrive."""
+    totals = TierTotals(spark, output_dir or scratch_path(spark), read_table(spark, data_dir, "tiers"))
+    totals.follow(stream_table(spark, data_dir, "invoices"), stream_table(spark, data_dir, "tier_changes"), every)
+    return totals.read()

@@ -26,7 +26,8 @@ INSTANTS = [
     datetime(2025, 3, 30, 2, 30),
     datetime(2025, 12, 31, 23),
 ]
-NUMBER_CELLS = ["1", "2", "15", "-3", " 12 ", "+7", "007", "3.0", ".5", "4e1", "1e999", "5,000", "1_0", "n/a", "", "9" * 20]
+PLAIN_NUMBERS = ["1", "2", "15", "-3"]
+ODD_NUMBERS = [" 12 ", "+7", "007", "3.0", ".5", "4e1", "1e999", "5,000", "1_0", "n/a", "", "9" * 20]
 INVOICE_HEADER = ["invoice_id", "legal_entity", "counter_party", "rating", "status", "value"]
 
 
@@ -50,7 +51,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return change_id, op, *(fields[:1] + (None,) * 5 if op == "delete" else fields), *times()
 
     def bundle(bundle_id: int) -> tuple:
-        elements = [rng.choice([None, *[row[:2] + row[3:]] * 4]) for row in (invoice() for _ in range(rng.randrange(6)))]
+        invoices = (invoice() for _ in range(rng.randrange(6)))
+        elements = [rng.choice([None, *[row[:2] + row[3:]] * 4]) for row in invoices]
         tier_list = rng.choice([None, [], [None, 2], [3, 1], [2]])
         return bundle_id, skewed(PARTIES), tier_list, None if rng.random() < 0.15 else elements
 
@@ -61,7 +63,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
 
     def cell(column: str) -> str:
         if column in ("rating", "value", "tier"):
-            return rng.choice(NUMBER_CELLS[:4] * 3 + NUMBER_CELLS)
+            return rng.choice(PLAIN_NUMBERS * 4 + ODD_NUMBERS)
         return str(dict(zip(INVOICE_HEADER, invoice())).get(column, "note") or "")
 
     def line(cells: list[str], quote_all: bool) -> str:

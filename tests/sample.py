@@ -33,7 +33,9 @@ DETAIL = [
     ("L3", "C3", 3, 4, None, 145),
     ("L3", "C6", 6, 6, 145, 60),
 ]
-_FILLED = [(entity, party, str(tier), (rating, arap or 0, accr or 0)) for entity, party, tier, rating, arap, accr in DETAIL]
+_FILLED = [
+    (entity, party, str(tier), (rating, arap or 0, accr or 0)) for entity, party, tier, rating, arap, accr in DETAIL
+]
 _PER_ENTITY = {"L1": (6, 85, 100), "L2": (6, 1020, 207), "L3": (6, 145, 205)}
 _PER_TIER = {1: (3, 40, 0), 2: (3, 20, 40), 3: (6, 5, 197), 4: (6, 40, 100), 5: (6, 1000, 115), 6: (6, 145, 60)}
 
@@ -54,4 +56,7 @@ def level_rows(*level_ids: int) -> list[tuple]:
 
 
 CUBE = level_rows(0, 1, 2, 3, 6, 7)
-ORDERED = [(0, entity, party, str(tier), *figures) for entity, party, tier, *figures in DETAIL] + level_rows(3, 5, 6, 1, 2)
+ORDERED = [
+    *((0, entity, party, str(tier), *figures) for entity, party, tier, *figures in DETAIL),
+    *level_rows(3, 5, 6, 1, 2),
+]

@@ -39,7 +39,8 @@ def visible_files(folder) -> list[str]:
 @pytest.mark.parametrize("split_bytes", ["17", "90", "128m"])
 def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path, split_bytes):
     rng = random.Random(split_bytes)
-    pieces = ["a,b", "a,b", "plain " * 6, "", '"', '"a', 'a"', 'a,"', '",b', '","', '""', '"a","b"', 'a"x', 'b"\r', "c\r"]
+    pieces = ["a,b", "a,b", "plain " * 6, ""]
+    pieces += ['"', '"a', 'a"', 'a,"', '",b', '","', '""', '"a","b"', 'a"x', 'b"\r', "c\r"]
     expected = []
     for name in ("one.csv", "two +%ö.csv"):
         text = "\n".join(rng.choices(pieces, k=80 if split_bytes == "17" else 400)) + rng.choice(["", "\n"])

@@ -63,7 +63,8 @@ def test_any_job_from_the_command_line(spark, tmp_path, capsys):
 
 
 def test_ordered_report_uses_short_records_and_quarantines_damaged_ones(spark, inputs, tmp_path):
-    lines = ["counter_party,legal_entity,status,value", '"C1,L9,ARAP,1', "C1,L9,ARAP", "C1,L9,ARAP,1,x", 'C1,"L\n9",ACCR,2.5']
+    header = "counter_party,legal_entity,status,value"
+    lines = [header, '"C1,L9,ARAP,1', "C1,L9,ARAP", "C1,L9,ARAP,1,x", 'C1,"L\n9",ACCR,2.5']
     (tmp_path / "invoices" / "b.csv").write_text("\n".join(lines))
     publish_ordered_report(spark, *inputs, str(tmp_path / "out.csv"))
     rows = csv_rows(tmp_path / "out.csv")
@@ -93,7 +94,8 @@ def test_cube_with_an_unlisted_counterparty(spark, inputs, tmp_path):
 
 
 def test_cube_looks_tiers_up_before_it_normalises_keys(spark, inputs, tmp_path):
-    (tmp_path / "invoices" / "a.csv").write_text(f"{INVOICE_HEADER}\n1,01,007,1,ARAP,1\n2,1,7,1,ARAP,2\n3,1,07,1,ARAP,4")
+    lines = [INVOICE_HEADER, "1,01,007,1,ARAP,1", "2,1,7,1,ARAP,2", "3,1,07,1,ARAP,4"]
+    (tmp_path / "invoices" / "a.csv").write_text("\n".join(lines))
     (tmp_path / "tiers.csv").write_text("counter_party,tier\n007,1\n7,2")
     report = publish_cube_report(spark, *inputs, str(tmp_path / "out"))
     assert [row[:4] + row[5:6] for row in rows_of(report.where("level_id < 2"))] == [

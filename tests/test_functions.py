@@ -55,7 +55,8 @@ def test_file_stems_are_safe_and_distinct(spark):
 
 
 def test_first_element(spark):
-    assert apply(spark, lambda array: first_element(array, 0), [None, [], [None, 1], [3, 1]], "ARRAY<INT>") == [0, 0, None, 3]
+    arrays = [None, [], [None, 1], [3, 1]]
+    assert apply(spark, lambda array: first_element(array, 0), arrays, "ARRAY<INT>") == [0, 0, None, 3]
 
 
 def test_splitting_every_short_line(spark):
@@ -81,9 +82,12 @@ def test_only_cells_that_need_it_are_quoted(spark):
     assert spark.range(1).select(encode_line(cells)).first()[0] == '#a,"a,b","q""r", p ,\\,"\r",,'
 
 
-@pytest.mark.parametrize("dialect", [STANDARD, Dialect(";", quote_all=True), Dialect("\t", "'"), Dialect("|", "^")])
+@pytest.mark.parametrize(
+    "dialect", [STANDARD, Dialect(";", quote_all=True), Dialect("\t", "'"), Dialect("|", "^"), Dialect(escape="\\")]
+)
 def test_encoding_then_splitting_gives_the_cells_back(spark, dialect):
-    records = [list(cells) for cells in itertools.product(["", "a", '"', "'^", ",;|\t", "\r\n", "é😀"], repeat=2)]
+    texts = ["", "a", '"', '\\"\\', "\\", "'^", ",;|\t", "\r\n", "é😀"]
+    records = [list(cells) for cells in itertools.product(texts, repeat=2)]
 
     def there_and_back(cells):
         return split_cells(encode_line([cells[0], cells[1]], dialect), dialect)
@@ -91,7 +95,7 @@ def test_encoding_then_splitting_gives_the_cells_back(spark, dialect):
     assert apply(spark, there_and_back, records, "ARRAY<STRING>") == records
 
 
-@pytest.mark.parametrize("options", [{"separator": "||"}, {"separator": '"'}, {"terminator": ""}])
+@pytest.mark.parametrize("options", [{"separator": "||"}, {"separator": '"'}, {"escape": '"'}, {"terminator": ""}])
 def test_impossible_dialects_are_refused(options):
     with pytest.raises(ValueError):
         Dialect(**options)

@@ -75,7 +75,7 @@ def test_roll_up(spark, parents):
     amounts = {node: int(node[1:]) - 250 for node in parents}
     paths = {node: path_from(node, parents) for node in parents}
     below = {node: [amounts[other] for other in parents if node in paths[other]] for node in parents}
-    figures = frame(spark, [(node, amount, amount) for node, amount in amounts.items()], "node STRING, total BIGINT, most BIGINT")
+    figures = frame(spark, amounts.items(), "node STRING, total BIGINT").withColumn("most", F.col("total"))
     measures = [Measure("total", F.sum, "total"), Measure("most", F.max, "most")]
     result = graphs.roll_up(figures, frame(spark, parents.items(), LINKS), measures)
     assert rows_of(result) == in_any_order((node, sum(values), max(values)) for node, values in below.items())
@@ -100,6 +100,7 @@ def test_nearest_labels(spark, parents, links, passes):
         found = [(hops, labels[other], other) for other, hops in hops_from(node, links).items() if other in labels]
         if found:
             expected.append((node, *min(found)))
-    result = graphs.find_nearest_labels(frame(spark, links, LINKS), frame(spark, labels.items(), "node STRING, label INT"))
+    labelled = frame(spark, labels.items(), "node STRING, label INT")
+    result = graphs.find_nearest_labels(frame(spark, links, LINKS), labelled)
     assert rows_of(result) == in_any_order(expected)
     assert len(passes) <= 11

@@ -3,34 +3,42 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ledgerfold.catalog import all_jobs, expected_sql
-from tests.support import assert_matches_sql, given_ledger, plan_of
+from tests.support import AS_IF_HUGE, assert_matches_sql, given_ledger, plan_of, settings
 
 JOBS = all_jobs()
-EXACT_JOBS = [pytest.param(job, id=name) for name, job in JOBS.items() if expected_sql(job)]
 
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_given_ledger(spark, job):
-    ledger = given_ledger("sf0.001")
+def compare(spark, job, ledger):
     result = job(spark, ledger)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))
     assert_matches_sql(result, job, ledger)
 
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_awkward_ledger_with_hot_keys_and_no_broadcasts(spark, as_if_huge, awkward_ledger, job):
-    assert_matches_sql(job(spark, awkward_ledger), job, awkward_ledger)
+@pytest.fixture(scope="module", params=["given", "awkward", "empty"])
+def comparisons(request, spark, awkward_ledger, empty_ledger):
+    """The running comparison of each selected job on one ledger. Jobs this small mostly wait, so they overlap."""
+    ledger, overrides = {
+        "given": (given_ledger("sf0.001"), {}),
+        "awkward": (awkward_ledger, AS_IF_HUGE),
+        "empty": (empty_ledger, {}),
+    }[request.param]
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with settings(spark, overrides), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, spark, JOBS[name], ledger) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_empty_ledger(spark, empty_ledger, job):
-    assert_matches_sql(job(spark, empty_ledger), job, empty_ledger)
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if expected_sql(job)])
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_only_estimates_and_models_lack_sql():
-    packages = {job.__module__ for job in JOBS.values() if not expected_sql(job)}
-    assert all(".models." in module or module.endswith(".estimates") for module in packages)
+    modules = {job.__module__ for job in JOBS.values() if not expected_sql(job)}
+    assert all(".models." in module or module.endswith(".estimates") for module in modules)

@@ -30,7 +30,9 @@ def k_means(points: np.ndarray, seed: int) -> np.ndarray:
     return labels
 
 
-@pytest.mark.parametrize("job", [predict_missing_tiers, predict_missing_ratings, segment_counterparties, invoice_anomaly_scores])
+@pytest.mark.parametrize(
+    "job", [predict_missing_tiers, predict_missing_ratings, segment_counterparties, invoice_anomaly_scores]
+)
 def test_empty_ledger_gives_no_rows(spark, empty_ledger, job):
     assert job(spark, empty_ledger).collect() == []
 
@@ -56,7 +58,8 @@ def test_tiers_that_follow_no_straight_line_are_learnt_from_training_rows_only(s
 
 def test_every_named_counterparty_gets_a_tier(spark, as_if_huge, awkward_ledger):
     rows = predict_missing_tiers(spark, awkward_ledger).collect()
-    assert sorted(row.counter_party for row in rows) == sorted({row[2] for row in awkward_tables()["invoices"]} - {None})
+    named = {row[2] for row in awkward_tables()["invoices"]} - {None}
+    assert sorted(row.counter_party for row in rows) == sorted(named)
     trained = [row.known_tier for row in rows if row.split_name == "train"]
     assert all(min(trained) <= row.predicted_tier <= max(trained) for row in rows)
 
@@ -82,7 +85,8 @@ def test_ratings_cover_odd_rows_and_ignore_held_out_ratings(spark, as_if_huge, a
     assert rows_of(result.drop("split_name", "predicted_rating")) == in_any_order(returned)
     assert all(-2 <= row.predicted_rating <= 20 for row in result.collect())
 
-    altered = [(*row[:3], 99, *row[4:]) if row[3] is not None and row[0] % 5 == 0 else row for row in tables["invoices"]]
+    held_out = {row for row in returned if row[3] is not None}
+    altered = [(*row[:3], 99, *row[4:]) if row in held_out else row for row in tables["invoices"]]
     other = predict_missing_ratings(spark, add_rows(tmp_path, invoices=altered, tiers=tables["tiers"]))
     first, second = (dict(df.select("counter_party", "predicted_rating").collect()) for df in (result, other))
     assert first == pytest.approx(second)
@@ -112,10 +116,13 @@ def test_segments_are_close_to_the_best_of_many_restarts(spark, awkward_ledger,
     assert spread(points, labels) <= 1.2 * min(spread(points, k_means(points, seed)) for seed in range(30))
 
 
-@pytest.mark.parametrize("ratings", [[4, 4, 4], [1, 1, 2, 3], [1] * 50 + [2, 3, 4, 10**6], [1] * 50 + [2, 3, 4, 5, 10**6]])
+@pytest.mark.parametrize(
+    "ratings", [[4, 4, 4], [1, 1, 2, 3], [1] * 50 + [2, 3, 4, 10**6], [1] * 50 + [2, 3, 4, 5, 10**6]]
+)
 def test_as_many_segments_are_used_as_the_points_allow(spark, tmp_path, ratings):
     invoices = [(number, "L1", f"C{number}", rating, "ARAP", 1) for number, rating in enumerate(ratings)]
-    found = rows_of(segment_counterparties(spark, add_rows(tmp_path, invoices=invoices)).select("mean_rating", "segment").distinct())
+    segments = segment_counterparties(spark, add_rows(tmp_path, invoices=invoices))
+    found = rows_of(segments.select("mean_rating", "segment").distinct())
     assert len(found) == len(set(ratings))
     assert {segment for _, segment in found} == set(range(1, min(len(found), 5) + 1))
 
@@ -123,8 +130,8 @@ def test_as_many_segments_are_used_as_the_points_allow(spark, tmp_path, ratings)
 def test_planted_oddities_score_highest_with_the_right_reason(spark, tmp_path):
     rng = random.Random(6)
     usual = [
-        (number, f"L{number % 2}", f"C{number % 10}", number % 10 + rng.choice([1, 2]), "ARAP", rng.randrange(900, 1100))
-        for number in range(3000)
+        (n, f"L{n % 2}", f"C{n % 10}", n % 10 + rng.choice([1, 2]), "ARAP", rng.randrange(900, 1100))
+        for n in range(3000)
     ]
     planted = {
         "rating": (-1, "L0", "C0", 10, "ARAP", 1000),

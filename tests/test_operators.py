@@ -51,8 +51,10 @@ def test_salted_lookup(spark, as_if_huge, how, hot):
     expected = []
     for row in facts:
         matches = [(*row, found) for name, found in lookup if name == row[0]]
-        outcomes = {"inner": matches, "left": matches or [(*row, None)], "semi": [row][: len(matches)], "anti": [row][len(matches) :]}
-        expected += outcomes[how]
+        if matches:
+            expected += {"inner": matches, "left": matches, "semi": [row], "anti": []}[how]
+        else:
+            expected += {"inner": [], "left": [(*row, None)], "semi": [], "anti": [row]}[how]
     joined = join_lookup(frame(spark, facts, SCHEMA), frame(spark, lookup, "name STRING, found INT"), ["name"], how)
     assert rows_of(joined) == in_any_order(expected)
 
@@ -73,7 +75,8 @@ def test_calculations_in_order(spark, as_if_huge, keys):
         for index, row in enumerate(group):
             earlier = [amount for _, _, amount in group[:index] if amount is not None]
             following = group[index + 1][1] if index + 1 < len(group) else None
-            expected.append((*row, index + 1, sum(earlier) + (row[2] or 0), earlier[-1] if earlier else None, following))
+            previous = earlier[-1] if earlier else None
+            expected.append((*row, index + 1, sum(earlier) + (row[2] or 0), previous, following))
     result = in_order(
         frame(spark, rows, SCHEMA),
         keys,
@@ -94,8 +97,10 @@ def test_quantiles(spark, as_if_huge):
         values = sorted(row[2] for row in group)
         expected[group[0][0]] = tuple(values[math.ceil(fraction * len(values)) - 1] for fraction in FRACTIONS.values())
     df = frame(spark, rows, SCHEMA)
-    assert rows_of(exact_quantiles(df, ["name"], "amount", FRACTIONS)) == in_any_order((name, *found) for name, found in expected.items())
-    assert rows_of(with_quantiles(df, ["name"], "amount", FRACTIONS)) == in_any_order(row + expected[row[0]] for row in valued)
+    per_group = exact_quantiles(df, ["name"], "amount", FRACTIONS)
+    assert rows_of(per_group) == in_any_order((name, *found) for name, found in expected.items())
+    per_row = with_quantiles(df, ["name"], "amount", FRACTIONS)
+    assert rows_of(per_row) == in_any_order(row + expected[row[0]] for row in valued)
 
 
 def test_cogroup_pages_each_input(spark, as_if_huge):

@@ -33,7 +33,13 @@ def test_status_filter_reaches_the_scan(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [extracts.mask_rows, extracts.union_invoice_sources, bundles.bundle_stats, bundles.explode_bundles, exports.encode_csv_lines],
+    [
+        extracts.mask_rows,
+        extracts.union_invoice_sources,
+        bundles.bundle_stats,
+        bundles.explode_bundles,
+        exports.encode_csv_lines,
+    ],
 )
 def test_row_by_row_jobs_do_not_shuffle(spark, job):
     assert "Exchange" not in plan_of(job(spark, LEDGER))

@@ -58,7 +58,8 @@ def test_specified_report_and_its_files(spark, ledger, tmp_path):
 
 
 def test_sorted_report_arrives_in_order(spark, ledger):
-    keys = [(row.level_id, row.legal_entity or "Total", row.counter_party or "Total") for row in sort_report(spark, ledger).collect()]
+    rows = sort_report(spark, ledger).collect()
+    keys = [(row.level_id, row.legal_entity or "Total", row.counter_party or "Total") for row in rows]
     assert keys == [row[:3] for row in sample.ORDERED]
 
 
@@ -86,7 +87,9 @@ def test_counterparty_listed_twice(spark):
 def test_null_entity(spark):
     invoices = [*sample.INVOICES, (19, None, "C1", 1, "ARAP", 7)]
     assert ordered(spark, invoices) == sample.ORDERED
-    assert {(3, None, "Total", "Total", 1, 7, 0), (7, "Total", "Total", "Total", 6, 1257, 512)} <= set(cube(spark, invoices))
+    rows = cube(spark, invoices)
+    assert (3, None, "Total", "Total", 1, 7, 0) in rows
+    assert (7, "Total", "Total", "Total", 6, 1257, 512) in rows
 
 
 def test_entity_named_total_stays_apart_from_the_grand_total(spark):
@@ -139,7 +142,8 @@ def test_strict_bundles_need_a_tier_only_if_they_hold_invoices(spark, tmp_path):
 
 def test_chosen_levels_measures_and_label(spark, ledger):
     levels = Levels(["status", "legal_entity"], [["status"], [], ["status"]], label="Any")
-    report = report_chosen_levels(spark, ledger, levels, [Measure("least", F.min, "value"), Measure("rated", F.count, "rating", merge=F.sum)])
+    measures = [Measure("least", F.min, "value"), Measure("rated", F.count, "rating", merge=F.sum)]
+    report = report_chosen_levels(spark, ledger, levels, measures)
     assert rows_of(report) == [(1, "ACCR", "Any", 30, 9), (1, "ARAP", "Any", 5, 9), (3, "Any", "Any", 5, 18)]
 
 
@@ -162,7 +166,12 @@ def test_a_subtotal_can_be_traced_by_its_key(spark):
 
 def test_metrics_leave_the_report_as_it_is(spark, ledger, tmp_path):
     metrics = rows_of(report_stage_metrics(spark, ledger, str(tmp_path)))
-    assert metrics == [("detail", 8, 1250, 512), ("matched", 18, 1250, 512), ("read", 18, 1250, 512), ("report", 34, 7500, 3072)]
+    assert metrics == [
+        ("detail", 8, 1250, 512),
+        ("matched", 18, 1250, 512),
+        ("read", 18, 1250, 512),
+        ("report", 34, 7500, 3072),
+    ]
     assert rows_of(spark.read.parquet(f"{tmp_path}/report/batch=0")) == in_any_order(sample.CUBE)
 
 

@@ -82,18 +82,24 @@ def test_late_and_replayed_changes_undo_nothing(spark, tmp_path):
     expected = [(1, "L2", "C1", 5, "ARAP", 10, 1), *[(3, "L1", "C1", 1, "ARAP", 1, None)] * 2]
     assert rows_of(table.read()) == expected
 
-    late = [(3, "update", 1, "L3", 9, 9), (4, "insert", 2, "L3", 9, 9), (5, "touch", 3, "L3", 9, 11), (6, "delete", 3, None, None, None)]
+    late = [
+        (3, "update", 1, "L3", 9, 9),
+        (4, "insert", 2, "L3", 9, 9),
+        (5, "touch", 3, "L3", 9, 11),
+        (6, "delete", 3, None, None, None),
+    ]
     table.merge(changes(spark, *late), 1)
     table.merge(changes(spark, *late), 1)
-    table.merge(first, 2)
+    table.merge(first.union(changes(spark, *late)), 2)
     assert rows_of(table.read()) == expected
     quarantined = spark.read.parquet(f"{tmp_path}/quarantine").select("change_id", "reject_reason")
     assert rows_of(quarantined) == [(5, "unknown op"), (6, "undated")]
 
 
 def test_maxima_fall_and_emptied_groups_go(spark, tmp_path):
-    invoices = frame(spark, [(1, "L1", "C1", 9, "ARAP", 1), (2, "L2", "C1", 20, "ARAP", 2), (3, "L3", "C1", None, "PAID", 3)], "invoices")
-    table, report = InvoiceTable(spark, str(tmp_path)), StoredReport(spark, str(tmp_path), frame(spark, [("C1", 1)], "tiers"))
+    ledger = [(1, "L1", "C1", 9, "ARAP", 1), (2, "L2", "C1", 20, "ARAP", 2), (3, "L3", "C1", None, "PAID", 3)]
+    invoices, tiers = frame(spark, ledger, "invoices"), frame(spark, [("C1", 1)], "tiers")
+    table, report = InvoiceTable(spark, str(tmp_path)), StoredReport(spark, str(tmp_path), tiers)
     table.initialise(invoices)
     report.initialise(invoices)
     assert rows_of(report.read())[-1] == (7, "Total", "Total", "Total", 20, 3, 0)
@@ -112,7 +118,11 @@ def test_a_late_change_corrects_stored_periods(spark, tmp_path):
     history.merge(frame(spark, [(1, "C1", 1, day(20), day(20))], "tier_changes"))
     assert rows_of(history.read()) == [("C1", 1, 1, None, None)]
     history.merge(frame(spark, [(2, "C1", None, day(10), day(25))], "tier_changes"))
-    assert rows_of(history.read()) == [("C1", 1, 1, None, day(10)), ("C1", 2, None, day(10), day(20)), ("C1", 3, 1, day(20), None)]
+    assert rows_of(history.read()) == [
+        ("C1", 1, 1, None, day(10)),
+        ("C1", 2, None, day(10), day(20)),
+        ("C1", 3, 1, day(20), None),
+    ]
     history.merge(frame(spark, [(3, "C1", 1, day(10), day(26))], "tier_changes"))
     assert rows_of(history.read()) == [("C1", 1, 1, None, None)]
 

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerfold.deliveries.invoice_files import InvoiceIntake
 from ledgerfold.sources.tables import FILES_PER_BATCH_SETTING, INVOICE_COLUMNS
 from ledgerfold.streaming.change_feed import stream_current_totals, stream_daily_totals, stream_land_changes
-from ledgerfold.streaming.csv_folder import watch_invoice_folder
+from ledgerfold.streaming.csv_folder import FolderTotals
 from ledgerfold.streaming.invoice_feed import stream_report_cube, stream_retier_totals
 from tests.awkward import awkward_tables
 from tests.support import add_rows, assert_matches_sql, in_any_order, rows_of, settings, stop_at_commit
@@ -66,10 +66,12 @@ def test_watched_folder_counts_every_file_once(spark, tmp_path):
     (folder / "a.csv").write_text(f'{HEADER}\n1,L1,C1,-1,ARAP,1.5\n"2,L1\n\n3,"L\n2",C1,x,ACCR,2\n')
     (folder / "b.csv").write_text("value,status,legal_entity\n4,ARAP,L1\n4,ARAP,L1\n")
     with stop_at_commit("entities/updates", batch_id=1, after=True), pytest.raises(StreamingQueryException):
-        watch_invoice_folder(spark, str(folder), output)
+        FolderTotals(spark, output).follow(str(folder))
     (folder / "b_resent.csv").write_text((folder / "b.csv").read_text())
+    totals = FolderTotals(spark, output)
+    totals.follow(str(folder))
 
-    assert rows_of(watch_invoice_folder(spark, str(folder), output)) == in_any_order([("L1", 3, 5, -1, 17.5, 0.0), ("L\n2", 1, 1, 0, 0.0, 2.0)])
+    assert rows_of(totals.read()) == in_any_order([("L1", 3, 5, -1, 17.5, 0.0), ("L\n2", 1, 1, 0, 0.0, 2.0)])
     quarantined = spark.read.parquet(f"{output}/quarantine").drop("batch")
     assert rows_of(quarantined) == [("a.csv", 3, '"2,L1', "quoting"), ("a.csv", 4, "", "empty")]
 
@@ -78,7 +80,8 @@ def test_intake_loads_no_file_name_twice(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
     intake = InvoiceIntake(spark, str(tmp_path / "table"))
-    (folder / "a.csv").write_text(f'{HEADER}\n1,L1,C1,,,4e1\n2,L"1,C1,1,ARAP,1\n3,L1\nx,L1,C1,1,ARAP,1\n5,L1,C1,1.5,ARAP,1\n')
+    lines = [HEADER, "1,L1,C1,,,4e1", '2,L"1,C1,1,ARAP,1', "3,L1", "x,L1,C1,1,ARAP,1", "5,L1,C1,1.5,ARAP,1"]
+    (folder / "a.csv").write_text("\n".join(lines))
     (folder / "b.csv").write_text("invoice_id,value\n6,1\n")
     with stop_at_commit("records", batch_id=1, after=True), pytest.raises(StreamingQueryException):
         intake.load(str(folder))
@@ -87,7 +90,10 @@ def test_intake_loads_no_file_name_twice(spark, tmp_path):
     os.utime(folder / "old.csv", (0, 0))
     intake.load(str(folder))
 
-    assert rows_of(intake.invoices()) == [("a.csv", 2, 1, "L1", "C1", None, None, 40.0), ("old.csv", 2, 7, " L1", "C1", 7, "ARAP", None)]
+    assert rows_of(intake.invoices()) == [
+        ("a.csv", 2, 1, "L1", "C1", None, None, 40.0),
+        ("old.csv", 2, 7, " L1", "C1", 7, "ARAP", None),
+    ]
     quarantined = intake.quarantine().collect()
     assert Counter(row.reject_reason for row in quarantined) == Counter(["header", "quoting", "width", "key", "number"])
     assert "3,L1" in {row.raw_line for row in quarantined}
