@@ -1,3 +1 @@
 """Subtotal reports over invoice ledgers, as PySpark jobs."""
-
-__version__ = "0.1.0"

@@ -47,7 +47,12 @@ class InvoiceTable:
         self._quarantine.append(self._quarantine.unseen(ignored, ["change_id"]), batch_id)
 
         version = F.struct(*VERSION)
-        stored = self._rows.read().where("change_id IS NOT NULL").select("invoice_id", version.alias("stored"))
+        stored = (
+            self._rows.read()
+            .where("change_id IS NOT NULL")
+            .join(changes.select("invoice_id").distinct(), "invoice_id", "semi")
+            .select("invoice_id", version.alias("stored"))
+        )
         offered = latest_invoice_changes(changes).join(stored, "invoice_id", "left")
         self._rows.upsert(offered.where(F.isnull("stored") | (version > F.col("stored"))), batch_id)
 

@@ -27,7 +27,7 @@ def hot_key_spread(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     spark = df.sparkSession
     min_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    if _estimated_bytes(df) < min_rows * _MIN_BYTES_PER_ROW:
+    if estimated_bytes(df) < min_rows * _MIN_BYTES_PER_ROW:
         return None
     fraction = min(1.0, _DRAWS_PER_HOT_KEY / min_rows)
     key_hash = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
@@ -52,8 +52,9 @@ def hot_key_spread(df: DataFrame, keys: Sequence[str]) -> Column | None:
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the optimizer puts ``df`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(df) <= limit
+    return estimated_bytes(df) <= limit
 
 
-def _estimated_bytes(df: DataFrame) -> int:
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size for ``df``: that of its files for a stored table, and a generous guess after joins."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

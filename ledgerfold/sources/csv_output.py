@@ -17,9 +17,15 @@ from ledgerfold.functions.csv_text import STANDARD, Dialect, encode_line
 from ledgerfold.functions.numbers import plain_decimal
 from ledgerfold.functions.text import FILE_STEM_PATTERN, file_stem
 from ledgerfold.operators.rows import stack
+from ledgerfold.operators.skew import estimated_bytes
 from ledgerfold.session import shuffle_partitions
 from ledgerfold.sources.files import Folder
 
+_FILE = "_file"
+_MIN_SHARDS = 4
+# Text takes several times the space of Parquet, so this gives shards of a few hundred megabytes.
+_STORED_BYTES_PER_SHARD = 64 * 2**20
+
 
 def csv_line(df: DataFrame, columns: Sequence[str], dialect: Dialect = STANDARD) -> Column:
     """The given columns of a row of ``df`` as one CSV record, without a terminator."""
@@ -44,32 +50,24 @@ def write_csv_file(
     ``write_csv_shards`` for results of many gigabytes.
     """
     folder, name = _locate(df, path)
-    only_file = df.sparkSession.range(1, numPartitions=1).toDF("_file")
-    _publish(df.withColumn("_file", F.lit(0)), only_file, folder, lambda _: name, columns, order, dialect)
+    lines = _file_lines(df.withColumn(_FILE, F.lit(0)), _numbered_files(df, 1), columns, dialect)
+    _publish(lines.repartition(1), order, dialect, folder, lambda _: name)
 
 
 def write_csv_shards(
     df: DataFrame, prefix: str, columns: Sequence[str], shards: int | None = None, dialect: Dialect = STANDARD
 ) -> None:
-    """Write ``<prefix>-00000-of-000NN.csv`` and so on, by default one shard per shuffle partition.
+    """Write ``<prefix>-00000-of-000NN.csv`` and so on, by default as many as suit the size of ``df``.
 
     A rerun keeps the number of shards that it finds, so that it replaces every one of them.
     """
-    spark = df.sparkSession
     folder, stem = _locate(df, prefix)
-    shard_name = re.compile(re.escape(stem) + r"-\d{5,}-of-(\d{5,})\.csv")
-    counts = {int(match[1]) for name in folder.names() if (match := shard_name.fullmatch(name))}
-    if shards is not None:
-        counts.add(shards)
-    if len(counts) > 1:
-        raise ValueError(f"{prefix} already has shards of another count: keep that count or use a new prefix")
-    count = counts.pop() if counts else shuffle_partitions(spark)
-    if count < 1:
-        raise ValueError("at least one shard is needed")
-
-    rows = df.withColumn("_file", F.pmod(F.xxhash64(*columns, F.spark_partition_id()), F.lit(count)))
-    files = spark.range(count, numPartitions=1).toDF("_file")
-    _publish(rows, files, folder, lambda shard: f"{stem}-{int(shard):05d}-of-{count:05d}.csv", columns, (), dialect)
+    count = _shard_count(df, folder, stem, shards)
+    # Unlike dealing rows out in turn, this gives a row the same shard when its task is retried.
+    shard = F.pmod(F.hash(*columns, F.spark_partition_id()), F.lit(count))
+    lines = _file_lines(df.withColumn(_FILE, shard), _numbered_files(df, count), columns, dialect)
+    in_shards = lines.repartitionById(count, _FILE)
+    _publish(in_shards, (), dialect, folder, lambda number: f"{stem}-{int(number):05d}-of-{count:05d}.csv")
 
 
 def write_csv_per_key(
@@ -82,13 +80,14 @@ def write_csv_per_key(
     """
     spark = df.sparkSession
     folder = Folder(spark, path)
-    stem = file_stem(F.col(key)).alias("_file")
+    stem = file_stem(F.col(key)).alias(_FILE)
     files = df.select(key).distinct().select(stem)
     file_name = re.compile(rf"({FILE_STEM_PATTERN})\.csv")
     earlier = [match.groups() for name in folder.names() if (match := file_name.fullmatch(name))]
     if earlier:
-        files = files.union(spark.createDataFrame(earlier, "_file STRING")).distinct()
-    _publish(df.select("*", stem), files, folder, "{}.csv".format, columns, order, dialect)
+        files = files.union(spark.createDataFrame(earlier, f"{_FILE} STRING")).distinct()
+    lines = _file_lines(df.select("*", stem), files, columns, dialect)
+    _publish(lines.repartition(shuffle_partitions(spark), _FILE), order, dialect, folder, "{}.csv".format)
 
 
 def _locate(df: DataFrame, path: str) -> tuple[Folder, str]:
@@ -98,23 +97,39 @@ def _locate(df: DataFrame, path: str) -> tuple[Folder, str]:
     return Folder(df.sparkSession, parent or "."), name
 
 
-def _publish(
-    rows: DataFrame,
-    files: DataFrame,
-    folder: Folder,
-    name_of: Callable[[str], str],
-    columns: Sequence[str],
-    order: Sequence[str],
-    dialect: Dialect,
-) -> None:
-    """Write a header for each ``_file`` of ``files``, followed by the ``rows`` with that ``_file``."""
+def _shard_count(df: DataFrame, folder: Folder, stem: str, requested: int | None) -> int:
+    if requested is not None and requested < 1:
+        raise ValueError("at least one shard is needed")
+    shard_name = re.compile(re.escape(stem) + r"-\d{5,}-of-(\d{5,})\.csv")
+    counts = {int(match[1]) for name in folder.names() if (match := shard_name.fullmatch(name))}
+    if requested:
+        counts.add(requested)
+    if len(counts) > 1:
+        raise ValueError(f"{folder.path}/{stem} has shards of another count: keep that count or use a new prefix")
+    if counts:
+        return counts.pop()
+    return min(max(estimated_bytes(df) // _STORED_BYTES_PER_SHARD, _MIN_SHARDS), shuffle_partitions(df.sparkSession))
+
+
+def _numbered_files(df: DataFrame, count: int) -> DataFrame:
+    return df.sparkSession.range(count, numPartitions=1).selectExpr(f"CAST(id AS INT) AS {_FILE}")
+
+
+def _file_lines(rows: DataFrame, files: DataFrame, columns: Sequence[str], dialect: Dialect) -> DataFrame:
+    """A header line for each of the ``files``, and a data line for each of the ``rows``."""
     header = encode_line([F.lit(name) for name in columns], dialect)
-    header_lines = files.select("_file", F.lit(False).alias("_is_data"), header.alias("_line"))
+    header_lines = files.withColumns({"_is_data": F.lit(False), "_line": header})
     data_lines = rows.withColumns({"_is_data": F.lit(True), "_line": csv_line(rows, columns, dialect)})
-    lines = stack([header_lines, data_lines])
-    in_files = lines.repartition("_file").sortWithinPartitions("_file", "_is_data", *order).select("_file", "_line")
+    return stack([header_lines, data_lines])
+
+
+def _publish(
+    lines: DataFrame, order: Sequence[str], dialect: Dialect, folder: Folder, name_of: Callable[[str], str]
+) -> None:
+    """Write ``_file_lines`` that are partitioned so that each file lies in one task."""
+    in_files = lines.sortWithinPartitions(_FILE, "_is_data", *order).select(_FILE, "_line")
     with folder.staging() as staging:
-        writer = in_files.write.partitionBy("_file").option("maxRecordsPerFile", 0)
+        writer = in_files.write.partitionBy(_FILE).option("maxRecordsPerFile", 0)
         writer.text(f"{staging.path}/files", compression="none", lineSep=dialect.terminator)
-        for part in staging.find("files/_file=*/part-*"):
-            folder.move_in(part, name_of(part.split("/")[-2].removeprefix("_file=")), replace=True)
+        for part in staging.find(f"files/{_FILE}=*/part-*"):
+            folder.move_in(part, name_of(part.split("/")[-2].removeprefix(f"{_FILE}=")), replace=True)

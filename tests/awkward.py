@@ -89,6 +89,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         *csv_file("c.csv", [*INVOICE_HEADER, "memo", "status", "memo"], 20, quote_all=True),
         *csv_file("d.csv", [name for name in INVOICE_HEADER if name != "rating"], 15),
         *csv_file("_é/e.csv", [name.replace("value", "Value") for name in INVOICE_HEADER], 10),
+        *csv_file("marked.csv", ["\ufeffinvoice_id", *INVOICE_HEADER[1:]], 3),
         *csv_file("header_only.csv", INVOICE_HEADER, 0),
         *csv_file("one_column.csv", ["legal_entity"], 10),
         *csv_file("no_line_one.csv", INVOICE_HEADER, 5)[1:],

@@ -7,7 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from ledgerfold.analysis.concentration import entity_overlaps, shared_counterparties
 from ledgerfold.catalog import all_jobs, expected_sql
+from ledgerfold.sources.tables import read_table
 from tests.support import AS_IF_HUGE, assert_matches_sql, given_ledger, plan_of, settings
 
 JOBS = all_jobs()
@@ -39,6 +41,11 @@ def test_job_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
+def test_tiling_leaves_the_shared_counterparties_as_they_are(spark, awkward_ledger):
+    tiled = entity_overlaps(read_table(spark, awkward_ledger, "invoices"), entities_per_tile=2)
+    assert_matches_sql(tiled, shared_counterparties, awkward_ledger)
+
+
 def test_only_estimates_and_models_lack_sql():
     modules = {job.__module__ for job in JOBS.values() if not expected_sql(job)}
     assert all(".models." in module or module.endswith(".estimates") for module in modules)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from ledgerfold.analysis.concentration import leading_pairs
 from ledgerfold.plans import bundles, exports, extracts, reports, tier_lookup
+from ledgerfold.sources.tables import read_table
 from tests.support import given_ledger, plan_of, settings
 
 LEDGER = given_ledger("sf0.001")
@@ -27,6 +31,11 @@ def test_numbering_a_whole_report_needs_no_single_partition(spark):
     assert "SinglePartition" not in plan_of(reports.report_subtotals(spark, LEDGER))
 
 
+def test_top_counterparties_are_limited_before_the_shuffle(spark):
+    pairs = read_table(spark, LEDGER, "invoices").withColumnRenamed("value", "sum_value_arap")
+    assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan_of(leading_pairs(pairs, 10)), re.DOTALL)
+
+
 def test_status_filter_reaches_the_scan(spark):
     assert "EqualTo(status,ARAP)" in plan_of(extracts.filter_status(spark, LEDGER))
 

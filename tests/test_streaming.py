@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerfold.deliveries.invoice_files import InvoiceIntake
-from ledgerfold.sources.tables import FILES_PER_BATCH_SETTING, INVOICE_COLUMNS
-from ledgerfold.streaming.change_feed import stream_current_totals, stream_daily_totals, stream_land_changes
+from ledgerfold.sources.tables import FILES_PER_BATCH_SETTING, INVOICE_COLUMNS, read_table
+from ledgerfold.streaming.change_feed import (
+    LandedChanges,
+    stream_current_totals,
+    stream_daily_totals,
+    stream_land_changes,
+)
 from ledgerfold.streaming.csv_folder import FolderTotals
 from ledgerfold.streaming.invoice_feed import stream_report_cube, stream_retier_totals
+from tests import sample
 from tests.awkward import awkward_tables
 from tests.support import add_rows, assert_matches_sql, in_any_order, rows_of, settings, stop_at_commit
 
@@ -60,6 +68,39 @@ def test_restarts_lose_and_double_nothing(spark, tmp_path, job, last_table):
         assert rows_of(quarantined) == in_any_order(row for row in tables["invoices"] if row[2] not in listed)
 
 
+def test_an_empty_tier_list_quarantines_every_invoice(spark, tmp_path):
+    for invoice in sample.INVOICES[:2]:
+        ledger = add_rows(tmp_path / "ledger", invoices=[invoice], tiers=[])
+    assert stream_report_cube(spark, ledger, str(tmp_path / "out")).collect() == []
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 2
+
+
+def test_a_running_stream_picks_up_new_files_while_it_is_read(spark, tmp_path):
+    changes, output = sorted(set(awkward_tables()["invoice_changes"])), str(tmp_path / "out")
+    ledger = add_rows(tmp_path / "ledger", invoice_changes=changes[:10], tiers=[])
+    reader = LandedChanges(spark, output, read_table(spark, ledger, "tiers"))
+
+    def await_rows(count):
+        deadline = time.monotonic() + 300
+        while reader.read().count() != count:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_land_changes, spark, ledger, output, every="1 second")
+        try:
+            await_rows(10)
+            add_rows(tmp_path / "arriving", invoice_changes=changes[5:15])
+            arrived = next((tmp_path / "arriving").glob("*/*.parquet"))
+            arrived.rename(tmp_path / "ledger" / "invoice_changes.parquet" / "arrived.parquet")
+            await_rows(15)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 15
+
+
 def test_watched_folder_counts_every_file_once(spark, tmp_path):
     folder, output = tmp_path / "in", str(tmp_path / "out")
     folder.mkdir()
