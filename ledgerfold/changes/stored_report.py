@@ -54,8 +54,8 @@ class StoredReport:
         """Take in the new count and measures of some pairs. A group whose count falls to 0 is removed.
 
         Only those pairs are written, with the few subtotals above them, which come from the stored detail.
+        ``changed_pairs`` is evaluated several times, so it should be materialized.
         """
-        changed_pairs = materialize(changed_pairs)
         changed = with_listed_tier(changed_pairs, self._tiers)
         detail = self._rows.read(batch_id - 1).where(F.col(LEVEL_ID) == 0).drop(LEVEL_ID)
         detail = join_on(detail, changed_pairs.select(*PAIR), PAIR, "anti").unionByName(changed)
@@ -70,7 +70,7 @@ class StoredReport:
 def catch_up(report: StoredReport, table: InvoiceTable) -> None:
     """Update the report for every batch that the table has merged and the report hasn't seen."""
     for batch_id in range(report.next_batch_id(), table.next_batch_id()):
-        report.update(table.changed_pairs(batch_id), batch_id)
+        report.update(materialize(table.changed_pairs(batch_id)), batch_id)
 
 
 @job

@@ -24,8 +24,9 @@ class Dialect:
         quote: The character that encloses a cell.
         escape: The character put before a quote, or before itself, in a quoted cell. By default quotes are doubled.
         quote_all: Whether to write every cell quoted, rather than only those that need it.
-        terminator: What ends a record. LF and CRLF are interchangeable when reading.
-        multiline: Whether a quoted cell may hold the terminator. Reading is cheaper if it may not.
+        terminator: What ends a record. When reading, LF and CRLF are interchangeable, and any other terminator
+            ends a record wherever it stands.
+        multiline: Whether a quoted cell may hold LF or CRLF. Reading is cheaper if it may not.
     """
 
     separator: str = ","
@@ -49,8 +50,12 @@ STANDARD = Dialect()
 
 def is_well_formed(line: Column, dialect: Dialect = STANDARD) -> Column:
     """Whether each cell is wholly quoted with inner quotes doubled, or holds no quote or line break."""
-    cell = _cell_pattern(dialect)
-    return line.rlike(rf"\A(?:{cell})(?:{_literal(dialect.separator)}(?:{cell}))*+\z")
+    return line.rlike(rf"\A{_record_pattern(dialect)}\z")
+
+
+def split_records(text: Column, dialect: Dialect = STANDARD) -> Column:
+    """The records of LF-terminated text. A line at which no well-formed record starts is a record by itself."""
+    return F.regexp_extract_all(text, F.lit(rf"({_record_pattern(dialect)}\r?|[^\n]*+)\n"), 1)
 
 
 def split_cells(line: Column, dialect: Dialect = STANDARD) -> Column:
@@ -94,6 +99,11 @@ def _holds_any(text: Column, characters: str) -> Column:
     return reduce(or_, (text.contains(character) for character in characters))
 
 
+def _record_pattern(dialect: Dialect) -> str:
+    cell = _cell_pattern(dialect)
+    return f"(?:{cell})(?:{_literal(dialect.separator)}(?:{cell}))*+"
+
+
 def _cell_pattern(dialect: Dialect) -> str:
     # Possessive quantifiers keep Java's matcher from recursing, and so overflowing, on long cells.
     separator, quote, escape = map(_literal, (dialect.separator, dialect.quote, dialect.escape or dialect.quote))

@@ -98,9 +98,9 @@ def sink_csv_single(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def sink_csv_sharded(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the detail rows as the shards ``<output_dir>/detail-*.csv``; return what they hold."""
-    prefix = f"{output_dir or scratch_path(spark)}/detail"
+    """Write the detail rows as the shards ``<output_dir>/detail/part-*.csv``; return what they hold."""
+    folder = f"{output_dir or scratch_path(spark)}/detail"
     invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
     detail = detail_rows(pair_summary(invoices), tiers)
-    write_csv_shards(detail, prefix, REPORT_COLUMNS)
-    return read_csv(spark, f"{prefix}-*.csv", dict(detail.dtypes))
+    write_csv_shards(detail, f"{folder}/part", REPORT_COLUMNS)
+    return read_csv(spark, folder, dict(detail.dtypes))

@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from ledgerfold.functions.csv_text import Dialect, is_well_formed
+from ledgerfold.functions.csv_text import Dialect, is_well_formed, split_records
 from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.tables import file_stream
 
 SPLIT_KEYS = ["file_path", "split"]
+# Lines are put back together a chunk at a time, which bounds the text that one row holds.
+CHUNK_LINES = 8192
+
+_CHUNK_KEYS = [*SPLIT_KEYS, "chunk"]
 _BEFORE = (Window.unboundedPreceding, -1)
 _THROUGH = (Window.unboundedPreceding, Window.currentRow)
 
@@ -40,9 +44,9 @@ def cut_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """
     records = lines.withColumn("position", F.monotonically_increasing_id())
     text = F.col("text")
-    if dialect.multiline and not lines.where(_opens_cell(text, dialect)).isEmpty():
-        marked = records.withColumn("edge", _edge(text, dialect))
-        records = materialize(_join_lines(_into_blocks(marked), dialect))
+    may_break = dialect.multiline and _line_end(dialect) == "\n"
+    if may_break and not lines.where(_opens_cell(text, dialect)).isEmpty():
+        records = materialize(_join_lines(_into_chunks(records, dialect), dialect))
     return records.select(*SPLIT_KEYS, "position", _without_cr(text, dialect).alias("raw_line"))
 
 
@@ -72,57 +76,47 @@ def _edge(text: Column, dialect: Dialect) -> Column:
     return F.when(~could_be_inner, F.struct(_opens_cell(text, dialect).alias("opens"), closes.alias("closes")))
 
 
-def _into_blocks(lines: DataFrame) -> DataFrame:
-    """Add ``block``: the line's split, or an earlier one if it may continue a record that starts there."""
+def _into_chunks(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Give each line a ``split`` and ``chunk`` such that no record lies in two chunks.
+
+    Where a border may cut through a record, the lines up to that record's end are handed to the chunk before.
+    """
+    lines = lines.withColumn("chunk", F.expr(f"position DIV {CHUNK_LINES}"))
     edge_position = "IF(edge IS NULL, NULL, position)"
-    splits = lines.groupBy(*SPLIT_KEYS).agg(
-        F.expr(f"min_by(edge.closes, {edge_position})").alias("starts_closing"),
-        F.expr(f"max_by(edge.opens, {edge_position})").alias("ends_open"),
-        # Whatever came before, a record ends at an edge that opens nothing.
-        F.expr("min(IF(NOT edge.opens, position, NULL))").alias("settled_at"),
+    chunks = (
+        lines.withColumn("edge", _edge(F.col("text"), dialect))
+        .groupBy(*_CHUNK_KEYS)
+        .agg(
+            F.expr(f"min_by(edge.closes, {edge_position})").alias("starts_closing"),
+            F.expr(f"max_by(edge.opens, {edge_position})").alias("ends_open"),
+            # Whatever came before, a record ends at an edge that opens nothing.
+            F.expr("min(IF(NOT edge.opens, position, NULL))").alias("settled_at"),
+        )
+        .withColumn("home", F.struct("split", "chunk"))
     )
     file = Window.partitionBy("file_path")
-    earlier = file.orderBy("split").rowsBetween(*_BEFORE)
-    later = file.orderBy(F.desc("split")).rowsBetween(*_THROUGH)
-    cuts_record = F.last("ends_open", True).over(earlier) & F.last("starts_closing", True).over(later)
-    keeps_lines = F.expr("IF(NOT cuts_record OR settled_at IS NOT NULL, split, NULL)")
-    borders = splits.withColumn("cuts_record", F.coalesce(cuts_record, F.lit(False)))
-    borders = borders.withColumn("earlier_block", F.max(keeps_lines).over(earlier))
-    handovers = materialize(borders.where("cuts_record").select(*SPLIT_KEYS, "settled_at", "earlier_block"))
-    return lines.join(handovers, SPLIT_KEYS, "left").withColumn(
-        "block", F.expr("IF(position > settled_at, split, coalesce(earlier_block, split))")
-    )
+    earlier = file.orderBy("home").rowsBetween(*_BEFORE)
+    from_here = file.orderBy(F.desc("home")).rowsBetween(*_THROUGH)
+    cuts_record = F.last("ends_open", True).over(earlier) & F.last("starts_closing", True).over(from_here)
+    borders = chunks.withColumn("cuts_record", F.coalesce(cuts_record, F.lit(False)))
+    keeps_lines = F.expr("IF(NOT cuts_record OR settled_at IS NOT NULL, home, NULL)")
+    borders = borders.withColumn("receiver", F.max(keeps_lines).over(earlier))
+    handovers = materialize(borders.where("cuts_record").select(*_CHUNK_KEYS, "settled_at", "receiver"))
+
+    home = F.expr("IF(receiver IS NULL OR position > settled_at, struct(split, chunk), receiver)")
+    moved = lines.join(handovers, _CHUNK_KEYS, "left").withColumn("home", home)
+    return moved.select("file_path", "home.*", F.struct("split", "position", "text").alias("line"))
 
 
 def _join_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Within each block, join the lines from an opening edge through the closing edge that follows it."""
-    block = Window.partitionBy("file_path", "block")
-    forward = block.orderBy("split", "position")
-    backward = block.orderBy(F.desc("place")).rowsBetween(*_BEFORE)
-    linked = F.col("edge.closes") & F.last("edge.opens", True).over(forward.rowsBetween(*_BEFORE))
-    numbered = lines.withColumns(
-        {
-            "place": F.row_number().over(forward),
-            "edge_no": F.count("edge").over(forward.rowsBetween(*_THROUGH)),
-            "linked": F.coalesce(linked, F.lit(False)),
-        }
-    )
-    # A line that closes one record can't open the next, so only every second edge of a chain ends one.
-    chain_start = F.max(F.expr("IF(edge IS NOT NULL AND NOT linked, edge_no, NULL)"))
-    chained = numbered.withColumn("chain_start", chain_start.over(forward.rowsBetween(*_THROUGH)))
-    ends_record = F.expr("linked AND (edge_no - chain_start) % 2 = 1")
-    # A line's record reaches as far as the next edge if that edge ends a record, and otherwise no further.
-    reach = F.when(ends_record, F.col("place")).when(F.isnotnull("edge"), 0)
-    records = (
-        chained.withColumn("last_place", F.greatest("place", F.last(reach, True).over(backward)))
-        .groupBy("file_path", "block", "last_place")
-        .agg(F.expr("sort_array(collect_list(struct(place, text))).text").alias("texts"))
-    )
-    return records.select(
-        "file_path",
-        F.col("block").alias("split"),
-        F.row_number().over(block.orderBy("last_place")).alias("position"),
-        F.array_join("texts", _line_end(dialect)).alias("text"),
+    """Cut the text of each chunk into records, and number them through its split. One shuffle serves both."""
+    text = F.concat(F.array_join(F.sort_array(F.collect_list("line"))["text"], "\n"), F.lit("\n"))
+    chunks = lines.repartition(*SPLIT_KEYS).groupBy(*_CHUNK_KEYS).agg(split_records(text, dialect).alias("records"))
+    earlier = Window.partitionBy(*SPLIT_KEYS).orderBy("chunk").rowsBetween(*_BEFORE)
+    return (
+        chunks.withColumn("start", F.coalesce(F.sum(F.size("records")).over(earlier), F.lit(0)))
+        .select(*SPLIT_KEYS, "start", F.posexplode("records").alias("index", "text"))
+        .selectExpr(*SPLIT_KEYS, "start + index AS position", "text")
     )
 
 

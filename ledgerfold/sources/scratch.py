@@ -44,13 +44,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a scratch table and read it back.
+def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once into a scratch table and read it back, in its own session or in ``spark``.
 
     This cuts the lineage as a checkpoint would. It also tells the optimizer the true size of the result,
     so that a join broadcasts it exactly when it is small, and lets later steps read single columns.
     """
-    spark = df.sparkSession
+    spark = spark or df.sparkSession
     path = scratch_path(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -27,10 +27,10 @@ from ledgerfold.plans.figures import (
     pair_summary,
 )
 from ledgerfold.plans.tier_lookup import quarantine_unlisted
-from ledgerfold.sources.scratch import materialize, scratch_path
+from ledgerfold.sources.scratch import scratch_path
 from ledgerfold.sources.stored import BatchTable, KeyedTable
 from ledgerfold.sources.tables import read_table, stream_table
-from ledgerfold.streaming.runner import run_streams, start_batches
+from ledgerfold.streaming.runner import run_streams, start_aggregate, start_batches
 
 _LATEST_CHANGE = Measure("latest", F.max, "struct(changed_at, change_id, tier)")
 _LATEST_SCHEMA = "counter_party STRING, latest STRUCT<changed_at: TIMESTAMP_NTZ, change_id: BIGINT, tier: BIGINT>"
@@ -49,7 +49,7 @@ class LiveReport:
         """Take in a stream of invoices from where the last run ended."""
         changed_pairs = pair_summary(invoices, COUNTED_MEASURES)
         run_streams(
-            start_batches(changed_pairs, self._report.update, f"{self._path}/checkpoint/report", every),
+            start_aggregate(changed_pairs, self._report.update, f"{self._path}/checkpoint/report", every),
             start_batches(invoices, self._quarantine, f"{self._path}/checkpoint/quarantine", every),
         )
 
@@ -78,14 +78,13 @@ class TierTotals:
     def follow(self, invoices: DataFrame, tier_changes: DataFrame, every: str | None = None) -> None:
         """Take in both streams, in any interleaving, from where the last run ended."""
         events = stack([pair_summary(invoices), tier_changes.where("changed_at IS NOT NULL")])
-        run_streams(start_batches(events, self._store, self._checkpoint_path, every))
+        run_streams(start_aggregate(events, self._store, self._checkpoint_path, every))
 
     def read(self) -> DataFrame:
         """The current subtotals."""
         return self._subtotals.read_latest()
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        events = materialize(batch)
+    def _store(self, events: DataFrame, batch_id: int) -> None:
         changed_pairs, tier_changes = events.where("changed_at IS NULL"), events.where("changed_at IS NOT NULL")
         self._pairs.upsert(changed_pairs, batch_id)
         self._latest.accumulate(summarize(tier_changes, [PARTY], [_LATEST_CHANGE]), [_LATEST_CHANGE], batch_id)

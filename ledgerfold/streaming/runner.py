@@ -12,16 +12,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerfold.sources.scratch import scratch_scope
+from ledgerfold.sources.scratch import materialize, scratch_scope
+
+Store = Callable[[DataFrame, int], None]
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start_batches(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], checkpoint_path: str, every: str | None = None
-) -> StreamingQuery:
-    """Call ``store`` with the new or changed rows of each micro-batch, and the batch's id.
+def start_batches(stream: DataFrame, store: Store, checkpoint_path: str, every: str | None = None) -> StreamingQuery:
+    """Call ``store`` with the rows and the id of each micro-batch.
 
     With an interval such as ``"1 minute"`` the stream runs until stopped; without, until it has caught up.
     """
@@ -33,8 +33,24 @@ def start_batches(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.foreachBatch(store_and_free).start()
+
+
+def start_aggregate(
+    aggregate: DataFrame, store: Store, checkpoint_path: str, every: str | None = None
+) -> StreamingQuery:
+    """``start_batches`` for a streaming aggregate, whose micro-batches hold the groups that changed.
+
+    Evaluating such a batch commits its state, so it is evaluated exactly once, whatever ``store`` does. It is
+    read back in the caller's session because the stream's own has adaptive execution switched off.
+    """
+    spark = aggregate.sparkSession
+
+    def evaluate_and_store(batch: DataFrame, batch_id: int) -> None:
+        store(materialize(batch, spark), batch_id)
+
     with _state_off_heap(spark):
-        return writer.foreachBatch(store_and_free).start()
+        return start_batches(aggregate, evaluate_and_store, checkpoint_path, every)
 
 
 def run_streams(*queries: StreamingQuery) -> None:
@@ -45,7 +61,8 @@ def run_streams(*queries: StreamingQuery) -> None:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
-            query.stop()
+            if query.isActive:
+                query.stop()
 
 
 @contextmanager

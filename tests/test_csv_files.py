@@ -36,8 +36,11 @@ def visible_files(folder) -> list[str]:
     return sorted(path.name for path in folder.iterdir() if not path.name.endswith(".crc"))
 
 
-@pytest.mark.parametrize("split_bytes", ["17", "90", "128m"])
-def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path, split_bytes):
+@pytest.mark.parametrize(
+    ("split_bytes", "chunk_lines"), [("17", 8192), ("90", 8192), ("90", 3), ("128m", 1), ("128m", 8192)]
+)
+def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path, monkeypatch, split_bytes, chunk_lines):
+    monkeypatch.setattr("ledgerfold.sources.csv_lines.CHUNK_LINES", chunk_lines)
     rng = random.Random(split_bytes)
     pieces = ["a,b", "a,b", "plain " * 6, ""]
     pieces += ['"', '"a', 'a"', 'a,"', '",b', '","', '""', '"a","b"', 'a"x', 'b"\r', "c\r"]

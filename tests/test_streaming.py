@@ -34,6 +34,10 @@ def one_file_per_batch(spark):
         yield
 
 
+def stream_stops():
+    return pytest.raises(StreamingQueryException, match="Stopped")
+
+
 @pytest.mark.parametrize(
     ("job", "last_table"),
     [
@@ -53,10 +57,10 @@ def test_restarts_lose_and_double_nothing(spark, tmp_path, job, last_table):
 
     deliver(0)
     deliver(1)
-    with stop_at_commit(last_table, batch_id=1), pytest.raises(StreamingQueryException):
+    with stop_at_commit(last_table, batch_id=1), stream_stops():
         job(spark, ledger, str(output))
     # The second stop comes after everything is written, but before Spark has recorded the batch as done.
-    with stop_at_commit(last_table, batch_id=1, after=True), pytest.raises(StreamingQueryException):
+    with stop_at_commit(last_table, batch_id=1, after=True), stream_stops():
         job(spark, ledger, str(output))
     deliver(2)
     assert_matches_sql(job(spark, ledger, str(output)), job, ledger)
@@ -106,7 +110,7 @@ def test_watched_folder_counts_every_file_once(spark, tmp_path):
     folder.mkdir()
     (folder / "a.csv").write_text(f'{HEADER}\n1,L1,C1,-1,ARAP,1.5\n"2,L1\n\n3,"L\n2",C1,x,ACCR,2\n')
     (folder / "b.csv").write_text("value,status,legal_entity\n4,ARAP,L1\n4,ARAP,L1\n")
-    with stop_at_commit("entities/updates", batch_id=1, after=True), pytest.raises(StreamingQueryException):
+    with stop_at_commit("entities/updates", batch_id=1, after=True), stream_stops():
         FolderTotals(spark, output).follow(str(folder))
     (folder / "b_resent.csv").write_text((folder / "b.csv").read_text())
     totals = FolderTotals(spark, output)
@@ -124,7 +128,7 @@ def test_intake_loads_no_file_name_twice(spark, tmp_path):
     lines = [HEADER, "1,L1,C1,,,4e1", '2,L"1,C1,1,ARAP,1', "3,L1", "x,L1,C1,1,ARAP,1", "5,L1,C1,1.5,ARAP,1"]
     (folder / "a.csv").write_text("\n".join(lines))
     (folder / "b.csv").write_text("invoice_id,value\n6,1\n")
-    with stop_at_commit("records", batch_id=1, after=True), pytest.raises(StreamingQueryException):
+    with stop_at_commit("records", batch_id=1, after=True), stream_stops():
         intake.load(str(folder))
     (folder / "a.csv").touch()
     (folder / "old.csv").write_text(f"{HEADER}\n7, L1,C1,+7,ARAP,\n")
