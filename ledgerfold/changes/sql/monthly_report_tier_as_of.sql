@@ -1,13 +1,14 @@
-WITH booked AS (
+WITH deciding AS (
+    SELECT * FROM tier_changes WHERE changed_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY counter_party, changed_at ORDER BY change_id DESC) = 1
+),
+booked AS (
     SELECT date_trunc('month', booking.changed_at)::DATE AS month_start, legal_entity, rating, status, value,
-           if(change.change_id IS NULL, listed.tier, change.tier) AS tier
+           if(deciding.change_id IS NULL, listed.tier, deciding.tier) AS tier
     FROM ${bookings} AS booking
     LEFT JOIN ${smallest_tiers} AS listed ON listed.counter_party = booking.counter_party
-    LEFT JOIN tier_changes AS change
-        ON change.counter_party = booking.counter_party AND change.changed_at <= booking.changed_at
-    QUALIFY row_number() OVER (
-        PARTITION BY booking.change_id ORDER BY change.changed_at DESC, change.change_id DESC
-    ) = 1
+    ASOF LEFT JOIN deciding
+        ON deciding.counter_party = booking.counter_party AND deciding.changed_at <= booking.changed_at
 )
 SELECT month_start,
        (4 * grouping(legal_entity) + 2 + grouping(tier))::INTEGER AS level_id,

@@ -13,6 +13,8 @@ An invoice is left out of its own counterparty's figures, so it can't make itsel
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,21 +46,30 @@ def score_invoices(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     rating, size = PooledMean.fit(parties, "rating"), PooledMean.fit(parties, "size")
     per_entity = materialize(subtotal(cells, _ENTITY_LEVELS, [_ROWS]))
 
-    pairs = reaggregate(cells, PAIR, [_ROWS]).withColumnRenamed("rows", "pair_rows")
-    rows = join_lookup(invoices, materialize(join_lookup(pairs, parties, [PARTY])), PAIR)
-    rows = size.with_tier_mean(rating.with_tier_mean(rows))
-    for level_id, keys in _ENTITY_LEVELS.by_id.items():
-        counts = per_entity.where(F.col(LEVEL_ID) == level_id).selectExpr(*keys, f"rows AS {keys[-1]}_rows")
-        rows = join_lookup(rows, counts, keys)
-
-    entity_share = F.col(f"{ENTITY}_rows") / ledger["rows"]
+    def with_rows_per(rows: DataFrame, *keys: str) -> DataFrame:
+        counts = per_entity.where(F.col(LEVEL_ID) == _ENTITY_LEVELS.id_of(keys))
+        return join_lookup(rows, counts.selectExpr(*keys, f"rows AS {keys[-1]}_rows"), keys)
+
+    # Whatever is the same for all invoices of a pair is worked out once per pair.
+    pairs = join_lookup(reaggregate(cells, PAIR, [_ROWS]), parties, [PARTY])
+    pairs = size.with_tier_mean(rating.with_tier_mean(with_rows_per(with_rows_per(pairs, ENTITY), ENTITY, TIER)))
+    entity_rows = F.col(f"{ENTITY}_rows")
+    pairs = pairs.withColumns(
+        {
+            "pairing": F.log(F.col("party_rows") / (F.col("rows") - 1 + entity_rows / ledger["rows"])),
+            "tier_rarity": F.log(entity_rows / F.col("tier_rows")),
+        }
+    )
+
+    rows = with_rows_per(join_lookup(invoices, materialize(pairs), PAIR), ENTITY, "status")
     parts = {
-        "pairing": F.log(F.col("party_rows") / (F.col("pair_rows") - 1 + entity_share)),
-        "tier": F.expr(f"ln({ENTITY}_rows / tier_rows)"),
-        "status": F.expr(f"ln({ENTITY}_rows / status_rows)"),
+        "pairing": F.col("pairing"),
+        "tier": F.col("tier_rarity"),
+        "status": F.log(entity_rows / F.col("status_rows")),
         "rating": _rarity(_RATING_KINDS, ledger) + _deviation(rating, F.col("rating")),
-        "value": _rarity(_VALUE_KINDS, ledger) + _deviation(size, F.expr(_LOG_SIZE)),
+        "value": _rarity(_VALUE_KINDS, ledger) + _deviation(size, F.col("log_size")),
     }
+    rows = rows.withColumn("log_size", F.expr(_LOG_SIZE))
     scored = rows.select(*INVOICE_COLUMNS, TIER, *(part.alias(f"{name}_score") for name, part in parts.items()))
     largest = ", ".join(f"struct({name}_score AS score, '{name}' AS name)" for name in parts)
     total = " + ".join(f"{name}_score" for name in parts)
@@ -73,12 +84,14 @@ def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rarity(kinds: dict[str, str], ledger: dict[str, int]) -> Column:
     """The surprise of a row being of its kind, given how many of the ledger's rows are."""
-    alike = F.coalesce(*(F.when(F.expr(test), ledger[name]) for name, test in kinds.items()))
-    return F.log(F.try_divide(F.lit(ledger["rows"]), alike))
+    found = {name: test for name, test in kinds.items() if ledger[name]}
+    surprises = [F.when(F.expr(test), math.log(ledger["rows"] / ledger[name])) for name, test in found.items()]
+    return F.coalesce(*surprises, F.lit(0.0))
 
 
 def _deviation(model: PooledMean, observed: Column) -> Column:
     """The surprise of an observation under a bell curve, which is wider the less the counterparty is known."""
     evidence = F.col(f"{model.name}_count") - 1 + model.pull
-    variance = model.noise * (1 + F.try_divide(F.lit(1), evidence))
-    return F.coalesce(F.try_divide(F.pow(observed - model.expected(leave_out=observed), 2), 2 * variance), F.lit(0.0))
+    variance = model.noise * (1 + 1 / evidence)
+    miss = observed - model.expected(leave_out=observed)
+    return F.when(observed.isNotNull(), miss * miss / (2 * variance)).otherwise(0.0)

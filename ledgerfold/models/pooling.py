@@ -85,4 +85,4 @@ class PooledMean:
         if leave_out is not None:
             count, total = count - 1, total - leave_out
         prior = F.coalesce(f"{self.name}_tier_mean", F.lit(self.overall))
-        return F.try_divide(total + prior * self.pull, count + self.pull)
+        return (total + prior * self.pull) / (count + self.pull)

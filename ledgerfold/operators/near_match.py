@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.session import shuffle_partitions
+
 # Hashing the text outside a block once per block keeps long words from costing their length squared.
 _BLOCK = 64
 
@@ -20,6 +22,7 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     Each side is a single column of non-empty text. An edit inserts, deletes or replaces one code point.
     """
     lefts, rights = _with_id(left), _with_id(right)
+    # The optimizer sizes the patterns by their few words and would broadcast them, hence the hint.
     ids = (
         _gap_patterns(lefts)
         .withColumnRenamed("id", "left_id")
@@ -35,7 +38,9 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _with_id(words: DataFrame) -> DataFrame:
-    return words.toDF("word").distinct().withColumn("id", F.xxhash64("word"))
+    # A fixed number of tasks keeps Spark from merging the few bytes here, which become many patterns.
+    spread = words.toDF("word").repartition(shuffle_partitions(words.sparkSession), "word")
+    return spread.distinct().withColumn("id", F.xxhash64("word"))
 
 
 def _gap_patterns(words: DataFrame) -> DataFrame:

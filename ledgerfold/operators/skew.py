@@ -14,12 +14,14 @@ from ledgerfold.session import shuffle_partitions
 HOT_ROWS_SETTING = "spark.ledgerfold.hotKey.minRows"
 DEFAULT_HOT_ROWS = 100_000
 _DRAWS_PER_HOT_KEY = 100
+# Pieces reach tasks by hash, so they are cut small enough for several to land in one.
+_PIECES_PER_TASK = 4
 # A table with fewer bytes than this for each row of a hot key isn't worth a sampling pass.
 _MIN_BYTES_PER_ROW = 4
 
 
 def hot_key_spread(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """An expression over ``keys`` for the number of tasks that a key needs; None if one always suffices.
+    """An expression over ``keys`` for the number of pieces to cut a key into, 1 unless it is hot; None if none is.
 
     A key is hot if it holds more rows than an average shuffle partition and than the session's
     ``spark.ledgerfold.hotKey.minRows``. So there are fewer hot keys than partitions, however large ``df`` is.
@@ -42,7 +44,7 @@ def hot_key_spread(df: DataFrame, keys: Sequence[str]) -> Column | None:
     # Powers of two keep the expression to a few set lookups.
     hashes_by_spread = defaultdict(list)
     for key in hot_keys:
-        hashes_by_spread[2 ** math.ceil(math.log2(key.tasks))].append(f"{key.key_hash}L")
+        hashes_by_spread[2 ** math.ceil(math.log2(key.tasks * _PIECES_PER_TASK))].append(f"{key.key_hash}L")
     branches = " ".join(
         f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {spread}" for spread, hashes in hashes_by_spread.items()
     )

@@ -18,6 +18,7 @@ from ledgerfold.sources.tables import file_stream
 SPLIT_KEYS = ["file_path", "split"]
 # Lines are put back together a chunk at a time, which bounds the text that one row holds.
 CHUNK_LINES = 8192
+MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 _CHUNK_KEYS = [*SPLIT_KEYS, "chunk"]
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -42,6 +43,7 @@ def cut_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
 
     Positions are consecutive within a split. Files without line breaks in cells need no shuffle.
     """
+    _pin_splits(lines.sparkSession)
     records = lines.withColumn("position", F.monotonically_increasing_id())
     text = F.col("text")
     may_break = dialect.multiline and _line_end(dialect) == "\n"
@@ -51,7 +53,7 @@ def cut_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
 
 
 def describe_splits(records: DataFrame) -> DataFrame:
-    """Per split of ``cut_records``: its ``file_name``, ``header_line`` and the ``shift`` to line numbers."""
+    """Per split of ``cut_records``: its ``file_name`` and ``header_line``, and what ``line_no`` needs."""
     splits = records.groupBy(*SPLIT_KEYS).agg(
         F.count("*").alias("records"),
         F.min("position").alias("start"),
@@ -64,10 +66,28 @@ def describe_splits(records: DataFrame) -> DataFrame:
         *SPLIT_KEYS,
         file_name.alias("file_name"),
         F.first("first_line").over(so_far).alias("header_line"),
-        (F.sum("records").over(so_far) - F.expr("records + start - 1")).alias("shift"),
+        "start",
+        "records",
+        (F.sum("records").over(so_far) - F.col("records")).alias("records_before"),
     )
 
 
+def line_no() -> Column:
+    """The number of a record that is joined with its split's description. Fails if that no longer fits."""
+    index = F.expr("position - start")
+    failure = F.raise_error(F.format_string("%s or the way it is split changed while it was being read", "file_path"))
+    return F.when(index.between(0, F.col("records") - 1), F.col("records_before") + index + 1).otherwise(failure)
+
+
+def _pin_splits(spark: SparkSession) -> None:
+    """Make every scan of the same files split them alike, so that it gives each line the same position.
+
+    Left alone, Spark sizes splits by the cores that it has at the moment, which changes as executors come and go.
+    """
+    if spark.conf.get(MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+
+
 def _edge(text: Column, dialect: Dialect) -> Column:
     """Null for a line that could lie inside a record; else whether it can be a record's first or last."""
     quote = F.lit(dialect.quote)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.csv_text import STANDARD, Dialect, split_cells
 from ledgerfold.operators.joins import join_lookup
 from ledgerfold.operators.skew import fits_broadcast
-from ledgerfold.sources.csv_lines import SPLIT_KEYS, cut_records, describe_splits, scan_lines
+from ledgerfold.sources.csv_lines import SPLIT_KEYS, cut_records, describe_splits, line_no, scan_lines
 from ledgerfold.sources.scratch import materialize
 
 RECORD_KEY = ("file_name", "line_no")
@@ -37,7 +37,7 @@ def records_of_lines(lines: DataFrame, columns: Sequence[str] = (), dialect: Dia
     """The records in the result of ``scan_lines``, or in one micro-batch of it."""
     records = cut_records(lines, dialect)
     splits = materialize(_with_header(describe_splits(records), columns, dialect))
-    numbered = records.join(splits, SPLIT_KEYS, "left").withColumn("line_no", F.expr("position + shift"))
+    numbered = records.join(splits, SPLIT_KEYS, "left").withColumn("line_no", line_no())
     return _with_cells(numbered.where("line_no > 1"), columns, dialect)
 
 

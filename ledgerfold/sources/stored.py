@@ -52,9 +52,8 @@ class BatchTable:
         if not self.batch_ids():
             return rows.distinct()
         lowest, highest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-        seen = self.read().where(F.col(keys[0]).between(lowest, highest)).select(*keys, F.lit(True).alias("_seen"))
-        # An anti join could be moved below the distinct, where all copies of a row would meet in one task.
-        return rows.distinct().join(seen, list(keys), "left").where("_seen IS NULL").select(*rows.columns)
+        seen = self.read().where(F.col(keys[0]).between(lowest, highest))
+        return rows.distinct().join(seen, list(keys), "anti")
 
     def read(self, batch_ids: Sequence[int] | None = None, with_batch: bool = False) -> DataFrame:
         """The rows of the given batches, or of all."""

@@ -11,6 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.csv_text import Dialect
+from ledgerfold.sources.csv_lines import MIN_SPLITS_SETTING
 from ledgerfold.sources.csv_output import write_csv_file, write_csv_per_key, write_csv_shards
 from ledgerfold.sources.csv_records import read_records
 from ledgerfold.sources.csv_types import read_csv
@@ -61,6 +62,15 @@ def test_one_record_may_span_many_splits(spark, tmp_path):
         assert rows_of(read_csv(spark, str(tmp_path))) == [(1, note), (2, "x")]
 
 
+def test_records_are_never_numbered_by_outdated_splits(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x\n" * 20)
+    records = read_records(spark, str(tmp_path))
+    assert spark.conf.get(MIN_SPLITS_SETTING, None) is not None
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9"}):
+        with pytest.raises(SparkRuntimeException, match="changed while it was being read"):
+            records.collect()
+
+
 def test_columns_are_bound_by_each_files_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfx,y\r\n1,2\r\n3\r\n")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"y,x,z,x\n4,5,6,7\n"))
