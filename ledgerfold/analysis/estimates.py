@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import partial
 
@@ -21,6 +22,10 @@ from ledgerfold.sources.tables import read_table, read_tables
 _HLL_LOG_REGISTERS = 14
 # This size puts a quantile's rank within about 0.2% of the group.
 _KLL_SIZE = 1600
+# Each part's sketches are merged by a task of its own.
+_SKETCHED_PARTS = 32
+# This many counters keep a sketch's error below a fifth of the share that counts as heavy.
+_COUNTERS_PER_CANDIDATE = 10
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -46,12 +51,17 @@ def estimate_quantiles(invoices: DataFrame, tiers: DataFrame, ranks: Mapping[str
 def heavy_counterparties(invoices: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The counterparties with at least ``min_share`` of the invoices that name one, and their row counts.
 
-    A first pass keeps a fixed number of counters, which can't miss a heavy counterparty in any row order. A
-    second counts just those candidates. The long tail of counterparties is never shuffled.
+    A first pass keeps frequent-item sketches of a few parts of the ledger. A heavy counterparty is heavy in at
+    least one part, whatever the row order. A second pass counts just those candidates, so the long tail of
+    counterparties is never shuffled.
     """
     parties = invoices.select(PARTY).dropna()
-    # There are at most 2 / min_share candidates, which bounds both the broadcast and the list below.
-    candidates = parties.freqItems([PARTY], min_share / 2).toDF("items").selectExpr("explode(items) AS candidate")
+    per_part = math.ceil(2 / min_share)
+    parts = parties.groupBy(F.spark_partition_id() % _SKETCHED_PARTS).agg(
+        F.expr(f"approx_top_k({PARTY}, {per_part}, {per_part * _COUNTERS_PER_CANDIDATE}).item AS items")
+    )
+    # The number of parts times per_part bounds both the broadcast and the list below.
+    candidates = parts.selectExpr("explode(items) AS candidate").distinct()
     marked = parties.join(F.broadcast(candidates), F.expr(f"{PARTY} = candidate"), "left")
     counts = marked.groupBy("candidate").count().toDF(PARTY, "approx_rows")
     together = counts.agg(F.sum("approx_rows").alias("total"), F.collect_list(F.struct("*")).alias("counts"))

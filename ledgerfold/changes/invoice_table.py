@@ -44,7 +44,7 @@ class InvoiceTable:
             return
         reason = F.expr("IF(changed_at IS NULL, 'undated', 'unknown op')")
         ignored = changes.where(f"({IS_APPLICABLE}) IS NOT TRUE").withColumn("reject_reason", reason)
-        self._quarantine.append(self._quarantine.unseen(ignored, ["change_id"]), batch_id)
+        self._quarantine.append(self._quarantine.unseen(ignored, ["change_id"]))
 
         version = F.struct(*VERSION)
         stored = (

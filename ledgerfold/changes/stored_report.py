@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,9 @@ from ledgerfold.plans.figures import (
     REPORT_KEYS,
     pair_summary,
 )
-from ledgerfold.plans.tier_lookup import with_listed_tier
+from ledgerfold.plans.tier_lookup import smallest_tiers, with_listed_tier
 from ledgerfold.sources.scratch import materialize, scratch_path, scratch_scope
-from ledgerfold.sources.stored import KeyedTable
+from ledgerfold.sources.stored import KeyedTable, store_batch
 from ledgerfold.sources.tables import read_tables
 
 _PAIR_LEVELS = replace(CUBE_LEVELS, kept=[REPORT_KEYS, PAIR])
@@ -35,15 +36,21 @@ _SCHEMA = f"level_id INT, {PAIR_SCHEMA}, tier BIGINT, invoice_count BIGINT, {MEA
 
 
 class StoredReport:
-    """The main report for a fixed tier list, kept under ``path``. All levels change together or not at all."""
+    """The main report, kept under ``path``. All levels change together or not at all."""
 
     def __init__(self, spark: SparkSession, path: str, tiers: DataFrame) -> None:
-        self._tiers = tiers
-        self._rows = KeyedTable(spark, f"{path}/report", _SCHEMA, [LEVEL_ID, *REPORT_KEYS], "invoice_count > 0")
+        self._path = path
+        self._offered_tiers = tiers
+        self._rows = KeyedTable(spark, f"{path}/report", _SCHEMA, [LEVEL_ID, *REPORT_KEYS], live="invoice_count > 0")
+
+    @cached_property
+    def tiers(self) -> DataFrame:
+        """The tier list of the report's first run. It is kept, because rows under two lists wouldn't add up."""
+        return store_batch(smallest_tiers(self._offered_tiers), f"{self._path}/tiers", batch_id=0)
 
     def initialise(self, invoices: DataFrame) -> None:
         """Start from the report on ``invoices`` instead of from nothing. Does nothing on a later call."""
-        pairs = with_listed_tier(pair_summary(invoices, COUNTED_MEASURES), self._tiers)
+        pairs = with_listed_tier(pair_summary(invoices, COUNTED_MEASURES), self.tiers)
         self._rows.initialise(subtotal(pairs, CUBE_LEVELS, COUNTED_MEASURES))
 
     def next_batch_id(self) -> int:
@@ -56,7 +63,7 @@ class StoredReport:
         Only those pairs are written, with the few subtotals above them, which come from the stored detail.
         ``changed_pairs`` is evaluated several times, so it should be materialized.
         """
-        changed = with_listed_tier(changed_pairs, self._tiers)
+        changed = with_listed_tier(changed_pairs, self.tiers)
         detail = self._rows.read(batch_id - 1).where(F.col(LEVEL_ID) == 0).drop(LEVEL_ID)
         detail = join_on(detail, changed_pairs.select(*PAIR), PAIR, "anti").unionByName(changed)
         subtotals = subtotal(detail, OVERVIEW_LEVELS, COUNTED_MEASURES)

@@ -46,30 +46,17 @@ def score_invoices(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     rating, size = PooledMean.fit(parties, "rating"), PooledMean.fit(parties, "size")
     per_entity = materialize(subtotal(cells, _ENTITY_LEVELS, [_ROWS]))
 
-    def with_rows_per(rows: DataFrame, *keys: str) -> DataFrame:
-        counts = per_entity.where(F.col(LEVEL_ID) == _ENTITY_LEVELS.id_of(keys))
-        return join_lookup(rows, counts.selectExpr(*keys, f"rows AS {keys[-1]}_rows"), keys)
-
-    # Whatever is the same for all invoices of a pair is worked out once per pair.
-    pairs = join_lookup(reaggregate(cells, PAIR, [_ROWS]), parties, [PARTY])
-    pairs = size.with_tier_mean(rating.with_tier_mean(with_rows_per(with_rows_per(pairs, ENTITY), ENTITY, TIER)))
-    entity_rows = F.col(f"{ENTITY}_rows")
-    pairs = pairs.withColumns(
-        {
-            "pairing": F.log(F.col("party_rows") / (F.col("rows") - 1 + entity_rows / ledger["rows"])),
-            "tier_rarity": F.log(entity_rows / F.col("tier_rows")),
-        }
-    )
-
-    rows = with_rows_per(join_lookup(invoices, materialize(pairs), PAIR), ENTITY, "status")
+    pairs = _score_pairs(cells, parties, per_entity, ledger["rows"])
+    pairs = materialize(size.with_tier_mean(rating.with_tier_mean(pairs)))
+    rows = _with_rows_per(join_lookup(invoices, pairs, PAIR), per_entity, ENTITY, "status")
+    rows = rows.withColumn("log_size", F.expr(_LOG_SIZE))
     parts = {
-        "pairing": F.col("pairing"),
-        "tier": F.col("tier_rarity"),
-        "status": F.log(entity_rows / F.col("status_rows")),
+        "pairing": F.col("pairing_score"),
+        "tier": F.col("tier_score"),
+        "status": F.expr("ln(legal_entity_rows / status_rows)"),
         "rating": _rarity(_RATING_KINDS, ledger) + _deviation(rating, F.col("rating")),
         "value": _rarity(_VALUE_KINDS, ledger) + _deviation(size, F.col("log_size")),
     }
-    rows = rows.withColumn("log_size", F.expr(_LOG_SIZE))
     scored = rows.select(*INVOICE_COLUMNS, TIER, *(part.alias(f"{name}_score") for name, part in parts.items()))
     largest = ", ".join(f"struct({name}_score AS score, '{name}' AS name)" for name in parts)
     total = " + ".join(f"{name}_score" for name in parts)
@@ -82,6 +69,24 @@ def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_invoices(*read_tables(spark, data_dir, "invoices", "tiers"))
 
 
+def _score_pairs(cells: DataFrame, parties: DataFrame, per_entity: DataFrame, ledger_rows: int) -> DataFrame:
+    """The two parts that are the same for all invoices of a pair, beside the counterparty's moments."""
+    pairs = join_lookup(reaggregate(cells, PAIR, [_ROWS]), parties, [PARTY])
+    pairs = _with_rows_per(_with_rows_per(pairs, per_entity, ENTITY), per_entity, ENTITY, TIER)
+    # In place of the invoice that is left out, the pair is credited with its entity's share of the ledger.
+    return pairs.selectExpr(
+        "*",
+        f"ln(party_rows / (rows - 1 + legal_entity_rows / {ledger_rows})) AS pairing_score",
+        "ln(legal_entity_rows / tier_rows) AS tier_score",
+    )
+
+
+def _with_rows_per(rows: DataFrame, per_entity: DataFrame, *keys: str) -> DataFrame:
+    """Add ``<last key>_rows``: the number of invoices that share the row's ``keys``."""
+    counts = per_entity.where(F.col(LEVEL_ID) == _ENTITY_LEVELS.id_of(keys))
+    return join_lookup(rows, counts.selectExpr(*keys, f"rows AS {keys[-1]}_rows"), keys)
+
+
 def _rarity(kinds: dict[str, str], ledger: dict[str, int]) -> Column:
     """The surprise of a row being of its kind, given how many of the ledger's rows are."""
     found = {name: test for name, test in kinds.items() if ledger[name]}

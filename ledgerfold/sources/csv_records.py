@@ -27,18 +27,23 @@ FITS_HEADER = "array_size(cells) = array_size(header)"
 
 
 def read_records(
-    spark: SparkSession, path: str, columns: Sequence[str] = (), dialect: Dialect = STANDARD
+    spark: SparkSession, path: str, columns: Sequence[str] = (), dialect: Dialect = STANDARD, first_line: int = 2
 ) -> DataFrame:
-    """The records of the header CSV files that ``path`` names: a file, a folder or a glob pattern."""
-    return records_of_lines(scan_lines(spark.read, path, dialect), columns, dialect)
+    """The records of the header CSV files that ``path`` names: a file, a folder or a glob pattern.
 
+    With a ``first_line`` of 1, each header is returned as a record too.
+    """
+    return records_of_lines(scan_lines(spark.read, path, dialect), columns, dialect, first_line)
 
-def records_of_lines(lines: DataFrame, columns: Sequence[str] = (), dialect: Dialect = STANDARD) -> DataFrame:
+
+def records_of_lines(
+    lines: DataFrame, columns: Sequence[str] = (), dialect: Dialect = STANDARD, first_line: int = 2
+) -> DataFrame:
     """The records in the result of ``scan_lines``, or in one micro-batch of it."""
     records = cut_records(lines, dialect)
     splits = materialize(_with_header(describe_splits(records), columns, dialect))
     numbered = records.join(splits, SPLIT_KEYS, "left").withColumn("line_no", line_no())
-    return _with_cells(numbered.where("line_no > 1"), columns, dialect)
+    return _with_cells(numbered.where(F.col("line_no") >= first_line), columns, dialect)
 
 
 def archived_records(archive: DataFrame, columns: Sequence[str] = (), dialect: Dialect = STANDARD) -> DataFrame:

@@ -54,9 +54,7 @@ def summarize_accepted(
 
 def narrowest_type(cell: Column) -> Column:
     """Aggregate cells to the narrowest type that holds all the non-empty ones; null if there are none."""
-    width = F.coalesce(
-        *(F.when(parse(cell).isNotNull(), place) for place, parse in enumerate(PARSERS.values()))
-    )
+    width = F.coalesce(*(F.when(parse(cell).isNotNull(), place) for place, parse in enumerate(PARSERS.values())))
     return F.get(F.lit(list(PARSERS)), F.max(width))
 
 
@@ -65,24 +63,23 @@ def read_csv(
 ) -> DataFrame:
     """Header CSV files as one typed table, with columns bound by name in each file.
 
-    Without ``types``, one more pass finds the columns that the records hold and the narrowest type of each.
+    Without ``types``, one more pass finds the columns of all the headers and the narrowest type of each.
     Empty lines are skipped and short records are padded with nulls. A badly quoted or overlong record fails
     the job; use ``read_records`` to set such records aside instead.
     """
     fault = layout_fault(allow_short=True)
     failure = F.raise_error(F.format_string("bad %s in %s, record %d", fault, "file_name", "line_no"))
-    records = read_records(spark, path, list(types or ()), dialect).where(
-        F.when(F.col("raw_line") == "", False).when(fault.isNull(), True).otherwise(failure)
-    )
+    is_usable = F.when(F.col("raw_line") == "", False).when(fault.isNull(), True).otherwise(failure)
+    records = read_records(spark, path, list(types or ()), dialect, first_line=1).where(is_usable)
     if types is None:
         types = _infer_types(records)
         fields = (F.get("cells", header_index(name)).alias(name) for name in types)
         records = records.withColumn("fields", F.struct(*fields))
-    return records.select(*typed_fields(types))
+    return records.where("line_no > 1").select(*typed_fields(types))
 
 
 def _infer_types(records: DataFrame) -> dict[str, str]:
-    cells = records.select("cells", F.posexplode("header").alias("place", "name"))
+    cells = records.selectExpr("IF(line_no > 1, cells, NULL) AS cells", "posexplode(header) AS (place, name)")
     columns = cells.groupBy("name").agg(
         F.min("place").alias("place"), narrowest_type(F.get("cells", "place")).alias("kind")
     )

@@ -35,12 +35,15 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()) -> int:
         """Store ``rows`` as the given batch unless it is there already, or as the next batch; give its id."""
+        rows = rows.select(*self.schema.names)
+        if rows.schema.simpleString() != self.schema.simpleString():
+            raise TypeError(f"{self._folder.path} holds {self.schema.simpleString()}, not {rows.schema.simpleString()}")
         stored = self.batch_ids()
         if batch_id is None:
             batch_id = max(stored, default=INITIAL_BATCH) + 1
         if batch_id not in stored:
             with self._folder.staging() as staging:
-                rows.select(*self.schema.names).write.partitionBy(*partition_by).parquet(f"{staging.path}/rows")
+                rows.write.partitionBy(*partition_by).parquet(f"{staging.path}/rows")
                 self._folder.move_in(f"{staging.path}/rows", f"{BATCH}={batch_id}")
         return batch_id
 

@@ -42,24 +42,25 @@ class LiveReport:
 
     def __init__(self, spark: SparkSession, path: str, tiers: DataFrame) -> None:
         self._path = path
-        self._tiers = tiers
         self._report = StoredReport(spark, path, tiers)
 
     def follow(self, invoices: DataFrame, every: str | None = None) -> None:
         """Take in a stream of invoices from where the last run ended."""
+        tiers = self._report.tiers
+
+        def quarantine(batch: DataFrame, batch_id: int) -> None:
+            quarantine_unlisted(batch, tiers, self._path, batch_id)
+
         changed_pairs = pair_summary(invoices, COUNTED_MEASURES)
         run_streams(
             start_aggregate(changed_pairs, self._report.update, f"{self._path}/checkpoint/report", every),
-            start_batches(invoices, self._quarantine, f"{self._path}/checkpoint/quarantine", every),
+            start_batches(invoices, quarantine, f"{self._path}/checkpoint/quarantine", every),
         )
 
     def read(self) -> DataFrame:
         """The current report."""
         return self._report.read()
 
-    def _quarantine(self, invoices: DataFrame, batch_id: int) -> None:
-        quarantine_unlisted(invoices, self._tiers, self._path, batch_id)
-
 
 class TierTotals:
     """Entity and tier subtotals under each counterparty's latest tier, kept under ``path``.

@@ -88,6 +88,12 @@ def test_types_are_inferred_from_every_record(spark, tmp_path):
     assert rows_of(table.distinct()) == [(1, 1.0, "1", None), (2, 2.5, "n;a", None)]
 
 
+def test_a_file_with_only_a_header_still_has_its_columns(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,1\n")
+    table = read_csv(spark, str(tmp_path))
+    assert (table.dtypes, table.collect()) == ([("x", "string"), ("1", "string")], [])
+
+
 def test_typed_reading_fails_on_a_damaged_record(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x\n1\n2,3\n")
     with pytest.raises(SparkRuntimeException, match="bad width in a.csv, record 3"):

@@ -8,7 +8,12 @@ from collections import defaultdict
 
 import pytest
 
-from ledgerfold.analysis.estimates import approx_distinct_subtotals, approx_value_quantiles, sampled_report_preview
+from ledgerfold.analysis.estimates import (
+    approx_distinct_subtotals,
+    approx_value_quantiles,
+    heavy_counterparties,
+    sampled_report_preview,
+)
 from tests.support import given_ledger, run_sql
 
 TIERED_INVOICES = """
@@ -67,3 +72,11 @@ def test_preview_covers_every_tier_within_five_standard_errors(spark, ledger, in
         for status, estimate in [("ARAP", row.est_arap), ("ACCR", row.est_accr)]:
             values = [invoice["value"] or 0 for invoice in members if invoice["status"] == status]
             assert abs(estimate - sum(values)) <= 15 * math.hypot(*values)
+
+
+@pytest.mark.parametrize("partitions", [1, 50])
+def test_barely_heavy_counterparties_are_found_in_a_long_tail(spark, partitions):
+    name = """CASE WHEN id % 200 = 0 THEN 'spread out' WHEN id < 1006 THEN 'early'
+                   WHEN id > 198995 THEN 'one row short' ELSE CAST(id AS STRING) END AS counter_party"""
+    invoices = spark.range(0, 200_000, 1, partitions).selectExpr(name)
+    assert dict(heavy_counterparties(invoices).collect()) == {"spread out": 1000, "early": 1000}

@@ -10,14 +10,15 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from ledgerfold.changes.invoice_table import InvoiceTable
+from ledgerfold.changes.invoice_table import InvoiceTable, upsert_invoices
 from ledgerfold.changes.stored_report import StoredReport, catch_up, refresh_report
 from ledgerfold.changes.tier_history import TierHistory, tier_history
 from ledgerfold.deliveries.tier_files import TierTable
 from ledgerfold.sources.csv_records import archived_records
 from ledgerfold.sources.scratch import materialize, scratch_scope, shared_folder
 from ledgerfold.sources.stored import BatchTable, KeyedTable
-from tests.support import Stopped, assert_matches_sql, frame, rows_of, stop_at_commit
+from tests.awkward import awkward_tables
+from tests.support import Stopped, assert_matches_sql, frame, in_any_order, rows_of, stop_at_commit
 
 PAIRS = "name STRING, amount BIGINT"
 
@@ -47,6 +48,8 @@ def test_a_batch_is_stored_once_and_whole(spark, tmp_path):
     assert table.append(frame(spark, [("b", 2)], PAIRS)) == 1
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
     assert rows_of(table.read_latest()) == [("b", 2)]
+    with pytest.raises(TypeError, match="amount:double"):
+        table.append(frame(spark, [("c", 0.5)], "name STRING, amount DOUBLE"))
 
 
 @pytest.mark.parametrize("snapshot_every", [2, 20])
@@ -106,10 +109,12 @@ def test_maxima_fall_and_emptied_groups_go(spark, tmp_path):
 
     table.merge(changes(spark, (1, "update", 1, "L1", -1, 1)), 0)
     table.merge(changes(spark, (2, "delete", 2, None, None, 1)), 1)
-    catch_up(report, table)
+    # A later run that is handed another tier list goes on with the one that the report was built on.
+    catch_up(StoredReport(spark, str(tmp_path), frame(spark, [("C1", 2)], "tiers")), table)
     rows = rows_of(report.read())
     assert rows[-1] == (7, "Total", "Total", "Total", -1, 10, 0)
     assert {row[1] for row in rows} == {"L1", "L3", "Total"}
+    assert {row[3] for row in rows} == {"1", "Total"}
 
 
 def test_a_late_change_corrects_stored_periods(spark, tmp_path):
@@ -134,6 +139,14 @@ def test_a_stopped_job_can_be_rerun(spark, awkward_ledger, tmp_path, job, table)
     assert_matches_sql(job(spark, awkward_ledger, str(tmp_path), batches=1), job, awkward_ledger)
 
 
+def test_a_rerun_in_other_batches_quarantines_each_ignored_change_once(spark, awkward_ledger, tmp_path):
+    with stop_at_commit("invoices/updates", batch_id=1), pytest.raises(Stopped):
+        upsert_invoices(spark, awkward_ledger, str(tmp_path), batches=4)
+    upsert_invoices(spark, awkward_ledger, str(tmp_path), batches=1)
+    ignored = {row[:1] for row in awkward_tables()["invoice_changes"] if row[1] == "UPDATE" or row[8] is None}
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine").select("change_id")) == in_any_order(ignored)
+
+
 def test_tier_files_merge_alike_in_any_order_and_any_number_of_times(spark, tmp_path):
     def delivery(name, *lines):
         archive = [(name, number, line) for number, line in enumerate(["counter_party,tier", *lines], 1)]
