@@ -23,6 +23,13 @@ from ledgerfold.session import build_session
 from ledgerfold.sources.files import Folder
 from ledgerfold.sources.tables import SCHEMAS
 
+LOCAL = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # Thousands of tiny queries never repay the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
 # With these settings a handful of rows takes the paths meant for huge, skewed tables.
 AS_IF_HUGE = {
     HOT_ROWS_SETTING: "2",
@@ -33,9 +40,7 @@ AS_IF_HUGE = {
 
 
 def local_session(shared_folder: Path) -> SparkSession:
-    spark = build_session(
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    )
+    spark = build_session(LOCAL)
     spark.sparkContext.setLogLevel("OFF")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(str(shared_folder))
