@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.operators.joins import join_on
 from ledgerfold.operators.skew import hot_key_spread
+from ledgerfold.session import shuffle_partitions
 from ledgerfold.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -26,6 +27,9 @@ _WHOLE = "_whole"
 class Calculation(ABC):
     """A window calculation that can be done slice by slice."""
 
+    # Whether ``in_slice`` uses its window, for which the rows of a slice have to be brought together again.
+    needs_window = True
+
     @abstractmethod
     def over(self, window: WindowSpec) -> Column:
         """The result for a group that lies in one task."""
@@ -47,6 +51,8 @@ class Calculation(ABC):
 class RowNumber(Calculation):
     """The row's place in its group, from 1, as a bigint."""
 
+    needs_window = False
+
     def over(self, window: WindowSpec) -> Column:
         return F.count("*").over(_up_to(window, 0))
 
@@ -57,7 +63,6 @@ class RowNumber(Calculation):
         return F.sum(summary["rows"]).over(_up_to(slices, 0)) - summary["rows"] - summary["start"] + 1
 
     def in_slice(self, window: WindowSpec, carried: Column) -> Column:
-        # Positions are consecutive within a slice, so no second shuffle is needed.
         return F.col(_POSITION) + carried
 
 
@@ -153,6 +158,9 @@ def _in_slices(
     )
     # Slices and hot keys are each at most as many as shuffle partitions, which bounds the broadcast.
     rows = join_on(sliced, F.broadcast(carried), slice_keys)
+    if any(calculation.needs_window for calculation in calculations.values()):
+        # One task per slice. The window's own shuffle would let slices collide, or be merged adaptively.
+        rows = rows.repartitionById(shuffle_partitions(df.sparkSession), _SLICE)
     return rows.withColumns(
         {name: calculation.in_slice(within, F.col(name)) for name, calculation in calculations.items()}
     ).drop(_SLICE, _POSITION)

@@ -89,6 +89,13 @@ def test_calculations_in_order(spark, as_if_huge, keys):
     assert rows_of(result) == in_any_order(expected)
 
 
+def test_each_slice_of_a_hot_group_gets_its_own_task(spark, as_if_huge):
+    rows = spark.range(1000).selectExpr("id DIV 1000 AS name", "id AS place")
+    summed = in_order(rows, ["name"], ["place"], total=RunningSum("place"))
+    per_task = Counter(task for task, _ in summed.select(F.spark_partition_id(), "total").collect())
+    assert len(per_task) == 5 and max(per_task.values()) <= 250
+
+
 def test_quantiles(spark, as_if_huge):
     rows = [*skewed_rows(), ("extreme", 300, -(2**63)), ("extreme", 301, 2**63 - 1)]
     valued = [row for row in rows if row[2] is not None]
