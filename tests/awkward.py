@@ -84,7 +84,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     invoice_csv = [
         *csv_file("a.csv", INVOICE_HEADER, 120),
         *resent,
-        *(("b again.csv", number**2, text) for _, number, text in resent),
+        *(("b again.csv", number**4, text) for _, number, text in resent),
         *(("b_shuffled.csv", {2: 3, 3: 2}.get(number, number), text) for _, number, text in resent),
         *csv_file("c.csv", [*INVOICE_HEADER, "memo", "status", "memo"], 20, quote_all=True),
         *csv_file("d.csv", [name for name in INVOICE_HEADER if name != "rating"], 15),
