@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = ("analysis", "audits", "changes", "deliveries", "models", "plans", "streaming")
 _JOBS: dict[str, Job] = {}
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
@@ -24,10 +25,11 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the package, by name."""
-    package = importlib.import_module(__package__)
-    for module in pkgutil.walk_packages(package.__path__, f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every ledger job, by name."""
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
 
 

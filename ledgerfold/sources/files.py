@@ -28,6 +28,19 @@ class Folder:
         """The names of this folder's entries that match a glob pattern."""
         return [path.rpartition("/")[2] for path in self.find(pattern)]
 
+    def uri(self) -> str:
+        """The folder's absolute address, with the scheme of its file system."""
+        return self._fs.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+
+    def write(self, name: str, content: bytes) -> str:
+        """Create a small file that doesn't exist yet, and give its path."""
+        stream = self._fs.create(self._to_path(f"{self.path}/{name}"), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return f"{self.path}/{name}"
+
     def move_in(self, source: str, name: str, replace: bool = False) -> None:
         """Rename ``source`` to ``name`` in one step. An existing entry is an error unless ``replace``."""
         origin, target = self._to_path(source), self._to_path(f"{self.path}/{name}")
