@@ -98,8 +98,12 @@ def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     if not shingles:
         return edges.select("node", "parent")
     tiles = max(shuffle_partitions(edges.sparkSession), shingles // _SHINGLES_PER_TILE)
-    tiled = edges.withColumn("tile", F.pmod(F.xxhash64("node"), F.lit(tiles)))
-    needed = tiled.select(F.col("tile").alias("for_tile"), F.explode(F.array("node", "centre")).alias("node"))
+    home_tile = F.pmod(F.xxhash64("node"), F.lit(tiles))
+    tiled = edges.withColumn("tile", home_tile)
+    # A member's edges all lie in its home tile. Only centres need a join to learn where they are wanted.
+    at_home = possibly_in(sets, edges, ["node"]).withColumn("for_tile", home_tile)
+    wanted = tiled.selectExpr("centre AS node", "tile AS for_tile")
+    visiting = possibly_in(sets, wanted, ["node"]).join(wanted.distinct(), "node")
 
     def confirm(tile: pa.Table, tile_sets: pa.Table) -> pa.Table:
         set_of = dict(zip(tile_sets["node"].to_pylist(), tile_sets["shingles"].to_numpy()))
@@ -114,7 +118,7 @@ def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = np.array(list(linked), np.int64).reshape(-1, 2)
         return pa.table({"node": pairs[:, 0], "parent": pairs[:, 1]})
 
-    delivered = needed.distinct().join(sets, "node").groupBy("for_tile")
+    delivered = at_home.unionByName(visiting).groupBy("for_tile")
     return materialize(tiled.groupBy("tile").cogroup(delivered).applyInArrow(confirm, "node BIGINT, parent BIGINT"))
 
 
@@ -133,7 +137,7 @@ def _in_open_buckets(members: DataFrame, percent: int) -> DataFrame:
         F.min("size").alias("least_size"),
     )
     in_open = members.join(materialize(buckets.where("outsiders > 0")), "bucket")
-    return in_open.where(f"(100 + {percent}) * shared >= {percent} * (size + least_size)")
+    return materialize(in_open.where(f"(100 + {percent}) * shared >= {percent} * (size + least_size)"))
 
 
 def _disperse_crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
