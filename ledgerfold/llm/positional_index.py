@@ -14,9 +14,10 @@ from ledgerfold.operators.joins import join_lookup
 from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.stored import BatchTable
 
-# A word is a run of ASCII letters, ASCII digits and non-ASCII characters.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_POSTING = "term STRING, doc_id BIGINT, position INT"
+# A word is a run of ASCII letters, ASCII digits and non-ASCII characters. Java tests characters that are listed one
+# by one with a single lookup, but ranges in turn.
+_WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
+_POSTING = "term_key INT, term STRING, doc_id BIGINT, position INT"
 # Phrases are sent to the postings while their terms, at this many bytes of bookkeeping each, stay within the limit.
 _BYTES_PER_TERM = 64
 BROADCAST_BYTES = 64 * 2**20
@@ -29,16 +30,18 @@ def words_of(text: Column) -> Column:
 
 def term_of(word: Column) -> Column:
     """A word with A to Z lower-cased. ``lower`` is much the faster, but would change other letters too."""
+    is_ascii = F.octet_length(word) == F.length(word)
     folded = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(folded)
+    return F.when(is_ascii, F.lower(word)).when(word.rlike("[A-Z]"), folded).otherwise(word)
 
 
 @dataclass(frozen=True)
 class PositionalIndex:
     """Stored postings: the ``term``, ``doc_id`` and ``position`` (from 0) of every word of a corpus.
 
-    The index is partitioned by document, and each file is grouped by term. So building it needs no shuffle, and the
-    list of even the commonest term is spread over all files. A document without words has one posting of nulls.
+    The index is partitioned by document, so building it needs no shuffle, and the list of even the commonest term is
+    spread over all files. Within a file the lists are sorted by ``term_key``, a hash of the term by which they are
+    looked up; the terms themselves are compared last. A document without words has one posting with a null term.
     """
 
     postings: DataFrame
@@ -50,7 +53,7 @@ class PositionalIndex:
             "doc_id", F.posexplode_outer(words_of(F.col("text"))).alias("position", "word")
         )
         postings = words.select(term_of(F.col("word")).alias("term"), "doc_id", "position")
-        BatchTable(docs.sparkSession, path, _POSTING).append(postings.sortWithinPartitions(F.xxhash64("term")))
+        BatchTable(docs.sparkSession, path, _POSTING).append(_keyed(postings).sortWithinPartitions("term_key"))
         return cls.open(docs.sparkSession, path)
 
     @classmethod
@@ -74,7 +77,7 @@ class PositionalIndex:
         """
         if slop < 0:
             raise ValueError("slop can't be negative")
-        terms = materialize(phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term")))
+        terms = materialize(_keyed(phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))))
         size = terms.agg(F.sum(F.octet_length("term") + _BYTES_PER_TERM)).first()[0] or 0
 
         def attach(rows: DataFrame, phrase_side: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -82,21 +85,23 @@ class PositionalIndex:
                 return rows.join(F.broadcast(phrase_side), key, how)
             return join_lookup(rows, phrase_side, [key], how)
 
-        def intersect(places: DataFrame, wanted: DataFrame) -> DataFrame:
+        def lists_of(wanted: DataFrame) -> DataFrame:
+            return attach(self.postings, wanted.select("term_key").distinct(), "term_key", "semi")
+
+        def probes(places: DataFrame, wanted: DataFrame) -> DataFrame:
             shifted = attach(places, wanted, "phrase_id").selectExpr("*", f"explode(sequence({-slop}, {slop})) shift")
-            probes = shifted.withColumn("position", F.expr("origin + offset + shift"))
-            nearby = possibly_in(self.postings, probes, ["doc_id", "position"])
-            lists = attach(nearby, wanted.select("term").distinct(), "term", "semi")
-            return probes.join(lists, ["doc_id", "position", "term"], "semi")
-
-        frequencies = attach(self.postings, terms.select("term").distinct(), "term", "semi").groupBy("term").count()
-        ranked = materialize(_rank_terms(attach(terms, frequencies, "term", "left")))
-        place = ["phrase_id", "doc_id", "origin"]
-        anchored = attach(self.postings, ranked.where("rank = 0"), "term")
-        places = materialize(anchored.withColumn("origin", F.expr("position - offset")).select(*place))
-        places = materialize(intersect(places, ranked.where("rank = least(1, n_terms - 1)")).select(*place).distinct())
-
-        found = intersect(places, ranked).repartition(*place).groupBy(*place, "n_terms", "offset")
+            return shifted.withColumn("position", F.expr("origin + offset + shift"))
+
+        frequencies = lists_of(terms).groupBy("term_key").count()
+        ranked = _keyed(materialize(_rank_terms(attach(terms, frequencies, "term_key", "left"))))
+        rarest, second = ranked.where("rank = 0"), ranked.where("rank = least(1, n_terms - 1)")
+        place, spot = ["phrase_id", "doc_id", "origin"], ["doc_id", "position"]
+        anchored = attach(self.postings, rarest, "term_key").withColumn("origin", F.expr("position - offset"))
+        seconded = probes(anchored.select(*place), second).join(lists_of(second), [*spot, "term_key"], "semi")
+        remaining = probes(materialize(seconded.select(*place).distinct()), ranked)
+
+        confirmed = remaining.join(possibly_in(lists_of(ranked), remaining, spot), [*spot, "term"], "semi")
+        found = confirmed.repartition(*place).groupBy(*place, "n_terms", "offset")
         nearest = found.agg(F.expr("min_by(shift, 2 * abs(shift) + IF(shift > 0, 1, 0)) AS shift"))
         occurrences = nearest.groupBy(*place, "n_terms").agg(
             F.expr("count(*) = n_terms AS is_whole"),
@@ -107,6 +112,10 @@ class PositionalIndex:
         return occurrences.where("is_whole").select("phrase_id", "doc_id", "first_word", "n_words", "distance")
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("term_key", F.hash("term"))
+
+
 def _rank_terms(counted: DataFrame) -> DataFrame:
     """Number each phrase's terms from the rarest, leaving out the phrases with a term that the corpus lacks."""
     entry = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term")
