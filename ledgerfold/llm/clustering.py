@@ -17,10 +17,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.key_filter import possibly_in
+from ledgerfold.llm.prefix_filter import rarest_shingles
+from ledgerfold.llm.tasks import ship_package
 from ledgerfold.operators.graphs import find_components
 from ledgerfold.session import shuffle_partitions
 from ledgerfold.sources.scratch import materialize
@@ -42,6 +44,7 @@ def similar_components(signatures: DataFrame, load_sets: Callable[[DataFrame], D
     ``signatures`` is a written table of a unique ``node`` and its ``SIGNATURE``. ``load_sets`` gives the
     ``SHINGLE_SET`` of each ``node`` in a table. An empty set is linked with nothing.
     """
+    ship_package(signatures.sparkSession)
     filled = signatures.where("size > 0")
     originals = materialize(
         filled.groupBy("digest", "size", "buckets").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
@@ -143,18 +146,13 @@ def _in_open_buckets(members: DataFrame, percent: int) -> DataFrame:
 def _disperse_crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Move the members of crowded buckets into one bucket for each of their rarest shingles.
 
-    Different texts crowd a bucket when they have a passage or a template in common. But with shingles ordered from
-    rare to common, the first one that two similar sets share comes early in both, and they can share at most those
-    from there on (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). So no link is lost,
-    and what everyone has in common no longer brings texts together.
+    Different texts crowd a bucket when they have a passage or a template in common. No link is lost by the move, and
+    what everyone has in common no longer brings texts together.
     """
     crowd = materialize(members.where("is_crowded").select("node", "size", "component").distinct())
-    if crowd.isEmpty():
+    shingles = crowd.agg(F.sum("size")).first()[0]
+    if not shingles:
         return members
-    crowd_sets = materialize(possibly_in(sets, crowd, ["node"]).join(crowd, "node"))
-    held = crowd_sets.select("node", "size", "component", F.explode("shingles").alias("bucket"))
-    holders = held.groupBy("bucket").agg(*map(F.expr, ["count(*) AS n", "min(component) < max(component) AS joins"]))
-    from_here_on = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "bucket")).cast("bigint")
-    ranked = held.join(materialize(holders.where("joins")), "bucket").withColumn("shared", from_here_on)
-    moved = ranked.where(f"100 * shared >= {percent} * size").select(*_MEMBER)
+    prefixes = rarest_shingles(possibly_in(sets, crowd, ["node"]).join(crowd, "node"), shingles, percent)
+    moved = prefixes.withColumnRenamed("shingle", "bucket").select(*_MEMBER)
     return _in_open_buckets(materialize(members.where("NOT is_crowded").select(*_MEMBER).union(moved)), percent)

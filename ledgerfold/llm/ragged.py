@@ -69,7 +69,7 @@ def run_starts(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start[:-1])
 
 
-def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """The lists as an Arrow array of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
