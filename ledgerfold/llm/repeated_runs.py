@@ -21,7 +21,7 @@ from ledgerfold.llm import ragged
 from ledgerfold.llm.key_filter import possibly_in, with_texts
 from ledgerfold.llm.tasks import Columns, map_texts
 from ledgerfold.llm.words import Words
-from ledgerfold.sources.scratch import materialize
+from ledgerfold.sources.scratch import materialize, materialize_alone
 
 _SPAN = "doc_id BIGINT, first_word BIGINT, n_words BIGINT"
 
@@ -41,9 +41,12 @@ def repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
         contents = words.run_hashes(words.offsets[text] + firsts, min_words)
         return [piece["doc_id"].take(text), firsts, np.full(len(firsts), min_words), contents.view(np.int64)]
 
-    schema = f"{_SPAN}, content BIGINT, anchor BIGINT"
-    stretches = materialize(map_texts(texts, lambda piece: _stretches(piece, min_words), schema))
-    shared = materialize(_sharing(stretches, "anchor", "doc_id"))
+    def shared_stretches() -> DataFrame:
+        schema = f"{_SPAN}, content BIGINT, anchor BIGINT"
+        stretches = materialize(map_texts(texts, lambda piece: _stretches(piece, min_words), schema))
+        return _sharing(stretches, "anchor", "doc_id")
+
+    shared = materialize_alone(texts.sparkSession, shared_stretches)
     variants = materialize(shared.groupBy("anchor", "content").agg(F.min("doc_id").alias("doc_id")))
     whole = shared.join(variants, ["content", "doc_id"], "anti")
 
