@@ -73,14 +73,16 @@ def fit_severity(
     grade: str,
     sample: SampleBound = DEFAULT_SAMPLE,
     max_features: int = 20_000,
+    max_entries: int = 1_000_000,
     scepticism: float = 8.0,
 ) -> SeverityModel:
     """Fit to the column ``grade`` of ``labels``, which holds up to 100 different whole numbers.
 
     Spark counts all features of at most ``sample`` labelled documents and keeps the ``max_features`` that go most
-    clearly with high grades. Only which of those each document has is collected. A feature's penalty rises steeply
-    where its evidence, a log-likelihood ratio, falls below ``scepticism``, since among so many words some go with
-    high grades by chance. With one grade the model always gives it, and with no labels it gives 0.
+    clearly with high grades. Only which of those each document has is collected, ``max_entries`` facts at most; the
+    features that say least per document give way. A feature's penalty rises steeply where its evidence, a
+    log-likelihood ratio, falls below ``scepticism``, since among so many words some go with high grades by chance.
+    With one grade the model always gives it, and with no labels it gives 0.
     """
     with scratch_scope(docs.sparkSession):
         labelled = training_sample(docs, labels, grade, sample)
@@ -89,7 +91,7 @@ def fit_severity(
             raise ValueError(f"{grade} has more than {_MAX_GRADES} grades")
         if len(per_grade) < 2:
             return SeverityModel(np.array([*per_grade] or [0.0]), np.empty(0), np.empty(0, np.int64), np.empty(0))
-        features, evidence = _screen_features(labelled, per_grade, max_features)
+        features, evidence = _screen_features(labelled, per_grade, max_features, max_entries)
         rows = map_texts(
             labelled,
             lambda piece: [piece["doc_id"], piece["label"], ragged.as_lists(*_present(piece["text"], features))],
@@ -140,7 +142,9 @@ def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndar
     return numbers[found], np.searchsorted(found, offsets)
 
 
-def _screen_features(labelled: DataFrame, per_grade: dict[float, int], limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _screen_features(
+    labelled: DataFrame, per_grade: dict[float, int], max_features: int, max_entries: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The features with the most evidence of lifting a text over some threshold, and that log-likelihood ratio."""
 
     def count(piece: pa.RecordBatch) -> Columns:
@@ -158,7 +162,9 @@ def _screen_features(labelled: DataFrame, per_grade: dict[float, int], limit: in
     counts = map_texts(labelled, count, "feature BIGINT, label DOUBLE, docs BIGINT", _COUNTING_PIECE_BYTES)
     evidence = F.greatest(F.lit(0.0), *map(evidence_above, sorted(per_grade)[:-1]))
     ranked = counts.groupBy("feature").agg(evidence.alias("evidence"), F.sum("docs").alias("docs"))
-    best = ranked.where("docs > 1 AND evidence > 1").orderBy(F.desc("evidence"), "feature").limit(limit).collect()
+    clearest = ranked.where("docs > 1 AND evidence > 1").orderBy(F.desc("evidence"), "feature").take(max_features)
+    clearest.sort(key=lambda row: row.docs / row.evidence)
+    best = clearest[: np.searchsorted(np.cumsum([row.docs for row in clearest]), max_entries, side="right")]
     return np.array([row.feature for row in best], np.int64), np.array([row.evidence for row in best])
 
 
