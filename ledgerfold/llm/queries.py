@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,8 +91,8 @@ def stored_token_ids(
     """Write the corpus as a token store, and give each document's place, length and checksum as read back from it."""
     store = TokenStore(spark, output_dir or scratch_path(spark))
     store.write(_documents(spark, data_dir), _tokenizer(tokenizer_dir, "word_bpe_49k.json"), END_ID, by_word=True)
-    checksum = F.arrow_udf(_checksums, "bigint")("ids").alias("ids_crc32")
-    return store.read().select("doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), checksum)
+    stored = store.read(packed=True)
+    return stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -138,8 +136,3 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tokenizer(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
-def _checksums(ids: pa.Array) -> pa.Array:
-    """The CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
-    return pa.array([zlib.crc32(own.astype("<u4")) for own in ids.to_numpy(zero_copy_only=False)], pa.int64())

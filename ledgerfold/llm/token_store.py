@@ -39,7 +39,6 @@ from ledgerfold.sources.scratch import materialize, scratch_scope
 from ledgerfold.sources.stored import BatchTable
 
 _SEGMENT = "name STRING, first_doc_id BIGINT, last_doc_id BIGINT, n_docs BIGINT, n_tokens BIGINT, id_bytes INT"
-_DOCUMENT = "doc_id BIGINT, start BIGINT, ids ARRAY<INT>"
 _TOKENS_PER_READ = 2**20
 _SMALLEST_ID, _LARGEST_ID = -(2**63), 2**63 - 1
 
@@ -90,20 +89,24 @@ class TokenStore:
         """The manifest."""
         return self._manifest.read_latest()
 
-    def read(self, lowest: int = _SMALLEST_ID, highest: int = _LARGEST_ID) -> DataFrame:
+    def read(self, lowest: int = _SMALLEST_ID, highest: int = _LARGEST_ID, packed: bool = False) -> DataFrame:
         """``doc_id``, ``start`` (the ids of all documents before it) and ``ids``, for a closed range of ``doc_id``.
 
-        Only the segments, and the bytes of them, that hold the range are read.
+        ``ids`` is an array, or if ``packed`` the bytes of little-endian unsigned 32-bit integers. Only the segments,
+        and the bytes of them, that hold the range are read.
         """
-        uri, fields = self._segments_uri, arrow_schema(_DOCUMENT)
+        schema = f"doc_id BIGINT, start BIGINT, ids {'BINARY' if packed else 'ARRAY<INT>'}"
+        uri, fields = self._segments_uri, arrow_schema(schema)
+        per_document = ragged.as_blobs if packed else ragged.as_lists
 
         def read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for segment in (row for batch in batches for row in batch.to_pylist()):
-                for columns in _read_segment(uri, segment, lowest, highest):
+                for doc_ids, offsets, ids in _read_segment(uri, segment, lowest, highest):
+                    columns = [doc_ids, segment["start"] + offsets[:-1], per_document(ids, offsets - offsets[0])]
                     yield pa.record_batch(columns, schema=fields)
 
         wanted = self.segments().where((F.col("last_doc_id") >= lowest) & (F.col("first_doc_id") <= highest))
-        return wanted.repartitionByRange(shuffle_partitions(self._spark), "start").mapInArrow(read_segments, _DOCUMENT)
+        return wanted.repartitionByRange(shuffle_partitions(self._spark), "start").mapInArrow(read_segments, schema)
 
 
 class _Encoder:
@@ -180,8 +183,8 @@ def _write_segment(uri: str, pieces: Iterable[pa.RecordBatch], encoder: _Encoder
     }
 
 
-def _read_segment(uri: str, segment: dict, lowest: int, highest: int) -> Iterator[list]:
-    """The columns of a segment's documents in the range, a bounded number of ids at a time."""
+def _read_segment(uri: str, segment: dict, lowest: int, highest: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The doc ids, boundaries and token ids of a segment's documents in the range, a bounded amount at a time."""
     files, folder = FileSystem.from_uri(uri)
     stem, first_id, id_bytes = f"{folder}/{segment['name']}", segment["first_doc_id"], segment["id_bytes"]
     with files.open_input_file(f"{stem}.docs") as docs_file, files.open_input_file(f"{stem}.bounds") as bounds_file:
@@ -195,6 +198,6 @@ def _read_segment(uri: str, segment: dict, lowest: int, highest: int) -> Iterato
             stop = bisect.bisect_left(bounds, bounds[at] + _TOKENS_PER_READ, at + 1, end)
             offsets = bounds.select(at, stop + 1).view(np.int64)
             content = ids_file.read_at((offsets[-1] - offsets[0]) * id_bytes, offsets[0] * id_bytes)
-            ids = ragged.as_lists(np.frombuffer(content, f"<u{id_bytes}").astype(np.int32), offsets - offsets[0])
-            yield [docs.select(at, stop).view(np.int64) + first_id, segment["start"] + offsets[:-1], ids]
+            ids = np.frombuffer(content, f"<u{id_bytes}").astype("<i4")
+            yield docs.select(at, stop).view(np.int64) + first_id, offsets, ids
             at = stop
