@@ -8,6 +8,7 @@ import pkgutil
 import re
 from collections.abc import Callable
 from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -39,7 +40,7 @@ def expected_sql(function: Job) -> str | None:
     It is kept in ``sql/<job name>.sql`` beside the job's module. ``${name}`` stands for the shared
     subquery in this package's ``sql/<name>.sql``.
     """
-    source = resources.files(inspect.getmodule(function).__package__) / "sql" / f"{function.__name__}.sql"
+    source = Path(inspect.getfile(function)).parent / "sql" / f"{function.__name__}.sql"
     return _with_subqueries(source.read_text(encoding="utf-8")) if source.is_file() else None
 
 
