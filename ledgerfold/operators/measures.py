@@ -8,6 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# How the results of an aggregate are combined in turn.
+_MERGES = {F.sum: F.sum, F.min: F.min, F.max: F.max, F.count: F.sum, F.count_if: F.sum}
+_AVERAGES = (F.avg, F.mean)
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -18,7 +22,9 @@ class Measure:
         combine: The aggregate over input rows, such as ``F.sum``, ``F.max`` or ``F.min``.
         value: A SQL expression for what one input row contributes; null contributes nothing.
         when_empty: What ``fill_empty`` shows for a group to which no row contributed.
-        merge: The aggregate over results of ``combine``, if that isn't ``combine`` itself.
+        merge: The aggregate over results of ``combine``. Sums, minima, maxima and counts need none, and neither does
+            an average, which travels as a sum and a count until ``fill_empty`` divides them. Rolling up any other
+            measure without one raises ``ValueError``.
     """
 
     name: str
@@ -29,11 +35,32 @@ class Measure:
 
     def of_rows(self) -> Column:
         """The aggregate over input rows."""
-        return self.combine(F.expr(self.value)).alias(self.name)
+        value = F.expr(self.value)
+        if self._is_average:
+            return self._average_parts(F.sum(value.cast("double")), F.count(value))
+        return self.combine(value).alias(self.name)
 
     def of_summaries(self) -> Column:
         """The aggregate over rows that hold this measure already."""
-        return (self.merge or self.combine)(self.name).alias(self.name)
+        if self._is_average:
+            return self._average_parts(F.sum(F.col(self.name)["total"]), F.sum(F.col(self.name)["count"]))
+        merge = self.merge or _MERGES.get(self.combine)
+        if merge is None:
+            raise ValueError(f"{self.name} can't be rolled up from its own results unless it is given a merge")
+        return merge(self.name).alias(self.name)
+
+    def shown(self) -> Column:
+        """The figure for a reader, from a row that holds this measure."""
+        held = F.col(self.name)
+        figure = F.try_divide(held["total"], held["count"]) if self._is_average else held
+        return F.coalesce(figure, F.lit(self.when_empty))
+
+    @property
+    def _is_average(self) -> bool:
+        return self.merge is None and self.combine in _AVERAGES
+
+    def _average_parts(self, total: Column, count: Column) -> Column:
+        return F.struct(total.alias("total"), count.alias("count")).alias(self.name)
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
@@ -47,10 +74,8 @@ def reaggregate(summary: DataFrame, keys: Sequence[str], measures: Sequence[Meas
 
 
 def fill_empty(summary: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    """Replace null measures by their defaults. Do it last: a filled 0 would beat a negative maximum."""
-    return summary.withColumns(
-        {measure.name: F.coalesce(measure.name, F.lit(measure.when_empty)) for measure in measures}
-    )
+    """Finish averages and replace nulls by their defaults. Do it last: a filled 0 would beat a negative maximum."""
+    return summary.withColumns({measure.name: measure.shown() for measure in measures})
 
 
 def names_of(measures: Sequence[Measure]) -> list[str]:
