@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +16,22 @@ from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.tables import read_table
 
 FEATURES = ("ln(invoice_count)", "mean_rating", "arap_share")
-# k-means only finds a local optimum, so it is started more than once and the best result is kept.
-_STARTS = ("k-means||", "k-means||", "random")
-# Centres that move less than this many standard deviations count as settled.
-_TOLERANCE = 0.02
+# k-means only finds a local optimum, so many searches run side by side and share each pass over the points.
+_SEARCHES = 96
+_PASSES_AFTER_SEEDING = 8
+# A search that gains less than this share of its cost in a pass has settled.
+_SETTLED, _POLISHED = 0.02, 0.001
+
+Centres = list[list[float]]
+
+
+class _Trial(NamedTuple):
+    """What a pass shows of some centres: their cost, the means of their non-empty clusters, and a far point."""
+
+    cost: float
+    centres: Centres
+    means: Centres
+    far_point: list[float]
 
 
 def activity_profiles(invoices: DataFrame) -> DataFrame:
@@ -65,17 +76,62 @@ def _standardise(rows: DataFrame, features: Sequence[str]) -> list[Column]:
     ]
 
 
-def _fit_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
-    weighted = points.select(array_to_vector("point").alias("features"), "count")
-    starts = [
-        KMeans(k=segments, initMode=start, seed=seed + attempt, tol=_TOLERANCE, weightCol="count")
-        for attempt, start in enumerate(_STARTS)
+def _fit_centres(points: DataFrame, segments: int, seed: int) -> Centres:
+    """The cheapest centres found that leave no cluster empty.
+
+    A search gains one centre per pass by k-means++ seeding, which also refills an emptied cluster, and then takes
+    Lloyd steps. Once settled, it starts over from the best centres so far, with one of them swapped for a far point.
+    """
+    origin = [0.0] * len(points.first().point)
+    searches = [[trial.far_point] for trial in _try_out(points, [[origin]] * _SEARCHES, [seed, -1])]
+    costs, best = [math.inf] * _SEARCHES, _Trial(math.inf, [], [], origin)
+    for number in range(segments + _PASSES_AFTER_SEEDING):
+        trials = _try_out(points, searches, [seed, number])
+        best = min([best, *(trial for trial in trials if len(trial.means) == segments)])
+        for search, trial in enumerate(trials):
+            previous, costs[search] = costs[search], math.inf
+            if len(trial.means) < segments:
+                searches[search] = [*(trial.centres if number < segments - 1 else trial.means), trial.far_point]
+            elif trial.cost < previous * (1 - _SETTLED):
+                searches[search], costs[search] = trial.means, trial.cost
+            else:
+                swapped = (search + number) % segments
+                searches[search] = [*best.means[:swapped], trial.far_point, *best.means[swapped + 1 :]]
+    while True:
+        (trial,) = _try_out(points, [best.means], [seed])
+        if len(trial.means) < segments:
+            return best.centres
+        if trial.cost >= best.cost * (1 - _POLISHED):
+            return trial.centres
+        best = trial
+
+
+def _try_out(points: DataFrame, searches: Sequence[Centres], seeds: Sequence[int]) -> list[_Trial]:
+    """One pass that assigns every point to its nearest centre in every search. Only the clusters' totals come back."""
+    axes = [f"point[{axis}]" for axis in range(len(searches[0][0]))]
+    distances = [
+        " + ".join(f"pow({value} - get(centres, {centre})[{axis}], 2)" for axis, value in enumerate(axes))
+        for centre in range(max(map(len, searches)))
+    ]
+    all_centres = F.from_json(F.lit(json.dumps(searches)), "array<array<array<double>>>")
+    placed = points.select("*", F.posexplode(all_centres).alias("search", "centres")).selectExpr(
+        "*", f"array({', '.join(distances)}) AS distances", "count * array_min(distances) AS cost"
+    )
+    # The highest of these bids falls to each point with a chance in proportion to its cost.
+    bid = F.col("cost") / -F.log((F.pmod(F.xxhash64("point", "search", F.lit(seeds)), F.lit(2**40)) + 0.5) / 2**40)
+    clusters = placed.groupBy("search", F.expr("array_position(distances, array_min(distances))")).agg(
+        F.sum("cost").alias("cost"),
+        F.array(*(F.expr(f"sum(count * {value}) / sum(count)") for value in axes)).alias("mean"),
+        F.max(bid).alias("bid"),
+        F.array(*(F.max_by(F.expr(value), bid) for value in axes)).alias("bidder"),
+    )
+    found = [[] for _ in searches]
+    for cluster in sorted(clusters.collect()):
+        found[cluster.search].append(cluster)
+    return [
+        _Trial(sum(c.cost for c in own), centres, [c.mean for c in own], max(own, key=lambda c: c.bid).bidder)
+        for centres, own in zip(searches, found)
     ]
-    with ThreadPoolExecutor(len(starts)) as pool:
-        fits = [pool.submit(inheritable_thread_target(points.sparkSession)(start.fit), weighted) for start in starts]
-    models = sorted((fit.result() for fit in fits), key=lambda model: model.summary.trainingCost)
-    best = next((model for model in models if all(model.summary.clusterSizes)), models[0])
-    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _squared_distance(axes: Sequence[Column], centre: Sequence[float]) -> Column:

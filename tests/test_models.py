@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -116,6 +117,36 @@ def test_segments_are_close_to_the_best_of_many_restarts(spark, awkward_ledger,
     assert spread(points, labels) <= 1.2 * min(spread(points, k_means(points, seed)) for seed in range(30))
 
 
+def least_spread(points: np.ndarray, segments: int) -> float:
+    """The optimum over all splits, by dynamic programming on subsets."""
+    subsets = np.arange(2 ** len(points))
+    members = (subsets[:, None] >> np.arange(len(points))) & 1
+    alone = members @ (points**2).sum(1) - ((members @ points) ** 2).sum(1) / np.maximum(members.sum(1), 1)
+    whole, part = np.nonzero((subsets[:, None] & subsets) == subsets)
+    best = alone
+    for _ in range(segments - 1):
+        best = np.minimum.reduceat(alone[part] + best[whole ^ part], np.searchsorted(whole, subsets))
+    return best[-1]
+
+
+def test_segments_of_small_ledgers_are_close_to_the_optimum(spark, tmp_path):
+    def excess(seed: int) -> float:
+        rng = random.Random(seed)
+        invoices = [
+            (0, "L1", f"C{party}", rng.randint(1, 20), rng.choice(["ARAP", "ACCR"]), 1)
+            for party in range(8 + seed % 5)
+            for _ in range(rng.choice([1, 2, 3, 9, 40]))
+        ]
+        rows = segment_counterparties(spark, add_rows(tmp_path / str(seed), invoices=invoices)).toPandas()
+        points = np.c_[np.log(rows.invoice_count), rows.mean_rating, rows.arap_share]
+        points = (points - points.mean(0)) / points.std(0)
+        assert set(rows.segment) == set(range(1, 6))
+        return spread(points, rows.segment.to_numpy() - 1) / least_spread(points, 5)
+
+    with ThreadPoolExecutor(4) as pool:
+        assert max(pool.map(excess, range(20))) <= 1.1
+
+
 @pytest.mark.parametrize(
     "ratings", [[4, 4, 4], [1, 1, 2, 3], [1] * 50 + [2, 3, 4, 10**6], [1] * 50 + [2, 3, 4, 5, 10**6]]
 )
