@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerfold.catalog import job
 from ledgerfold.changes.log import IS_APPLICABLE, VERSION, bookings, month_of_change
+from ledgerfold.operators.joins import join_lookup
 from ledgerfold.operators.measures import Measure, fill_empty, summarize
 from ledgerfold.operators.ordered import Previous, in_order
+from ledgerfold.operators.rows import stack
 from ledgerfold.plans.figures import ACCR, ARAP, ENTITY
 from ledgerfold.sources.scratch import materialize
-from ledgerfold.sources.tables import read_table
+from ledgerfold.sources.tables import read_table, read_tables
 
 _TRANSITION_MEASURES = (Measure("change_count", F.sum, "1"), Measure("sum_value", F.sum, "value"))
 _CLOSE_MEASURES = (
@@ -23,19 +25,29 @@ _CLOSE_MEASURES = (
 )
 
 
-def status_moves(changes: DataFrame) -> DataFrame:
-    """The changes that take an invoice ``from_status`` of its previous change ``to_status``, per entity.
+def status_moves(invoices: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that take an invoice ``from_status`` of its previous version ``to_status``, per entity.
 
-    Entity and value are those after the change. A delete is no move, and neither is the change that follows one.
+    The opening ledger is an invoice's first version. Where its rows disagree on the status, the first change is a
+    move from a null status that is marked ``from_disputed``. Entity and value are those after the change. A delete
+    is no move, and neither is the change that follows one.
     """
-    versions = changes.where(IS_APPLICABLE).selectExpr(
-        "invoice_id", *VERSION, ENTITY, "value", "struct(op != 'delete' AS live, status) AS state"
+    changed = changes.where(IS_APPLICABLE).selectExpr(
+        "invoice_id", *VERSION, ENTITY, "value", "struct(op != 'delete' AS live, status, false AS disputed) AS state"
     )
-    steps = in_order(materialize(versions.distinct()), ["invoice_id"], VERSION, earlier=Previous("state"))
-    moves = steps.where("earlier.live AND state.live AND NOT earlier.status <=> state.status").selectExpr(
-        ENTITY, "earlier.status AS from_status", "state.status AS to_status", "value"
+    changed = materialize(changed.distinct())
+    ledger_rows = join_lookup(invoices, changed.select("invoice_id").distinct(), ["invoice_id"], "semi")
+    opening = ledger_rows.groupBy("invoice_id").agg(
+        F.min("status").alias("status"), F.expr("min(struct(status)) != max(struct(status)) AS disputed")
     )
-    totals = summarize(moves, [ENTITY, "from_status", "to_status"], _TRANSITION_MEASURES)
+    state = "struct(true AS live, IF(disputed, NULL, status) AS status, disputed) AS state"
+    versions = materialize(stack([changed, opening.selectExpr("invoice_id", state)]))
+
+    steps = in_order(versions, ["invoice_id"], VERSION, earlier=Previous("state"))
+    moves = steps.where("earlier.live AND state.live AND (earlier.disputed OR NOT earlier.status <=> state.status)")
+    keys = {"from_status": "earlier.status", "to_status": "state.status", "from_disputed": "earlier.disputed"}
+    named = moves.withColumns({name: F.col(source) for name, source in keys.items()})
+    totals = summarize(named, [ENTITY, *keys], _TRANSITION_MEASURES)
     return fill_empty(totals, _TRANSITION_MEASURES)
 
 
@@ -50,7 +62,7 @@ def late_bookings(changes: DataFrame) -> DataFrame:
 @job
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much value each entity moves from one status to another, such as from accrued to receivable."""
-    return status_moves(read_table(spark, data_dir, "invoice_changes"))
+    return status_moves(*read_tables(spark, data_dir, "invoices", "invoice_changes"))
 
 
 @job

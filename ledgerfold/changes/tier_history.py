@@ -102,7 +102,8 @@ class TierHistory:
 
     def merge(self, changes: DataFrame) -> None:
         """Take in changes, however late or repeated, and rewrite the periods of their counterparties only."""
-        batch_id = self._changes.append(changes.where("changed_at IS NOT NULL"))
+        dated = changes.where("changed_at IS NOT NULL").select(*self._changes.schema.names)
+        batch_id = self._changes.append(self._changes.unseen(dated, ["change_id"]))
         # Batches that a stopped run stored but didn't apply are applied with this one.
         unapplied = range(self._periods.next_batch_id(), batch_id + 1)
         touched = self._changes.read(unapplied).select(PARTY).distinct()

@@ -49,9 +49,10 @@ def cogroup_invoices_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def cogroup_two(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each counterparty's listed tiers beside the tiers that the change log gives it, both in pages."""
+    """Each counterparty's listed tiers beside the tiers of its dated changes, once per change, both in pages."""
     tiers, changes = read_tables(spark, data_dir, "tiers", "tier_changes")
-    return cogroup({"listed_tiers": tiers, "changed_tiers": changes.select(PARTY, TIER)}, [PARTY])
+    dated = changes.where("changed_at IS NOT NULL").select("change_id", PARTY, TIER).distinct()
+    return cogroup({"listed_tiers": tiers, "changed_tiers": dated.select(PARTY, TIER)}, [PARTY])
 
 
 @job

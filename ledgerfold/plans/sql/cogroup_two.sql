@@ -3,7 +3,7 @@ WITH numbered AS (
     FROM (
         SELECT counter_party, tier, true AS listed FROM tiers
         UNION ALL
-        SELECT counter_party, tier, false FROM tier_changes
+        SELECT counter_party, tier, false FROM (SELECT DISTINCT * FROM tier_changes WHERE changed_at IS NOT NULL)
     )
 )
 SELECT counter_party, page_no,
