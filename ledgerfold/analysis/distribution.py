@@ -11,22 +11,23 @@ from ledgerfold.catalog import job
 from ledgerfold.operators.cogroup import align
 from ledgerfold.operators.joins import join_lookup
 from ledgerfold.operators.quantiles import exact_quantiles
-from ledgerfold.operators.subtotals import LEVEL_ID, count_distinct_per_level, fan_out, label_totals
+from ledgerfold.operators.subtotals import LEVEL_ID, count_distinct_per_level, label_totals
 from ledgerfold.plans.figures import ACCR, ARAP, ENTITY, HAS_REPORTED_STATUS, OVERVIEW_LEVELS, PAIR, PARTY, TIER
 from ledgerfold.plans.tier_lookup import with_tier
+from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.tables import read_tables
 
 
 def medians_and_counts(invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     """Exact distinct counts and lower medians at the entity and tier levels, none of them taken in one task."""
     keys = [LEVEL_ID, ENTITY, TIER]
-    rows = with_tier(invoices, tiers, join_lookup).drop(PARTY)
-    pairs = with_tier(invoices.select(*PAIR).distinct(), tiers).withColumnRenamed(PARTY, "party")
-    values = fan_out(rows.where(HAS_REPORTED_STATUS), OVERVIEW_LEVELS)
-    medians = exact_quantiles(values, [*keys, "status"], "value", {"median": Fraction(1, 2)})
+    rows = materialize(with_tier(invoices, tiers, join_lookup).select("invoice_id", *PAIR, TIER, "status", "value"))
+    values, middle = rows.where(HAS_REPORTED_STATUS), {"median": Fraction(1, 2)}
+    medians = materialize(exact_quantiles(values, [ENTITY, TIER, "status"], "value", middle, OVERVIEW_LEVELS))
+    counted = rows.withColumnRenamed(PARTY, "party")
     figures = {
-        "distinct_invoices": count_distinct_per_level(rows, OVERVIEW_LEVELS, "invoice_id"),
-        "distinct_counterparties": count_distinct_per_level(pairs, OVERVIEW_LEVELS, "party"),
+        "distinct_invoices": count_distinct_per_level(counted, OVERVIEW_LEVELS, "invoice_id"),
+        "distinct_counterparties": count_distinct_per_level(counted, OVERVIEW_LEVELS, "party"),
         "median_arap": medians.where(F.col("status") == ARAP).drop("status"),
         "median_accr": medians.where(F.col("status") == ACCR).drop("status"),
     }

@@ -15,22 +15,31 @@ from pyspark.sql import functions as F
 from ledgerfold.operators.joins import join_lookup, join_on
 from ledgerfold.operators.ordered import RunningSum, in_order
 from ledgerfold.operators.skew import hot_key_spread
+from ledgerfold.operators.subtotals import LEVEL_ID, Levels, fan_out
 from ledgerfold.sources.scratch import materialize
 
 _BUCKETS_PER_DOUBLING = 4
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, Fraction]) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, Fraction], levels: Levels | None = None
+) -> DataFrame:
     """One row per group, with a column per named fraction. Suits groups that are large.
 
     A first pass counts values in logarithmic buckets, a few hundred per group at most, which shows the bucket
     that each quantile lies in. A second pass sorts the distinct values of those buckets only.
+    With ``levels`` over some of the keys, the counts are rolled up, not the rows, to give every level's groups.
     """
     bucket = F.signum(value) * F.floor(F.log2(F.abs(F.col(value).cast("double")) + 1) * _BUCKETS_PER_DOUBLING)
     values = df.where(F.isnotnull(value)).select(*keys, value, bucket.cast("int").alias("_bucket"))
 
+    cells = materialize(values.groupBy(*keys, "_bucket").count()).withColumn("_cell", F.struct(*keys, "_bucket"))
+    cell_keys = [*keys, "_bucket"]
+    if levels:
+        cells, keys = fan_out(cells, levels), [LEVEL_ID, *keys]
+
     group = Window.partitionBy(*keys)
-    histogram = values.groupBy(*keys, "_bucket").count()
+    histogram = cells.groupBy(*keys, "_bucket").agg(F.sum("count").alias("count"))
     histogram = histogram.withColumns(
         {"_size": F.sum("count").over(group), "_through": F.sum("count").over(group.orderBy("_bucket"))}
     )
@@ -40,9 +49,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, fractions: M
         for name, fraction in fractions.items()
     ]
     targets = histogram.select(*keys, "_bucket", "count", F.inline(F.array(*wanted)))
-    targets = materialize(targets.where("_place BETWEEN 1 AND count").drop("count"))
+    routes = join_on(targets.where("_place BETWEEN 1 AND count"), cells.drop("count"), [*keys, "_bucket"])
+    routes = materialize(routes.select("_cell.*", F.struct(*keys, "_name", "_place").alias("_target")))
 
-    near = join_lookup(values, targets, [*keys, "_bucket"], "inner")
+    near = join_lookup(values, routes, cell_keys, "inner").select("_target.*", value)
     candidates = materialize(near.groupBy(*keys, "_name", "_place", value).count())
     ranked = in_order(candidates, [*keys, "_name"], [value], _through=RunningSum("count"))
     first_reaching = [F.min(F.when(F.col("_name") == name, F.col(value))).alias(name) for name in fractions]

@@ -110,11 +110,21 @@ def fan_out(rows: DataFrame, levels: Levels) -> DataFrame:
 def count_distinct_per_level(rows: DataFrame, levels: Levels, column: str) -> DataFrame:
     """``distinct_count``: the exact number of different non-null values of ``column`` in each group.
 
-    The value is part of the shuffle key, so even the grand total's work is spread over all tasks.
+    One shuffle by value serves all levels, so even the grand total's work is spread over all tasks. A value's row
+    lists the finest groups that it occurs in, which suits levels with a modest number of groups.
     """
     keys = levels.columns_in(rows)
-    copies = fan_out(rows.select(*keys, column), levels)
-    return copies.groupBy(LEVEL_ID, *keys).agg(F.count_distinct(column).alias("distinct_count"))
+    per_value = rows.groupBy(column).agg(F.collect_set(F.struct(*keys)).alias("_groups"))
+
+    def groups_at(level_id: int, kept: Sequence[str]) -> Column:
+        def rolled_up(group: Column) -> Column:
+            return F.struct(F.lit(level_id), *(F.when(F.lit(name in kept), group[name]) for name in keys))
+
+        return F.array_distinct(F.transform("_groups", rolled_up))
+
+    groups = F.concat(*(groups_at(level_id, kept) for level_id, kept in levels.by_id.items()))
+    memberships = per_value.select(column, F.inline(groups).alias(LEVEL_ID, *keys))
+    return memberships.groupBy(LEVEL_ID, *keys).agg(F.count(column).alias("distinct_count"))
 
 
 def pad_totals(summary: DataFrame, dimensions: Sequence[str], label: str = TOTAL) -> DataFrame:
