@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.csv_text import STANDARD, Dialect
-from ledgerfold.sources.csv_lines import stream_lines
+from ledgerfold.sources.csv_lines import check_readable, stream_lines
 from ledgerfold.sources.csv_records import RECORD_KEY, layout_fault, records_of_lines
 from ledgerfold.sources.csv_types import rejected, typed_fields
 from ledgerfold.sources.stored import BatchTable
@@ -64,6 +64,7 @@ class InvoiceIntake:
         lines = stream_lines(self._spark, folder, dialect)
 
         def store(batch: DataFrame, batch_id: int) -> None:
+            check_readable(self._spark, folder)
             checked = validate_invoices(records_of_lines(batch, INVOICE_COLUMNS, dialect))
             outcome = F.expr("IF(reject_reason IS NULL, 'accepted', 'quarantined')")
             self._records.append(checked.withColumn("outcome", outcome), batch_id, partition_by=["outcome"])

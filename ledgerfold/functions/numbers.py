@@ -29,9 +29,12 @@ def normalise_integer(text: Column) -> Column:
 
 
 def plain_decimal(number: Column) -> Column:
-    """A double as text, with amounts from ten million up written in full instead of as ``1.0E7``."""
-    in_full = F.regexp_replace(number.try_cast("decimal(38,10)").cast("string"), r"(\.\d+?)0*\z", "$1")
-    return F.coalesce(F.when(F.abs(number) >= 1e7, in_full), number.cast("string"))
+    """A double as text, with large and small amounts written in full instead of as ``1.0E7`` or ``1.0E-4``."""
+    text = number.cast("string")
+    large = F.regexp_replace(number.try_cast("decimal(38,10)").cast("string"), r"(\.\d+?)0*\z", "$1")
+    zeros = F.repeat(F.lit("0"), F.substring_index(text, "E-", -1).try_cast("int") - 1)
+    small = F.concat(F.when(number < 0, "-0.").otherwise("0."), zeros, F.regexp_replace(text, r"[-.]|0*E.*", ""))
+    return F.coalesce(F.when(F.abs(number) >= 1e7, large).when((F.abs(number) < 1e-3) & (number != 0), small), text)
 
 
 def clamp(number: Column, lowest: float | None, highest: float | None) -> Column:

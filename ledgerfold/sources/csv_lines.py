@@ -7,48 +7,75 @@ joined with the following lines only if they close it properly; otherwise it sta
 
 from __future__ import annotations
 
+import posixpath
+import re
+from fnmatch import fnmatchcase
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ledgerfold.functions.csv_text import Dialect, is_well_formed, split_records
+from ledgerfold.sources.files import Folder, literal
 from ledgerfold.sources.scratch import materialize
 from ledgerfold.sources.tables import file_stream
+from ledgerfold.sources.text_output import PUBLISHING, STATUS_SUFFIX
 
 SPLIT_KEYS = ["file_path", "split"]
 # Lines are put back together a chunk at a time, which bounds the text that one row holds.
 CHUNK_LINES = 8192
 MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
+# Spark skips these names. Other dot files are uploads in progress, and the markers hold no records.
+_HIDDEN = re.compile(r"_[^=]*|\.[^_].*\.csv(\.gz|\.bz2)?", re.IGNORECASE | re.DOTALL)
+_MARKER = re.compile(rf"_SUCCESS|.*{re.escape(STATUS_SUFFIX)}")
+
 _CHUNK_KEYS = [*SPLIT_KEYS, "chunk"]
 _BEFORE = (Window.unboundedPreceding, -1)
 _THROUGH = (Window.unboundedPreceding, Window.currentRow)
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, dialect: Dialect) -> DataFrame:
-    """The lines under ``path`` as ``file_path``, ``split`` (its byte offset) and ``text``."""
-    return reader.text(str(path), lineSep=_line_end(dialect)).selectExpr(
-        "_metadata.file_path AS file_path", "_metadata.file_block_start AS split", "value AS text"
-    )
+def scan_lines(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
+    """The lines under ``path`` as ``file_path``, ``split`` (its byte offset) and ``text``.
+
+    ``path`` is a file or a folder if there is one of that name, and otherwise a glob pattern.
+    """
+    return _lines(spark, spark.read, path, dialect)
 
 
 def stream_lines(spark: SparkSession, folder: str, dialect: Dialect) -> DataFrame:
     """``scan_lines`` as a stream of whole files, which takes each file name once however old the file is."""
-    reader = file_stream(spark).options(fileNameOnly=True, maxFileAge="36500d")
-    return scan_lines(reader, folder, dialect)
+    return _lines(spark, file_stream(spark).options(fileNameOnly=True, maxFileAge="36500d"), folder, dialect)
+
+
+def check_readable(spark: SparkSession, path: str) -> None:
+    """Raise ``OSError`` if reading ``path`` would silently skip a delivered file, or take a half-published report."""
+    folder, pattern = Folder(spark, path), _pattern(spark, path).rstrip("/")
+    parent, last = posixpath.split(pattern)
+    inside, beside = (folder.first_bytes(f"{each}/[_.]*", len(PUBLISHING)) for each in (pattern, parent or "."))
+    for file, start in sorted((inside | beside).items()):
+        name = posixpath.basename(file)
+        is_asked_for = file in inside or fnmatchcase(name, last)
+        if start and is_asked_for and _HIDDEN.fullmatch(name) and not _MARKER.fullmatch(name):
+            raise OSError(f"Spark can't read {file}, because its name starts with {name[0]!r}; rename it")
+        is_its_status = is_asked_for or last.startswith(("*", f"{name[1:].removesuffix(STATUS_SUFFIX)}-"))
+        if start == PUBLISHING and is_its_status:
+            raise OSError(f"{file} says that the files beside it are half published; run their job again")
 
 
 def cut_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Turn freshly scanned lines into ``file_path``, ``split``, ``position`` and ``raw_line``.
 
-    Positions are consecutive within a split. Files without line breaks in cells need no shuffle.
+    Positions are consecutive within a split. Only the files in which a line leaves a cell open are shuffled.
     """
     _pin_splits(lines.sparkSession)
     records = lines.withColumn("position", F.monotonically_increasing_id())
     text = F.col("text")
-    may_break = dialect.multiline and _line_end(dialect) == "\n"
-    if may_break and not lines.where(_opens_cell(text, dialect)).isEmpty():
-        records = materialize(_join_lines(_into_chunks(records, dialect), dialect))
+    if dialect.multiline and _line_end(dialect) == "\n":
+        broken = materialize(lines.where(_opens_cell(text, dialect)).select("file_path").distinct())
+        if not broken.isEmpty():
+            chunks = _into_chunks(records.join(broken, "file_path", "semi"), dialect)
+            records = records.join(broken, "file_path", "anti").unionByName(materialize(_join_lines(chunks, dialect)))
     return records.select(*SPLIT_KEYS, "position", _without_cr(text, dialect).alias("raw_line"))
 
 
@@ -79,6 +106,17 @@ def line_no() -> Column:
     return F.when(index.between(0, F.col("records") - 1), F.col("records_before") + index + 1).otherwise(failure)
 
 
+def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, dialect: Dialect) -> DataFrame:
+    check_readable(spark, path)
+    return reader.text(_pattern(spark, path), lineSep=_line_end(dialect)).selectExpr(
+        "_metadata.file_path AS file_path", "_metadata.file_block_start AS split", "value AS text"
+    )
+
+
+def _pattern(spark: SparkSession, path: str) -> str:
+    return literal(path) if Folder(spark, path).exists() else str(path)
+
+
 def _pin_splits(spark: SparkSession) -> None:
     """Make every scan of the same files split them alike, so that it gives each line the same position.
 

@@ -1,14 +1,15 @@
 """Publishing tables as CSV files under plain names, each starting with the header.
 
-Files are written in a staging folder and renamed into place only when all are complete. A job that fails
-publishes nothing, a rerun replaces the files of the same names, and other files are left alone.
+A job that fails publishes nothing, a rerun replaces the files of the same names, and other files are left alone. A
+file of an earlier run that the new one has no rows for is cut down to its header, so no outdated figures stay behind.
+Columns are named exactly, so ``rating``, ``Rating`` and ``amount.eur`` are three ordinary names.
 """
 
 from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,23 +18,22 @@ from ledgerfold.functions.csv_text import STANDARD, Dialect, encode_line
 from ledgerfold.functions.numbers import plain_decimal
 from ledgerfold.functions.text import FILE_STEM_PATTERN, file_stem
 from ledgerfold.operators.rows import stack
-from ledgerfold.operators.skew import estimated_bytes
 from ledgerfold.session import shuffle_partitions
 from ledgerfold.sources.files import Folder
+from ledgerfold.sources.scratch import materialize
+from ledgerfold.sources.text_output import presorted, publish
 
-_FILE = "_file"
 _MIN_SHARDS = 4
-# Text takes several times the space of Parquet, so this gives shards of a few hundred megabytes.
-_STORED_BYTES_PER_SHARD = 64 * 2**20
+# This many report rows make a file of a few hundred megabytes.
+ROWS_PER_SHARD = 4_000_000
 
 
 def csv_line(df: DataFrame, columns: Sequence[str], dialect: Dialect = STANDARD) -> Column:
     """The given columns of a row of ``df`` as one CSV record, without a terminator."""
     types = dict(df.dtypes)
-    cells = [
-        plain_decimal(F.col(name)) if types[name] == "double" else F.col(name).cast("string") for name in columns
-    ]
-    return encode_line(cells, dialect)
+    cells = {name: F.col("`{}`".format(name.replace("`", "``"))) for name in columns}
+    texts = [plain_decimal(cells[name]) if types[name] == "double" else cells[name].cast("string") for name in columns]
+    return encode_line(texts, dialect)
 
 
 def with_csv_line(df: DataFrame, columns: Sequence[str], dialect: Dialect = STANDARD) -> DataFrame:
@@ -46,48 +46,58 @@ def write_csv_file(
 ) -> None:
     """Write one file, sorted by the ``order`` columns with nulls first.
 
-    Rows are computed and encoded in parallel, but a single file has a single writer. Prefer
-    ``write_csv_shards`` for results of many gigabytes.
+    Rows are computed, encoded and sorted in parallel, but a single file has a single writer. Prefer
+    ``write_csv_shards`` for results of many gigabytes. ``df`` is evaluated more than once.
     """
     folder, name = _locate(df, path)
-    lines = _file_lines(df.withColumn(_FILE, F.lit(0)), _numbered_files(df, 1), columns, dialect)
-    _publish(lines.repartition(1), order, dialect, folder, lambda _: name)
+    rows = _encoded(df, columns, order, dialect).withColumn("file", F.lit(0))
+    lines = presorted(_with_headers(rows, _numbered_files(df, 1), columns, dialect), dialect.terminator)
+    publish(lines.repartition(1), folder, dialect.terminator, lambda _: name, expected=1)
 
 
 def write_csv_shards(
     df: DataFrame, prefix: str, columns: Sequence[str], shards: int | None = None, dialect: Dialect = STANDARD
 ) -> None:
-    """Write ``<prefix>-00000-of-000NN.csv`` and so on, by default as many as suit the size of ``df``.
+    """Write ``<prefix>-00000-of-000NN.csv`` and so on, with their status in ``_<name of prefix>.status``.
 
-    A rerun keeps the number of shards that it finds, so that it replaces every one of them.
+    By default ``df`` is counted first, and gets as many shards as its rows need, or as an earlier run had if that is
+    enough.
     """
+    if shards is not None and shards < 1:
+        raise ValueError("at least one shard is needed")
     folder, stem = _locate(df, prefix)
-    count = _shard_count(df, folder, stem, shards)
+    shard_name = re.compile(re.escape(stem) + r"-\d{5,}-of-(\d{5,})\.csv")
+    earlier = {name: int(match[1]) for name in folder.names() if (match := shard_name.fullmatch(name))}
+    count = shards or max(df.count() // ROWS_PER_SHARD + 1, max(earlier.values(), default=_MIN_SHARDS))
+    names = [f"{stem}-{number:05d}-of-{count:05d}.csv" for number in range(count)]
+    names += sorted(earlier.keys() - names)
+
     # Unlike dealing rows out in turn, this gives a row the same shard when its task is retried.
-    shard = F.pmod(F.hash(*columns, F.spark_partition_id()), F.lit(count))
-    lines = _file_lines(df.withColumn(_FILE, shard), _numbered_files(df, count), columns, dialect)
-    in_shards = lines.repartitionById(count, _FILE)
-    _publish(in_shards, (), dialect, folder, lambda number: f"{stem}-{int(number):05d}-of-{count:05d}.csv")
+    shard = F.pmod(F.hash("line", F.spark_partition_id()), F.lit(count))
+    rows = _encoded(df, columns, (), dialect).withColumn("file", shard)
+    lines = _with_headers(rows, _numbered_files(df, len(names)), columns, dialect).repartitionById(len(names), "file")
+    publish(lines, folder, dialect.terminator, lambda number: names[int(number)], len(names), status_of=stem)
 
 
 def write_csv_per_key(
     df: DataFrame, path: str, key: str, columns: Sequence[str], order: Sequence[str], dialect: Dialect = STANDARD
 ) -> None:
-    """Write one sorted file per value of ``key`` into a folder, named by ``file_stem``.
+    """Write one sorted file per value of ``key``, named by ``file_stem``, with their status in ``_files.status``.
 
-    If an earlier run wrote a file for a key that has no rows now, that file is left with only the header,
-    so no outdated figures stay behind. ``df`` is evaluated twice.
+    ``df`` is evaluated more than once.
     """
     spark = df.sparkSession
     folder = Folder(spark, path)
-    stem = file_stem(F.col(key)).alias(_FILE)
-    files = df.select(key).distinct().select(stem)
+    rows = _encoded(df, columns, [key, *order], dialect).withColumn("file", file_stem(F.col("order_0")))
+    files = rows.select("order_0").distinct().select(file_stem(F.col("order_0")).alias("file"))
     file_name = re.compile(rf"({FILE_STEM_PATTERN})\.csv")
     earlier = [match.groups() for name in folder.names() if (match := file_name.fullmatch(name))]
     if earlier:
-        files = files.union(spark.createDataFrame(earlier, f"{_FILE} STRING")).distinct()
-    lines = _file_lines(df.select("*", stem), files, columns, dialect)
-    _publish(lines.repartition(shuffle_partitions(spark), _FILE), order, dialect, folder, "{}.csv".format)
+        files = files.union(spark.createDataFrame(earlier, "file STRING")).distinct()
+    files = materialize(files)
+    lines = presorted(_with_headers(rows, files, columns, dialect), dialect.terminator)
+    in_tasks = lines.repartition(shuffle_partitions(spark), "file")
+    publish(in_tasks, folder, dialect.terminator, "{}.csv".format, files.count(), status_of="files")
 
 
 def _locate(df: DataFrame, path: str) -> tuple[Folder, str]:
@@ -97,39 +107,21 @@ def _locate(df: DataFrame, path: str) -> tuple[Folder, str]:
     return Folder(df.sparkSession, parent or "."), name
 
 
-def _shard_count(df: DataFrame, folder: Folder, stem: str, requested: int | None) -> int:
-    if requested is not None and requested < 1:
-        raise ValueError("at least one shard is needed")
-    shard_name = re.compile(re.escape(stem) + r"-\d{5,}-of-(\d{5,})\.csv")
-    counts = {int(match[1]) for name in folder.names() if (match := shard_name.fullmatch(name))}
-    if requested:
-        counts.add(requested)
-    if len(counts) > 1:
-        raise ValueError(f"{folder.path}/{stem} has shards of another count: keep that count or use a new prefix")
-    if counts:
-        return counts.pop()
-    return min(max(estimated_bytes(df) // _STORED_BYTES_PER_SHARD, _MIN_SHARDS), shuffle_partitions(df.sparkSession))
-
-
 def _numbered_files(df: DataFrame, count: int) -> DataFrame:
-    return df.sparkSession.range(count, numPartitions=1).selectExpr(f"CAST(id AS INT) AS {_FILE}")
+    return df.sparkSession.range(count, numPartitions=1).selectExpr("CAST(id AS INT) AS file")
 
 
-def _file_lines(rows: DataFrame, files: DataFrame, columns: Sequence[str], dialect: Dialect) -> DataFrame:
-    """A header line for each of the ``files``, and a data line for each of the ``rows``."""
-    header = encode_line([F.lit(name) for name in columns], dialect)
-    header_lines = files.withColumns({"_is_data": F.lit(False), "_line": header})
-    data_lines = rows.withColumns({"_is_data": F.lit(True), "_line": csv_line(rows, columns, dialect)})
-    return stack([header_lines, data_lines])
+def _encoded(df: DataFrame, columns: Sequence[str], order: Sequence[str], dialect: Dialect) -> DataFrame:
+    """Each row as its ``line``, with the ``order`` columns as ``order_0``, ``order_1`` and so on."""
+    places = [f"column_{place}" for place in range(len(df.columns))]
+    by_place, place_of = df.toDF(*places), dict(zip(df.columns, places))
+    keys = [F.col(place_of[name]).alias(f"order_{number}") for number, name in enumerate(order)]
+    return by_place.select(csv_line(by_place, [place_of[name] for name in columns], dialect).alias("line"), *keys)
 
 
-def _publish(
-    lines: DataFrame, order: Sequence[str], dialect: Dialect, folder: Folder, name_of: Callable[[str], str]
-) -> None:
-    """Write ``_file_lines`` that are partitioned so that each file lies in one task."""
-    in_files = lines.sortWithinPartitions(_FILE, "_is_data", *order).select(_FILE, "_line")
-    with folder.staging() as staging:
-        writer = in_files.write.partitionBy(_FILE).option("maxRecordsPerFile", 0)
-        writer.text(f"{staging.path}/files", compression="none", lineSep=dialect.terminator)
-        for part in staging.find(f"files/{_FILE}=*/part-*"):
-            folder.move_in(part, name_of(part.split("/")[-2].removeprefix(f"{_FILE}=")), replace=True)
+def _with_headers(rows: DataFrame, files: DataFrame, columns: Sequence[str], dialect: Dialect) -> DataFrame:
+    """``file``, ``place`` and ``line`` of the encoded ``rows``, and of a header for each of the ``files``."""
+    headers = files.withColumn("line", encode_line([F.lit(name) for name in columns], dialect))
+    lines = stack([headers.withColumn("is_data", F.lit(False)), rows.withColumn("is_data", F.lit(True))])
+    place = F.struct("is_data", *rows.drop("file", "line").columns)
+    return lines.select("file", place.alias("place"), "line")

@@ -6,7 +6,8 @@ line 1 is the header, and each later record gives a row of those three columns a
 - ``header``: the header's cells, null if it is missing or badly quoted;
 - ``cells``: the record's cells, null if it is badly quoted;
 - ``fields``: a struct of the requested columns as text. A field is null if the header lacks its name or the
-  record is too short. Of a name given twice, the last counts.
+  record is too short. Of a name given twice, the last counts;
+- ``file_path``, for records from files, since files in different folders may share a name.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def read_records(
 
     With a ``first_line`` of 1, each header is returned as a record too.
     """
-    return records_of_lines(scan_lines(spark.read, path, dialect), columns, dialect, first_line)
+    return records_of_lines(scan_lines(spark, path, dialect), columns, dialect, first_line)
 
 
 def records_of_lines(
@@ -67,6 +68,11 @@ def archived_cells(archive: DataFrame, dialect: Dialect = STANDARD) -> DataFrame
     return exploded.selectExpr(*RECORD_KEY, "index + 1 AS cell_no", "cell")
 
 
+def path_column(records: DataFrame) -> list[str]:
+    """``file_path`` if the records have it, and otherwise nothing."""
+    return [name for name in records.columns if name == "file_path"]
+
+
 def header_index(name: str) -> Column:
     """Where ``header`` last holds ``name``, counting from 0; null if it doesn't."""
     return F.size("header") - F.nullif(F.array_position(F.reverse("header"), name), F.lit(0)).cast("int")
@@ -95,4 +101,5 @@ def _with_cells(records: DataFrame, columns: Sequence[str], dialect: Dialect) ->
     # Exploding a one-element array stops later filters from each repeating the split.
     split = records.withColumn("cells", F.explode(F.array(split_cells(F.col("raw_line"), dialect))))
     fields = [F.expr(f"get(cells, indexes[{place}])").alias(name) for place, name in enumerate(columns)]
-    return split.select(*RECORD_KEY, "raw_line", "header", "cells", F.struct(*fields).alias("fields"))
+    bound = ["header", "cells", F.struct(*fields).alias("fields")]
+    return split.select(*RECORD_KEY, "raw_line", *bound, *path_column(records))

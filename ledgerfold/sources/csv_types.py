@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from ledgerfold.functions.csv_text import STANDARD, Dialect
 from ledgerfold.functions.numbers import parse_integer, parse_number
 from ledgerfold.functions.text import empty_as_null
 from ledgerfold.operators.measures import Measure, summarize
-from ledgerfold.sources.csv_records import RECORD_KEY, header_index, layout_fault, read_records
+from ledgerfold.sources.csv_records import RECORD_KEY, header_index, layout_fault, path_column, read_records
 from ledgerfold.sources.scratch import materialize
 
 QUARANTINE_COLUMNS = (*RECORD_KEY, "raw_line", "reject_reason")
@@ -27,7 +27,8 @@ def typed_fields(types: Mapping[str, str]) -> list[Column]:
 
 def typed_records(records: DataFrame, types: Mapping[str, str], reject_reason: Column) -> DataFrame:
     """Each record's place, raw text and typed fields, with a ``reject_reason`` that is null if it is usable."""
-    return records.select(*RECORD_KEY, "raw_line", reject_reason.alias("reject_reason"), *typed_fields(types))
+    place = [*RECORD_KEY, *path_column(records)]
+    return records.select(*place, "raw_line", reject_reason.alias("reject_reason"), *typed_fields(types))
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def accepted(records: DataFrame) -> DataFrame:
 
 def rejected(records: DataFrame) -> DataFrame:
     """The other typed records, as a quarantine keeps them: place, raw text and reason."""
-    return records.where("reject_reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+    return records.where("reject_reason IS NOT NULL").select(*QUARANTINE_COLUMNS, *path_column(records))
 
 
 def summarize_accepted(
@@ -47,7 +48,7 @@ def summarize_accepted(
 
     Each rejected record goes through the aggregate as a group of its own, so no accepted record is stored.
     """
-    reject = F.when(F.isnotnull("reject_reason"), F.struct(*QUARANTINE_COLUMNS))
+    reject = F.when(F.isnotnull("reject_reason"), F.struct(*QUARANTINE_COLUMNS, *path_column(records)))
     groups = materialize(summarize(records.withColumn("_reject", reject), [*keys, "_reject"], measures))
     return groups.where("_reject IS NULL").drop("_reject"), groups.where("_reject IS NOT NULL").select("_reject.*")
 
@@ -59,29 +60,45 @@ def narrowest_type(cell: Column) -> Column:
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, dialect: Dialect = STANDARD
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    dialect: Dialect = STANDARD,
+    missing: Sequence[str] = (),
 ) -> DataFrame:
     """Header CSV files as one typed table, with columns bound by name in each file.
 
     Without ``types``, one more pass finds the columns of all the headers and the narrowest type of each.
     Empty lines are skipped and short records are padded with nulls. A badly quoted or overlong record fails
     the job; use ``read_records`` to set such records aside instead.
+
+    Names match exactly, so ``rating`` and ``Rating`` are two columns. Empty cells are null, and so are those that
+    equal one of the ``missing`` markers, such as ``n/a``.
     """
     fault = layout_fault(allow_short=True)
     failure = F.raise_error(F.format_string("bad %s in %s, record %d", fault, "file_name", "line_no"))
     is_usable = F.when(F.col("raw_line") == "", False).when(fault.isNull(), True).otherwise(failure)
     records = read_records(spark, path, list(types or ()), dialect, first_line=1).where(is_usable)
-    if types is None:
-        types = _infer_types(records)
-        fields = (F.get("cells", header_index(name)).alias(name) for name in types)
-        records = records.withColumn("fields", F.struct(*fields))
-    return records.where("line_no > 1").select(*typed_fields(types))
 
+    def unless_missing(cell: Column) -> Column:
+        return F.when(~cell.isin(*missing), cell) if missing else cell
 
-def _infer_types(records: DataFrame) -> dict[str, str]:
+    if types is None:
+        types = _infer_types(records, unless_missing)
+        cells = [F.get("cells", header_index(name)) for name in types]
+    else:
+        # Spark matches field names in any case, so fields are taken by their place.
+        places = [f"cell_{place}" for place in range(len(types))]
+        by_place = F.col("fields").cast("struct<{}>".format(", ".join(f"{place}: string" for place in places)))
+        cells = [by_place[place] for place in places]
+    columns = [PARSERS[kind](unless_missing(cell)).alias(name) for (name, kind), cell in zip(types.items(), cells)]
+    return records.where("line_no > 1").select(*columns)
+
+
+def _infer_types(records: DataFrame, clean: Callable[[Column], Column]) -> dict[str, str]:
     cells = records.selectExpr("IF(line_no > 1, cells, NULL) AS cells", "posexplode(header) AS (place, name)")
     columns = cells.groupBy("name").agg(
-        F.min("place").alias("place"), narrowest_type(F.get("cells", "place")).alias("kind")
+        F.min("place").alias("place"), narrowest_type(clean(F.get("cells", "place"))).alias("kind")
     )
     in_header_order = sorted(columns.collect(), key=lambda column: (column.place, column.name))
     return {column.name: column.kind or "string" for column in in_header_order}

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches just ``path``. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 class Folder:
     """A folder, which need not exist yet."""
 
@@ -19,10 +26,29 @@ class Folder:
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._to_path(self.path).getFileSystem(self._conf)
 
+    def exists(self) -> bool:
+        """Whether there is a folder or file of exactly this path."""
+        return self._fs.exists(self._to_path(self.path))
+
     def find(self, pattern: str) -> list[str]:
-        """The paths below this folder that match a glob pattern."""
-        matches = self._fs.globStatus(self._to_path(f"{self.path}/{pattern}"))
-        return [match.getPath().toString() for match in matches or ()]
+        """The paths below this folder that match a pattern of ``*`` and ``?``. The folder's own path is literal."""
+        paths = [self._to_path(self.path)] if self.exists() else []
+        for step in pattern.split("/"):
+            entries = (status.getPath() for path in paths for status in self._fs.listStatus(path))
+            paths = [entry for entry in entries if fnmatchcase(entry.getName(), step)]
+        return [path.toString() for path in paths]
+
+    def first_bytes(self, pattern: str, count: int) -> dict[str, bytes]:
+        """How each file starts that a whole glob pattern matches on this folder's file system, by path."""
+        starts = {}
+        for status in self._fs.globStatus(self._to_path(pattern)) or ():
+            if status.isFile():
+                stream = self._fs.open(status.getPath())
+                try:
+                    starts[status.getPath().toString()] = bytes(stream.readNBytes(count))
+                finally:
+                    stream.close()
+        return starts
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names of this folder's entries that match a glob pattern."""

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.sources.files import Folder
+from ledgerfold.sources.files import Folder, literal
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -53,7 +53,7 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or df.sparkSession
     path = scratch_path(spark)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(literal(path))
 
 
 def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -62,7 +62,7 @@ def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) ->
     with scratch_scope(spark):
         df = compute()
         df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(literal(path))
 
 
 def _application_folder(spark: SparkSession) -> str:

@@ -9,16 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerfold.operators.joins import join_lookup, join_on
+from ledgerfold.operators.joins import join_lookup
 from ledgerfold.operators.measures import Measure, reaggregate
-from ledgerfold.sources.files import Folder
+from ledgerfold.operators.pruning import covering_filter
+from ledgerfold.sources.files import Folder, literal
 
 BATCH = "batch"
 INITIAL_BATCH = -1
+# A lookup reads whole Parquet pages, so they are kept short.
+_PAGE_ROWS = 2000
 
 
 class BatchTable:
@@ -43,7 +46,8 @@ class BatchTable:
             batch_id = max(stored, default=INITIAL_BATCH) + 1
         if batch_id not in stored:
             with self._folder.staging() as staging:
-                rows.write.partitionBy(*partition_by).parquet(f"{staging.path}/rows")
+                writer = rows.write.partitionBy(*partition_by).option("parquet.page.row.count.limit", _PAGE_ROWS)
+                writer.parquet(f"{staging.path}/rows")
                 self._folder.move_in(f"{staging.path}/rows", f"{BATCH}={batch_id}")
         return batch_id
 
@@ -61,7 +65,7 @@ class BatchTable:
     def read(self, batch_ids: Sequence[int] | None = None, with_batch: bool = False) -> DataFrame:
         """The rows of the given batches, or of all."""
         chosen = self.batch_ids() if batch_ids is None else batch_ids
-        paths = [f"{self._folder.path}/{BATCH}={batch_id}" for batch_id in chosen]
+        paths = [f"{literal(self._folder.path)}/{BATCH}={batch_id}" for batch_id in chosen]
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
         if paths:
             rows = self._spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
@@ -79,6 +83,7 @@ class KeyedTable:
 
     An upsert writes only its own rows, and readers lay the updates over the last snapshot. A new snapshot
     is taken after ``snapshot_every`` updates. Rows that fail the SQL condition ``live`` remove their key.
+    Rows are laid out by the first key, so that a lookup skips the files and pages that can't hold its keys.
     """
 
     def __init__(
@@ -98,10 +103,14 @@ class KeyedTable:
 
     def initialise(self, rows: DataFrame) -> None:
         """Store the opening content, null in the columns that it lacks, unless the table has content already."""
-        if not self._updates.batch_ids():
+        if not self.has_content():
             absent = [field for field in self._snapshots.schema if field.name not in rows.columns]
             nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
-            self._snapshots.append(rows.withColumns(nulls), INITIAL_BATCH)
+            self._take_snapshot(rows.withColumns(nulls), INITIAL_BATCH)
+
+    def has_content(self) -> bool:
+        """Whether the table has been initialised or upserted."""
+        return bool(self._snapshots.batch_ids() or self._updates.batch_ids())
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch has been upserted."""
@@ -115,14 +124,14 @@ class KeyedTable:
         """Store a batch. Ids start at 0 and must rise; one that is stored already is ignored."""
         if batch_id < self.next_batch_id() and not self.has_batch(batch_id):
             raise ValueError(f"batch ids must rise: got {batch_id}, expected {self.next_batch_id()} or more")
-        self._updates.append(rows, batch_id)
+        self._updates.append(rows.sortWithinPartitions(self._keys[0]), batch_id)
         _, pending = self._layers(batch_id)
         if len(pending) >= self._snapshot_every:
-            self._snapshots.append(self.read(batch_id), batch_id)
+            self._take_snapshot(self.read(batch_id), batch_id)
 
     def accumulate(self, summary: DataFrame, measures: Sequence[Measure], batch_id: int) -> None:
         """Upsert a batch's summary merged with the stored measures of the same keys."""
-        earlier = join_on(self.read(batch_id - 1), summary.select(*self._keys), self._keys, "semi")
+        earlier = self.lookup(summary, batch_id - 1)
         self.upsert(reaggregate(earlier.unionByName(summary), self._keys, measures), batch_id)
 
     def read_batch(self, batch_id: int) -> DataFrame:
@@ -131,10 +140,24 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood after batch ``as_of``."""
+        return self._read(as_of, F.lit(True))
+
+    def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        """``read`` for the keys in ``wanted``, which has the first key and may lack others. It is evaluated again."""
+        keys = [key for key in self._keys if key in wanted.columns]
+        nearby = self._read(as_of, covering_filter(wanted, self._keys[0]))
+        return join_lookup(nearby, wanted.select(*keys).distinct(), keys, "semi")
+
+    def _take_snapshot(self, rows: DataFrame, batch_id: int) -> None:
+        # The partition id lets the rows of one hot key span several ranges.
+        ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(self._keys[0], "_origin")
+        self._snapshots.append(ranged.sortWithinPartitions(self._keys[0]), batch_id)
+
+    def _read(self, as_of: int | None, of_keys: Column) -> DataFrame:
         snapshot, pending = self._layers(as_of)
-        rows = self._snapshots.read(snapshot, with_batch=True)
+        rows = self._snapshots.read(snapshot, with_batch=True).where(of_keys)
         if pending:
-            updates = self._updates.read(pending, with_batch=True)
+            updates = self._updates.read(pending, with_batch=True).where(of_keys)
             rows = rows.unionByName(updates)
             if len(snapshot) + len(pending) > 1:
                 newest = updates.groupBy(*self._keys).agg(F.max(BATCH).alias("_newest"))
@@ -158,3 +181,11 @@ def store_batch(
     """Add ``rows`` to the ``BatchTable`` at ``path``, and return that batch as it is stored."""
     table = BatchTable(rows.sparkSession, path, rows.schema)
     return table.read([table.append(rows, batch_id, partition_by)])
+
+
+def read_last_run(spark: SparkSession, path: str) -> DataFrame:
+    """What the latest run of a batch job stored at ``path``, such as its quarantine. Earlier runs lie beside it."""
+    stored = BatchTable(spark, path, StructType()).batch_ids()
+    if not stored:
+        raise FileNotFoundError(f"no run has stored anything at {path}")
+    return spark.read.parquet(f"{literal(path)}/{BATCH}={stored[-1]}")

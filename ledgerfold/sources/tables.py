@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from ledgerfold.sources.files import literal
+
 INVOICE_FIELDS = ("legal_entity", "counter_party", "rating", "status", "value")
 INVOICE_COLUMNS = ("invoice_id", *INVOICE_FIELDS)
 
@@ -47,7 +49,7 @@ DEFAULT_FILES_PER_BATCH = 10_000
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{literal(data_dir)}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -58,7 +60,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table as a stream of its present and future files, read with its declared schema."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches one.
-    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{literal(data_dir)}/{{{name}.parquet}}")
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

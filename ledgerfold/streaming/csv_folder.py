@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.csv_text import STANDARD, Dialect
 from ledgerfold.operators.measures import Measure, fill_empty, reaggregate
 from ledgerfold.plans.figures import ENTITY, MEASURES
-from ledgerfold.sources.csv_lines import stream_lines
+from ledgerfold.sources.csv_lines import check_readable, stream_lines
 from ledgerfold.sources.csv_records import layout_fault, records_of_lines
 from ledgerfold.sources.csv_types import summarize_accepted, typed_records
 from ledgerfold.sources.stored import KeyedTable, store_batch
@@ -39,6 +39,7 @@ class FolderTotals:
         """Count in each file of ``folder`` that no earlier run has counted."""
 
         def store(lines: DataFrame, batch_id: int) -> None:
+            check_readable(self._spark, folder)
             self._add_records(records_of_lines(lines, list(INVOICE_CSV_TYPES), dialect), batch_id)
 
         lines = stream_lines(self._spark, folder, dialect)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import csv
+import json
 import math
 import os
+import tempfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 from unittest import mock
 
 import duckdb
@@ -86,6 +89,29 @@ def stop_at_commit(table: str, batch_id: int, after: bool = False) -> Iterator[N
         yield
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """The rows that all jobs inside the block ``read`` from files and ``shuffled``, by Spark's event log."""
+    jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), SimpleNamespace(read=0, shuffled=0)
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        uri = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("work", jvm.scala.Option.empty(), uri, conf)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "work").read_bytes().splitlines()):
+            if metrics := event.get("Task Metrics"):
+                work.read += metrics["Input Metrics"]["Records Read"]
+                work.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

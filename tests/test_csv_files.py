@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import random
 import re
+from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -15,7 +16,10 @@ from ledgerfold.sources.csv_lines import MIN_SPLITS_SETTING
 from ledgerfold.sources.csv_output import write_csv_file, write_csv_per_key, write_csv_shards
 from ledgerfold.sources.csv_records import read_records
 from ledgerfold.sources.csv_types import read_csv
-from tests.support import csv_rows, frame, in_any_order, rows_of, settings
+from ledgerfold.sources.files import Folder
+from ledgerfold.sources.stored import store_batch
+from ledgerfold.sources.text_output import presorted
+from tests.support import Stopped, csv_rows, frame, in_any_order, rows_of, settings, work_done
 
 CELL = r'("([^"]|"")*"|[^",\r\n]*)'
 RECORD = re.compile(f"{CELL}(,{CELL})*")
@@ -123,13 +127,87 @@ def test_shards_after_a_stop_and_a_rerun(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     (tmp_path / "part-00001-of-00003.csv").write_text("id\nleft by a stopped run\n")
     write_csv_shards(spark.range(2), prefix, ["id"])
-    assert visible_files(tmp_path) == ["notes.txt", *(f"part-0000{shard}-of-00003.csv" for shard in range(3))]
+    names = [f"part-0000{shard}-of-00003.csv" for shard in range(3)]
+    assert visible_files(tmp_path) == ["_part.status", "notes.txt", *names]
     shards = [csv_rows(path) for path in tmp_path.glob("part-*.csv")]
     assert all(rows[0] == ["id"] for rows in shards)
     assert sorted(row for rows in shards for row in rows[1:]) == [["0"], ["1"]]
 
-    with pytest.raises(ValueError, match="another count"):
-        write_csv_shards(spark.range(2), prefix, ["id"], shards=2)
+
+def test_a_rerun_can_change_the_number_of_shards_and_leaves_no_stale_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerfold.sources.csv_output.ROWS_PER_SHARD", 10)
+    for first, end, shards, expected in [(0, 9, None, 4), (100, 215, None, 12), (300, 330, 2, 2)]:
+        write_csv_shards(spark.range(first, end), str(tmp_path / "part"), ["id"], shards)
+        assert len(list(tmp_path.glob(f"part-*-of-{expected:05d}.csv"))) == expected
+        written = [int(row[0]) for path in tmp_path.glob("part-*.csv") for row in csv_rows(path)[1:]]
+        assert sorted(written) == list(range(first, end))
+
+
+def test_a_half_published_report_is_marked_and_refused(spark, tmp_path):
+    move_in, prefix = Folder.move_in, str(tmp_path / "part")
+
+    def stop_midway(folder, source, name, **options):
+        if name.startswith("part-00002"):
+            raise Stopped
+        move_in(folder, source, name, **options)
+
+    write_csv_shards(spark.range(50), prefix, ["id"])
+    with mock.patch.object(Folder, "move_in", stop_midway), pytest.raises(Stopped):
+        write_csv_shards(spark.range(100), prefix, ["id"])
+    for path in (str(tmp_path), f"{prefix}-*.csv"):
+        with pytest.raises(OSError, match="half published"):
+            read_csv(spark, path)
+    write_csv_shards(spark.range(100), prefix, ["id"])
+    assert (tmp_path / "_part.status").read_text() == "complete\n" and read_csv(spark, str(tmp_path)).count() == 100
+
+
+@pytest.mark.parametrize("name", ["out[2025]", "a{b}", "x*y"])
+def test_files_and_tables_round_trip_under_names_that_look_like_patterns(spark, tmp_path, name):
+    for folder, rows in [(f"{tmp_path}/xzy", spark.range(7, 9)), (f"{tmp_path}/{name}", spark.range(3))]:
+        write_csv_file(rows, f"{folder}/one/out.csv", ["id"], order=["id"])
+        write_csv_shards(rows, f"{folder}/shards/part", ["id"])
+        stored = store_batch(rows, f"{folder}/table")
+    for table in (stored, *(read_csv(spark, f"{folder}/{path}") for path in ("one/out.csv", "shards"))):
+        assert rows_of(table) == [(0,), (1,), (2,)]
+
+
+def test_a_delivery_that_spark_would_skip_is_reported(spark, tmp_path):
+    for name, text in {"a.csv": "x\n1\n", "_b.csv": "x\n2\n", "_SUCCESS": "{}", ".c.csv.Xy12": "x\n"}.items():
+        (tmp_path / name).write_text(text)
+    for path in (tmp_path, tmp_path / "*.csv", tmp_path / "_b.csv"):
+        with pytest.raises(OSError, match="_b.csv"):
+            read_records(spark, str(path))
+    assert rows_of(read_csv(spark, str(tmp_path / "a.csv"))) == [(1,)]
+    (tmp_path / "_b.csv").rename(tmp_path / "b.csv")
+    assert rows_of(read_csv(spark, str(tmp_path))) == [(1,), (2,)]
+
+
+def test_names_that_differ_in_case_or_hold_dots_are_read_and_written_back(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("rating,amt.eur\n1,0.0001\nn/a,-0.000025\n")
+    (tmp_path / "b.csv").write_text("amt.eur,Rating\n2.5,7\n")
+    assert dict(read_csv(spark, f"{tmp_path}/*.csv").dtypes)["rating"] == "string"
+    types = {"amt.eur": "double", "rating": "bigint", "Rating": "bigint"}
+    for declared in (None, types):
+        table = read_csv(spark, f"{tmp_path}/*.csv", declared, missing=["n/a"])
+        assert table.dtypes == list(types.items())
+        write_csv_file(table, f"{tmp_path}/out.txt", table.columns, order=["amt.eur"])
+        assert (tmp_path / "out.txt").read_text() == "amt.eur,rating,Rating\n-0.000025,,\n0.0001,1,\n2.5,,7\n"
+
+
+def test_a_line_break_in_one_file_does_not_shuffle_the_others(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("x\n" + "1\n" * 5000)
+    (tmp_path / "small.csv").write_text('x\n"a\nb"\n')
+    with work_done(spark) as work:
+        assert len(read_records(spark, str(tmp_path)).collect()) == 5001
+    assert work.shuffled < 100
+
+
+def test_the_writer_of_a_large_file_gets_sorted_blocks(spark, as_if_huge, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerfold.sources.text_output.BLOCK_LINES", 128)
+    rows = spark.range(0, 3000, 1, 4).selectExpr("id * 7 % 3000 AS place")
+    assert presorted(rows.selectExpr("0 AS file", "place", "string(place) AS line"), "\n").count() < 30
+    write_csv_file(rows, f"{tmp_path}/out.csv", ["place"], order=["place"])
+    assert (tmp_path / "out.csv").read_text().split() == ["place", *map(str, range(3000))]
 
 
 def test_a_failed_write_publishes_nothing(spark, tmp_path):

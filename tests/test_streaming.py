@@ -118,13 +118,14 @@ def test_watched_folder_counts_every_file_once(spark, tmp_path):
 
     assert rows_of(totals.read()) == in_any_order([("L1", 3, 5, -1, 17.5, 0.0), ("L\n2", 1, 1, 0, 0.0, 2.0)])
     quarantined = spark.read.parquet(f"{output}/quarantine").drop("batch")
-    assert rows_of(quarantined) == [("a.csv", 3, '"2,L1', "quoting"), ("a.csv", 4, "", "empty")]
+    path = f"file:{folder}/a.csv"
+    assert rows_of(quarantined) == [("a.csv", 3, '"2,L1', "quoting", path), ("a.csv", 4, "", "empty", path)]
 
 
 def test_intake_loads_no_file_name_twice(spark, tmp_path):
-    folder = tmp_path / "in"
+    folder = tmp_path / "in[1]"
     folder.mkdir()
-    intake = InvoiceIntake(spark, str(tmp_path / "table"))
+    intake = InvoiceIntake(spark, str(tmp_path / "table[1]"))
     lines = [HEADER, "1,L1,C1,,,4e1", '2,L"1,C1,1,ARAP,1', "3,L1", "x,L1,C1,1,ARAP,1", "5,L1,C1,1.5,ARAP,1"]
     (folder / "a.csv").write_text("\n".join(lines))
     (folder / "b.csv").write_text("invoice_id,value\n6,1\n")
