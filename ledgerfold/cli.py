@@ -46,6 +46,11 @@ def _parser() -> argparse.ArgumentParser:
     cube.add_argument("--shards", type=int, help="the number of files to write")
     cube.add_argument("--strict", action="store_true", help="fail on an invoice without a tier")
 
+    for report in (ordered, cube):
+        report.add_argument("--whole-numbers", action="store_true", help="sum values exactly, as 64-bit integers")
+        report.add_argument("--output-separator", default=",", help="the report's cell separator")
+        report.add_argument("--quote-all", action="store_true", help="quote every cell of the report")
+
     load = add("load", _load, reads_csv=True)
     load.add_argument("--output", required=True, help="the folder of the typed table")
 
@@ -66,13 +71,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def _subtotals(args: argparse.Namespace) -> None:
     """Write the ordered report as one CSV file."""
-    publish_ordered_report(_session(), args.invoices, args.tiers, args.output, dialect=_dialect(args))
+    publish_ordered_report(_session(), args.invoices, args.tiers, args.output, **_formats(args))
 
 
 def _cube(args: argparse.Namespace) -> None:
     """Write the main report, with its grand total, as CSV shards."""
     paths = (args.invoices, args.tiers, args.output)
-    publish_cube_report(_session(), *paths, dialect=_dialect(args), strict=args.strict, shards=args.shards)
+    publish_cube_report(_session(), *paths, strict=args.strict, shards=args.shards, **_formats(args))
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -110,6 +115,14 @@ def _jobs(args: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _formats(args: argparse.Namespace) -> dict:
+    return {
+        "dialect": _dialect(args),
+        "value_type": "bigint" if args.whole_numbers else "double",
+        "output_dialect": Dialect(separator=args.output_separator, quote_all=args.quote_all),
+    }
+
+
 def _dialect(args: argparse.Namespace) -> Dialect:
     return Dialect(separator=args.separator, multiline=not args.single_line)
 

@@ -2,7 +2,10 @@
 
 Columns are bound by each file's own header. Empty and absent cells are null, as are ratings and tiers that
 aren't integers and values that aren't numbers. Each run adds the records that it couldn't use, with their raw
-text and a reason, as a new batch of a quarantine table.
+text and a reason, as a new batch of a quarantine table; ``read_last_run`` gives that batch.
+
+``dialect`` describes the input and ``output_dialect`` the report. Values are read as ``value_type``: ``double``, or
+``bigint`` for exact sums of whole numbers, in which case a record with any other number is quarantined.
 """
 
 from __future__ import annotations
@@ -13,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.csv_text import STANDARD, Dialect
-from ledgerfold.functions.numbers import normalise_integer
-from ledgerfold.operators.joins import join_lookup
+from ledgerfold.functions.numbers import normalise_integer, parse_integer, parse_number
 from ledgerfold.operators.rows import stack_sources
 from ledgerfold.operators.subtotals import labelled_subtotals
-from ledgerfold.plans.figures import CUBE_LEVELS, MEASURES, PAIR, REPORT_COLUMNS, REPORT_KEYS
+from ledgerfold.plans.figures import CUBE_LEVELS, MEASURES, PAIR, REPORT_COLUMNS
 from ledgerfold.plans.reports import detail_rows, numbered_report
-from ledgerfold.plans.tier_lookup import LISTED, no_tier_error, with_listing
+from ledgerfold.plans.tier_lookup import split_listed, with_listed_tier
 from ledgerfold.sources.csv_output import write_csv_file, write_csv_shards
 from ledgerfold.sources.csv_records import layout_fault, read_records
 from ledgerfold.sources.csv_types import accepted, rejected, summarize_accepted, typed_records
@@ -35,20 +37,22 @@ def publish_ordered_report(
     output_path: str,
     quarantine_path: str | None = None,
     dialect: Dialect = STANDARD,
+    value_type: str = "double",
+    output_dialect: Dialect = STANDARD,
 ) -> DataFrame:
     """Write the ordered report as the single file ``output_path``, and return it with its row numbers.
 
-    A record shorter than its header is used, with nulls for the cells that it lacks. ``dialect`` describes
-    the input; the quarantine defaults to ``<output_path>.quarantine``.
+    A record shorter than its header is used, with nulls for the cells that it lacks. The quarantine
+    defaults to ``<output_path>.quarantine``.
     """
     tiers = materialize(_read_typed(spark, tier_path, TIER_CSV_TYPES, dialect, allow_short=True))
-    invoices = _read_typed(spark, invoice_path, INVOICE_CSV_TYPES, dialect, allow_short=True)
+    invoices = _read_typed(spark, invoice_path, _invoice_types(value_type), dialect, allow_short=True)
     pairs, unusable = summarize_accepted(invoices, PAIR, MEASURES)
     report = numbered_report(detail_rows(pairs, accepted(tiers)))
 
     skipped = stack_sources({"invoices": unusable, "tiers": rejected(tiers)})
     store_batch(skipped, quarantine_path or f"{output_path}.quarantine")
-    write_csv_file(report, output_path, REPORT_COLUMNS, order=["row_no"])
+    write_csv_file(report, output_path, REPORT_COLUMNS, ["row_no"], output_dialect)
     return report
 
 
@@ -61,6 +65,8 @@ def publish_cube_report(
     dialect: Dialect = STANDARD,
     strict: bool = False,
     shards: int | None = None,
+    value_type: str = "double",
+    output_dialect: Dialect = STANDARD,
 ) -> DataFrame:
     """Write the cube as the shards ``<output_prefix>-*.csv``, and return it with its level ids.
 
@@ -69,20 +75,33 @@ def publish_cube_report(
     tier record is quarantined, or if ``strict`` fails the job before anything is published.
     """
     tiers = materialize(_read_typed(spark, tier_path, TIER_CSV_TYPES, dialect))
-    invoices = with_listing(_read_typed(spark, invoice_path, INVOICE_CSV_TYPES, dialect), accepted(tiers), join_lookup)
-    no_tier = no_tier_error() if strict else F.lit("no tier")
-    invoices = invoices.withColumn("reject_reason", F.coalesce("reject_reason", F.when(F.isnull(LISTED), no_tier)))
-    pairs, unusable = summarize_accepted(invoices, REPORT_KEYS, MEASURES)
+    invoices = _read_typed(spark, invoice_path, _invoice_types(value_type), dialect)
+    pairs, unusable = summarize_accepted(invoices, PAIR, MEASURES)
+    if strict:
+        pairs = with_listed_tier(pairs, accepted(tiers), strict)
+    else:
+        pairs, unlisted = split_listed(pairs, accepted(invoices), accepted(tiers))
+        unusable = unusable.unionByName(rejected(unlisted.withColumn("reject_reason", F.lit("no tier"))))
     pairs = pairs.withColumns({key: normalise_integer(F.col(key)) for key in PAIR})
     report = materialize(labelled_subtotals(pairs, CUBE_LEVELS, MEASURES))
 
     skipped = stack_sources({"invoices": unusable, "tiers": rejected(tiers)})
     store_batch(skipped, quarantine_path or f"{output_prefix}.quarantine")
-    write_csv_shards(report, output_prefix, REPORT_COLUMNS, shards)
+    write_csv_shards(report, output_prefix, REPORT_COLUMNS, shards, output_dialect)
     return report
 
 
+def _invoice_types(value_type: str) -> dict[str, str]:
+    if value_type not in ("double", "bigint"):
+        raise ValueError(f"value_type must be 'double' or 'bigint', not {value_type!r}")
+    return {**INVOICE_CSV_TYPES, "value": value_type}
+
+
 def _read_typed(
     spark: SparkSession, path: str, types: Mapping[str, str], dialect: Dialect, allow_short: bool = False
 ) -> DataFrame:
-    return typed_records(read_records(spark, path, list(types), dialect), types, layout_fault(allow_short))
+    fault = layout_fault(allow_short)
+    if types.get("value") == "bigint":
+        value = F.col("fields.value")
+        fault = F.coalesce(fault, F.when(parse_integer(value).isNull() & parse_number(value).isNotNull(), "number"))
+    return typed_records(read_records(spark, path, list(types), dialect), types, fault)

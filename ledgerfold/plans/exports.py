@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.catalog import job
 from ledgerfold.functions.csv_text import STANDARD, Dialect
-from ledgerfold.operators.joins import join_lookup
-from ledgerfold.operators.measures import fill_empty, names_of
+from ledgerfold.operators.measures import fill_empty, names_of, reaggregate
 from ledgerfold.operators.ordered import RowNumber, in_order
 from ledgerfold.operators.rows import conform
 from ledgerfold.operators.subtotals import LEVEL_ID, TOTAL, Levels, label_totals, pad_totals, subtotal
@@ -73,8 +72,8 @@ def compose_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
 def stats_to_csv_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The measures per entity and tier as report lines, also written as ``<output_dir>/stats-*.csv``."""
     invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
-    stats = materialize(invoice_stats(with_tier(invoices, tiers, join_lookup), [ENTITY, TIER]))
-    stats = conform(stats, REPORT_COLUMNS, fill=TOTAL)
+    stats = reaggregate(with_tier(pair_summary(invoices), tiers), [ENTITY, TIER], MEASURES)
+    stats = conform(materialize(fill_empty(stats, MEASURES)), REPORT_COLUMNS, fill=TOTAL)
     write_csv_shards(stats, f"{output_dir or scratch_path(spark)}/stats", REPORT_COLUMNS)
     return with_csv_line(stats, REPORT_COLUMNS).select(ENTITY, TIER, "csv_line")
 
@@ -82,7 +81,7 @@ def stats_to_csv_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
 @job
 def export_entity_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each entity its own ordered CSV report into ``output_dir``, and return the rows of them all."""
-    reports = entity_reports(*read_tables(spark, data_dir, "invoices", "tiers"))
+    reports = materialize(entity_reports(*read_tables(spark, data_dir, "invoices", "tiers")))
     write_csv_per_key(reports, output_dir or scratch_path(spark), ENTITY, REPORT_COLUMNS, order=["row_no"])
     return reports
 
@@ -91,7 +90,7 @@ def export_entity_reports(spark: SparkSession, data_dir: str, output_dir: str |
 def sink_csv_single(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the entity totals as the sorted file ``<output_dir>/entity_totals.csv``; return what it holds."""
     path = f"{output_dir or scratch_path(spark)}/entity_totals.csv"
-    totals = invoice_stats(read_table(spark, data_dir, "invoices"), [ENTITY])
+    totals = materialize(invoice_stats(read_table(spark, data_dir, "invoices"), [ENTITY]))
     write_csv_file(totals, path, totals.columns, order=[ENTITY])
     return read_csv(spark, path, dict(totals.dtypes))
 
@@ -101,6 +100,6 @@ def sink_csv_sharded(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write the detail rows as the shards ``<output_dir>/detail/part-*.csv``; return what they hold."""
     folder = f"{output_dir or scratch_path(spark)}/detail"
     invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
-    detail = detail_rows(pair_summary(invoices), tiers)
+    detail = materialize(detail_rows(pair_summary(invoices), tiers))
     write_csv_shards(detail, f"{folder}/part", REPORT_COLUMNS)
     return read_csv(spark, folder, dict(detail.dtypes))

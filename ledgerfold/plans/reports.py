@@ -31,7 +31,7 @@ from ledgerfold.plans.figures import (
     TIER,
     pair_summary,
 )
-from ledgerfold.plans.tier_lookup import quarantine_unlisted, with_every_tier, with_listed_tier
+from ledgerfold.plans.tier_lookup import quarantine, split_listed, with_every_tier, with_listed_tier
 from ledgerfold.sources.csv_output import write_csv_shards
 from ledgerfold.sources.scratch import materialize, scratch_path
 from ledgerfold.sources.tables import read_tables
@@ -97,10 +97,7 @@ def report_cube(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     Invoices of unlisted counterparties go to ``<output_dir>/quarantine``, or fail the job if ``strict``.
     """
-    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
-    if not strict:
-        quarantine_unlisted(invoices, tiers, output_dir or scratch_path(spark))
-    return cube_report(invoices, tiers, CUBE_LEVELS, strict)
+    return _guarded_cube(spark, data_dir, CUBE_LEVELS, output_dir or scratch_path(spark), strict)
 
 
 @job
@@ -110,9 +107,15 @@ def report_spec(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     The shards are ``<output_dir>/report-*.csv``. Unlisted counterparties are handled as in ``report_cube``.
     """
     output_dir = output_dir or scratch_path(spark)
-    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
-    report = materialize(cube_report(invoices, tiers, SPEC_LEVELS, strict))
-    if not strict:
-        quarantine_unlisted(invoices, tiers, output_dir)
+    report = materialize(_guarded_cube(spark, data_dir, SPEC_LEVELS, output_dir, strict))
     write_csv_shards(report, f"{output_dir}/report", REPORT_COLUMNS)
     return report
+
+
+def _guarded_cube(spark: SparkSession, data_dir: str, levels: Levels, output_dir: str, strict: bool) -> DataFrame:
+    invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
+    if strict:
+        return cube_report(invoices, tiers, levels, strict)
+    pairs, unlisted = split_listed(pair_summary(invoices), invoices, tiers)
+    quarantine(unlisted, output_dir)
+    return labelled_subtotals(pairs, levels, MEASURES)

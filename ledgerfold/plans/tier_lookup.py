@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerfold.catalog import job
 from ledgerfold.operators.joins import join_lookup, join_on
 from ledgerfold.plans.figures import PARTY, TIER
-from ledgerfold.sources.scratch import scratch_path
+from ledgerfold.sources.scratch import materialize, scratch_path
 from ledgerfold.sources.stored import store_batch
 from ledgerfold.sources.tables import read_tables
 
@@ -65,14 +65,28 @@ def no_tier_error() -> Column:
     return F.raise_error(F.format_string("counterparty '%s' has no tier row", PARTY))
 
 
-def unlisted(rows: DataFrame, tiers: DataFrame) -> DataFrame:
-    """The rows that ``with_listed_tier`` leaves out."""
-    return join_lookup(rows, tiers.select(PARTY).distinct(), [PARTY], "anti")
+def split_listed(summary: DataFrame, rows: DataFrame, tiers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listed part of a summary, with its tiers, and those of the summarised ``rows`` that aren't listed.
+
+    Only the summary meets the tier list. It names the unlisted counterparties, so ``rows`` is read again only if there
+    are any, and then joined with that far shorter list.
+    """
+    looked_up = materialize(with_listing(summary, tiers))
+    listed, missing = looked_up.where(LISTED).drop(LISTED), looked_up.where(F.isnull(LISTED))
+    if missing.isEmpty():
+        return listed, rows.limit(0)
+    return listed, join_lookup(rows, materialize(missing.select(PARTY).distinct()), [PARTY], "semi")
+
+
+def quarantine(invoices: DataFrame, output_dir: str, batch_id: int | None = None) -> None:
+    """Store invoices as a new batch of ``<output_dir>/quarantine``, from where ``read_last_run`` gives them back."""
+    store_batch(invoices, f"{output_dir}/quarantine", batch_id)
 
 
 def quarantine_unlisted(invoices: DataFrame, tiers: DataFrame, output_dir: str, batch_id: int | None = None) -> None:
-    """Store the invoices of unlisted counterparties as a new batch of ``<output_dir>/quarantine``."""
-    store_batch(unlisted(invoices, tiers), f"{output_dir}/quarantine", batch_id)
+    """``quarantine`` the invoices that ``with_listed_tier`` leaves out."""
+    _, unlisted = split_listed(invoices.select(PARTY).distinct(), invoices, tiers)
+    quarantine(unlisted, output_dir, batch_id)
 
 
 @job
@@ -88,6 +102,10 @@ def join_lookup_strict(
 ) -> DataFrame:
     """Invoices with exactly one tier each; those of unlisted counterparties are quarantined or fail the job."""
     invoices, tiers = read_tables(spark, data_dir, "invoices", "tiers")
-    if not strict:
-        quarantine_unlisted(invoices, tiers, output_dir or scratch_path(spark))
-    return with_listed_tier(invoices, tiers, strict, join_lookup)
+    if strict:
+        return with_listed_tier(invoices, tiers, strict, join_lookup)
+    outcome = F.expr(f"IF({LISTED}, 'listed', 'unlisted')")
+    looked_up = with_listing(invoices, tiers, join_lookup).withColumn("outcome", outcome).drop(LISTED)
+    stored = store_batch(looked_up, scratch_path(spark), partition_by=["outcome"])
+    quarantine(stored.where("outcome = 'unlisted'").drop("outcome", TIER), output_dir or scratch_path(spark))
+    return stored.where("outcome = 'listed'").drop("outcome")

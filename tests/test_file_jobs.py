@@ -10,6 +10,7 @@ from ledgerfold.deliveries.records import conform_columns
 from ledgerfold.plans.csv_reports import publish_cube_report, publish_ordered_report
 from ledgerfold.plans.exports import export_entity_reports, stats_to_csv_lines
 from ledgerfold.plans.figures import REPORT_COLUMNS
+from ledgerfold.sources.stored import read_last_run
 from ledgerfold.sources.tables import INVOICE_COLUMNS
 from tests import sample
 from tests.support import add_rows, csv_rows, rows_of
@@ -70,8 +71,8 @@ def test_ordered_report_uses_short_records_and_quarantines_damaged_ones(spark, i
     rows = csv_rows(tmp_path / "out.csv")
     assert ["L9", "C1", "1", "", "0.0", ""] in rows and ["L\n9", "C1", "1", "", "", "2.5"] in rows
     assert rows_of(spark.read.parquet(f"{tmp_path}/out.csv.quarantine/batch=0")) == [
-        ("invoices", "b.csv", 2, lines[1], "quoting"),
-        ("invoices", "b.csv", 4, lines[3], "width"),
+        ("invoices", "b.csv", 2, lines[1], "quoting", f"file:{inputs[0]}/b.csv"),
+        ("invoices", "b.csv", 4, lines[3], "width", f"file:{inputs[0]}/b.csv"),
     ]
 
 
@@ -90,7 +91,30 @@ def test_cube_with_an_unlisted_counterparty(spark, inputs, tmp_path):
     publish_cube_report(spark, *inputs, str(tmp_path / "out"))
     assert shard_rows(tmp_path, "out") == sorted(map(as_cells, sample.CUBE))
     quarantined = spark.read.parquet(f"{tmp_path}/out.quarantine/batch=0")
-    assert rows_of(quarantined) == [("invoices", "b.csv", 2, "19,L1,C9,1,ARAP,7", "no tier")]
+    assert rows_of(quarantined) == [("invoices", "b.csv", 2, "19,L1,C9,1,ARAP,7", "no tier", f"file:{inputs[0]}/b.csv")]
+
+
+def test_equal_rejects_from_files_of_one_name_are_all_quarantined(spark, inputs, tmp_path):
+    for day in ("mon", "tue"):
+        (tmp_path / "days" / day).mkdir(parents=True)
+        (tmp_path / "days" / day / "i.csv").write_text(f"{INVOICE_HEADER}\n1,L1,C9,1,ARAP,7\n2,L1\n")
+    publish_cube_report(spark, f"{tmp_path}/days/*/i.csv", inputs[1], f"{tmp_path}/out")
+    rejects = read_last_run(spark, f"{tmp_path}/out.quarantine").collect()
+    found = sorted((row.file_path.split("/")[-2], row.reject_reason) for row in rejects)
+    assert found == [("mon", "no tier"), ("mon", "width"), ("tue", "no tier"), ("tue", "width")]
+
+
+def test_whole_numbers_are_summed_exactly_and_written_in_the_chosen_dialect(spark, inputs, tmp_path):
+    publish_cube_report(spark, *inputs, f"{tmp_path}/cube", value_type="bigint")
+    assert "L1,Total,1,3,40,0".split(",") in shard_rows(tmp_path, "cube")
+
+    lines = [INVOICE_HEADER, "19,L9,C1,1,ARAP,9007199254740993", "20,L9,C1,1,ARAP,2.5"]
+    (tmp_path / "invoices" / "b.csv").write_text("\n".join(lines))
+    paths = ["--invoices", inputs[0], "--tiers", inputs[1], "--output", f"{tmp_path}/out.csv"]
+    main(["subtotals", *paths, "--whole-numbers", "--output-separator", ";"])
+    assert "L9;Total;Total;1;9007199254740993;0" in (tmp_path / "out.csv").read_text().splitlines()
+    rejects = read_last_run(spark, f"{tmp_path}/out.csv.quarantine").select("raw_line", "reject_reason")
+    assert rows_of(rejects) == [(lines[2], "number")]
 
 
 def test_cube_looks_tiers_up_before_it_normalises_keys(spark, inputs, tmp_path):

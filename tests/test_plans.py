@@ -9,18 +9,36 @@ import pytest
 from ledgerfold.analysis.concentration import leading_pairs
 from ledgerfold.plans import bundles, exports, extracts, reports, tier_lookup
 from ledgerfold.sources.tables import read_table
-from tests.support import given_ledger, plan_of, settings
+from tests.support import add_rows, given_ledger, plan_of, settings, work_done
 
 LEDGER = given_ledger("sf0.001")
 
 
 def test_cube_scans_once_and_aggregates_before_it_joins_and_expands(spark):
-    plan = plan_of(reports.report_cube(spark, LEDGER))
+    plan = plan_of(reports.report_cube(spark, LEDGER, strict=True))
     assert plan.count("FileScan") == 2 and plan.count("Expand") == 1
     assert "invoice_id" not in plan
     assert plan.index("Expand") < plan.index("Join") < plan.index("partial_max(rating")
 
 
+@pytest.mark.parametrize(
+    ("job", "reads", "shuffles"),
+    [
+        (reports.report_cube, 1, 0),
+        (reports.report_spec, 1, 0),
+        (exports.stats_to_csv_lines, 1, 0),
+        # Its second read is of the result that it wrote.
+        (tier_lookup.join_lookup_strict, 2, 1),
+    ],
+)
+def test_whole_jobs_over_a_listed_ledger_move_no_invoice_needlessly(spark, tmp_path, job, reads, shuffles):
+    invoices = [(number, "L1", f"C{number % 10}", 1, "ARAP", 1) for number in range(20_000)]
+    ledger = add_rows(tmp_path, invoices=invoices, tiers=[(f"C{number}", 1) for number in range(10)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), work_done(spark) as work:
+        job(spark, ledger).collect()
+    assert (work.read / len(invoices), work.shuffled / len(invoices)) == pytest.approx((reads, shuffles), abs=0.02)
+
+
 def test_a_tier_list_over_the_threshold_is_not_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(tier_lookup.join_lookup_left(spark, LEDGER))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):

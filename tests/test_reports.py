@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -10,12 +11,14 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerfold.audits.reconciliation import observe_tap, report_stage_metrics
+from ledgerfold.changes.lifecycle import status_transitions
 from ledgerfold.operators.measures import Measure
 from ledgerfold.operators.subtotals import Levels
 from ledgerfold.plans.bundles import explode_bundles
 from ledgerfold.plans.report_variants import keyed_by_report_row, report_chosen_levels, report_full_cube
 from ledgerfold.plans.reports import cube_report, ordered_report, report_cube, report_detail, report_spec, sort_report
 from ledgerfold.plans.tier_lookup import join_lookup_strict
+from ledgerfold.sources.stored import read_last_run
 from tests import sample
 from tests.support import add_rows, csv_rows, frame, in_any_order, rows_of
 
@@ -124,6 +127,8 @@ def test_unlisted_invoice_fails_or_is_quarantined(spark, tmp_path, job):
 
     job(spark, ledger, str(output))
     assert rows_of(spark.read.parquet(f"{output}/quarantine")) == [(*UNLISTED, 0)]
+    job(spark, ledger, str(output))
+    assert rows_of(read_last_run(spark, f"{output}/quarantine")) == [UNLISTED]
 
 
 def test_strict_lookup_accepts_a_listed_null_tier(spark, tmp_path):
@@ -147,6 +152,24 @@ def test_chosen_levels_measures_and_label(spark, ledger):
     assert rows_of(report) == [(1, "ACCR", "Any", 30, 9), (1, "ARAP", "Any", 5, 9), (3, "Any", "Any", 5, 18)]
 
 
+def test_counts_and_averages_equal_a_direct_aggregate_at_every_level(spark, ledger):
+    levels = Levels(["status", "legal_entity"], [["status", "legal_entity"], ["status"], []])
+    measures = [Measure("n", F.count, "value"), Measure("mean", F.avg, "value")]
+    direct = frame(spark, sample.INVOICES, "invoices").rollup(*levels.dimensions).agg(F.count("value"), F.avg("value"))
+    report = report_chosen_levels(spark, ledger, levels, measures)
+    assert rows_of(report.drop("level_id")) == rows_of(direct.fillna("Total"))
+    with pytest.raises(ValueError, match="middle can't be rolled up"):
+        report_chosen_levels(spark, ledger, levels, [Measure("middle", F.median, "value")])
+
+
+def test_the_opening_ledger_is_an_invoices_first_version(spark, tmp_path):
+    statuses = [(1, "ACCR"), (2, "ACCR"), (2, "ACCR"), (3, "ACCR"), (3, None), (4, "ARAP")]
+    invoices, when = [(number, "L1", "C1", 1, status, 1) for number, status in statuses], datetime(2025, 1, 1)
+    updates = [(number, "update", number, "L1", "C1", 1, "ARAP", 10 * number, when, when) for number in range(1, 6)]
+    moves = status_transitions(spark, add_rows(tmp_path, invoices=invoices, invoice_changes=updates))
+    assert rows_of(moves) == [("L1", "ACCR", "ARAP", False, 2, 30), ("L1", None, "ARAP", True, 1, 30)]
+
+
 def test_levels_must_use_their_dimensions():
     with pytest.raises(ValueError, match="rating"):
         Levels(["status"], [["rating"]])
