@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.catalog import job
 from ledgerfold.changes.log import IS_APPLICABLE, VERSION, arrival_batches, latest_invoice_changes
-from ledgerfold.operators.joins import join_lookup
-from ledgerfold.operators.measures import Measure, summarize
-from ledgerfold.operators.rows import stack
-from ledgerfold.plans.figures import INVOICE_COUNT, MEASURES, PAIR
-from ledgerfold.sources.scratch import materialize, scratch_path
+from ledgerfold.sources.scratch import scratch_path
 from ledgerfold.sources.stored import BatchTable, KeyedTable
 from ledgerfold.sources.tables import INVOICE_COLUMNS, SCHEMAS, read_tables
 
@@ -23,7 +19,7 @@ class InvoiceTable:
     """Invoices kept under ``path``, together with a ``quarantine`` of the changes that can't be applied.
 
     Each row remembers the change that wrote it, and a delete leaves a marker. That is how a late, older change
-    is recognised and ignored. A merge writes only the invoices that it changes.
+    is recognised and ignored. A merge looks up, and writes, only the invoices that it changes.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -47,12 +43,8 @@ class InvoiceTable:
         self._quarantine.append(self._quarantine.unseen(ignored, ["change_id"]))
 
         version = F.struct(*VERSION)
-        stored = (
-            self._rows.read()
-            .where("change_id IS NOT NULL")
-            .join(changes.select("invoice_id").distinct(), "invoice_id", "semi")
-            .select("invoice_id", version.alias("stored"))
-        )
+        earlier = self._rows.lookup(changes).where("change_id IS NOT NULL")
+        stored = earlier.select("invoice_id", version.alias("stored"))
         offered = latest_invoice_changes(changes).join(stored, "invoice_id", "left")
         self._rows.upsert(offered.where(F.isnull("stored") | (version > F.col("stored"))), batch_id)
 
@@ -60,17 +52,10 @@ class InvoiceTable:
         """The live invoices, now or after batch ``as_of``. ``last_change_id`` is null for untouched ones."""
         return self._rows.read(as_of).where("NOT deleted").selectExpr(*INVOICE_COLUMNS, "change_id AS last_change_id")
 
-    def changed_pairs(self, batch_id: int) -> DataFrame:
-        """The new count and measures of each pair that a merged batch took an invoice from or gave one to.
-
-        A maximum can't be taken back, so these pairs are summarised afresh. An emptied pair has a count of 0.
-        """
+    def effect_of(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The invoices that a merged batch put into the table, and those that it took out."""
         written = self._rows.read_batch(batch_id)
-        replaced = join_lookup(self.read(batch_id - 1), written.select("invoice_id"), ["invoice_id"], "semi")
-        touched = materialize(replaced.select(*PAIR).union(written.where("NOT deleted").select(*PAIR)).distinct())
-        members = join_lookup(self.read(batch_id), touched, PAIR, "semi")
-        count = Measure(INVOICE_COUNT.name, F.count, "invoice_id")
-        return summarize(stack([members, touched]), PAIR, [count, *MEASURES])
+        return written.where("NOT deleted"), self._rows.lookup(written, batch_id - 1).where("NOT deleted")
 
 
 @job

@@ -11,25 +11,29 @@ from pyspark.sql import functions as F
 from ledgerfold.catalog import job
 from ledgerfold.changes.invoice_table import InvoiceTable
 from ledgerfold.changes.log import arrival_batches
-from ledgerfold.operators.joins import join_on
-from ledgerfold.operators.measures import fill_empty
+from ledgerfold.changes.tallies import BY_ENTITY_AND_TIER, BY_PAIR, Tallies, by_rating
+from ledgerfold.operators.measures import fill_empty, reaggregate
+from ledgerfold.operators.pruning import covering_filter
+from ledgerfold.operators.rows import stack
 from ledgerfold.operators.subtotals import LEVEL_ID, fan_out, label_totals, subtotal
 from ledgerfold.plans.figures import (
     COUNTED_MEASURES,
     CUBE_LEVELS,
+    ENTITY,
     MEASURE_SCHEMA,
     MEASURES,
     OVERVIEW_LEVELS,
     PAIR,
     PAIR_SCHEMA,
+    PARTY,
     REPORT_COLUMNS,
     REPORT_KEYS,
-    pair_summary,
+    TIER,
 )
 from ledgerfold.plans.tier_lookup import smallest_tiers, with_listed_tier
 from ledgerfold.sources.scratch import materialize, scratch_path, scratch_scope
-from ledgerfold.sources.stored import KeyedTable, store_batch
-from ledgerfold.sources.tables import read_tables
+from ledgerfold.sources.stored import INITIAL_BATCH, BatchTable, KeyedTable
+from ledgerfold.sources.tables import SCHEMAS, read_tables
 
 _PAIR_LEVELS = replace(CUBE_LEVELS, kept=[REPORT_KEYS, PAIR])
 _SCHEMA = f"level_id INT, {PAIR_SCHEMA}, tier BIGINT, invoice_count BIGINT, {MEASURE_SCHEMA}"
@@ -41,33 +45,51 @@ class StoredReport:
     def __init__(self, spark: SparkSession, path: str, tiers: DataFrame) -> None:
         self._path = path
         self._offered_tiers = tiers
-        self._rows = KeyedTable(spark, f"{path}/report", _SCHEMA, [LEVEL_ID, *REPORT_KEYS], live="invoice_count > 0")
+        self._tiers = BatchTable(spark, f"{path}/tiers", SCHEMAS["tiers"])
+        self._pairs = Tallies(spark, f"{path}/pair_tallies", BY_PAIR)
+        self._overview = Tallies(spark, f"{path}/overview_tallies", BY_ENTITY_AND_TIER)
+        self._rows = KeyedTable(spark, f"{path}/report", _SCHEMA, [PARTY, ENTITY, TIER, LEVEL_ID], "invoice_count > 0")
 
     @cached_property
     def tiers(self) -> DataFrame:
-        """The tier list of the report's first run. It is kept, because rows under two lists wouldn't add up."""
-        return store_batch(smallest_tiers(self._offered_tiers), f"{self._path}/tiers", batch_id=0)
+        """The report's tier list. Rows under two lists wouldn't add up, so another raises ``ValueError``."""
+        offered = smallest_tiers(self._offered_tiers).withColumn(TIER, F.col(TIER).cast("bigint"))
+        if not self._tiers.batch_ids():
+            self._tiers.append(offered.orderBy(PARTY))
+        elif not offered.union(self._tiers.read()).groupBy(PARTY, TIER).count().where("count = 1").isEmpty():
+            raise ValueError(f"the report at {self._path} was built on another tier list; start a new one for this")
+        return self._tiers.read()
 
     def initialise(self, invoices: DataFrame) -> None:
-        """Start from the report on ``invoices`` instead of from nothing. Does nothing on a later call."""
-        pairs = with_listed_tier(pair_summary(invoices, COUNTED_MEASURES), self.tiers)
-        self._rows.initialise(subtotal(pairs, CUBE_LEVELS, COUNTED_MEASURES))
+        """Start from the report on ``invoices`` instead of from nothing. A later call only checks the tier list."""
+        tiers = self.tiers
+        if self._rows.has_content():
+            return
+        self._pairs.initialise(by_rating(invoices))
+        pairs = reaggregate(self._pairs.read(INITIAL_BATCH), PAIR, COUNTED_MEASURES)
+        detail = materialize(with_listed_tier(pairs, tiers))
+        self._overview.initialise(detail)
+        self._rows.initialise(subtotal(detail, CUBE_LEVELS, COUNTED_MEASURES))
 
     def next_batch_id(self) -> int:
         """The id that follows the last update."""
         return self._rows.next_batch_id()
 
+    def replace_invoices(self, added: DataFrame, removed: DataFrame, batch_id: int) -> None:
+        """Count some invoices in and others out."""
+        self.update(materialize(self._pairs.apply(by_rating(added), by_rating(removed), batch_id)), batch_id)
+
     def update(self, changed_pairs: DataFrame, batch_id: int) -> None:
         """Take in the new count and measures of some pairs. A group whose count falls to 0 is removed.
 
-        Only those pairs are written, with the few subtotals above them, which come from the stored detail.
+        Only those pairs are read and written, with the few subtotals above them, which move by the difference.
         ``changed_pairs`` is evaluated several times, so it should be materialized.
         """
-        changed = with_listed_tier(changed_pairs, self.tiers)
-        detail = self._rows.read(batch_id - 1).where(F.col(LEVEL_ID) == 0).drop(LEVEL_ID)
-        detail = join_on(detail, changed_pairs.select(*PAIR), PAIR, "anti").unionByName(changed)
-        subtotals = subtotal(detail, OVERVIEW_LEVELS, COUNTED_MEASURES)
-        self._rows.upsert(fan_out(changed, _PAIR_LEVELS).unionByName(subtotals), batch_id)
+        changed = with_listed_tier(changed_pairs, self.tiers.where(covering_filter(changed_pairs, PARTY)))
+        replaced = self._rows.lookup(changed_pairs, batch_id - 1).where(F.col(LEVEL_ID) == 0)
+        emptied = self._overview.apply(changed, replaced, batch_id).where("invoice_count = 0")
+        subtotals = subtotal(self._overview.read(batch_id).unionByName(emptied), OVERVIEW_LEVELS, COUNTED_MEASURES)
+        self._rows.upsert(stack([fan_out(changed, _PAIR_LEVELS), subtotals]), batch_id)
 
     def read(self) -> DataFrame:
         """The current report."""
@@ -77,7 +99,7 @@ class StoredReport:
 def catch_up(report: StoredReport, table: InvoiceTable) -> None:
     """Update the report for every batch that the table has merged and the report hasn't seen."""
     for batch_id in range(report.next_batch_id(), table.next_batch_id()):
-        report.update(materialize(table.changed_pairs(batch_id)), batch_id)
+        report.replace_invoices(*table.effect_of(batch_id), batch_id)
 
 
 @job

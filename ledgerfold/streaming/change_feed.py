@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerfold.catalog import job
 from ledgerfold.changes.invoice_table import InvoiceTable
 from ledgerfold.changes.log import IS_BOOKING
+from ledgerfold.changes.tallies import BY_PAIR, Tallies, by_rating
 from ledgerfold.operators.joins import join_lookup
 from ledgerfold.operators.measures import Measure, fill_empty, summarize
 from ledgerfold.plans.figures import ENTITY, MEASURE_SCHEMA, MEASURES, PAIR, PAIR_SCHEMA
@@ -90,6 +91,7 @@ class CurrentTotals:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._checkpoint_path = f"{path}/checkpoint"
         self._invoices = InvoiceTable(spark, path)
+        self._tallies = Tallies(spark, f"{path}/pair_tallies", BY_PAIR)
         self._pairs = KeyedTable(spark, f"{path}/pairs", _PAIR_TOTALS_SCHEMA, PAIR, live="invoice_count > 0")
 
     def follow(self, changes: DataFrame, every: str | None = None) -> None:
@@ -102,7 +104,8 @@ class CurrentTotals:
 
     def _store(self, changes: DataFrame, batch_id: int) -> None:
         self._invoices.merge(changes, batch_id)
-        self._pairs.upsert(self._invoices.changed_pairs(batch_id), batch_id)
+        added, removed = map(by_rating, self._invoices.effect_of(batch_id))
+        self._pairs.upsert(self._tallies.apply(added, removed, batch_id), batch_id)
 
 
 @job

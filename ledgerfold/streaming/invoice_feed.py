@@ -11,23 +11,26 @@ from pyspark.sql import functions as F
 
 from ledgerfold.catalog import job
 from ledgerfold.changes.stored_report import StoredReport
+from ledgerfold.changes.tallies import BY_ENTITY_AND_TIER, Tallies
 from ledgerfold.changes.tier_history import tier_moves
 from ledgerfold.operators.measures import Measure, summarize
+from ledgerfold.operators.pruning import covering_filter
 from ledgerfold.operators.rows import stack
 from ledgerfold.operators.subtotals import labelled_subtotals
 from ledgerfold.plans.figures import (
     COUNTED_MEASURES,
+    ENTITY,
+    INVOICE_COUNT,
     MEASURE_SCHEMA,
     MEASURES,
     OVERVIEW_LEVELS,
-    PAIR,
     PAIR_SCHEMA,
     PARTY,
     TIER,
     pair_summary,
 )
 from ledgerfold.plans.tier_lookup import quarantine_unlisted
-from ledgerfold.sources.scratch import scratch_path
+from ledgerfold.sources.scratch import materialize, scratch_path
 from ledgerfold.sources.stored import BatchTable, KeyedTable
 from ledgerfold.sources.tables import read_table, stream_table
 from ledgerfold.streaming.runner import run_streams, start_aggregate, start_batches
@@ -66,14 +69,15 @@ class TierTotals:
     """Entity and tier subtotals under each counterparty's latest tier, kept under ``path``.
 
     Figures are kept per pair and without a tier. So a tier change moves all earlier invoices of its
-    counterparty without any of them being read again.
+    counterparty without any of them being read again. A batch reads the pairs of its own counterparties only.
     """
 
     def __init__(self, spark: SparkSession, path: str, tiers: DataFrame) -> None:
         self._checkpoint_path = f"{path}/checkpoint"
         self._tiers = tiers
-        self._pairs = KeyedTable(spark, f"{path}/pairs", f"{PAIR_SCHEMA}, {MEASURE_SCHEMA}", PAIR)
+        self._pairs = KeyedTable(spark, f"{path}/pairs", f"{PAIR_SCHEMA}, {MEASURE_SCHEMA}", [PARTY, ENTITY])
         self._latest = KeyedTable(spark, f"{path}/latest_tier_changes", _LATEST_SCHEMA, [PARTY])
+        self._overview = Tallies(spark, f"{path}/overview_tallies", BY_ENTITY_AND_TIER)
         self._subtotals = BatchTable(spark, f"{path}/subtotals", _SUBTOTAL_SCHEMA)
 
     def follow(self, invoices: DataFrame, tier_changes: DataFrame, every: str | None = None) -> None:
@@ -90,9 +94,16 @@ class TierTotals:
         self._pairs.upsert(changed_pairs, batch_id)
         self._latest.accumulate(summarize(tier_changes, [PARTY], [_LATEST_CHANGE]), [_LATEST_CHANGE], batch_id)
 
-        moves = tier_moves(self._tiers, self._latest.read(batch_id).select(PARTY, "latest.*"))
-        tiered = self._pairs.read(batch_id).join(moves, PARTY, "left").withColumnRenamed("new_tier", TIER)
-        self._subtotals.append(labelled_subtotals(tiered.drop(PARTY), OVERVIEW_LEVELS, MEASURES), batch_id)
+        parties = materialize(events.select(PARTY).distinct())
+        self._overview.apply(self._tiered_pairs(parties, batch_id), self._tiered_pairs(parties, batch_id - 1), batch_id)
+        self._subtotals.append(labelled_subtotals(self._overview.read(batch_id), OVERVIEW_LEVELS, MEASURES), batch_id)
+
+    def _tiered_pairs(self, parties: DataFrame, as_of: int) -> DataFrame:
+        """The pairs of some counterparties under their tier of the time. Each counts as one, to keep its group live."""
+        listed = self._tiers.where(covering_filter(parties, PARTY))
+        moves = tier_moves(listed, self._latest.lookup(parties, as_of).select(PARTY, "latest.*"))
+        tiered = self._pairs.lookup(parties, as_of).join(moves, PARTY, "left").withColumnRenamed("new_tier", TIER)
+        return tiered.withColumn(INVOICE_COUNT.name, F.lit(1))
 
 
 @job

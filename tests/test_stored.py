@@ -17,8 +17,9 @@ from ledgerfold.deliveries.tier_files import TierTable
 from ledgerfold.sources.csv_records import archived_records
 from ledgerfold.sources.scratch import materialize, scratch_scope, shared_folder
 from ledgerfold.sources.stored import BatchTable, KeyedTable
+from ledgerfold.sources.tables import INVOICE_COLUMNS
 from tests.awkward import awkward_tables
-from tests.support import Stopped, assert_matches_sql, frame, in_any_order, rows_of, stop_at_commit
+from tests.support import Stopped, assert_matches_sql, frame, in_any_order, rows_of, stop_at_commit, work_done
 
 PAIRS = "name STRING, amount BIGINT"
 
@@ -109,14 +110,36 @@ def test_maxima_fall_and_emptied_groups_go(spark, tmp_path):
 
     table.merge(changes(spark, (1, "update", 1, "L1", -1, 1)), 0)
     table.merge(changes(spark, (2, "delete", 2, None, None, 1)), 1)
-    # A later run that is handed another tier list goes on with the one that the report was built on.
-    catch_up(StoredReport(spark, str(tmp_path), frame(spark, [("C1", 2)], "tiers")), table)
+    with pytest.raises(ValueError, match="another tier list"):
+        catch_up(StoredReport(spark, str(tmp_path), frame(spark, [("C1", 2)], "tiers")), table)
+    catch_up(StoredReport(spark, str(tmp_path), tiers.union(tiers)), table)
     rows = rows_of(report.read())
     assert rows[-1] == (7, "Total", "Total", "Total", -1, 10, 0)
     assert {row[1] for row in rows} == {"L1", "L3", "Total"}
     assert {row[3] for row in rows} == {"1", "Total"}
 
 
+def test_a_small_batch_reads_a_small_part_of_what_is_stored(spark, tmp_path):
+    columns = "'L1'", "concat('C', id % 20000)", "IF(id = 1, 99L, id % 3)", "'ARAP'", "1L"
+    invoices = spark.range(400_000).selectExpr("id", *columns).toDF(*INVOICE_COLUMNS)
+    tiers = spark.range(20_000).selectExpr("concat('C', id) AS counter_party", "id % 5 AS tier")
+    table, report = InvoiceTable(spark, str(tmp_path)), StoredReport(spark, str(tmp_path), tiers)
+    table.initialise(invoices)
+    report.initialise(invoices)
+    with work_done(spark) as work:
+        table.merge(changes(spark, (1, "update", 1, "L1", 1, 1), (2, "delete", 399_000, None, None, 1)), 0)
+        catch_up(report, table)
+    assert work.read < 40_000 and work.shuffled < 1000
+    assert rows_of(report.read().where("level_id = 7")) == [(7, "Total", "Total", "Total", 2, 400_008, 0)]
+
+
+def test_a_repeated_tier_change_is_stored_once(spark, tmp_path):
+    history = TierHistory(spark, str(tmp_path), frame(spark, [], "tiers"))
+    for _ in range(2):
+        history.merge(frame(spark, [(1, "C1", 1, day(20), day(20))] * 2, "tier_changes"))
+    assert spark.read.parquet(f"{tmp_path}/changes").count() == 1
+
+
 def test_a_late_change_corrects_stored_periods(spark, tmp_path):
     history = TierHistory(spark, str(tmp_path), frame(spark, [("C1", 1)], "tiers"))
     history.initialise()
