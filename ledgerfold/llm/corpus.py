@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerfold.sources.files import literal
 from ledgerfold.sources.scratch import materialize
 
 _DRAWS = 2**40
@@ -14,7 +15,7 @@ _DRAWS = 2**40
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a corpus folder, with all the columns that it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{literal(data_dir)}/{name}.parquet")
 
 
 def one_row_per_id(df: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
