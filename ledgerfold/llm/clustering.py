@@ -24,6 +24,7 @@ from ledgerfold.llm.key_filter import possibly_in
 from ledgerfold.llm.prefix_filter import rarest_shingles
 from ledgerfold.llm.tasks import ship_package
 from ledgerfold.operators.graphs import find_components
+from ledgerfold.operators.skew import estimated_bytes
 from ledgerfold.session import shuffle_partitions
 from ledgerfold.sources.scratch import materialize
 
@@ -100,7 +101,8 @@ def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     shingles = edges.agg(F.sum("shingles")).first()[0]
     if not shingles:
         return edges.select("node", "parent")
-    tiles = max(shuffle_partitions(edges.sparkSession), shingles // _SHINGLES_PER_TILE)
+    # A full key filter lets every set through, so the tiles leave room for them all.
+    tiles = max(shuffle_partitions(edges.sparkSession), (shingles + estimated_bytes(sets) // 8) // _SHINGLES_PER_TILE)
     home_tile = F.pmod(F.xxhash64("node"), F.lit(tiles))
     tiled = edges.withColumn("tile", home_tile)
     # A member's edges all lie in its home tile. Only centres need a join to learn where they are wanted.
