@@ -66,10 +66,20 @@ class Recipe:
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
-    """The rows of ``docs``, each as many times as ``draw_mixture`` draws it."""
+    """The rows of ``docs``, each as many times as ``draw_mixture`` draws it.
+
+    A leaf's last draw is all it takes to tell which of its documents come before, so texts need no join by id.
+    """
     docs = one_row_per_id(docs)
-    drawn = materialize_alone(docs.sparkSession, lambda: _draw(docs, recipe, tokens).select("doc_id"))
-    return docs.join(drawn, docs["doc_id"] == drawn["doc_id"]).select(docs["*"])
+    place = F.struct("epoch", _turn(recipe).alias("turn"), "doc_id")
+    last_draws = materialize_alone(
+        docs.sparkSession, lambda: _draw(docs, recipe, tokens).groupBy(*LEVELS).agg(F.max(place).alias("last_draw"))
+    )
+    drawable = docs.where(F.col("text").rlike(r"\S") if tokens is None else tokens.cast("bigint") > 0)
+    packed = drawable.select(F.struct("*").alias("row"), "doc_id", recipe.domain().alias("domain"), "lang", "source")
+    stream = join_lookup(packed, last_draws, LEVELS, "inner")
+    epochs = F.explode(F.expr("sequence(0, last_draw.epoch)"))
+    return stream.withColumn("epoch", epochs).where(place <= F.col("last_draw")).select("row.*")
 
 
 def draw_mixture(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
@@ -131,6 +141,11 @@ def _share_out(children: DataFrame, parent: Sequence[str], level: str) -> DataFr
     )
 
 
+def _turn(recipe: Recipe) -> Column:
+    """What orders the documents of a leaf within an epoch."""
+    return F.xxhash64(F.lit(recipe.seed), "epoch", F.col("doc_id").cast("bigint"))
+
+
 def _draw(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
     if tokens is None:
         tokens = of_text(docs.sparkSession, lambda texts: Words(texts).counts, "bigint")
@@ -141,7 +156,7 @@ def _draw(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
 
     epochs = F.explode(F.expr("sequence(0, CAST((budget - 1) DIV supply AS INT))"))
     stream = join_lookup(sized, budgets, LEVELS, "inner").withColumn("epoch", epochs)
-    shuffled = stream.withColumn("turn", F.xxhash64(F.lit(recipe.seed), "epoch", F.col("doc_id").cast("bigint")))
+    shuffled = stream.withColumn("turn", _turn(recipe))
     placed = prefix_sums(shuffled, [*LEVELS, "epoch", "turn", "doc_id"], "n_tokens").rows
     leaf_starts = materialize(placed.groupBy(*LEVELS).agg(F.min("offset").alias("leaf_start")))
     draws = join_lookup(placed, leaf_starts, LEVELS, "inner").selectExpr(

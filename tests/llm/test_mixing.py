@@ -80,6 +80,8 @@ def test_each_leaf_gives_the_shortest_prefix_of_its_epochs(spark, as_if_huge):
         assert [(row.doc_id, row.epoch, row.n_tokens) for row in rows] == streams[source][: len(rows)]
         assert rows[-1].token_offset == sum(row.n_tokens for row in rows[:-1])
         assert rows[-1].token_offset < rows[0].leaf_budget <= rows[-1].token_offset + rows[-1].n_tokens
+    mixed = mix_sources(docs, Recipe(tokens=2500, max_epochs=3, seed=7)).collect()
+    assert Counter(row.doc_id for row in mixed) == Counter(row.doc_id for rows in drawn.values() for row in rows)
 
 
 def test_mixed_rows_are_unchanged_and_repeated_by_epoch(spark):
