@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm.key_filter import possibly_in
 from ledgerfold.llm.prefix_filter import rarest_shingles
-from ledgerfold.llm.tasks import ship_package
+from ledgerfold.llm.tasks import release_memory, ship_package
 from ledgerfold.operators.graphs import find_components
 from ledgerfold.operators.skew import estimated_bytes
 from ledgerfold.session import shuffle_partitions
@@ -111,6 +111,7 @@ def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     visiting = possibly_in(sets, wanted, ["node"]).join(wanted.distinct(), "node")
 
     def confirm(tile: pa.Table, tile_sets: pa.Table) -> pa.Table:
+        release_memory()
         set_of = dict(zip(tile_sets["node"].to_pylist(), tile_sets["shingles"].to_numpy()))
         linked = set()
         for edge in tile.to_pylist():

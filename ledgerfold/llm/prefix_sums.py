@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerfold.llm import ragged
-from ledgerfold.llm.tasks import ship_package
+from ledgerfold.llm.tasks import release_memory, ship_package
 from ledgerfold.sources.scratch import materialize
 
 
@@ -42,6 +42,7 @@ def prefix_sums(df: DataFrame, order: Sequence[str], size: str) -> PrefixSums:
             row_numbers = count + np.arange(len(batch))
             yield batch.append_column("offset", pa.array(offsets[:-1])).append_column("row_no", pa.array(row_numbers))
             total, count = offsets[-1], count + len(batch)
+        release_memory()
 
     ranged = df.withColumn("part", F.spark_partition_id()).repartitionByRange(*order, "part").drop("part")
     schema = StructType([*df.schema, StructField("offset", LongType()), StructField("row_no", LongType())])

@@ -72,6 +72,13 @@ def in_pieces(batches: Iterable[pa.RecordBatch], piece_bytes: int) -> Iterator[p
         firsts = np.flatnonzero(np.diff(ragged.offsets_of(sizes)[:-1] // piece_bytes, prepend=-1)).tolist()
         for first, end in zip(firsts, [*firsts[1:], len(batch)]):
             yield batch.slice(first, end - first)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. An idle worker would keep it while later stages fill the JVM's heap."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def arrow_schema(schema: str) -> pa.Schema:
