@@ -51,15 +51,17 @@ def stream_lines(spark: SparkSession, folder: str, dialect: Dialect) -> DataFram
 def check_readable(spark: SparkSession, path: str) -> None:
     """Raise ``OSError`` if reading ``path`` would silently skip a delivered file, or take a half-published report."""
     folder, pattern = Folder(spark, path), _pattern(spark, path).rstrip("/")
-    parent, last = posixpath.split(pattern)
-    inside, beside = (folder.first_bytes(f"{each}/[_.]*", len(PUBLISHING)) for each in (pattern, parent or "."))
-    for file, start in sorted((inside | beside).items()):
+    parent, slash, last = pattern.rpartition("/")
+    inside = set(folder.filled_files(f"{pattern}/[_.]*"))
+    # The root of a file system, such as s3a://bucket, has nothing beside it.
+    beside = set() if parent.endswith(":/") else set(folder.filled_files(f"{parent}{slash}[_.]*"))
+    for file in sorted(inside | beside):
         name = posixpath.basename(file)
         is_asked_for = file in inside or fnmatchcase(name, last)
-        if start and is_asked_for and _HIDDEN.fullmatch(name) and not _MARKER.fullmatch(name):
+        if is_asked_for and _HIDDEN.fullmatch(name) and not _MARKER.fullmatch(name):
             raise OSError(f"Spark can't read {file}, because its name starts with {name[0]!r}; rename it")
         is_its_status = is_asked_for or last.startswith(("*", f"{name[1:].removesuffix(STATUS_SUFFIX)}-"))
-        if start == PUBLISHING and is_its_status:
+        if name.endswith(STATUS_SUFFIX) and is_its_status and folder.read(file) == PUBLISHING:
             raise OSError(f"{file} says that the files beside it are half published; run their job again")
 
 

@@ -38,17 +38,18 @@ class Folder:
             paths = [entry for entry in entries if fnmatchcase(entry.getName(), step)]
         return [path.toString() for path in paths]
 
-    def first_bytes(self, pattern: str, count: int) -> dict[str, bytes]:
-        """How each file starts that a whole glob pattern matches on this folder's file system, by path."""
-        starts = {}
-        for status in self._fs.globStatus(self._to_path(pattern)) or ():
-            if status.isFile():
-                stream = self._fs.open(status.getPath())
-                try:
-                    starts[status.getPath().toString()] = bytes(stream.readNBytes(count))
-                finally:
-                    stream.close()
-        return starts
+    def filled_files(self, pattern: str) -> list[str]:
+        """The non-empty files that a whole glob pattern matches on this folder's file system."""
+        matches = self._fs.globStatus(self._to_path(pattern)) or ()
+        return [match.getPath().toString() for match in matches if match.isFile() and match.getLen()]
+
+    def read(self, path: str) -> bytes:
+        """The content of a small file on this folder's file system."""
+        stream = self._fs.open(self._to_path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names of this folder's entries that match a glob pattern."""
