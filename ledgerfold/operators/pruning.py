@@ -13,12 +13,31 @@ _MAX_VALUES = 128
 def covering_filter(wanted: DataFrame, key: str) -> Column:
     """A condition on ``key`` that all its values in ``wanted`` meet, and that Parquet can test on its statistics.
 
-    It names each value while they are few, and otherwise their whole range. A join must still follow.
+    It names each value while they are few, and otherwise the ranges that they lie in. A join must still follow.
     """
     values = [row[0] for row in wanted.select(key).distinct().take(_MAX_VALUES + 1)]
     if len(values) <= _MAX_VALUES:
         return _any_of([F.lit(False), *(F.col(key).eqNullSafe(value) for value in values)])
-    return F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()) | F.isnull(key)
+    return _any_of([F.isnull(key), *(F.col(key).between(*span) for span in _ranges(wanted, key))])
+
+
+def _ranges(wanted: DataFrame, key: str) -> list[tuple]:
+    """The range of the values. That of whole numbers is cut at every gap wider than one of ``_MAX_VALUES`` parts.
+
+    So a few old ids among many new ones don't bring in all that lie between.
+    """
+    extent = F.min(key).alias("lowest"), F.max(key).alias("highest")
+    lowest, highest = wanted.agg(*extent).first()
+    if not isinstance(lowest, int):
+        return [(lowest, highest)]
+    width = (highest - lowest) // _MAX_VALUES + 1
+    parts = wanted.where(F.isnotnull(key)).groupBy(F.call_function("div", F.col(key), F.lit(width))).agg(*extent)
+    ranges = []
+    for first, last in sorted(parts.select("lowest", "highest").collect()):
+        if ranges and first - ranges[-1][1] <= width:
+            first = ranges.pop()[0]
+        ranges.append((first, last))
+    return ranges
 
 
 def _any_of(conditions: Sequence[Column]) -> Column:

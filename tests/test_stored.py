@@ -14,6 +14,7 @@ from ledgerfold.changes.invoice_table import InvoiceTable, upsert_invoices
 from ledgerfold.changes.stored_report import StoredReport, catch_up, refresh_report
 from ledgerfold.changes.tier_history import TierHistory, tier_history
 from ledgerfold.deliveries.tier_files import TierTable
+from ledgerfold.operators.pruning import covering_filter
 from ledgerfold.sources.csv_records import archived_records
 from ledgerfold.sources.scratch import materialize, scratch_scope, shared_folder
 from ledgerfold.sources.stored import BatchTable, KeyedTable
@@ -133,6 +134,24 @@ def test_a_small_batch_reads_a_small_part_of_what_is_stored(spark, tmp_path):
     assert rows_of(report.read().where("level_id = 7")) == [(7, "Total", "Total", "Total", 2, 400_008, 0)]
 
 
+def test_a_few_old_keys_in_a_large_lookup_read_only_their_pages(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT", ["id"])
+    table.initialise(spark.range(400_000))
+    keys = [(key,) for key in (7, 200_000, *range(399_000, 400_000))]
+    with work_done(spark) as work:
+        assert rows_of(table.lookup(frame(spark, keys, "id BIGINT"))) == in_any_order(keys)
+    assert work.read < 20_000
+
+
+@pytest.mark.parametrize(
+    ("kind", "keys"),
+    [("BIGINT", [-(2**63), *range(-100, 100), 2**62, 2**63 - 1]), ("STRING", ["", *map(str, range(200))])],
+)
+def test_a_filter_of_ranges_covers_every_key(spark, kind, keys):
+    wanted = frame(spark, [(key,) for key in (None, *keys)], f"id {kind}")
+    assert wanted.where(covering_filter(wanted, "id")).count() == len(keys) + 1
+
+
 def test_a_repeated_tier_change_is_stored_once(spark, tmp_path):
     history = TierHistory(spark, str(tmp_path), frame(spark, [], "tiers"))
     for _ in range(2):
