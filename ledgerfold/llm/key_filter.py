@@ -1,8 +1,9 @@
 """Keeping rows out of a shuffle when they can't have a partner in the join that follows.
 
-The filter is a blocked Bloom filter, held as a table of at most ``spark.ledgerfold.keyFilter.words`` 64-bit words,
-so its broadcast is bounded whatever the data. It never rejects a row that has a partner. Beyond about 30 keys per
-word it rejects few of the others too, and the join costs what it would without it.
+The filter is a blocked Bloom filter with one 64-bit word for every two keys, which lets about one stranger in 500
+through. It stops growing at ``spark.ledgerfold.keyFilter.words``, by default 32 MB of bits, so its broadcast is bounded
+whatever the data. It never rejects a row that has a partner. At 10 keys per word it still rejects nine in ten of the
+others; beyond about 50 it rejects few, and the join costs what it would without it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,11 @@ from pyspark.sql import functions as F
 from ledgerfold.sources.scratch import materialize
 
 WORDS_SETTING = "spark.ledgerfold.keyFilter.words"
-DEFAULT_WORDS = 2**18
+DEFAULT_WORDS = 2**22
+_LEAST_WORDS = 2**14
+_KEYS_PER_WORD = 2
+# Words share rows, as a broadcast row costs several words of bookkeeping.
+_WORDS_PER_PAGE = 16
 
 
 def possibly_in(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,18 +46,23 @@ def with_texts(requests: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _probe(df: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    size = int(df.sparkSession.conf.get(WORDS_SETTING, str(DEFAULT_WORDS)))
-    word, bits = _place(others, keys, size)
-    words = others.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    word, bits = _place(df, keys, size)
-    return df.join(F.broadcast(words), (word == words["word"]) & (words["bits"].bitwiseAND(bits) == bits), how)
-
-
-def _place(df: DataFrame, keys: Sequence[str], size: int) -> tuple[Column, Column]:
-    """The word that a row's keys fall into, and their two bits in it."""
+    most = int(df.sparkSession.conf.get(WORDS_SETTING, str(DEFAULT_WORDS)))
+    size = min(max(others.count() // _KEYS_PER_WORD, _LEAST_WORDS), most)
+    placed = others.select(*_place(others, keys, size)).toDF("page", "slot", "bits")
+    words = [F.expr(f"bit_or(IF(slot = {slot}, bits, 0))") for slot in range(_WORDS_PER_PAGE)]
+    pages = placed.groupBy("page").agg(F.array(*words).alias("words"))
+    page, slot, bits = _place(df, keys, size)
+    has_bits = bits.bitwiseAND(F.bitwise_not(F.get(pages["words"], slot))) == 0
+    return df.join(F.broadcast(pages), (page == pages["page"]) & has_bits, how)
+
+
+def _place(df: DataFrame, keys: Sequence[str], size: int) -> tuple[Column, Column, Column]:
+    """The page and slot of the word that a row's keys fall into, and their three bits in it."""
     hashed = F.xxhash64(*(df[key] for key in keys))
-    first, second = (
+    first, second, third = (
         F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
-        for shift in (0, 6)
+        for shift in (0, 6, 12)
     )
-    return F.shiftrightunsigned(hashed, 12) % size, first.bitwiseOR(second)
+    word = F.shiftrightunsigned(hashed, 18) % size
+    page, slot = F.call_function("div", word, F.lit(_WORDS_PER_PAGE)), (word % _WORDS_PER_PAGE).cast("int")
+    return page, slot, first.bitwiseOR(second).bitwiseOR(third)
