@@ -9,10 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerfold.llm import ragged
-from ledgerfold.llm.tasks import release_memory, ship_package
+from ledgerfold.llm.tasks import ship_package
 from ledgerfold.sources.scratch import materialize
 
 
@@ -30,23 +29,14 @@ def prefix_sums(df: DataFrame, order: Sequence[str], size: str) -> PrefixSums:
 
     The rows are sorted into ranges, and each task sums its own range. Only one total per range is collected; the
     running sums of those totals are then added back. Rows that tie come in any order, and may span several tasks.
-    ``df`` must have no columns called ``offset``, ``row_no`` or ``part``.
+    Only the sizes leave the JVM. ``df`` must have no columns called ``offset``, ``row_no`` or ``part``.
     """
     spark = df.sparkSession
     ship_package(spark)
 
-    def sum_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = count = 0
-        for batch in batches:
-            offsets = total + ragged.offsets_of(batch[size].to_numpy())
-            row_numbers = count + np.arange(len(batch))
-            yield batch.append_column("offset", pa.array(offsets[:-1])).append_column("row_no", pa.array(row_numbers))
-            total, count = offsets[-1], count + len(batch)
-        release_memory()
-
     ranged = df.withColumn("part", F.spark_partition_id()).repartitionByRange(*order, "part").drop("part")
-    schema = StructType([*df.schema, StructField("offset", LongType()), StructField("row_no", LongType())])
-    summed = ranged.sortWithinPartitions(*order).mapInArrow(sum_locally, schema)
+    running = F.arrow_udf(_sum_locally, "offset BIGINT, row_no BIGINT").asNondeterministic()(size)
+    summed = ranged.sortWithinPartitions(*order).withColumn("part", running).select("*", "part.*")
     # Range bounds are sampled anew on every evaluation, so the parts are fixed by writing them down.
     local = materialize(summed.withColumn("part", F.spark_partition_id()))
 
@@ -61,3 +51,12 @@ def prefix_sums(df: DataFrame, order: Sequence[str], size: str) -> PrefixSums:
     bases = spark.createDataFrame(pa.Table.from_pylist(before, fields))
     shifted = [(local[name] + bases[name]).alias(name) for name in ("offset", "row_no")]
     return PrefixSums(local.join(F.broadcast(bases), "part").select(*df.columns, *shifted), total, largest)
+
+
+def _sum_locally(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For each of a task's sizes, the sum and the count of those before it."""
+    total = count = 0
+    for sizes in batches:
+        offsets = total + ragged.offsets_of(sizes.to_numpy())
+        yield pa.StructArray.from_arrays([offsets[:-1], count + np.arange(len(sizes))], ["offset", "row_no"])
+        total, count = offsets[-1], count + len(sizes)
