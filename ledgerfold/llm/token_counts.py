@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import base64
 import heapq
 from collections.abc import Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
@@ -20,16 +23,20 @@ _SPACE_MARK = "▁"
 _PIECES_PROBED = 2000
 
 
-def with_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
-    """Add ``n_tokens``: how many tokens a SentencePiece BPE model with byte fallback makes of each whole ``text``.
+def with_token_counts(docs: DataFrame, model_path: str, split_pattern: str | None = None) -> DataFrame:
+    """Add ``n_tokens``: how many tokens a byte-pair model makes of each whole ``text``.
+
+    The model is a SentencePiece BPE model with byte fallback. With ``split_pattern``, a regular expression without
+    capturing groups that finds the words, it is a byte-level ``.tiktoken`` rank file instead.
 
     No begin or end token is counted, and a string such as ``<s>`` is ordinary text. A null or empty text has 0. Every
     row is counted, whatever its id, and nothing is shuffled. Other kinds of model raise ``ValueError``.
     """
     spark = docs.sparkSession
     model = Path(model_path).read_bytes()
-    _Counter(model).check()
-    counter = once_per_worker(spark, _Counter, model)
+    build_counter = _PieceCounter if split_pattern is None else partial(_ByteCounter, split_pattern=split_pattern)
+    build_counter(model).check()
+    counter = once_per_worker(spark, build_counter, model)
     return docs.withColumn("n_tokens", of_text(spark, lambda texts: counter().count(texts), "bigint", MEMO_PIECE_BYTES))
 
 
@@ -59,8 +66,8 @@ def count_merges(text: str, ranks: Mapping[str, float]) -> int:
     return merges
 
 
-class _Counter:
-    """A model's normaliser and merge ranks.
+class _PieceCounter:
+    """A SentencePiece model's normaliser and merge ranks.
 
     No merge can cross two bytes that are neighbours in no piece of the vocabulary. Texts are cut at all such places,
     which gives stretches of about a word, and each distinct stretch is merged once.
@@ -109,3 +116,31 @@ class _Counter:
             # An unknown character stands for its bytes, which never merge.
             symbols = sum(1 if character in self._alphabet else len(character.encode()) for character in stretch)
         return symbols - count_merges(stretch, self._ranks)
+
+
+class _ByteCounter:
+    """A rank file's merges. Each byte is held as the Latin-1 character of its value, so symbols start as bytes."""
+
+    def __init__(self, rank_file: bytes, split_pattern: str) -> None:
+        lines = map(bytes.split, rank_file.splitlines())
+        self._ranks = {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in lines}
+        self._pattern = regex.compile(split_pattern)
+        self._count_words = Memo(lambda new: pa.array(map(self._count_word, new.to_pylist()), pa.int32()))
+
+    def check(self) -> None:
+        """Refuse a pattern whose matches aren't plain words, and ranks that can't spell every text."""
+        if self._pattern.groups:
+            raise ValueError("split_pattern must have no capturing groups")
+        if not all(chr(byte) in self._ranks for byte in range(256)):
+            raise ValueError("a rank file must have a token for every byte")
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each text."""
+        words = [pa.array(self._pattern.findall(text), pa.string()) for text in texts.to_pylist()]
+        counts = self._count_words(pa.concat_arrays(words)).to_numpy()
+        return ragged.sums(counts.astype(np.int64), ragged.offsets_of(np.array([len(some) for some in words])))
+
+    def _count_word(self, word: str) -> int:
+        symbols = word.encode().decode("latin-1")
+        # A word of the vocabulary is one token, even if no order of merges leads to it.
+        return 1 if symbols in self._ranks else len(symbols) - count_merges(symbols, self._ranks)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -25,6 +28,8 @@ from tests.llm.support import (
 from tests.support import given_ledger, plan_of
 
 PIECES, WORDS, BYTES = map(tokenizer_file, ("piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"))
+# How the byte-level vocabularies split a text into words.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def jumbled_texts(count: int) -> list[str]:
@@ -51,6 +56,25 @@ def test_counts_are_the_librarys(spark):
     assert kept_clashing_columns(rows) and "Exchange" not in plan_of(counted)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_byte_level_counts_are_the_librarys(spark, name):
+    lines = map(bytes.split, Path(tokenizer_file(name)).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    encoding = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for texts in ([*ODD_TEXTS, prose(40_000, 0), *jumbled_texts(400), "twice", "twice"], [None, ""], []):
+        counted = with_token_counts(documents(spark, enumerate(texts)), tokenizer_file(name), SPLIT_PATTERN)
+        expected = [len(encoding.encode_ordinary(text or "")) for text in texts]
+        assert [row.n_tokens for row in counted.collect()] == expected
+
+
+def test_unusable_byte_level_models_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="capturing groups"):
+        with_token_counts(documents(spark, []), tokenizer_file("byte_bpe_50k.tiktoken"), r"(\w)+")
+    (tmp_path / "one_letter.tiktoken").write_bytes(base64.b64encode(b"a") + b" 0\n")
+    with pytest.raises(ValueError, match="every byte"):
+        with_token_counts(documents(spark, []), str(tmp_path / "one_letter.tiktoken"), SPLIT_PATTERN)
+
+
 def test_counts_of_given_and_of_no_documents(spark):
     model = SentencePieceProcessor(model_file=PIECES)
     assert sorted(map(tuple, token_counts(spark, given_ledger("sf0.01")).collect())) == sorted(
