@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.prefix_sums import prefix_sums
+from ledgerfold.sources.files import Folder
 
 # What a record takes beside its text.
 RECORD_OVERHEAD = 16
@@ -57,6 +59,23 @@ def assign_shards(
     return placed.join(F.broadcast(first_rows), "shard").select(*kept, "size", "shard", slot)
 
 
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write the result of ``assign_shards`` into the new folder ``path``, as one Parquet folder ``shard=<n>`` each.
+
+    A large shard is written by many tasks. Its files, in the order of their numbers, hold its rows by ascending
+    ``slot``. An empty shard has no folder. ``path`` appears whole or not at all; if it exists, ``FileExistsError`` is
+    raised.
+    """
+    parent, name = posixpath.split(str(path).rstrip("/"))
+    folder = Folder(placed.sparkSession, parent or ".")
+    if name in folder.names():
+        raise FileExistsError(f"{path} already exists")
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    with folder.staging() as staging:
+        ordered.write.partitionBy("shard").parquet(f"{staging.path}/shards")
+        folder.move_in(f"{staging.path}/shards", name)
+
+
 def _reunite_groups(placed: DataFrame, shard_of_middle: Column, max_size: int) -> DataFrame:
     """Move each small group that a cut runs through into one shard. There is at most one per cut."""
     extents = placed.groupBy("group").agg(

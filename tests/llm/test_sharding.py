@@ -5,11 +5,12 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.queries import balanced_shards
-from ledgerfold.llm.sharding import assign_shards
+from ledgerfold.llm.sharding import assign_shards, write_shards
 from tests.llm.support import ODD_TEXTS, documents, given_rows, kept_clashing_columns, prose, with_clashing_columns
 from tests.support import given_ledger, plan_of
 
@@ -66,3 +67,20 @@ def test_given_documents(spark):
     expected = [(doc_id, len(text) + 16, zlib.crc32(text), "bytes") for doc_id, text in encoded.items()]
     assert sorted(row[:4] for row in rows) == sorted(expected)
     assert_balanced_and_gapless(rows, 40)
+
+
+def test_written_shards_hold_their_rows_in_order_over_several_files(spark, as_if_huge, tmp_path):
+    rows = list(enumerate([*ODD_TEXTS, *(prose(n % 70, n) for n in range(400))]))
+    placed, folder = assign_shards(with_clashing_columns(documents(spark, rows[::-1])), 2), tmp_path / "out[1]"
+    write_shards(placed, str(folder))
+    files = sorted(folder.glob("shard=*/*.parquet"))
+    written = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    assert [(row["doc_id"], row["text"]) for row in written] == rows and len(files) > 2
+    with pytest.raises(FileExistsError):
+        write_shards(placed, str(folder))
+    assert list(tmp_path.iterdir()) == [folder]
+
+
+def test_an_empty_table_writes_no_shard(spark, tmp_path):
+    write_shards(assign_shards(documents(spark, []), 3), str(tmp_path / "shards"))
+    assert (tmp_path / "shards").is_dir() and not list(tmp_path.glob("shards/shard=*"))
