@@ -9,6 +9,8 @@ them.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +21,12 @@ from ledgerfold.llm.decontamination import drop_contaminated
 from ledgerfold.llm.mixing import mix_sources
 from ledgerfold.llm.near_duplicates import drop_near_duplicates
 from ledgerfold.llm.queries import MIXTURE, SEVERITY_LIMIT, SHARDS
-from ledgerfold.llm.sharding import assign_shards
+from ledgerfold.llm.sharding import assign_shards, write_shards
+from ledgerfold.llm.stage_results import StageResults
 from ledgerfold.llm.toxicity import drop_toxic, fit_severity
-from ledgerfold.sources.scratch import materialize_alone
+from ledgerfold.session import build_session
+from ledgerfold.sources.files import Folder
+from ledgerfold.sources.scratch import scratch_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +63,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage.
+
+    With an ``output_dir`` the results stay there, and a rerun on the same files skips the stages that have finished.
+    """
+    docs, *others = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark"))
+    results = StageResults(spark, output_dir or scratch_path(spark), [docs, *others])
+    for name, stage in STAGES:
+        docs = results.get(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a corpus into training shards. After a stop, the same command goes on where it was."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the corpus folder")
+    parser.add_argument("--output", required=True, help="the folder for each stage's result and for the shards")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    placed = run(spark, args.data, f"{args.output}/stages")
+    if not Folder(spark, f"{args.output}/shards").exists():
+        write_shards(placed, f"{args.output}/shards")
+
+
+if __name__ == "__main__":
+    main()
