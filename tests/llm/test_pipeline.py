@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 
 import corpus_pipeline
@@ -52,3 +54,17 @@ def test_every_stage_takes_effect(spark, corpus):
 def test_an_empty_corpus_gives_no_shards(spark, corpus):
     documents(spark, [], DOCUMENT).write.parquet(f"{corpus}/documents.parquet")
     assert corpus_pipeline.run(spark, corpus).collect() == []
+
+
+def test_the_command_writes_shards_and_a_rerun_repeats_no_stage(spark, corpus):
+    rows = [(n, text, "en", "src0") for n, text in TEXTS.items() if n != 85]
+    documents(spark, rows, DOCUMENT).write.parquet(f"{corpus}/documents.parquet")
+    command = ["--data", corpus, "--output", f"{corpus}/out"]
+    corpus_pipeline.main(command)
+    unneeded = mock.Mock()
+    with mock.patch.object(corpus_pipeline, "STAGES", [(name, unneeded) for name, _ in corpus_pipeline.STAGES]):
+        corpus_pipeline.main(command)
+
+    written = spark.read.parquet(f"{corpus}/out/shards").collect()
+    assert len(written) == 48 and all(row.doc_id < 60 and row.text == TEXTS[row.doc_id] for row in written)
+    assert not unneeded.called
