@@ -40,7 +40,9 @@ def scan_lines(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
 
     ``path`` is a file or a folder if there is one of that name, and otherwise a glob pattern.
     """
-    return _lines(spark, spark.read, path, dialect)
+    lines = _lines(spark, _with_fixed_splits(spark).read, path, dialect)
+    # A union belongs to the session of its first table, while a scan is split by the session that opened it.
+    return spark.createDataFrame([], lines.schema).limit(0).union(lines)
 
 
 def stream_lines(spark: SparkSession, folder: str, dialect: Dialect) -> DataFrame:
@@ -70,7 +72,6 @@ def cut_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
 
     Positions are consecutive within a split. Only the files in which a line leaves a cell open are shuffled.
     """
-    _pin_splits(lines.sparkSession)
     records = lines.withColumn("position", F.monotonically_increasing_id())
     text = F.col("text")
     if dialect.multiline and _line_end(dialect) == "\n":
@@ -119,13 +120,15 @@ def _pattern(spark: SparkSession, path: str) -> str:
     return literal(path) if Folder(spark, path).exists() else str(path)
 
 
-def _pin_splits(spark: SparkSession) -> None:
-    """Make every scan of the same files split them alike, so that it gives each line the same position.
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session that always splits the same files alike, so that each line keeps its position.
 
     Left alone, Spark sizes splits by the cores that it has at the moment, which changes as executors come and go.
     """
-    if spark.conf.get(MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    if copy.conf.get(MIN_SPLITS_SETTING, None) is None:
+        copy.conf.set(MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    return copy
 
 
 def _edge(text: Column, dialect: Dialect) -> Column:

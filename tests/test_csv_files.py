@@ -66,13 +66,21 @@ def test_one_record_may_span_many_splits(spark, tmp_path):
         assert rows_of(read_csv(spark, str(tmp_path))) == [(1, note), (2, "x")]
 
 
-def test_records_are_never_numbered_by_outdated_splits(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("x\n" * 20)
+def test_reading_leaves_the_session_alone_and_keeps_its_splits_when_settings_change(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("".join(f"{number}\n" for number in range(1, 21)))
+    before = spark.conf.getAll
     records = read_records(spark, str(tmp_path))
-    assert spark.conf.get(MIN_SPLITS_SETTING, None) is not None
+    assert spark.conf.getAll == before and MIN_SPLITS_SETTING not in before and records.sparkSession is spark
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "9"}):
-        with pytest.raises(SparkRuntimeException, match="changed while it was being read"):
-            records.collect()
+        assert sorted((row.line_no, row.raw_line) for row in records.collect()) == [(n, str(n)) for n in range(2, 21)]
+
+
+def test_records_are_never_numbered_by_outdated_splits(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("xxx\n" * 10)
+    records = read_records(spark, str(tmp_path))
+    (tmp_path / "a.csv").write_text("x\n" * 20)
+    with pytest.raises(SparkRuntimeException, match="changed while it was being read"):
+        records.collect()
 
 
 def test_columns_are_bound_by_each_files_own_header(spark, tmp_path):
