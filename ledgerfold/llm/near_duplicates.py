@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerfold.llm import ragged
 from ledgerfold.llm.clustering import SHINGLE_SET, similar_components
 from ledgerfold.llm.corpus import ids_and_texts, one_row_per_id
-from ledgerfold.llm.key_filter import possibly_in, without_documents
+from ledgerfold.llm.key_filter import mostly_in, without_documents
 from ledgerfold.llm.minhash import SIGNATURE, Banding, one_permutation_signatures
 from ledgerfold.llm.tasks import Columns, map_texts
 from ledgerfold.llm.words import Words
@@ -73,7 +73,7 @@ def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def load_sets(nodes: DataFrame) -> DataFrame:
         # Sets outweigh their texts, so they are made again for the few documents that collide instead of being kept.
-        return map_texts(possibly_in(texts, nodes.selectExpr("node AS doc_id"), ["doc_id"]), list_sets, SHINGLE_SET)
+        return map_texts(mostly_in(texts, nodes.selectExpr("node AS doc_id"), ["doc_id"]), list_sets, SHINGLE_SET)
 
     signatures = materialize(map_texts(texts, sign, f"node BIGINT, {SIGNATURE}"))
     labels = similar_components(signatures, load_sets, similarity.percent)

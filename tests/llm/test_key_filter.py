@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerfold.llm.key_filter import WORDS_SETTING, possibly_in, surely_not_in
-from tests.support import rows_of, settings
+from ledgerfold.llm.key_filter import WORDS_SETTING, mostly_in, possibly_in, surely_not_in
+from tests.support import plan_of, rows_of, settings
 
 
 def test_the_filter_grows_with_its_keys(spark):
@@ -21,3 +21,17 @@ def test_a_filter_of_any_size_splits_the_rows_and_loses_no_partner(spark, words)
         passed, rejected = possibly_in(rows, keys, ["id"]), surely_not_in(rows, keys, ["id"])
     assert {row.id for row in passed.collect()} >= set(range(-300, 300, 3))
     assert rows_of(passed.union(rejected)) == rows_of(rows)
+
+
+def test_a_filter_that_would_be_full_is_not_built(spark):
+    with settings(spark, {WORDS_SETTING: "2"}):
+        passed = possibly_in(spark.range(600), spark.range(0, 600, 3), ["id"])
+    assert "Exchange" not in plan_of(passed) and passed.count() == 600
+
+
+@pytest.mark.parametrize("words", [1, 8])
+def test_an_exact_join_follows_a_crowded_filter(spark, as_if_huge, words):
+    rows = spark.range(600).selectExpr("nullif(id, 1) AS id", "'own' AS words")
+    with settings(spark, {WORDS_SETTING: str(words)}):
+        passed = mostly_in(rows, spark.range(0, 600, 3), ["id"])
+    assert sorted(map(tuple, passed.collect())) == [(key, "own") for key in range(0, 600, 3)]

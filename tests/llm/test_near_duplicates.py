@@ -7,7 +7,8 @@ from unittest import mock
 
 from pyspark.sql import functions as F
 
-from ledgerfold.llm import clustering
+from ledgerfold.llm import clustering, near_duplicates
+from ledgerfold.llm.key_filter import WORDS_SETTING
 from ledgerfold.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from ledgerfold.llm.queries import near_duplicate_groups
 from ledgerfold.sources.scratch import materialize
@@ -21,7 +22,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words,
 )
-from tests.support import assert_matches_sql, frame, given_ledger
+from tests.support import assert_matches_sql, frame, given_ledger, settings
 
 
 def edited(original: list[str], edits: int, seed: int) -> str:
@@ -82,6 +83,16 @@ def test_dropping_keeps_rows_unchanged(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [3, 4, 6, 7]
 
 
+def test_only_colliding_documents_get_sets_when_the_key_filter_is_full(spark):
+    texts = [*(prose(60, n) for n in range(200)), *(f"{prose(60, n)} more" for n in range(40))]
+    with settings(spark, {WORDS_SETTING: "1"}):
+        with mock.patch.object(clustering, "_confirmed", wraps=clustering._confirmed) as confirmed:
+            with mock.patch.object(near_duplicates, "materialize_alone", lambda _, compute: compute()):
+                found = find_near_duplicates(documents(spark, enumerate(texts)))
+    assert sorted((row.doc_id, row.component_id) for row in found.collect()) == [(n, n % 200) for n in range(240)]
+    assert confirmed.call_args.args[1].count() == 80
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
