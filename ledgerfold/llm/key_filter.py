@@ -74,8 +74,10 @@ def _probe(df: DataFrame, others: DataFrame, n_keys: int, keys: Sequence[str], h
 def _pages(others: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """The filter, as each ``page`` that holds a key and its ``words``."""
     placed = others.select(*_place(others, keys, size)).toDF("page", "slot", "bits")
+    filled = placed.groupBy("page", "slot").agg(F.bit_or("bits").alias("bits"))
     words = [F.expr(f"bit_or(IF(slot = {slot}, bits, 0))") for slot in range(_WORDS_PER_PAGE)]
-    return placed.groupBy("page").agg(F.array(*words).alias("words"))
+    # Packed before the shuffle, every task would send a nearly empty copy of every page.
+    return filled.repartition("page").groupBy("page").agg(F.array(*words).alias("words"))
 
 
 def _place(df: DataFrame, keys: Sequence[str], size: int) -> tuple[Column, Column, Column]:
