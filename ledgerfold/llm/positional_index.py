@@ -85,8 +85,8 @@ class PositionalIndex:
                 return rows.join(F.broadcast(phrase_side), key, how)
             return join_lookup(rows, phrase_side, [key], how)
 
-        def lists_of(wanted: DataFrame) -> DataFrame:
-            return attach(self.postings, wanted.select("term_key").distinct(), "term_key", "semi")
+        def lists_of(wanted: DataFrame, postings: DataFrame = self.postings) -> DataFrame:
+            return attach(postings, wanted.select("term_key").distinct(), "term_key", "semi")
 
         def probes(places: DataFrame, wanted: DataFrame) -> DataFrame:
             shifted = attach(places, wanted, "phrase_id").selectExpr("*", f"explode(sequence({-slop}, {slop})) shift")
@@ -98,9 +98,12 @@ class PositionalIndex:
         place, spot = ["phrase_id", "doc_id", "origin"], ["doc_id", "position"]
         anchored = attach(self.postings, rarest, "term_key").withColumn("origin", F.expr("position - offset"))
         seconded = probes(anchored.select(*place), second).join(lists_of(second), [*spot, "term_key"], "semi")
-        remaining = probes(materialize(seconded.select(*place).distinct()), ranked)
+        candidates = materialize(seconded.select(*place).distinct())
+        remaining = probes(candidates, ranked)
 
-        confirmed = remaining.join(possibly_in(lists_of(ranked), remaining, spot), [*spot, "term"], "semi")
+        # Documents are far fewer than spots, so their filter is quicker to probe and fills up much later.
+        nearby = possibly_in(self.postings, candidates.select("doc_id").distinct(), ["doc_id"])
+        confirmed = remaining.join(possibly_in(lists_of(ranked, nearby), remaining, spot), [*spot, "term"], "semi")
         found = confirmed.repartition(*place).groupBy(*place, "n_terms", "offset")
         nearest = found.agg(F.expr("min_by(shift, 2 * abs(shift) + IF(shift > 0, 1, 0)) AS shift"))
         occurrences = nearest.groupBy(*place, "n_terms").agg(

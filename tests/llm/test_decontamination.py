@@ -8,10 +8,11 @@ import re
 import pytest
 
 from ledgerfold.llm.decontamination import drop_contaminated, measure_contamination
+from ledgerfold.llm.key_filter import WORDS_SETTING
 from ledgerfold.llm.positional_index import BROADCAST_BYTES, PositionalIndex
 from ledgerfold.llm.queries import benchmark_overlap
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, kept_clashing_columns, prose, with_clashing_columns
-from tests.support import assert_matches_sql, frame, given_ledger, rows_of
+from tests.support import assert_matches_sql, frame, given_ledger, rows_of, settings, work_done
 
 ITEM = "item_id BIGINT, text STRING"
 
@@ -62,6 +63,16 @@ def test_a_stored_index_finds_proximity_matches(spark, as_if_huge, tmp_path, bro
     assert rows_of(found) == [(7, 0, 1, 4, 0), (7, 1, 0, 5, 2), (7, 2, 0, 4, 4)]
 
 
+def test_clean_documents_stay_out_of_the_shuffle_when_spots_overflow_their_filter(spark, tmp_path):
+    phrase = ["rare", "scarce", *["common"] * 8]
+    texts = [" ".join(phrase * 60), *["common " * 500] * 200]
+    index = PositionalIndex.build(documents(spark, enumerate(texts)), str(tmp_path))
+    with settings(spark, {WORDS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}), work_done(spark) as work:
+        found = index.find(frame(spark, [(0, phrase)], "phrase_id BIGINT, terms ARRAY<STRING>")).collect()
+    assert sorted((row.doc_id, row.first_word) for row in found) == [(0, at) for at in range(0, 600, 10)]
+    assert work.shuffled < 10_000
+
+
 def test_dropping_keeps_clean_rows_unchanged(spark):
     item = prose(14, 0).split()
     rows = [(1, " ".join(item[2:12])), (2, " ".join(item[:9])), (3, None), (4, "twice"), (4, "twice"), (None, "no id")]
