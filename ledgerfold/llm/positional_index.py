@@ -98,7 +98,8 @@ class PositionalIndex:
         place, spot = ["phrase_id", "doc_id", "origin"], ["doc_id", "position"]
         anchored = attach(self.postings, rarest, "term_key").withColumn("origin", F.expr("position - offset"))
         seconded = probes(anchored.select(*place), second).join(lists_of(second), [*spot, "term_key"], "semi")
-        candidates = materialize(seconded.select(*place).distinct())
+        # Overlapping phrases probe the same spots, which are merged before a shuffle if they lie in one task.
+        candidates = materialize(seconded.select(*place).repartition("doc_id").distinct())
         remaining = probes(candidates, ranked)
 
         # Documents are far fewer than spots, so their filter is quicker to probe and fills up much later.
