@@ -73,7 +73,8 @@ def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def load_sets(nodes: DataFrame) -> DataFrame:
         # Sets outweigh their texts, so they are made again for the few documents that collide instead of being kept.
-        return map_texts(mostly_in(texts, nodes.selectExpr("node AS doc_id"), ["doc_id"]), list_sets, SHINGLE_SET)
+        colliding = materialize(nodes.selectExpr("node AS doc_id"))
+        return map_texts(mostly_in(texts, colliding, ["doc_id"]), list_sets, SHINGLE_SET)
 
     signatures = materialize(map_texts(texts, sign, f"node BIGINT, {SIGNATURE}"))
     labels = similar_components(signatures, load_sets, similarity.percent)
