@@ -10,12 +10,13 @@ weight, so harmless text doesn't add up either.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.llm import ragged
@@ -23,7 +24,7 @@ from ledgerfold.llm.corpus import SampleBound, training_sample
 from ledgerfold.llm.descent import Adam, sigmoid
 from ledgerfold.llm.tasks import Columns, map_texts, of_text
 from ledgerfold.llm.words import ALPHANUMERIC, Words
-from ledgerfold.sources.scratch import scratch_scope
+from ledgerfold.sources.scratch import materialize, scratch_scope
 
 DEFAULT_SAMPLE = SampleBound(rows=100_000, text_bytes=256 * 2**20)
 _STEM_BYTES = (4, 6, 8)
@@ -32,6 +33,8 @@ _LEAST_PENALTY = 0.02
 _STEPS = 400
 # Large pieces add up more of the counts before they are shuffled.
 _COUNTING_PIECE_BYTES = 2**22
+# The fit goes through its matrix in blocks of about this many ones, so its temporary arrays stay small.
+_BLOCK_ENTRIES = 2**20
 
 
 @dataclass(frozen=True)
@@ -73,15 +76,15 @@ def fit_severity(
     grade: str,
     sample: SampleBound = DEFAULT_SAMPLE,
     max_features: int = 20_000,
-    max_entries: int = 1_000_000,
     scepticism: float = 8.0,
 ) -> SeverityModel:
     """Fit to the column ``grade`` of ``labels``, which holds up to 100 different whole numbers.
 
-    Spark counts all features of at most ``sample`` labelled documents and keeps the ``max_features`` that go most
-    clearly with high grades. Only which of those each document has is collected, ``max_entries`` facts at most; the
-    features that say least per document give way. A feature's penalty rises steeply where its evidence, a
-    log-likelihood ratio, falls below ``scepticism``, since among so many words some go with high grades by chance.
+    Of at most ``sample`` labelled documents, those of equal text and grade become one row, weighted by their number.
+    Spark counts all their features and keeps the ``max_features`` that go most clearly with high grades. Only which
+    of those each row has is collected, in two bytes each by default, which is at most about the size of the sample's
+    text. A feature's penalty rises steeply where its evidence, a log-likelihood ratio, falls below ``scepticism``,
+    since among so many words some go with high grades by chance.
     With one grade the model always gives it, and with no labels it gives 0.
     """
     with scratch_scope(docs.sparkSession):
@@ -91,17 +94,22 @@ def fit_severity(
             raise ValueError(f"{grade} has more than {_MAX_GRADES} grades")
         if len(per_grade) < 2:
             return SeverityModel(np.array([*per_grade] or [0.0]), np.empty(0), np.empty(0, np.int64), np.empty(0))
-        features, evidence = _screen_features(labelled, per_grade, max_features, max_entries)
-        rows = map_texts(
-            labelled,
-            lambda piece: [piece["doc_id"], piece["label"], ragged.as_lists(*_present(piece["text"], features))],
-            "doc_id BIGINT, label DOUBLE, present ARRAY<INT>",
-        )
-        table = rows.toArrow().sort_by("doc_id")
+        distinct = _collapse_copies(labelled)
+        texts = labelled.join(F.broadcast(distinct.drop("label")), "doc_id")
+        texts_per_grade = dict(distinct.groupBy("label").count().collect())
+        features, evidence = _screen_features(texts, per_grade, texts_per_grade, max_features)
+        number_type = np.min_scalar_type(len(features))
+
+        def list_present(piece: pa.RecordBatch) -> Columns:
+            numbers, offsets = _present(piece["text"], features)
+            return [piece["doc_id"], ragged.as_blobs(numbers.astype(number_type), offsets)]
+
+        rows = materialize(map_texts(texts, list_present, "doc_id BIGINT, present BINARY"))
+        matrix = _Matrix(rows.orderBy("doc_id").toLocalIterator(), len(features), number_type)
+        table = distinct.toArrow().sort_by("doc_id")
     grades, levels = np.unique(table["label"].to_numpy(), return_inverse=True)
-    present = table["present"].combine_chunks()
-    entries = pc.list_parent_indices(present).to_numpy(), present.flatten().to_numpy().astype(np.int64)
-    weights, thresholds = _fit_cumulative_link(*entries, levels, _LEAST_PENALTY + (scepticism / evidence) ** 2)
+    penalties = _LEAST_PENALTY + (scepticism / evidence) ** 2
+    weights, thresholds = _fit_cumulative_link(matrix, levels, table["copies"].to_numpy(), penalties)
     return SeverityModel(grades, thresholds, features[weights > 0], weights[weights > 0])
 
 
@@ -142,50 +150,107 @@ def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndar
     return numbers[found], np.searchsorted(found, offsets)
 
 
+def _collapse_copies(labelled: DataFrame) -> DataFrame:
+    """The first ``doc_id`` of each distinct text and ``label``, and its number of ``copies``. No text is shuffled."""
+    groups = labelled.groupBy(F.sha2("text", 256).alias("digest"), "label")
+    return materialize(groups.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).drop("digest"))
+
+
 def _screen_features(
-    labelled: DataFrame, per_grade: dict[float, int], max_features: int, max_entries: int
+    texts: DataFrame, docs_per_grade: dict[float, int], texts_per_grade: dict[float, int], max_features: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features with the most evidence of lifting a text over some threshold, and that log-likelihood ratio."""
+    """The features with the most evidence of lifting a text over some threshold, and that log-likelihood ratio.
+
+    For the ranking a text counts once, so that the words of a long, much copied one can't take all the places.
+    """
 
     def count(piece: pa.RecordBatch) -> Columns:
         hashes, offsets = _features(piece["text"])
-        pairs = pa.table({"feature": hashes, "label": piece["label"].to_numpy()[ragged.owners(offsets)]})
-        totals = pairs.group_by(["feature", "label"], use_threads=False).aggregate([([], "count_all")])
-        return [totals[name].combine_chunks() for name in ("feature", "label", "count_all")]
+        owners = ragged.owners(offsets)
+        pairs = pa.table({"feature": hashes, **{name: piece[name].take(owners) for name in ("label", "copies")}})
+        totals = pairs.group_by(["feature", "label"], use_threads=False).aggregate(
+            [("copies", "sum"), ([], "count_all")]
+        )
+        return [totals[name].combine_chunks() for name in ("feature", "label", "copies_sum", "count_all")]
 
-    def evidence_above(grade: float) -> Column:
-        usual = sum(docs for other, docs in per_grade.items() if other > grade) / sum(per_grade.values())
-        share = F.sum(F.when(F.col("label") > grade, F.col("docs"))) / F.sum("docs")
+    def evidence_above(grade: float, unit: str, per_grade: dict[float, int]) -> Column:
+        usual = sum(number for other, number in per_grade.items() if other > grade) / sum(per_grade.values())
+        share = F.sum(F.when(F.col("label") > grade, F.col(unit))) / F.sum(unit)
         below = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0)
-        return F.when(share > usual, F.sum("docs") * (share * F.log(share / usual) + below))
-
-    counts = map_texts(labelled, count, "feature BIGINT, label DOUBLE, docs BIGINT", _COUNTING_PIECE_BYTES)
-    evidence = F.greatest(F.lit(0.0), *map(evidence_above, sorted(per_grade)[:-1]))
-    ranked = counts.groupBy("feature").agg(evidence.alias("evidence"), F.sum("docs").alias("docs"))
-    clearest = ranked.where("docs > 1 AND evidence > 1").orderBy(F.desc("evidence"), "feature").take(max_features)
-    clearest.sort(key=lambda row: row.docs / row.evidence)
-    best = clearest[: np.searchsorted(np.cumsum([row.docs for row in clearest]), max_entries, side="right")]
+        return F.when(share > usual, F.sum(unit) * (share * F.log(share / usual) + below))
+
+    def evidence(unit: str, per_grade: dict[float, int]) -> Column:
+        return F.greatest(F.lit(0.0), *(evidence_above(grade, unit, per_grade) for grade in sorted(per_grade)[:-1]))
+
+    counts = map_texts(texts, count, "feature BIGINT, label DOUBLE, docs BIGINT, texts BIGINT", _COUNTING_PIECE_BYTES)
+    ranked = counts.groupBy("feature").agg(
+        evidence("docs", docs_per_grade).alias("evidence"),
+        evidence("texts", texts_per_grade).alias("clarity"),
+        F.sum("docs").alias("docs"),
+    )
+    best = ranked.where("docs > 1 AND evidence > 1").orderBy(F.desc("clarity"), "feature").take(max_features)
     return np.array([row.feature for row in best], np.int64), np.array([row.evidence for row in best])
 
 
+class _Matrix:
+    """A 0/1 matrix, held as blocks of rows in which each column lists its ones by their place in the block."""
+
+    def __init__(self, rows: Iterable[Row], width: int, number_type: np.dtype) -> None:
+        """Each row's ``present`` holds the columns of its ones, as the bytes of an array of ``number_type``."""
+        self._height, self._width = 0, width
+        self._blocks: list[tuple[slice, np.ndarray, np.ndarray]] = []
+        pending, entries = [], 0
+        for row in rows:
+            pending.append(np.frombuffer(row.present, number_type))
+            entries += len(pending[-1])
+            if entries >= _BLOCK_ENTRIES or len(pending) == np.iinfo(np.uint16).max:
+                self._append(pending)
+                pending, entries = [], 0
+        if pending:
+            self._append(pending)
+
+    def row_sums(self, weights: np.ndarray) -> np.ndarray:
+        """For each row, the sum of the ``weights`` of its columns. Columns without a weight cost nothing."""
+        used, totals = np.flatnonzero(weights), np.zeros(self._height)
+        for rows, places, offsets in self._blocks:
+            lengths = offsets[used + 1] - offsets[used]
+            ones = places[ragged.ranges(offsets[used], lengths)]
+            totals[rows] = np.bincount(ones, np.repeat(weights[used], lengths), rows.stop - rows.start)
+        return totals
+
+    def column_sums(self, values: np.ndarray) -> np.ndarray:
+        """For each column, the sum of the ``values`` of its rows."""
+        totals = np.zeros(self._width)
+        for rows, places, offsets in self._blocks:
+            totals += ragged.sums(values[rows].take(places), offsets)
+        return totals
+
+    def _append(self, rows: list[np.ndarray]) -> None:
+        columns = np.concatenate(rows)
+        places = np.repeat(np.arange(len(rows), dtype=np.uint16), [len(row) for row in rows])
+        offsets = ragged.offsets_of(np.bincount(columns, minlength=self._width))
+        first, self._height = self._height, self._height + len(rows)
+        self._blocks.append((slice(first, self._height), places[np.argsort(columns, kind="stable")], offsets))
+
+
 def _fit_cumulative_link(
-    rows: np.ndarray, columns: np.ndarray, levels: np.ndarray, penalties: np.ndarray
+    matrix: _Matrix, levels: np.ndarray, copies: np.ndarray, penalties: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds for a 0/1 matrix with ones at ``rows`` and ``columns``, and a level from 0 per row."""
-    at_most = np.cumsum(np.bincount(levels))[:-1] / len(levels)
+    """Weights and thresholds for a ``matrix`` whose rows each have a level from 0 and count ``copies`` times."""
+    at_most = np.cumsum(np.bincount(levels, copies))[:-1] / copies.sum()
     thresholds, weights = np.log(at_most / (1 - at_most)), np.zeros(len(penalties))
     least_gaps = 1e-3 * np.arange(len(thresholds))
     optimiser = Adam({"weights": weights, "thresholds": thresholds}, rate=0.3, steps=_STEPS)
     for _ in range(_STEPS):
-        scores = np.bincount(rows, weights[columns], len(levels))
+        scores = matrix.row_sums(weights)
         cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
         # A row's likelihood is sigmoid(upper - score) * sigmoid(score - lower) * (1 - exp(lower - upper)).
         too_high, too_low = sigmoid(scores - cuts[levels + 1]), sigmoid(cuts[levels] - scores)
         narrowness = 1 / np.expm1(np.diff(cuts))[levels]
-        by_upper, by_lower = np.bincount(levels, too_high + narrowness), np.bincount(levels, too_low + narrowness)
+        by_upper, by_lower = (np.bincount(levels, copies * (miss + narrowness)) for miss in (too_high, too_low))
         optimiser.step(
             {
-                "weights": np.bincount(columns, (too_high - too_low)[rows], len(weights)) + penalties,
+                "weights": matrix.column_sums(copies * (too_high - too_low)) + penalties,
                 "thresholds": by_lower[1:] - by_upper[:-1],
             }
         )

@@ -90,6 +90,26 @@ def test_toxicity_of_given_documents_on_held_out_labels(spark):
     assert toxicity_severity(spark, given_ledger("sf0.001")).count() == len(given_rows("sf0.001", "documents"))
 
 
+def test_copies_of_one_toxic_text_do_not_hide_other_abuse(spark):
+    docs, labels = (read_corpus_table(spark, given_ledger("sf0.1"), name) for name in ("documents", "labels"))
+    labelled = docs.join(labels, "doc_id").select("doc_id", "text", "toxic")
+    seen, held_out = labelled.where("doc_id % 4 != 0"), labelled.where("doc_id % 4 = 0")
+    # A toxic text, lengthened with words made up for the test, becomes a third of the labelled rows.
+    copied = f"{seen.where('toxic = 1').orderBy('doc_id').first().text} {prose(600, 0)}"
+    seen = seen.union(spark.range(-(seen.count() // 2), 0).select("id", F.lit(copied), F.lit(1)))
+    scored = with_severity(held_out, fit_severity(seen, seen, "toxic"))
+    rejected = dict(scored.groupBy("toxic").agg(F.avg((F.col("severity") >= 0.5).cast("int"))).collect())
+    assert rejected[1] > 0.85 and rejected[0] < 0.01
+
+
+def test_every_label_of_a_copied_text_counts(spark, monkeypatch):
+    monkeypatch.setattr("ledgerfold.llm.toxicity._BLOCK_ENTRIES", 1)
+    marked = [("krazzit", 1)] * 300 + [("krazzit", 0)] * 100 + [("friend", 1)] * 40 + [("friend", 0)] * 360
+    docs = documents(spark, [(n, *row) for n, row in enumerate(marked)], "doc_id BIGINT, text STRING, mark INT")
+    severities = with_severity(docs, fit_severity(docs, docs, "mark")).select("text", "severity").collect()
+    assert dict(severities) == pytest.approx({"krazzit": 0.75, "friend": 0.1}, abs=0.01)
+
+
 def test_attention_finds_the_passage_that_spoils_a_document(spark, quality_model):
     unseen = documents(spark, [(n, spoilt_text(n)) for n in range(1000, 1060)])
     assert all((row.score < 0.5) == row.doc_id % 2 for row in with_quality(unseen, quality_model).collect())
