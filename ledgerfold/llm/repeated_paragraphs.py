@@ -13,17 +13,19 @@ from ledgerfold.llm.clustering import SHINGLE_SET, similar_components
 from ledgerfold.llm.key_filter import with_texts
 from ledgerfold.llm.minhash import SIGNATURE, Banding, permutation_signatures
 from ledgerfold.llm.near_duplicates import Similarity
+from ledgerfold.llm.spans import merge_spans
 from ledgerfold.llm.tasks import Columns, map_texts
 from ledgerfold.llm.words import Words
 from ledgerfold.sources.scratch import materialize
 
 
 def repeated_paragraphs(texts: DataFrame, min_words: int, similarity: Similarity) -> DataFrame:
-    """``doc_id``, ``first_word``, ``n_words`` and ``kept_in`` for each paragraph that should go.
+    """``doc_id``, ``first_word`` and ``n_words`` of the spans of adjacent paragraphs that should go.
 
-    A paragraph is a line of at least ``min_words`` words. Paragraphs that collide in a band and whose full shingle
-    sets are similar enough are linked. Each connected cluster stays in the document with the smallest id,
-    ``kept_in``, and goes from all others. ``texts`` has a unique ``doc_id`` and a ``text``.
+    A paragraph is a line with a word in it. Paragraphs that collide in a band and whose full shingle sets are similar
+    enough are linked. Each connected cluster stays in the document with the smallest id, and is a repeat in all
+    others. Adjacent repeats go if together they have at least ``min_words`` words. ``texts`` has a unique ``doc_id``
+    and a ``text``.
     """
     banding = Banding.tuned(similarity.percent, similarity.miss_rate, similarity.max_bands)
 
@@ -31,7 +33,7 @@ def repeated_paragraphs(texts: DataFrame, min_words: int, similarity: Similarity
         words = Words(piece["text"])
         line_ends = np.searchsorted(words.starts, np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n")))
         lengths = np.diff(line_ends, prepend=0)
-        firsts, lengths = (line_ends - lengths)[lengths >= min_words], lengths[lengths >= min_words]
+        firsts, lengths = (line_ends - lengths)[lengths > 0], lengths[lengths > 0]
         text = np.searchsorted(words.offsets, firsts, side="right") - 1
         sets = words.shingle_sets(firsts, lengths, similarity.shingle_words)
         signature = banding.columns(*sets, permutation_signatures(*sets, banding.width))
@@ -56,4 +58,5 @@ def repeated_paragraphs(texts: DataFrame, min_words: int, similarity: Similarity
     with_roots = labels.select(F.explode(F.array("node", "component")).alias("node"), "component").distinct()
     clustered = materialize(paragraphs.join(with_roots, "node").select("doc_id", "first_word", "n_words", "component"))
     keepers = materialize(clustered.groupBy("component").agg(F.min("doc_id").alias("kept_in")))
-    return clustered.join(keepers, "component").where("doc_id != kept_in").drop("component")
+    repeats = clustered.join(keepers, "component").where("doc_id != kept_in")
+    return merge_spans(repeats).where(F.col("n_words") >= min_words)

@@ -25,10 +25,10 @@ _SPANS = "ARRAY<STRUCT<first_word: BIGINT, n_words: BIGINT>>"
 def find_repeats(docs: DataFrame, min_words: int = 50, similarity: Similarity = PARAGRAPH_SIMILARITY) -> DataFrame:
     """``doc_id``, ``first_word`` (from 0) and ``n_words`` of the disjoint spans that repeat an earlier document.
 
-    Earlier means a smaller id. A span consists of paragraphs of at least ``min_words`` words that are in a cluster of
-    similar ones (``repeated_paragraphs``), and of runs of that many words that recur exactly (``repeated_runs``).
-    Shorter repeats, such as a licence line, and repeats within one document aren't spans. Null and empty texts have
-    none. Rows without an id are left out, and rows that share one count once.
+    Earlier means a smaller id. A span consists of adjacent paragraphs, of at least ``min_words`` words together, that
+    each are in a cluster of similar ones (``repeated_paragraphs``), and of runs of that many words that recur exactly
+    (``repeated_runs``). Shorter repeats, such as a licence line on its own, and repeats within one document aren't
+    spans. Null and empty texts have none. Rows without an id are left out, and rows that share one count once.
     """
     return _spans(one_row_per_id(ids_and_texts(docs)), min_words, similarity)
 
@@ -63,7 +63,7 @@ def _spans(texts: DataFrame, min_words: int, similarity: Similarity) -> DataFram
     if min_words < 1:
         raise ValueError("a repeat has at least one word")
     spark = texts.sparkSession
-    paragraphs = materialize_alone(spark, lambda: repeated_paragraphs(texts, min_words, similarity).drop("kept_in"))
+    paragraphs = materialize_alone(spark, lambda: repeated_paragraphs(texts, min_words, similarity))
     return materialize_alone(spark, lambda: merge_spans(paragraphs.unionByName(repeated_runs(texts, min_words))))
 
 

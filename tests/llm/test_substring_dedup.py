@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 from pyspark.sql import functions as F
@@ -32,12 +33,18 @@ def repeated_words(texts: dict[int, str | None], min_words: int) -> set[tuple[in
                 repeated.update((doc_id, word) for word in range(at, at + min_words))
         for line in (text or "").split("\n"):
             length = len(line.encode().split())
-            if length >= min_words:
+            if length:
                 paragraphs[doc_id, first, length] = shingles(line, 5)
             first += length
+    matched = set()
     for (doc_id, first, length), keeper in components(paragraphs).items():
         if keeper[0] < doc_id:
-            repeated.update((doc_id, word) for word in range(first, first + length))
+            matched.update((doc_id, word) for word in range(first, first + length))
+    for doc_id, text in texts.items():
+        places = [(doc_id, word) for word in range(len((text or "").encode().split()))]
+        for is_matched, adjacent in itertools.groupby(places, matched.__contains__):
+            if is_matched and len(span := list(adjacent)) >= min_words:
+                repeated.update(span)
     return repeated
 
 
@@ -84,6 +91,21 @@ def test_texts_lose_the_spans_and_nothing_else(spark):
     assert [row.n_removed_words for row in cleaned] == [0, 60, 60, 61, 120, 0, 0] and kept_clashing_columns(cleaned)
 
 
+def test_an_edited_repeat_is_found_across_short_lines(spark):
+    lines = [prose(length, seed) for seed, length in enumerate([25, 25, 24, 1])]
+    # The edits are made up for the test: each line gets another last word, so that no 50 words recur exactly.
+    edited = [f"{line.rpartition(' ')[0]} edited" for line in lines[:3]]
+    texts = [
+        lines,
+        ["Heading", edited[0], "", edited[1], "footer"],
+        [edited[1], edited[2]],
+        [edited[0], "something new", edited[1]],
+        [lines[3], edited[2], lines[0]],
+    ]
+    spans = find_repeats(documents(spark, enumerate(map("\n".join, texts))))
+    assert sorted(map(tuple, spans.collect())) == [(1, 1, 50), (4, 0, 50)]
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
