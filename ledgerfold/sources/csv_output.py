@@ -21,7 +21,7 @@ from ledgerfold.operators.rows import stack
 from ledgerfold.session import shuffle_partitions
 from ledgerfold.sources.files import Folder
 from ledgerfold.sources.scratch import materialize
-from ledgerfold.sources.text_output import presorted, publish
+from ledgerfold.sources.text_output import presorted, publish, publish_sorted
 
 _MIN_SHARDS = 4
 # This many report rows make a file of a few hundred megabytes.
@@ -46,13 +46,12 @@ def write_csv_file(
 ) -> None:
     """Write one file, sorted by the ``order`` columns with nulls first.
 
-    Rows are computed, encoded and sorted in parallel, but a single file has a single writer. Prefer
-    ``write_csv_shards`` for results of many gigabytes. ``df`` is evaluated more than once.
+    Rows are computed, encoded, sorted and written in parallel, but the parts are joined in a single stream of bytes.
+    Prefer ``write_csv_shards`` for results of many gigabytes. ``df`` is evaluated more than once.
     """
     folder, name = _locate(df, path)
     rows = _encoded(df, columns, order, dialect).withColumn("file", F.lit(0))
-    lines = presorted(_with_headers(rows, _numbered_files(df, 1), columns, dialect), dialect.terminator)
-    publish(lines.repartition(1), folder, dialect.terminator, lambda _: name, expected=1)
+    publish_sorted(_with_headers(rows, _numbered_files(df, 1), columns, dialect), folder, name, dialect.terminator)
 
 
 def write_csv_shards(

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 2**20
+
 
 def literal(path: str) -> str:
     """The glob pattern that matches just ``path``. Spark's readers take every path for a pattern."""
@@ -68,6 +70,15 @@ class Folder:
             stream.close()
         return f"{self.path}/{name}"
 
+    def concatenate(self, name: str, sources: Iterable[str]) -> str:
+        """Create a file that doesn't exist yet from the ``sources``, streamed one after another, and give its path."""
+        copy = self._spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+        with closing(self._fs.create(self._to_path(f"{self.path}/{name}"), False)) as target:
+            for source in sources:
+                with closing(self._fs.open(self._to_path(source))) as stream:
+                    copy(stream, target, _COPY_BUFFER_BYTES)
+        return f"{self.path}/{name}"
+
     def move_in(self, source: str, name: str, replace: bool = False) -> None:
         """Rename ``source`` to ``name`` in one step. An existing entry is an error unless ``replace``."""
         origin, target = self._to_path(source), self._to_path(f"{self.path}/{name}")

@@ -37,6 +37,20 @@ def presorted(lines: DataFrame, terminator: str) -> DataFrame:
     return stack([lines.where(spread == 1), blocks]).select("file", F.struct("block", "place").alias("place"), "line")
 
 
+def publish_sorted(lines: DataFrame, folder: Folder, name: str, terminator: str) -> None:
+    """Write every ``line`` to the one file ``name``, in the order of ``place``. ``lines`` is evaluated more than once.
+
+    Each task sorts and writes one range of the lines as a numbered part, and the parts' bytes are laid end to end.
+    """
+    with folder.staging() as staging:
+        writer = lines.orderBy("place").select("line").write.option("maxRecordsPerFile", 0)
+        writer.text(f"{staging.path}/parts", compression="none", lineSep=terminator)
+        parts = sorted(staging.find("parts/part-*"), key=lambda part: int(part.rpartition("/")[2].split("-")[1]))
+        if not parts:
+            raise OSError(f"no part was written for {folder.path}/{name}")
+        folder.move_in(staging.concatenate("whole", parts), name, replace=True)
+
+
 def publish(
     lines: DataFrame,
     folder: Folder,

@@ -91,8 +91,8 @@ def stop_at_commit(table: str, batch_id: int, after: bool = False) -> Iterator[N
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """The rows that all jobs inside the block ``read`` from files and ``shuffled``, by Spark's event log."""
-    jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), SimpleNamespace(read=0, shuffled=0)
+    """The rows that the block's jobs ``read`` from files and ``shuffled``, and that each task has ``written``."""
+    jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), SimpleNamespace(read=0, shuffled=0, written=[])
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
         uri = jvm.java.net.URI(Path(folder).as_uri())
@@ -110,6 +110,7 @@ def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
             if metrics := event.get("Task Metrics"):
                 work.read += metrics["Input Metrics"]["Records Read"]
                 work.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work.written.append(metrics["Output Metrics"]["Records Written"])
 
 
 def plan_of(df: DataFrame) -> str:

@@ -218,6 +218,15 @@ def test_the_writer_of_a_large_file_gets_sorted_blocks(spark, as_if_huge, tmp_pa
     assert (tmp_path / "out.csv").read_text().split() == ["place", *map(str, range(3000))]
 
 
+def test_no_task_writes_the_whole_of_a_single_file(spark, as_if_huge, tmp_path):
+    rows = spark.range(0, 3000, 1, 4).selectExpr("id * 7 % 3000 AS place")
+    with work_done(spark) as work:
+        write_csv_file(rows, f"{tmp_path}/out.csv", ["place"], order=["place"], dialect=Dialect(terminator="\r\n"))
+    assert (tmp_path / "out.csv").read_bytes() == "".join(f"{line}\r\n" for line in ["place", *range(3000)]).encode()
+    assert work.shuffled == sum(work.written) == 3001 and max(work.written) < 1000
+    assert visible_files(tmp_path) == ["out.csv"]
+
+
 def test_a_failed_write_publishes_nothing(spark, tmp_path):
     failing = spark.range(0, 10, 1, 2).where(F.when(F.col("id") == 9, F.raise_error("stop")).otherwise(True))
     with pytest.raises(SparkRuntimeException, match="stop"):
