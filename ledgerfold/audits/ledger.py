@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.catalog import job
 from ledgerfold.operators.joins import join_lookup
-from ledgerfold.operators.profile import profile_columns
+from ledgerfold.operators.profile import profile_table
 from ledgerfold.operators.quantiles import with_quantiles
 from ledgerfold.plans.figures import HAS_REPORTED_STATUS, PARTY
 from ledgerfold.sources.scratch import materialize
@@ -51,7 +51,7 @@ def duplicate_invoice_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def invoice_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per invoice column: its nulls, empty texts, distinct values, range and most frequent value."""
-    return profile_columns(read_table(spark, data_dir, "invoices"))
+    return profile_table(spark, lambda session: read_table(session, data_dir, "invoices"))
 
 
 @job

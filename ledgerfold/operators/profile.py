@@ -2,10 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.rows import stack
+from ledgerfold.operators.skew import estimated_bytes
+from ledgerfold.sources.scratch import materialize
+
+TASK_BYTES_SETTING = "spark.ledgerfold.profile.bytesPerTask"
+DEFAULT_TASK_BYTES = 2**23
+
+
+def profile_table(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """``profile_columns`` of the stored table that ``read`` opens, in tasks whose size doesn't grow with the table.
+
+    A task holds each distinct value that it counts, which takes many times the value's room in a file. So the scan
+    and the shuffle each get a task per ``spark.ledgerfold.profile.bytesPerTask`` of files, in a copy of the session.
+    """
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    tasks = max(estimated_bytes(read(spark)) // task_bytes + 1, spark.sparkContext.defaultParallelism)
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.files.minPartitionNum", tasks)
+    copy.conf.set("spark.sql.shuffle.partitions", tasks)
+    copy.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return materialize(profile_columns(read(copy)), spark)
 
 
 def profile_columns(df: DataFrame) -> DataFrame:

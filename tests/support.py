@@ -91,8 +91,12 @@ def stop_at_commit(table: str, batch_id: int, after: bool = False) -> Iterator[N
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """The rows that the block's jobs ``read`` from files and ``shuffled``, and that each task has ``written``."""
-    jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), SimpleNamespace(read=0, shuffled=0, written=[])
+    """The rows that the block's jobs ``read`` from files and ``shuffled``, and that each task has ``written``.
+
+    Also the rows that each task has ``received`` from shuffles, and the ``shuffled_bytes`` of all.
+    """
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    work = SimpleNamespace(read=0, shuffled=0, shuffled_bytes=0, written=[], received=[])
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
         uri = jvm.java.net.URI(Path(folder).as_uri())
@@ -110,7 +114,9 @@ def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
             if metrics := event.get("Task Metrics"):
                 work.read += metrics["Input Metrics"]["Records Read"]
                 work.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 work.written.append(metrics["Output Metrics"]["Records Written"])
+                work.received.append(metrics["Shuffle Read Metrics"]["Total Records Read"])
 
 
 def plan_of(df: DataFrame) -> str:

@@ -7,9 +7,10 @@ import re
 import pytest
 
 from ledgerfold.analysis.concentration import leading_pairs
+from ledgerfold.audits.ledger import invoice_column_profile
 from ledgerfold.plans import bundles, exports, extracts, reports, tier_lookup
 from ledgerfold.sources.tables import read_table
-from tests.support import add_rows, given_ledger, plan_of, settings, work_done
+from tests.support import add_rows, assert_matches_sql, given_ledger, plan_of, settings, work_done
 
 LEDGER = given_ledger("sf0.001")
 
@@ -39,6 +40,19 @@ def test_whole_jobs_over_a_listed_ledger_move_no_invoice_needlessly(spark, tmp_p
     assert (work.read / len(invoices), work.shuffled / len(invoices)) == pytest.approx((reads, shuffles), abs=0.02)
 
 
+def test_a_larger_ledger_is_profiled_by_more_tasks_of_the_same_size(spark, tmp_path):
+    most_values, cores = [], spark.sparkContext.defaultParallelism
+    for size in (4000 * cores, 16_000 * cores):
+        invoices = [(number, "L1", None, number % 5, "", number * 7) for number in range(size)]
+        ledger = add_rows(tmp_path / str(size), invoices=invoices)
+        with settings(spark, {"spark.ledgerfold.profile.bytesPerTask": "32768"}), work_done(spark) as work:
+            before = spark.conf.getAll
+            assert_matches_sql(invoice_column_profile(spark, ledger), invoice_column_profile, ledger)
+            assert spark.conf.getAll == before
+        most_values.append(max(work.received))
+    assert most_values[1] < 1.5 * most_values[0]
+
+
 def test_a_tier_list_over_the_threshold_is_not_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(tier_lookup.join_lookup_left(spark, LEDGER))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
