@@ -1,47 +1,14 @@
-"""Keeping rows out of a shuffle when they can't have a partner in the join that follows.
-
-The filter is a blocked Bloom filter with one 64-bit word for every two keys, which lets about one stranger in 500
-through. It stops growing at ``spark.ledgerfold.keyFilter.words``, by default 32 MB of bits, so its broadcast is bounded
-whatever the data. It never rejects a row that has a partner. At 10 keys per word it still rejects nine in ten of the
-others. Beyond 50 it would reject few, so it isn't built, and the join costs what it would without it.
-"""
+"""The key filter, and joins of documents that use it to keep most texts out of the shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.operators.key_filter import WORDS_SETTING, mostly_in, possibly_in, surely_not_in
 from ledgerfold.sources.scratch import materialize
 
-WORDS_SETTING = "spark.ledgerfold.keyFilter.words"
-DEFAULT_WORDS = 2**22
-_LEAST_WORDS = 2**14
-_KEYS_PER_WORD = 2
-_CROWDED_KEYS_PER_WORD = 10
-_MOST_KEYS_PER_WORD = 50
-# Words share rows, as a broadcast row costs several words of bookkeeping.
-_WORDS_PER_PAGE = 16
-
-
-def possibly_in(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose keys occur in ``others``, and some more. The keys must have the same types."""
-    return _probe(df, others, others.count(), keys, "semi")
-
-
-def mostly_in(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``possibly_in`` with few strangers at any size: when the filter is crowded, an exact join follows it."""
-    n_keys = others.count()
-    passed = _probe(df, others, n_keys, keys, "semi")
-    if n_keys <= _CROWDED_KEYS_PER_WORD * _most_words(df):
-        return passed
-    return passed.join(others, list(keys), "semi")
-
-
-def surely_not_in(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` that ``possibly_in`` leaves out."""
-    return _probe(df, others, others.count(), keys, "anti")
+__all__ = ["WORDS_SETTING", "mostly_in", "possibly_in", "surely_not_in", "with_texts", "without_documents"]
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -54,39 +21,3 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def with_texts(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """Add its document's ``text`` to each of the ``requests``, which are evaluated twice."""
     return requests.join(possibly_in(docs.select("doc_id", "text"), requests, ["doc_id"]), "doc_id")
-
-
-def _most_words(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(WORDS_SETTING, str(DEFAULT_WORDS)))
-
-
-def _probe(df: DataFrame, others: DataFrame, n_keys: int, keys: Sequence[str], how: str) -> DataFrame:
-    most = _most_words(df)
-    if n_keys > _MOST_KEYS_PER_WORD * most:
-        return df if how == "semi" else df.limit(0)
-    size = min(max(n_keys // _KEYS_PER_WORD, _LEAST_WORDS), most)
-    pages = _pages(others, keys, size)
-    page, slot, bits = _place(df, keys, size)
-    has_bits = bits.bitwiseAND(F.bitwise_not(F.get(pages["words"], slot))) == 0
-    return df.join(F.broadcast(pages), (page == pages["page"]) & has_bits, how)
-
-
-def _pages(others: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """The filter, as each ``page`` that holds a key and its ``words``."""
-    placed = others.select(*_place(others, keys, size)).toDF("page", "slot", "bits")
-    filled = placed.groupBy("page", "slot").agg(F.bit_or("bits").alias("bits"))
-    words = [F.expr(f"bit_or(IF(slot = {slot}, bits, 0))") for slot in range(_WORDS_PER_PAGE)]
-    # Packed before the shuffle, every task would send a nearly empty copy of every page.
-    return filled.repartition("page").groupBy("page").agg(F.array(*words).alias("words"))
-
-
-def _place(df: DataFrame, keys: Sequence[str], size: int) -> tuple[Column, Column, Column]:
-    """The page and slot of the word that a row's keys fall into, and their three bits in it."""
-    hashed = F.xxhash64(*(df[key] for key in keys))
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
-        for shift in (0, 6, 12)
-    )
-    word = F.shiftrightunsigned(hashed, 18) % size
-    page, slot = F.call_function("div", word, F.lit(_WORDS_PER_PAGE)), (word % _WORDS_PER_PAGE).cast("int")
-    return page, slot, first.bitwiseOR(second).bitwiseOR(third)

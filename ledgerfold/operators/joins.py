@@ -23,16 +23,19 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*twins.values())
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", taken_from: DataFrame | None = None
+) -> DataFrame:
     """``join_on`` for facts in which one key may hold a large share of the rows.
 
     A lookup within the broadcast threshold is sent to the facts, which aren't shuffled. With a larger one,
     the rows of each hot key are spread over as many tasks as they need, and only that key's lookup rows are
-    copied to each. Finding hot keys evaluates ``facts`` once more, so they should be cheap to produce.
+    copied to each. Finding hot keys evaluates ``facts`` once more, so they should be cheap to produce. If they
+    aren't, name the table that they are ``taken_from``, and its hot keys are used instead.
     """
     if how not in _LOOKUP_JOINS:
         raise ValueError(f"how must be one of {_LOOKUP_JOINS}, not {how!r}")
-    spread = None if fits_broadcast(lookup) else hot_key_spread(facts, keys)
+    spread = None if fits_broadcast(lookup) else hot_key_spread(facts if taken_from is None else taken_from, keys)
     if spread is None:
         return join_on(facts, lookup, keys, how)
     # The partition id is the same when a task is retried and, unlike a hash, parts identical rows.

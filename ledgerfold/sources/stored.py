@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerfold.operators.joins import join_lookup
+from ledgerfold.operators.key_filter import possibly_in, surely_not_in
 from ledgerfold.operators.measures import Measure, reaggregate
 from ledgerfold.operators.pruning import covering_filter
+from ledgerfold.operators.skew import fits_broadcast
 from ledgerfold.sources.files import Folder, literal
 
 BATCH = "batch"
@@ -84,6 +86,7 @@ class KeyedTable:
     An upsert writes only its own rows, and readers lay the updates over the last snapshot. A new snapshot
     is taken after ``snapshot_every`` updates. Rows that fail the SQL condition ``live`` remove their key.
     Rows are laid out by the first key, so that a lookup skips the files and pages that can't hold its keys.
+    When the updated or wanted keys are too many to broadcast, a key filter keeps the other rows out of the shuffle.
     """
 
     def __init__(
@@ -140,29 +143,45 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood after batch ``as_of``."""
-        return self._read(as_of, F.lit(True))
+        snapshot, pending = self._layers(as_of)
+        base, updates = self._snapshots.read(snapshot, with_batch=True), self._updates.read(pending, with_batch=True)
+        stored, newest = base.union(updates), self._newest(updates)
+        if len(snapshot) + len(pending) <= 1:
+            return self._live_rows(stored)
+        if not snapshot or fits_broadcast(newest):
+            return self._live_rows(self._not_replaced(stored, newest, stored))
+        doubtful, untouched = possibly_in(base, updates, self._keys), surely_not_in(base, updates, self._keys)
+        return self._live_rows(untouched.union(self._not_replaced(doubtful.union(updates), newest, stored)))
 
     def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
         """``read`` for the keys in ``wanted``, which has the first key and may lack others. It is evaluated again."""
         keys = [key for key in self._keys if key in wanted.columns]
-        nearby = self._read(as_of, covering_filter(wanted, self._keys[0]))
-        return join_lookup(nearby, wanted.select(*keys).distinct(), keys, "semi")
+        wanted, is_nearby = wanted.select(*keys), covering_filter(wanted, self._keys[0])
+        snapshot, pending = self._layers(as_of)
+        updates = self._updates.read(pending, with_batch=True).where(is_nearby)
+        rows = stored = self._snapshots.read(snapshot, with_batch=True).where(is_nearby).union(updates)
+        newest, distinct = self._newest(updates), wanted.distinct()
+        # Equal keys of different types hash differently, so only the join can match those.
+        if not (fits_broadcast(distinct) and fits_broadcast(newest)) and wanted.dtypes == stored.select(*keys).dtypes:
+            rows = possibly_in(stored, wanted, keys)
+        if len(snapshot) + len(pending) > 1:
+            rows = self._not_replaced(rows, newest, stored)
+        return join_lookup(self._live_rows(rows), distinct, keys, "semi", taken_from=stored)
 
     def _take_snapshot(self, rows: DataFrame, batch_id: int) -> None:
         # The partition id lets the rows of one hot key span several ranges.
         ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(self._keys[0], "_origin")
         self._snapshots.append(ranged.sortWithinPartitions(self._keys[0]), batch_id)
 
-    def _read(self, as_of: int | None, of_keys: Column) -> DataFrame:
-        snapshot, pending = self._layers(as_of)
-        rows = self._snapshots.read(snapshot, with_batch=True).where(of_keys)
-        if pending:
-            updates = self._updates.read(pending, with_batch=True).where(of_keys)
-            rows = rows.unionByName(updates)
-            if len(snapshot) + len(pending) > 1:
-                newest = updates.groupBy(*self._keys).agg(F.max(BATCH).alias("_newest"))
-                rows = join_lookup(rows, newest, self._keys).where(f"_newest IS NULL OR _newest = {BATCH}")
-        return rows.where(self._live).drop(BATCH, "_newest")
+    def _newest(self, updates: DataFrame) -> DataFrame:
+        return updates.groupBy(*self._keys).agg(F.max(BATCH).alias("_newest"))
+
+    def _not_replaced(self, rows: DataFrame, newest: DataFrame, stored: DataFrame) -> DataFrame:
+        joined = join_lookup(rows, newest, self._keys, taken_from=stored)
+        return joined.where(f"_newest IS NULL OR _newest = {BATCH}").drop("_newest")
+
+    def _live_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._live).drop(BATCH)
 
     def _layers(self, as_of: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot up to ``as_of``, if there is one, and the updates that follow it."""

@@ -20,9 +20,19 @@ from ledgerfold.sources.scratch import materialize, scratch_scope, shared_folder
 from ledgerfold.sources.stored import BatchTable, KeyedTable
 from ledgerfold.sources.tables import INVOICE_COLUMNS
 from tests.awkward import awkward_tables
-from tests.support import Stopped, assert_matches_sql, frame, in_any_order, rows_of, stop_at_commit, work_done
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    frame,
+    in_any_order,
+    rows_of,
+    settings,
+    stop_at_commit,
+    work_done,
+)
 
 PAIRS = "name STRING, amount BIGINT"
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def day(number: int) -> datetime:
@@ -134,6 +144,27 @@ def test_a_small_batch_reads_a_small_part_of_what_is_stored(spark, tmp_path):
     assert rows_of(report.read().where("level_id = 7")) == [(7, "Total", "Total", "Total", 2, 400_008, 0)]
 
 
+def test_untouched_invoices_are_not_shuffled_when_changes_are_too_many_to_broadcast(spark, tmp_path):
+    table = InvoiceTable(spark, str(tmp_path))
+    table.initialise(frame(spark, [(number // 2, "L1", "C1", 1, "ARAP", 1) for number in range(100_000)], "invoices"))
+    with settings(spark, NO_BROADCAST), work_done(spark) as work:
+        table.merge(changes(spark, *((n, "update", n, "L2", 1, 1) for n in range(0, 50_000, 100))), 0)
+        table.merge(changes(spark, *((n + 1, "delete", n, None, None, 2) for n in range(0, 50_000, 250))), 1)
+        removed, live = (rows_of(df.groupBy("legal_entity").count()) for df in (table.effect_of(1)[1], table.read()))
+    assert removed == [("L1", 200), ("L2", 100)] and live == [("L1", 98_800), ("L2", 400)]
+    assert work.shuffled < 30_000
+
+
+@pytest.mark.parametrize("kind", ["BIGINT", "INT"])
+def test_null_repeated_and_narrower_keys_are_found_without_a_broadcast(spark, as_if_huge, tmp_path, kind):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["amount"])
+    table.initialise(frame(spark, [("old", key) for key in (None, None, 1, 1, 2, 3)], PAIRS))
+    table.upsert(frame(spark, [("new", None), ("new", 2)], PAIRS), 0)
+    found = [("new", None), ("old", 1), ("old", 1), ("new", 2)]
+    assert rows_of(table.lookup(frame(spark, [(None,), (1,), (1,), (2,)], f"amount {kind}"))) == in_any_order(found)
+    assert rows_of(table.read()) == in_any_order([*found, ("old", 3)])
+
+
 def test_a_few_old_keys_in_a_large_lookup_read_only_their_pages(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id BIGINT", ["id"])
     table.initialise(spark.range(400_000))
