@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.key_filter import possibly_in
+from ledgerfold.llm.key_filter import possibly_in, surely_not_in
 from ledgerfold.llm.prefix_filter import rarest_shingles
 from ledgerfold.llm.tasks import release_memory, ship_package
 from ledgerfold.operators.graphs import find_components
@@ -47,13 +47,16 @@ def similar_components(signatures: DataFrame, load_sets: Callable[[DataFrame], D
     """
     ship_package(signatures.sparkSession)
     filled = signatures.where("size > 0")
-    originals = materialize(
-        filled.groupBy("digest", "size", "buckets").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
-    )
-    labels = _label_distinct_sets(originals, load_sets, percent)
-    classes = originals.join(labels, "node", "left").where("copies > 1 OR component IS NOT NULL")
-    by_digest = materialize(classes.select("digest", F.coalesce("component", "node").alias("component")))
-    return filled.join(by_digest, "digest").select("node", "component").where("node != component")
+    # Buckets are most of a signature, so they are shuffled and written again only for sets that may have a copy.
+    repeated = materialize(filled.groupBy("digest").count().where("count > 1").drop("count"))
+    doubtful = possibly_in(filled, repeated, ["digest"])
+    originals = materialize(doubtful.groupBy("digest", "size", "buckets").agg(F.min("node").alias("node")))
+    single = surely_not_in(filled, repeated, ["digest"]).select(*originals.columns)
+    labels = _label_distinct_sets(single.union(originals), load_sets, percent)
+    classes = originals.join(labels, "node", "left")
+    by_digest = materialize(classes.selectExpr("digest", "node AS original", "coalesce(component, node) AS component"))
+    copies = doubtful.join(by_digest, "digest").where("node != original").select("node", "component")
+    return copies.unionByName(labels).where("node != component")
 
 
 def _label_distinct_sets(originals: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:

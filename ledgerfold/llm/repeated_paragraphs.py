@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm import ragged
 from ledgerfold.llm.clustering import SHINGLE_SET, similar_components
-from ledgerfold.llm.key_filter import with_texts
+from ledgerfold.llm.key_filter import possibly_in, with_texts
 from ledgerfold.llm.minhash import SIGNATURE, Banding, permutation_signatures
 from ledgerfold.llm.near_duplicates import Similarity
 from ledgerfold.llm.spans import merge_spans
@@ -49,14 +49,18 @@ def repeated_paragraphs(texts: DataFrame, min_words: int, similarity: Similarity
     signed = map_texts(texts, sign, f"doc_id BIGINT, first_word BIGINT, n_words BIGINT, {SIGNATURE}")
     paragraphs = materialize(signed.withColumn("node", F.monotonically_increasing_id()))
 
+    def located(nodes: DataFrame) -> DataFrame:
+        nodes = materialize(nodes)
+        return possibly_in(paragraphs, nodes, ["node"]).join(nodes, "node")
+
     def load_sets(nodes: DataFrame) -> DataFrame:
         wanted = F.collect_list(F.struct("node", "first_word", "n_words")).alias("wanted")
-        requests = materialize(paragraphs.join(nodes, "node", "semi").groupBy("doc_id").agg(wanted))
+        requests = materialize(located(nodes).groupBy("doc_id").agg(wanted))
         return map_texts(with_texts(requests, texts), list_sets, SHINGLE_SET)
 
     labels = similar_components(paragraphs, load_sets, similarity.percent)
     with_roots = labels.select(F.explode(F.array("node", "component")).alias("node"), "component").distinct()
-    clustered = materialize(paragraphs.join(with_roots, "node").select("doc_id", "first_word", "n_words", "component"))
+    clustered = materialize(located(with_roots).select("doc_id", "first_word", "n_words", "component"))
     keepers = materialize(clustered.groupBy("component").agg(F.min("doc_id").alias("kept_in")))
     repeats = clustered.join(keepers, "component").where("doc_id != kept_in")
     return merge_spans(repeats).where(F.col("n_words") >= min_words)

@@ -13,17 +13,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm import ragged
-from ledgerfold.llm.key_filter import possibly_in, with_texts
+from ledgerfold.llm.corpus import ids_and_texts
+from ledgerfold.llm.key_filter import mostly_in, possibly_in
 from ledgerfold.llm.tasks import Columns, map_texts
 from ledgerfold.llm.words import Words
 from ledgerfold.sources.scratch import materialize, materialize_alone
 
-_SPAN = "doc_id BIGINT, first_word BIGINT, n_words BIGINT"
+_STRETCH = "doc_id BIGINT, first_word BIGINT, n_words BIGINT, content BIGINT"
 
 
 def repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
@@ -32,29 +32,34 @@ def repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
     ``texts`` has a unique ``doc_id`` and a ``text``.
     """
 
+    def list_stretches(piece: pa.RecordBatch) -> Columns:
+        words = Words(piece["text"])
+        text, firsts, lengths, contents, anchors = _stretches(words, min_words)
+        return [piece["doc_id"].take(text), firsts - words.offsets[text], lengths, contents, anchors]
+
     def list_windows(piece: pa.RecordBatch) -> Columns:
         words = Words(piece["text"])
-        first_words, lengths = (column.to_numpy() for column in piece["wanted"].flatten().flatten())
+        text, firsts, lengths, contents, _ = _stretches(words, min_words)
         counts = lengths - min_words + 1
-        text = np.repeat(np.repeat(np.arange(len(piece)), pc.list_value_length(piece["wanted"])), counts)
-        firsts = ragged.ranges(first_words, counts)
-        contents = words.run_hashes(words.offsets[text] + firsts, min_words)
-        return [piece["doc_id"].take(text), firsts, np.full(len(firsts), min_words), contents.view(np.int64)]
+        hashes = words.run_hashes(ragged.ranges(firsts, counts), min_words).view(np.int64)
+        windows = ragged.as_lists(hashes, ragged.offsets_of(counts))
+        return [piece["doc_id"].take(text), firsts - words.offsets[text], lengths, contents, windows]
 
     def shared_stretches() -> DataFrame:
-        schema = f"{_SPAN}, content BIGINT, anchor BIGINT"
-        stretches = materialize(map_texts(texts, lambda piece: _stretches(piece, min_words), schema))
+        stretches = materialize(map_texts(texts, list_stretches, f"{_STRETCH}, anchor BIGINT"))
         return _sharing(stretches, "anchor", "doc_id")
 
     shared = materialize_alone(texts.sparkSession, shared_stretches)
     variants = materialize(shared.groupBy("anchor", "content").agg(F.min("doc_id").alias("doc_id")))
     whole = shared.join(variants, ["content", "doc_id"], "anti")
 
-    edges = shared.join(_sharing(variants, "anchor", "content"), ["content", "doc_id"], "semi")
-    wanted = F.collect_list(F.struct("first_word", "n_words")).alias("wanted")
-    requests = materialize(edges.groupBy("doc_id").agg(wanted))
-    windows = materialize(map_texts(with_texts(requests, texts), list_windows, f"{_SPAN}, content BIGINT"))
-    partial = _sharing(windows, "content", "doc_id").where("doc_id > lowest")
+    # Texts stay where they are read: their stretches are found again there, and only the edges are kept.
+    edges = materialize(_sharing(variants, "anchor", "content").select("content", "doc_id"))
+    holders = mostly_in(ids_and_texts(texts), materialize(edges.select("doc_id").distinct()), ["doc_id"])
+    listed = map_texts(holders, list_windows, f"{_STRETCH}, windows ARRAY<BIGINT>")
+    unpacked = mostly_in(listed, edges, ["content", "doc_id"]).select("doc_id", "first_word", F.posexplode("windows"))
+    windows = materialize(unpacked.selectExpr("doc_id", "first_word + pos AS first_word", "col AS content"))
+    partial = _sharing(windows, "content", "doc_id").where("doc_id > lowest").withColumn("n_words", F.lit(min_words))
 
     span = ("doc_id", "first_word", "n_words")
     return whole.select(*span).union(partial.select(*span))
@@ -67,8 +72,9 @@ def _sharing(rows: DataFrame, key: str, other: str) -> DataFrame:
     return possibly_in(rows, keys, [key]).join(keys, key)
 
 
-def _stretches(piece: pa.RecordBatch, window: int) -> Columns:
-    words, half = Words(piece["text"]), (window + 1) // 2
+def _stretches(words: Words, window: int) -> tuple[np.ndarray, ...]:
+    """Each stretch's text, first word among all the ``words``, length, content and anchor."""
+    half = (window + 1) // 2
     least = words.run_hashes(np.arange(max(len(words.starts) - half + 1, 0)), half)
     covered = 1
     while step := min(covered, window - half + 1 - covered):
@@ -80,5 +86,4 @@ def _stretches(piece: pa.RecordBatch, window: int) -> Columns:
     starts = ragged.run_starts(least[window_firsts], ragged.offsets_of(counts))
     firsts, lengths = window_firsts[starts], np.diff(starts, append=len(window_firsts)) + window - 1
     text = np.searchsorted(words.offsets, firsts, side="right") - 1
-    hashes = [words.run_hashes(firsts, lengths).view(np.int64), least[firsts].view(np.int64)]
-    return [piece["doc_id"].take(text), firsts - words.offsets[text], lengths, *hashes]
+    return text, firsts, lengths, words.run_hashes(firsts, lengths).view(np.int64), least[firsts].view(np.int64)

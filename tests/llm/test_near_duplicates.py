@@ -22,7 +22,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words,
 )
-from tests.support import assert_matches_sql, frame, given_ledger, settings
+from tests.support import assert_matches_sql, frame, given_ledger, settings, work_done
 
 
 def edited(original: list[str], edits: int, seed: int) -> str:
@@ -74,6 +74,15 @@ def test_a_hot_bucket_costs_about_one_comparison_per_member(spark):
     assert labels == {node: 1 if node < 400 else node for node in range(1, 800)} and comparisons < 800
 
 
+def test_signatures_without_a_copy_are_not_written_again(spark):
+    columns = "id AS node", "1L AS size", "binary(string(id % 9990)) AS digest", "array(id % 9990) AS buckets"
+    signatures = materialize(spark.range(10_000).selectExpr(*columns))
+    with work_done(spark) as work:
+        labels = clustering.similar_components(signatures, lambda _: frame(spark, [], clustering.SHINGLE_SET), 80)
+        assert sorted(map(tuple, labels.collect())) == [(9990 + node, node) for node in range(10)]
+    assert sum(work.written) < 100
+
+
 def test_dropping_keeps_rows_unchanged(spark):
     text = prose(80, 0)
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (4, None), (6, None), (7, ""), (None, "no id")]

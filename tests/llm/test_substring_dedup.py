@@ -8,6 +8,8 @@ import random
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.queries import texts_without_repeats
+from ledgerfold.llm.repeated_runs import repeated_runs
+from ledgerfold.llm.spans import merge_spans
 from ledgerfold.llm.substring_dedup import find_repeats, remove_repeats
 from tests.llm.support import (
     ODD_TEXTS,
@@ -21,7 +23,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words,
 )
-from tests.support import given_ledger
+from tests.support import given_ledger, work_done
 
 
 def repeated_words(texts: dict[int, str | None], min_words: int) -> set[tuple[int, int]]:
@@ -106,6 +108,15 @@ def test_an_edited_repeat_is_found_across_short_lines(spark):
     assert sorted(map(tuple, spans.collect())) == [(1, 1, 50), (4, 0, 50)]
 
 
+def test_texts_are_not_shuffled_to_compare_the_edges_of_a_shared_passage(spark, as_if_huge):
+    texts = [f"{prose(20_000, n)} before{n} {prose(300, 0)} after{n}" for n in range(1, 11)]
+    docs = documents(spark, enumerate(texts))
+    with work_done(spark) as work:
+        spans = merge_spans(repeated_runs(docs, 200)).collect()
+    assert sorted(map(tuple, spans)) == [(doc_id, 20_001, 300) for doc_id in range(1, 10)]
+    assert work.shuffled_bytes < sum(map(len, texts)) / 4
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
