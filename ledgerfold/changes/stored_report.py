@@ -69,7 +69,8 @@ class StoredReport:
         pairs = reaggregate(self._pairs.read(INITIAL_BATCH), PAIR, COUNTED_MEASURES)
         detail = materialize(with_listed_tier(pairs, tiers))
         self._overview.initialise(detail)
-        self._rows.initialise(subtotal(detail, CUBE_LEVELS, COUNTED_MEASURES))
+        subtotals = subtotal(self._overview.read(INITIAL_BATCH), OVERVIEW_LEVELS, COUNTED_MEASURES)
+        self._rows.initialise(stack([fan_out(detail, _PAIR_LEVELS), subtotals]))
 
     def next_batch_id(self) -> int:
         """The id that follows the last update."""

@@ -20,7 +20,8 @@ _IS_LIVE = "invoice_count > 0"
 
 def by_rating(invoices: DataFrame) -> DataFrame:
     """The count and measures of each pair and rating, as ``Tallies`` takes them."""
-    return summarize(invoices, [*PAIR, "rating"], COUNTED_MEASURES).drop("rating")
+    # Grouped by the very columns that ``Tallies`` groups by, the rows needn't be shuffled again there.
+    return summarize(invoices.withColumn(MAX_RATING.name, F.col("rating")), [*PAIR, MAX_RATING.name], COUNTED_SUMS)
 
 
 class Tallies:

@@ -183,6 +183,16 @@ def test_a_filter_of_ranges_covers_every_key(spark, kind, keys):
     assert wanted.where(covering_filter(wanted, "id")).count() == len(keys) + 1
 
 
+def test_a_new_report_does_not_regroup_what_is_grouped_already(spark, tmp_path):
+    ledger = [(number, f"L{number % 20}", f"C{number // 20}", 1, "ARAP", 1) for number in range(20_000)]
+    report = StoredReport(spark, str(tmp_path), frame(spark, [(f"C{number}", 1) for number in range(1000)], "tiers"))
+    with work_done(spark) as work:
+        report.initialise(frame(spark, ledger, "invoices"))
+    # A pair is tallied, its tally laid out and rolled up, and its two report rows laid out.
+    assert work.shuffled < 5.5 * len(ledger)
+    assert rows_of(report.read().where("level_id = 7")) == [(7, "Total", "Total", "Total", 1, 20_000, 0)]
+
+
 def test_a_repeated_tier_change_is_stored_once(spark, tmp_path):
     history = TierHistory(spark, str(tmp_path), frame(spark, [], "tiers"))
     for _ in range(2):
