@@ -43,7 +43,7 @@ class InvoiceTable:
         self._quarantine.append(self._quarantine.unseen(ignored, ["change_id"]))
 
         version = F.struct(*VERSION)
-        earlier = self._rows.lookup(changes).where("change_id IS NOT NULL")
+        earlier = self._rows.lookup(changes, where="change_id IS NOT NULL")
         stored = earlier.select("invoice_id", version.alias("stored"))
         offered = latest_invoice_changes(changes).join(stored, "invoice_id", "left")
         self._rows.upsert(offered.where(F.isnull("stored") | (version > F.col("stored"))), batch_id)

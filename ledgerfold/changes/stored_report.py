@@ -36,6 +36,7 @@ from ledgerfold.sources.stored import INITIAL_BATCH, BatchTable, KeyedTable
 from ledgerfold.sources.tables import SCHEMAS, read_tables
 
 _PAIR_LEVELS = replace(CUBE_LEVELS, kept=[REPORT_KEYS, PAIR])
+_KEYS = (PARTY, ENTITY, TIER, LEVEL_ID)
 _SCHEMA = f"level_id INT, {PAIR_SCHEMA}, tier BIGINT, invoice_count BIGINT, {MEASURE_SCHEMA}"
 
 
@@ -48,7 +49,7 @@ class StoredReport:
         self._tiers = BatchTable(spark, f"{path}/tiers", SCHEMAS["tiers"])
         self._pairs = Tallies(spark, f"{path}/pair_tallies", BY_PAIR)
         self._overview = Tallies(spark, f"{path}/overview_tallies", BY_ENTITY_AND_TIER)
-        self._rows = KeyedTable(spark, f"{path}/report", _SCHEMA, [PARTY, ENTITY, TIER, LEVEL_ID], "invoice_count > 0")
+        self._rows = KeyedTable(spark, f"{path}/report", _SCHEMA, _KEYS, "invoice_count > 0", unique=True)
 
     @cached_property
     def tiers(self) -> DataFrame:
@@ -86,8 +87,9 @@ class StoredReport:
         Only those pairs are read and written, with the few subtotals above them, which move by the difference.
         ``changed_pairs`` is evaluated several times, so it should be materialized.
         """
-        changed = with_listed_tier(changed_pairs, self.tiers.where(covering_filter(changed_pairs, PARTY)))
-        replaced = self._rows.lookup(changed_pairs, batch_id - 1).where(F.col(LEVEL_ID) == 0)
+        changed = materialize(with_listed_tier(changed_pairs, self.tiers.where(covering_filter(changed_pairs, PARTY))))
+        # The tier list is fixed, so a pair's stored detail row has the tier that the pair has now.
+        replaced = self._rows.lookup(changed.withColumn(LEVEL_ID, F.lit(0)), batch_id - 1)
         emptied = self._overview.apply(changed, replaced, batch_id).where("invoice_count = 0")
         subtotals = subtotal(self._overview.read(batch_id).unionByName(emptied), OVERVIEW_LEVELS, COUNTED_MEASURES)
         self._rows.upsert(stack([fan_out(changed, _PAIR_LEVELS), subtotals]), batch_id)

@@ -23,9 +23,12 @@ _MOST_KEYS_PER_WORD = 50
 _WORDS_PER_PAGE = 16
 
 
-def possibly_in(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose keys occur in ``others``, and some more. The keys must have the same types."""
-    return _probe(df, others, others.count(), keys, "semi")
+def possibly_in(df: DataFrame, others: DataFrame, keys: Sequence[str], n_keys: int | None = None) -> DataFrame:
+    """The rows of ``df`` whose keys occur in ``others``, and some more. The keys must have the same types.
+
+    The filter is sized for ``n_keys``; without it, ``others`` are counted first.
+    """
+    return _probe(df, others, others.count() if n_keys is None else n_keys, keys, "semi")
 
 
 def mostly_in(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,9 +40,9 @@ def mostly_in(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
     return passed.join(others, list(keys), "semi")
 
 
-def surely_not_in(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` that ``possibly_in`` leaves out."""
-    return _probe(df, others, others.count(), keys, "anti")
+def surely_not_in(df: DataFrame, others: DataFrame, keys: Sequence[str], n_keys: int | None = None) -> DataFrame:
+    """The rows of ``df`` that ``possibly_in`` leaves out, given the same ``n_keys``."""
+    return _probe(df, others, others.count() if n_keys is None else n_keys, keys, "anti")
 
 
 def _most_words(df: DataFrame) -> int:

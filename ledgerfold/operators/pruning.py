@@ -4,34 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 _MAX_VALUES = 128
 
 
-def covering_filter(wanted: DataFrame, key: str) -> Column:
+def key_extent(wanted: DataFrame, key: str) -> Row:
+    """In one pass, the number of ``rows``, the ``lowest`` and ``highest`` key, and about how many are ``distinct``."""
+    figures = wanted.agg(F.count("*"), F.min(key), F.max(key), F.approx_count_distinct(key))
+    return figures.toDF("rows", "lowest", "highest", "distinct").first()
+
+
+def covering_filter(wanted: DataFrame, key: str, extent: Row | None = None) -> Column:
     """A condition on ``key`` that all its values in ``wanted`` meet, and that Parquet can test on its statistics.
 
     It names each value while they are few, and otherwise the ranges that they lie in. A join must still follow.
+    A caller that has their ``key_extent`` saves a pass by giving it.
     """
-    values = [row[0] for row in wanted.select(key).distinct().take(_MAX_VALUES + 1)]
-    if len(values) <= _MAX_VALUES:
-        return _any_of([F.lit(False), *(F.col(key).eqNullSafe(value) for value in values)])
-    return _any_of([F.isnull(key), *(F.col(key).between(*span) for span in _ranges(wanted, key))])
+    extent = extent or key_extent(wanted, key)
+    # The estimate only spares listing values that are clearly too many. Either condition covers them all.
+    if extent.distinct <= 2 * _MAX_VALUES:
+        values = [row[0] for row in wanted.select(key).distinct().take(_MAX_VALUES + 1)]
+        if len(values) <= _MAX_VALUES:
+            return _any_of([F.lit(False), *(F.col(key).eqNullSafe(value) for value in values)])
+    return _any_of([F.isnull(key), *(F.col(key).between(*span) for span in _ranges(wanted, key, extent))])
 
 
-def _ranges(wanted: DataFrame, key: str) -> list[tuple]:
+def _ranges(wanted: DataFrame, key: str, extent: Row) -> list[tuple]:
     """The range of the values. That of whole numbers is cut at every gap wider than one of ``_MAX_VALUES`` parts.
 
     So a few old ids among many new ones don't bring in all that lie between.
     """
-    extent = F.min(key).alias("lowest"), F.max(key).alias("highest")
-    lowest, highest = wanted.agg(*extent).first()
-    if not isinstance(lowest, int):
-        return [(lowest, highest)]
-    width = (highest - lowest) // _MAX_VALUES + 1
-    parts = wanted.where(F.isnotnull(key)).groupBy(F.call_function("div", F.col(key), F.lit(width))).agg(*extent)
+    if not isinstance(extent.lowest, int):
+        return [(extent.lowest, extent.highest)]
+    width = (extent.highest - extent.lowest) // _MAX_VALUES + 1
+    ends = F.min(key).alias("lowest"), F.max(key).alias("highest")
+    parts = wanted.where(F.isnotnull(key)).groupBy(F.call_function("div", F.col(key), F.lit(width))).agg(*ends)
     ranges = []
     for first, last in sorted(parts.select("lowest", "highest").collect()):
         if ranges and first - ranges[-1][1] <= width:

@@ -16,9 +16,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ledgerfold.operators.joins import join_lookup
 from ledgerfold.operators.key_filter import possibly_in, surely_not_in
 from ledgerfold.operators.measures import Measure, reaggregate
-from ledgerfold.operators.pruning import covering_filter
+from ledgerfold.operators.pruning import covering_filter, key_extent
 from ledgerfold.operators.skew import fits_broadcast
 from ledgerfold.sources.files import Folder, literal
+from ledgerfold.sources.scratch import materialize
 
 BATCH = "batch"
 INITIAL_BATCH = -1
@@ -87,6 +88,7 @@ class KeyedTable:
     is taken after ``snapshot_every`` updates. Rows that fail the SQL condition ``live`` remove their key.
     Rows are laid out by the first key, so that a lookup skips the files and pages that can't hold its keys.
     When the updated or wanted keys are too many to broadcast, a key filter keeps the other rows out of the shuffle.
+    ``unique`` says that no batch holds a key twice, which spares the search for hot keys. Results don't depend on it.
     """
 
     def __init__(
@@ -97,10 +99,12 @@ class KeyedTable:
         keys: Sequence[str],
         live: str = "true",
         snapshot_every: int = 20,
+        unique: bool = False,
     ) -> None:
         self._keys = tuple(keys)
         self._live = live
         self._snapshot_every = snapshot_every
+        self._unique = unique
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
         self._updates = BatchTable(spark, f"{path}/updates", schema)
 
@@ -153,20 +157,44 @@ class KeyedTable:
         doubtful, untouched = possibly_in(base, updates, self._keys), surely_not_in(base, updates, self._keys)
         return self._live_rows(untouched.union(self._not_replaced(doubtful.union(updates), newest, stored)))
 
-    def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
-        """``read`` for the keys in ``wanted``, which has the first key and may lack others. It is evaluated again."""
+    def lookup(self, wanted: DataFrame, as_of: int | None = None, where: str = "true") -> DataFrame:
+        """``read`` for the keys in ``wanted``, which has the first key and may lack others. It is evaluated again.
+
+        Only rows that meet the SQL condition ``where`` are given. They last as long as the enclosing ``scratch_scope``.
+        """
         keys = [key for key in self._keys if key in wanted.columns]
-        wanted, is_nearby = wanted.select(*keys), covering_filter(wanted, self._keys[0])
+        extent = key_extent(wanted, self._keys[0])
+        wanted, is_nearby = wanted.select(*keys), covering_filter(wanted, self._keys[0], extent)
         snapshot, pending = self._layers(as_of)
         updates = self._updates.read(pending, with_batch=True).where(is_nearby)
-        rows = stored = self._snapshots.read(snapshot, with_batch=True).where(is_nearby).union(updates)
-        newest, distinct = self._newest(updates), wanted.distinct()
+        rows = self._snapshots.read(snapshot, with_batch=True).where(is_nearby).union(updates).where(where)
+        newest, is_layered = self._newest(updates), len(snapshot) + len(pending) > 1
+        # A whole key lies in one batch, so one join both finds its rows and leaves out the replaced ones.
+        by_batch = is_layered and len(keys) == len(self._keys)
+        sought = self._last_batches(wanted, updates, snapshot) if by_batch else wanted.distinct()
         # Equal keys of different types hash differently, so only the join can match those.
-        if not (fits_broadcast(distinct) and fits_broadcast(newest)) and wanted.dtypes == stored.select(*keys).dtypes:
-            rows = possibly_in(stored, wanted, keys)
-        if len(snapshot) + len(pending) > 1:
-            rows = self._not_replaced(rows, newest, stored)
-        return join_lookup(self._live_rows(rows), distinct, keys, "semi", taken_from=stored)
+        if not (fits_broadcast(sought) and fits_broadcast(newest)) and wanted.dtypes == rows.select(*keys).dtypes:
+            rows = self._candidates(rows, wanted, keys, extent.rows)
+        current = self._not_replaced(rows, newest, rows) if is_layered and not by_batch else rows
+        return self._live_rows(self._join(current, sought, sought.columns, "semi", rows))
+
+    def _candidates(self, stored: DataFrame, others: DataFrame, keys: Sequence[str], n_keys: int) -> DataFrame:
+        """The rows that pass a key filter, set aside so that the search for hot keys needn't scan all the rest."""
+        passed = possibly_in(stored, others, keys, n_keys)
+        # Too many keys for a filter let every row through, and copying those would save nothing.
+        return passed if self._unique or passed is stored else materialize(passed)
+
+    def _last_batches(self, wanted: DataFrame, updates: DataFrame, snapshot: Sequence[int]) -> DataFrame:
+        """Each wanted key with the batch that holds its current rows: its last update, or else the snapshot."""
+        taken_at = max(snapshot, default=INITIAL_BATCH)
+        asked = wanted.withColumns({BATCH: F.lit(taken_at), "_wanted": F.lit(True)})
+        both = asked.union(updates.select(*self._keys, BATCH, F.lit(False)))
+        last = both.groupBy(*self._keys).agg(F.max(BATCH).alias(BATCH), F.max("_wanted").alias("_wanted"))
+        return last.where("_wanted").drop("_wanted")
+
+    def _join(self, rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, stored: DataFrame) -> DataFrame:
+        """``join_lookup`` with the hot keys of ``stored``, of which a table with unique keys has none."""
+        return join_lookup(rows, others, keys, how, taken_from=stored.limit(0) if self._unique else stored)
 
     def _take_snapshot(self, rows: DataFrame, batch_id: int) -> None:
         # The partition id lets the rows of one hot key span several ranges.
@@ -177,7 +205,7 @@ class KeyedTable:
         return updates.groupBy(*self._keys).agg(F.max(BATCH).alias("_newest"))
 
     def _not_replaced(self, rows: DataFrame, newest: DataFrame, stored: DataFrame) -> DataFrame:
-        joined = join_lookup(rows, newest, self._keys, taken_from=stored)
+        joined = self._join(rows, newest, self._keys, "left", stored)
         return joined.where(f"_newest IS NULL OR _newest = {BATCH}").drop("_newest")
 
     def _live_rows(self, rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from ledgerfold.changes.stored_report import StoredReport, catch_up, refresh_rep
 from ledgerfold.changes.tier_history import TierHistory, tier_history
 from ledgerfold.deliveries.tier_files import TierTable
 from ledgerfold.operators.pruning import covering_filter
+from ledgerfold.operators.skew import HOT_ROWS_SETTING
 from ledgerfold.sources.csv_records import archived_records
 from ledgerfold.sources.scratch import materialize, scratch_scope, shared_folder
 from ledgerfold.sources.stored import BatchTable, KeyedTable
@@ -155,6 +156,33 @@ def test_untouched_invoices_are_not_shuffled_when_changes_are_too_many_to_broadc
     assert work.shuffled < 30_000
 
 
+def test_a_scattered_batch_scans_the_stored_invoices_once(spark, tmp_path):
+    columns = "'L1'", "concat('C', id % 10)", "1L", "'ARAP'", "1L"
+    invoices = spark.range(400_000).selectExpr("xxhash64(id)", *columns).toDF(*INVOICE_COLUMNS)
+    tiers = frame(spark, [(f"C{number}", 1) for number in range(10)], "tiers")
+    ids = [row.invoice_id for row in invoices.take(500)]
+    table, report = InvoiceTable(spark, str(tmp_path)), StoredReport(spark, str(tmp_path), tiers)
+    table.initialise(invoices)
+    report.initialise(invoices)
+    with settings(spark, {**NO_BROADCAST, HOT_ROWS_SETTING: "10000"}), work_done(spark) as work:
+        table.merge(changes(spark, *((n, "update", key, "L2", 2, 1) for n, key in enumerate(ids))), 0)
+        catch_up(report, table)
+    assert work.read < 1.1 * 400_000
+    assert rows_of(report.read().where("level_id = 7")) == [(7, "Total", "Total", "Total", 2, 404_500, 0)]
+
+
+@pytest.mark.parametrize(("unique", "snapshot_every"), [(False, 2), (True, 20)])
+def test_a_lookup_gives_no_replaced_row(spark, as_if_huge, tmp_path, unique, snapshot_every):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"], "amount > 0", snapshot_every, unique)
+    table.initialise(frame(spark, [(name, 1) for name in ("", "", "a", "b", "c", None)], PAIRS))
+    for batch_id, rows in enumerate([[(None, 2), ("a", 2)], [("c", 2)], [(None, 3), (None, 3), ("b", 0)]]):
+        table.upsert(frame(spark, rows, PAIRS), batch_id)
+    wanted = frame(spark, [(name,) for name in ("", "a", "a", "b", "unknown", None)], "name STRING")
+    assert rows_of(table.lookup(wanted)) == [("", 1), ("", 1), ("a", 2), (None, 3), (None, 3)]
+    assert rows_of(table.lookup(wanted, 0, where="amount = 1")) == [("", 1), ("", 1), ("b", 1)]
+    assert rows_of(table.lookup(wanted.limit(0))) == []
+
+
 @pytest.mark.parametrize("kind", ["BIGINT", "INT"])
 def test_null_repeated_and_narrower_keys_are_found_without_a_broadcast(spark, as_if_huge, tmp_path, kind):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["amount"])
