@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.catalog import job
 from ledgerfold.changes.log import IS_APPLICABLE, VERSION, arrival_batches, latest_invoice_changes
-from ledgerfold.sources.scratch import scratch_path
+from ledgerfold.sources.scratch import materialize, scratch_path, scratch_scope
 from ledgerfold.sources.stored import BatchTable, KeyedTable
 from ledgerfold.sources.tables import INVOICE_COLUMNS, SCHEMAS, read_tables
 
@@ -23,6 +23,7 @@ class InvoiceTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._quarantine = BatchTable(spark, f"{path}/quarantine", _QUARANTINE_SCHEMA)
         self._rows = KeyedTable(spark, f"{path}/invoices", _SCHEMA, ["invoice_id"])
 
@@ -40,13 +41,12 @@ class InvoiceTable:
             return
         reason = F.expr("IF(changed_at IS NULL, 'undated', 'unknown op')")
         ignored = changes.where(f"({IS_APPLICABLE}) IS NOT TRUE").withColumn("reject_reason", reason)
-        self._quarantine.append(self._quarantine.unseen(ignored, ["change_id"]))
-
-        version = F.struct(*VERSION)
-        earlier = self._rows.lookup(changes, where="change_id IS NOT NULL")
-        stored = earlier.select("invoice_id", version.alias("stored"))
-        offered = latest_invoice_changes(changes).join(stored, "invoice_id", "left")
-        self._rows.upsert(offered.where(F.isnull("stored") | (version > F.col("stored"))), batch_id)
+        with scratch_scope(self._spark):
+            # Comparing them with an earlier quarantine takes two passes, which needn't be over the whole batch.
+            if self._quarantine.batch_ids():
+                ignored = materialize(ignored, self._spark)
+            self._quarantine.append(self._quarantine.unseen(ignored, ["change_id"]))
+            self._rows.upsert(self._newer_than_stored(latest_invoice_changes(changes)), batch_id)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The live invoices, now or after batch ``as_of``. ``last_change_id`` is null for untouched ones."""
@@ -57,6 +57,17 @@ class InvoiceTable:
         written = self._rows.read_batch(batch_id)
         return written.where("NOT deleted"), self._rows.lookup(written, batch_id - 1).where("NOT deleted")
 
+    def _newer_than_stored(self, latest: DataFrame) -> DataFrame:
+        """Those of the invoices' ``latest`` changes that no merged change equals or outdates."""
+        # The opening ledger has no versions, so the first batch has nothing to be compared with.
+        if self.next_batch_id() == 0:
+            return latest
+        # The lookup goes over its keys several times, so they are taken from the batch once.
+        ids = materialize(latest.select("invoice_id"), self._spark)
+        version = F.struct(*VERSION)
+        stored = self._rows.lookup(ids, where="change_id IS NOT NULL").select("invoice_id", version.alias("stored"))
+        return latest.join(stored, "invoice_id", "left").where(F.isnull("stored") | (version > F.col("stored")))
+
 
 @job
 def upsert_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2) -> DataFrame:

@@ -154,7 +154,9 @@ class KeyedTable:
             return self._live_rows(stored)
         if not snapshot or fits_broadcast(newest):
             return self._live_rows(self._not_replaced(stored, newest, stored))
-        doubtful, untouched = possibly_in(base, updates, self._keys), surely_not_in(base, updates, self._keys)
+        n_keys = updates.count()
+        doubtful = possibly_in(base, updates, self._keys, n_keys)
+        untouched = surely_not_in(base, updates, self._keys, n_keys)
         return self._live_rows(untouched.union(self._not_replaced(doubtful.union(updates), newest, stored)))
 
     def lookup(self, wanted: DataFrame, as_of: int | None = None, where: str = "true") -> DataFrame:

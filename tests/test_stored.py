@@ -112,6 +112,31 @@ def test_late_and_replayed_changes_undo_nothing(spark, tmp_path):
     assert rows_of(quarantined) == [(5, "unknown op"), (6, "undated")]
 
 
+def test_a_merge_does_not_keep_rereading_its_batch(spark, tmp_path):
+    table = InvoiceTable(spark, str(tmp_path))
+    table.initialise(frame(spark, [(number, "L1", "C1", 1, "ARAP", 1) for number in range(300)], "invoices"))
+    # One pass quarantines and one finds the latest changes. From the second batch on, a third lists the ids.
+    for batch_id, passes in enumerate([2, 3]):
+        numbers = range(batch_id * 15_000, (batch_id + 1) * 15_000)
+        batch = materialize(changes(spark, *((n, "update", n % 300, "L2", 1, 1) for n in numbers)))
+        with settings(spark, NO_BROADCAST), work_done(spark) as work:
+            table.merge(batch, batch_id)
+        assert work.read < (passes + 0.5) * len(numbers)
+        assert {row.last_change_id for row in table.read().collect()} == set(numbers[-300:])
+
+
+@pytest.mark.parametrize("empty_batches", [0, 1])
+def test_odd_changes_apply_alike_in_a_first_and_a_later_batch(spark, as_if_huge, tmp_path, empty_batches):
+    table = InvoiceTable(spark, str(tmp_path))
+    table.initialise(frame(spark, [(key, "L1", "C1", 1, "ARAP", 1) for key in (None, 1, 1, 2, 2)], "invoices"))
+    for batch_id in range(empty_batches):
+        table.merge(changes(spark), batch_id)
+    odd = [(1, "update", None, "", 2, 1), (2, "insert", 1, None, None, 1), (3, "delete", 2, None, None, None)]
+    table.merge(changes(spark, *odd, *odd, (4, "delete", 9, None, None, 1)), 5)
+    written = [(None, "", "C1", 2, "ARAP", 10, 1), (1, None, "C1", None, "ARAP", 10, 2)]
+    assert rows_of(table.read()) == in_any_order([*written, *[(2, "L1", "C1", 1, "ARAP", 1, None)] * 2])
+
+
 def test_maxima_fall_and_emptied_groups_go(spark, tmp_path):
     ledger = [(1, "L1", "C1", 9, "ARAP", 1), (2, "L2", "C1", 20, "ARAP", 2), (3, "L3", "C1", None, "PAID", 3)]
     invoices, tiers = frame(spark, ledger, "invoices"), frame(spark, [("C1", 1)], "tiers")
