report_change_diff: sum untouched invoices before the join

Symptom: Once the changed ids are too many to broadcast, the whole ledger is shuffled and sorted by id: 344 MB of shuffle for 86 MB of input.
Evidence: One stage wrote all 5.06 million invoices (238 MB) only to learn which of them are changed, and the join after it held 104 MB in a task.
Fix: A key filter of bounded size marks the invoices that may be changed. The others are summed per pair in the ledger's only scan and never enter the join. Small logs, and logs too large for the filter, keep the plain join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 384 -> 312 s, shuffle 3.76 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.15 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 323 -> 260 MB; at 6 GB of input CPU 1411 -> 1206 s, shuffle 24.86 -> 9.33 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 7.22 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 474 -> 436 MB; with hot keys, at 1 GB of input CPU 292 -> 299 s, shuffle 3.51 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.09 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 323 -> 256 MB.

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from ledgerfold.catalog import job
 from ledgerfold.changes.log import latest_invoice_changes, month_of_change
 from ledgerfold.operators.joins import join_lookup
+from ledgerfold.operators.key_filter import mark_possibly_in
 from ledgerfold.operators.measures import fill_empty, names_of, reaggregate, summarize
 from ledgerfold.operators.rows import stack
-from ledgerfold.plans.figures import COUNTED_SUMS, ENTITY, MAX_RATING, PAIR, SUM_ACCR, SUM_ARAP
+from ledgerfold.operators.skew import fits_broadcast
+from ledgerfold.plans.figures import COUNTED_SUMS, ENTITY, MAX_RATING, MEASURES, PAIR, SUM_ACCR, SUM_ARAP
 from ledgerfold.sources.scratch import materialize
-from ledgerfold.sources.tables import INVOICE_FIELDS, read_tables
+from ledgerfold.sources.tables import INVOICE_COLUMNS, read_tables
 
 COMPARED_MEASURES = {"max_rating": MAX_RATING, "sum_arap": SUM_ARAP, "sum_accr": SUM_ACCR}
 
@@ -23,14 +25,15 @@ def pair_differences(invoices: DataFrame, changes: DataFrame) -> DataFrame:
     Each row is marked as counting before, after or both, so one pass and one aggregate give both sides.
     """
     latest = latest_invoice_changes(changes)
-    ledger = join_lookup(invoices, latest.select("invoice_id", F.lit(True).alias("changed")), ["invoice_id"])
-    rows = ledger.selectExpr(*INVOICE_FIELDS, "true AS old", "changed IS NULL AS new").unionByName(
-        latest.where("NOT deleted").selectExpr(*INVOICE_FIELDS, "false AS old", "true AS new")
+    ledger = _ledger_parts(invoices, latest.select("invoice_id", F.lit(True).alias("changed")))
+    columns = [*PAIR, *names_of(MEASURES)]
+    rows = ledger.selectExpr(*columns, "true AS old", "changed IS NULL AS new").unionByName(
+        _with_measures(latest.where("NOT deleted")).selectExpr(*columns, "false AS old", "true AS new")
     )
 
     def figures(side: str) -> Column:
         measures = (
-            F.coalesce(measure.combine(F.expr(f"IF({side}, {measure.value}, NULL)")), F.lit(0)).alias(name)
+            F.coalesce(measure.combine(F.expr(f"IF({side}, {measure.name}, NULL)")), F.lit(0)).alias(name)
             for name, measure in COMPARED_MEASURES.items()
         )
         return F.when(F.max(side), F.struct(*measures)).alias(side)
@@ -81,6 +84,29 @@ def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances_by_month(*read_tables(spark, data_dir, "invoices", "invoice_changes"))
 
 
+def _ledger_parts(invoices: DataFrame, changed: DataFrame) -> DataFrame:
+    """The measures of the pairs in parts, each with its invoice's row of ``changed`` if there is one.
+
+    When the changed ids are too many to broadcast, joining them with the ledger would shuffle and sort all of it.
+    So the invoices that a key filter shows to be untouched are summed per pair, and only the others are joined.
+    """
+    key = ["invoice_id"]
+    # Equal ids of different types hash differently, so only the join can match those.
+    if not fits_broadcast(changed) and invoices.select(key).dtypes == changed.select(key).dtypes:
+        changed = materialize(changed)
+        marked = mark_possibly_in(invoices.select(*INVOICE_COLUMNS), changed, key, "doubtful")
+        if marked is not None:
+            pooled = marked.withColumn("invoice_id", F.expr("IF(doubtful, invoice_id, NULL)"))
+            parts = materialize(summarize(pooled, [*PAIR, "doubtful", *key], MEASURES))
+            return stack([join_lookup(parts.where("doubtful"), changed, key), parts.where("NOT doubtful")])
+    return join_lookup(_with_measures(invoices), changed, key)
+
+
+def _with_measures(invoices: DataFrame) -> DataFrame:
+    """Each invoice with what it contributes to the measures, so that it rolls up like a summary."""
+    return invoices.withColumns({measure.name: F.expr(measure.value) for measure in MEASURES})
+
+
 def _movements(invoices: DataFrame, monthly: DataFrame) -> DataFrame:
     """The net change of each entity's figures per month, given each invoice's last change of each month."""
     first_change = monthly.groupBy("invoice_id").agg(F.min("month_start").alias("ends"))

@@ -45,6 +45,14 @@ def surely_not_in(df: DataFrame, others: DataFrame, keys: Sequence[str], n_keys:
     return _probe(df, others, others.count() if n_keys is None else n_keys, keys, "anti")
 
 
+def mark_possibly_in(df: DataFrame, others: DataFrame, keys: Sequence[str], column: str) -> DataFrame | None:
+    """All rows of ``df``, with whether ``possibly_in`` keeps them in ``column``; None if the filter is crowded."""
+    n_keys = others.count()
+    if n_keys > _CROWDED_KEYS_PER_WORD * _most_words(df):
+        return None
+    return _probe(df, others, n_keys, keys, "left").select(*df.columns, F.isnotnull("page").alias(column))
+
+
 def _most_words(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(WORDS_SETTING, str(DEFAULT_WORDS)))
 
